@@ -44,6 +44,7 @@ SELECT brand, count(*) AS row_count,
        CASE WHEN count(DISTINCT age) > 1 AND count(DISTINCT price_usd) > 1
             THEN corr(price_usd, age) ** 2 END AS r2
 FROM (SELECT *, 2025 - make_year AS age FROM listings)
-WHERE brand IS NOT NULL AND make_year BETWEEN 1900 AND 2025 AND price_usd BETWEEN 1000 AND 100000
+WHERE brand IS NOT NULL AND make_year BETWEEN 1900 AND 2025
+  AND isfinite(price_usd) AND price_usd BETWEEN 1000 AND 100000
 GROUP BY brand
 """
