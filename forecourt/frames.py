@@ -1,6 +1,7 @@
 """Small helpers for moving between DataFrames, shared storage and bounded local values."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -46,6 +47,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors until the block ends; a lost part is computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits for costly per-row work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -38,9 +38,9 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return _pairwise(operator.and_, list(conditions) or [F.lit(True)])
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """Whether some condition is true, false for none."""
-    return _pairwise(operator.or_, list(conditions) or [F.lit(False)])
+def one_of(value: ColumnLike, choices: Iterable[Any]) -> Column:
+    """Like ``isin``, but generates one short loop instead of a comparison per choice."""
+    return F.array_contains(F.lit(list(choices)), column(value))
 
 
 def holds(condition: Column) -> Column:

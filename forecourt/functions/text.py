@@ -3,9 +3,9 @@
 import re
 import string
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import ColumnLike, column
@@ -60,10 +60,16 @@ def parse_whole(text: ColumnLike) -> Column:
     )
 
 
-def parse_as(text: ColumnLike, kind: str) -> Column:
-    """Text as a value of the given type, null where it isn't one."""
-    if kind == "bigint":
-        return parse_whole(text)
-    if kind == "double":
-        return parse_double(text)
-    return column(text).try_cast(kind)
+def parse_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Convert the text columns that are declared 'bigint' or 'double'.
+
+    The columns of a type are parsed as one array. A copy of the parser per column makes
+    Spark generate a method too long for the JVM to compile, which is several times slower.
+    """
+    for kind, parse in (("bigint", parse_whole), ("double", parse_double)):
+        names = [name for name in types if types[name] == kind]
+        if names:
+            numbers = {name: F.col("_numbers")[i] for i, name in enumerate(names)}
+            parsed = df.withColumn("_numbers", F.transform(F.array(*names), parse))
+            df = parsed.withColumns(numbers).drop("_numbers")
+    return df

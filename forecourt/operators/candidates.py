@@ -17,8 +17,8 @@ from pyspark.ml.regression import (
 )
 from pyspark.sql import DataFrame
 
-from forecourt.frames import records
-from forecourt.operators.evaluation import error_metrics, prediction_pairs
+from forecourt.frames import cached, records
+from forecourt.operators.evaluation import error_metrics, residuals
 from forecourt.operators.linear import LinearModel, least_squares, stored_features
 from forecourt.operators.moments import table_moments
 from forecourt.operators.profiling import cells
@@ -135,7 +135,7 @@ class Contest:
         if self.blend:
             entrants[ENSEMBLE] = self.blend.price(entrants)
         long = cells(self._predictions(rows).withColumns(entrants), list(entrants), [self.label])
-        pairs = prediction_pairs(long, self.label, "value", ["field"])
+        pairs = residuals(long, self.label, "value", ["field"])
         scores = dict.fromkeys(entrants, (None, None, None))
         for row in records(error_metrics(pairs, ["field"])):
             scores[row["field"]] = row["rmse"], row["mae"], row["r2"]
@@ -146,8 +146,7 @@ class Contest:
         """A model that can be saved, and adds the column ``prediction`` to feature rows."""
         weights, offset = {name: 1.0}, 0.0
         if name == ENSEMBLE:
-            weights = self.weights()
-            offset = self.blend.intercept - sum(t.slope * t.mean for t in self.blend.terms)
+            weights, offset = self.weights(), self.blend.offset
         formula = " + ".join([f"{offset!r}D", *(f"{w!r}D * {m}" for m, w in weights.items())])
         helpers = ", ".join([self.assembler.getOutputCol(), *weights])
         output = SQLTransformer(
@@ -165,12 +164,9 @@ def train_candidates(
 ) -> Contest:
     """Fit all candidates side by side on one cached copy of the training rows."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    vectors = assembler.transform(rows).select("features", label).persist()
-    try:
+    with cached(assembler.transform(rows).select("features", label)) as vectors:
         if not vectors.count():
             raise ValueError("no complete rows to fit a model on")
         fits = [partial(one.fit, name, vectors, label, seed) for name, one in candidates.items()]
         models = run_together(rows.sparkSession, *fits)
-    finally:
-        vectors.unpersist()
     return Contest(assembler, label, dict(zip(candidates, models, strict=True)))

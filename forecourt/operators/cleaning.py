@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.frames import records
+from forecourt.frames import cached, records
 from forecourt.functions.columns import all_of, first_match, holds, labels
 from forecourt.functions.numeric import finite, missing_cells
 from forecourt.operators.profiling import (
@@ -237,9 +237,5 @@ def cleaning(df: DataFrame, rules: CleaningRules) -> Iterator[Cleaning]:
     fill_values = fit_fill_values(df, rules.numeric, rules.text, rules.constants)
     columns = [name for name in df.columns if name in (*rules.numeric, *rules.text)]
     filled_cells = F.sum("filled_cells").alias("filled_cells")
-    distinct = collapse_copies(fill_values.apply(df), columns, rules.key, filled_cells).persist()
-    try:
-        fences = FENCE_METHODS[rules.outliers](distinct, rules.numeric)
-        yield Cleaning(rules, fill_values, fences, distinct)
-    finally:
-        distinct.unpersist()
+    with cached(collapse_copies(fill_values.apply(df), columns, rules.key, filled_cells)) as rows:
+        yield Cleaning(rules, fill_values, FENCE_METHODS[rules.outliers](rows, rules.numeric), rows)

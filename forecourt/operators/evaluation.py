@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.frames import materialize
-from forecourt.functions.columns import ColumnLike, column, holds, named, total
+from forecourt.functions.columns import ColumnLike, column, holds, named
 from forecourt.functions.numeric import deviation, is_finite, varies
 from forecourt.operators.cleaning import IQR_FACTOR
 from forecourt.operators.joins import Lookup, attach
@@ -23,13 +23,19 @@ INTERVAL_Z = 1.96
 LOW_SKEW_BELOW = 0.5
 
 
-def prediction_pairs(
+def residuals(
     df: DataFrame, actual: ColumnLike, predicted: ColumnLike, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """``actual``, ``predicted`` and ``residual`` of the rows where both values are finite."""
+    """``actual``, ``predicted`` and their difference, for rows known to have both."""
     pairs = df.select(*keep, column(actual).alias("actual"), column(predicted).alias("predicted"))
-    usable = pairs.where(is_finite("actual") & is_finite("predicted"))
-    return usable.withColumn("residual", F.col("actual") - F.col("predicted"))
+    return pairs.withColumn("residual", F.col("actual") - F.col("predicted"))
+
+
+def prediction_pairs(
+    df: DataFrame, actual: ColumnLike, predicted: ColumnLike, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The ``residuals`` of the rows where both values are finite."""
+    return residuals(df.where(is_finite(actual) & is_finite(predicted)), actual, predicted, keep)
 
 
 def error_measures() -> dict[str, Column]:
@@ -92,14 +98,13 @@ def histogram(pairs: DataFrame, by: Sequence[str], bins: int = HISTOGRAM_BINS) -
             ((F.max(residual) - F.min(residual)) / bins).alias("width"),
         )
     )
-    # Counting edges agrees with the reported bounds exactly, where a division may not.
-    edges_passed = total((low + i * width <= residual).cast("int") for i in range(1, bins))
-    counts = (
-        Lookup(ranges)
-        .attach_to(pairs, by)
-        .groupBy(*by, F.when(width > 0, edges_passed).otherwise(0).alias("bin_no"))
-        .count()
-    )
+    # Bisecting the edges agrees with the reported bounds exactly, where a division may not.
+    binned = Lookup(ranges).attach_to(pairs, by).withColumn("bin_no", F.lit(0))
+    for bit in reversed(range(bins.bit_length())):
+        higher = F.col("bin_no") + (1 << bit)
+        reached = (width > 0) & (higher < bins) & (low + higher * width <= residual)
+        binned = binned.withColumn("bin_no", F.when(reached, higher).otherwise(F.col("bin_no")))
+    counts = binned.groupBy(*by, "bin_no").count()
     all_bins = F.explode(F.sequence(F.lit(0), F.when(width > 0, bins - 1).otherwise(0)))
     return (
         ranges.withColumn("bin_no", all_bins)

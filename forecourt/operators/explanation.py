@@ -1,5 +1,6 @@
 """Explain a linear model: per row, per feature, and along the values of a feature."""
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,28 +23,29 @@ def all_contributions(df: DataFrame, model: LinearModel, features: Features, key
     return df.select(key, F.lit(model.intercept), *parts).toDF(key, "base_value", *names)
 
 
-def largest_contributions(contributions: DataFrame, model: LinearModel, top: int) -> DataFrame:
-    """The ``top`` entries by size of each row of ``all_contributions``, ties by feature."""
-    key, _, *columns = contributions.columns
-    by_name = sorted(zip((term.feature for term in model.terms), columns, strict=True))
-    names = F.array(*(F.lit(feature) for feature, _ in by_name)).cast("array<string>")
-    entries = F.array(
-        *(
-            F.expr(f"struct(-abs({name}) AS size, {i} AS name_no, {name} AS contribution)")
-            for i, (_, name) in enumerate(by_name)
-        )
-    ).cast("array<struct<size:double,name_no:int,contribution:double>>")
-    price = F.expr(" + ".join(["base_value", *columns])).alias("predicted_price")
+def largest_contributions(
+    df: DataFrame, model: LinearModel, features: Features, key: str, top: int
+) -> DataFrame:
+    """Each row's ``top`` contributions by size, ties by feature name, and its whole price.
+
+    Only the plain sizes are sorted, which is many times faster than sorting structs.
+    """
+    terms = sorted(model.terms)
+    names = F.array(*(F.lit(term.feature) for term in terms)).cast("array<string>")
+    parts = F.array(*(term.contribution(features) for term in terms)).cast("array<double>")
+    size = F.abs("contribution")
+    earlier_ties = F.col("i") - F.size(F.array_remove(F.slice("sizes", 1, F.col("i")), size))
+    place = (F.array_position("largest", size) + earlier_ties).cast("int")
     return (
-        contributions.select(key, price, F.slice(F.sort_array(entries), 1, top).alias("ranked"))
-        .select(key, "predicted_price", F.posexplode("ranked"))
-        .select(
-            key,
-            (F.col("pos") + 1).alias("place"),
-            names[F.col("col.name_no")].alias("feature"),
-            "col.contribution",
-            "predicted_price",
-        )
+        df.select(key, parts.alias("parts"))
+        .withColumn("predicted_price", F.aggregate("parts", F.lit(model.intercept), operator.add))
+        .withColumn("sizes", F.transform("parts", F.abs))
+        .withColumn("largest", F.slice(F.reverse(F.sort_array("sizes")), 1, top))
+        .select("*", F.posexplode("parts").alias("i", "contribution"))
+        .where(F.array_contains("largest", size))
+        .withColumns({"place": place, "feature": names[F.col("i")]})
+        .where(F.col("place") <= top)
+        .select(key, "place", "feature", "contribution", "predicted_price")
     )
 
 

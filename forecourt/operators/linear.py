@@ -41,14 +41,17 @@ class Term(NamedTuple):
         """The weight in dollars per unit of the feature."""
         return self.coef / self.unit
 
+    def value(self, features: Features) -> Column:
+        """The feature as a number. One that the rows lack counts as 0."""
+        return features[self.feature].cast("double") if self.feature in features else F.lit(0.0)
+
     def scaled(self, features: Features) -> Column:
-        """The feature in deviations from its mean. One that the rows lack counts as 0."""
-        value = features[self.feature].cast("double") if self.feature in features else F.lit(0.0)
-        return (value - self.mean) / self.unit
+        """The feature in deviations from its mean."""
+        return (self.value(features) - self.mean) / self.unit
 
     def contribution(self, features: Features) -> Column:
         """What the feature adds to the price of an average car: its exact Shapley value."""
-        return self.coef * self.scaled(features)
+        return (self.value(features) - self.mean) * self.slope
 
 
 class Errors(NamedTuple):
@@ -71,8 +74,14 @@ class LinearModel:
     terms: tuple[Term, ...]
     model_id: int | None = None
 
+    @property
+    def offset(self) -> float:
+        """The price if every feature were 0."""
+        return self.intercept - sum(term.slope * term.mean for term in self.terms)
+
     def price(self, features: Features) -> Column:
-        return self.intercept + total(term.contribution(features) for term in self.terms)
+        """A row's price, with the scaling folded into one product per term."""
+        return self.offset + total(term.value(features) * term.slope for term in self.terms)
 
     def errors(self, moments: Moments, label: str) -> Errors:
         """The model's errors on the rows that ``moments`` sums up, without reading them."""
@@ -80,13 +89,12 @@ class LinearModel:
             return Errors(0)
         features = {name: i for i, name in enumerate(moments.columns) if name != label}
         # The error of a row is weights . row + offset.
-        weights, offset = np.zeros(len(moments.columns)), self.intercept
+        weights = np.zeros(len(moments.columns))
         weights[moments.columns.index(label)] = -1.0
         for term in self.terms:
-            offset -= term.slope * term.mean
             if term.feature in features:
                 weights[features[term.feature]] += term.slope
-        bias = float(weights @ moments.mean + offset)
+        bias = float(weights @ moments.mean + self.offset)
         mse = max(float(weights @ moments.scatter @ weights), 0.0) / moments.count + bias * bias
         variance = moments.covariance(label, label)
         return Errors(moments.count, mse, 1 - mse / variance if variance else None)

@@ -4,17 +4,51 @@
 a large share of the table. These operators give the same answers with such keys split.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.frames import materialize
+from forecourt.functions.columns import named
+from forecourt.operators.joins import attach
 
 _BLOCK = "_block"
-_GROUP = "_group"
+_PIECE = "_piece"
+_ROW = "_row"
 # How many partial top lists one task merges.
 _FAN_IN = 64
+# More salts than partitions even out the collisions of their hashes.
+_SALTS_PER_PARTITION = 4
+
+
+def _in_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows in sorted blocks of equal size, so that a large group covers many blocks.
+
+    They are checkpointed because the bounds come from a sample, and every reader must see
+    the same ones. A ``_PIECE`` is one group's share of one block.
+    """
+    ordered = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    placed = {_BLOCK: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(placed)).withColumn(_PIECE, F.struct(_BLOCK, *keys))
+
+
+def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 1 by a unique ascending ``order``; with no keys, all rows.
+
+    Row ids count up within a block, so a row's number is its id plus a shift per piece.
+    """
+    blocks = _in_blocks(df, keys, order)
+    earlier = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(_BLOCK)) - F.col("_rows")
+    shifts = (
+        blocks.groupBy(_BLOCK, *keys)
+        .agg(F.count("*").alias("_rows"), F.min(_ROW).alias("_first"))
+        .select(F.struct(_BLOCK, *keys), earlier + 1 - F.col("_first"))
+        .toDF(_PIECE, "_shift")
+    )
+    number = (F.col(_ROW) + F.col("_shift")).alias(name)
+    return attach(blocks, shifts, [_PIECE]).select(*df.columns, number)
 
 
 def running_totals(
@@ -22,46 +56,42 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<weight>_upto`` (the sum up to and including the row) and ``<weight>_total``.
 
-    ``order`` must be unique within a group, and weights non-null. Rows are range-partitioned
-    into blocks of equal size, so a large group covers many blocks. Each block sums on its
-    own and is then offset by its group's earlier blocks. The blocks are checkpointed because
-    their bounds come from a sample, and both readers must see the same ones.
+    ``order`` must be unique within a group, and weights non-null. Each piece sums on its
+    own and is then offset by its group's earlier pieces.
     """
-    blocks = materialize(
-        df.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
-    ).withColumn(_GROUP, F.struct(_BLOCK, *keys))
-
-    whole_group = Window.partitionBy(*keys)
-    so_far = whole_group.orderBy(_BLOCK)
+    blocks = _in_blocks(df, keys, order)
+    block_count = max(blocks.rdd.getNumPartitions(), 1)
+    piece = Window.partitionBy(_BLOCK, *keys).orderBy(_ROW)
+    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {}
+    for name in weights:
+        sums |= {f"{name}_upto": F.sum(name).over(so_far), f"{name}_total": F.sum(name).over(whole)}
+    # By id, because hashing would put several blocks in one task and none in others.
+    summed = blocks.repartitionById(block_count, _BLOCK).withColumns(sums)
+    if block_count == 1:
+        return summed.select(*df.columns, *sums)
+
+    group = Window.partitionBy(*keys)
+    up_to_block = group.orderBy(_BLOCK)
     # Only the first and the last group of a block can reach beyond it, which bounds this
-    # broadcast at two rows per shuffle partition.
+    # broadcast at two rows per block.
     offsets = (
         blocks.groupBy(_BLOCK, *keys)
         .agg(*(F.sum(name).alias(name) for name in weights))
         .select(
-            F.struct(_BLOCK, *keys).alias(_GROUP),
-            F.count("*").over(whole_group).alias("_blocks"),
-            *((F.sum(w).over(so_far) - F.col(w)).alias(f"_{w}_before") for w in weights),
-            *(F.sum(w).over(whole_group).alias(f"_{w}_all") for w in weights),
+            F.struct(_BLOCK, *keys).alias(_PIECE),
+            F.count("*").over(group).alias("_pieces"),
+            *((F.sum(w).over(up_to_block) - F.col(w)).alias(f"_{w}_before") for w in weights),
+            *(F.sum(w).over(group).alias(f"_{w}_all") for w in weights),
         )
-        .where("_blocks > 1")
+        .where("_pieces > 1")
     )
-
-    local = Window.partitionBy(_BLOCK, *keys).orderBy(*order)
-    local_so_far = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local_all = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = []
+    offset = {}
     for name in weights:
-        upto = F.sum(name).over(local_so_far) + F.coalesce(f"_{name}_before", F.lit(0))
-        overall = F.coalesce(f"_{name}_all", F.sum(name).over(local_all))
-        sums += [upto.alias(f"{name}_upto"), overall.alias(f"{name}_total")]
-    return blocks.join(F.broadcast(offsets), _GROUP, "left").select(*df.columns, *sums)
-
-
-def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1 in ascending ``order``; with no keys, the table's."""
-    counted = running_totals(df.withColumn("_row", F.lit(1)), keys, order, ["_row"])
-    return counted.select(*df.columns, F.col("_row_upto").alias(name))
+        offset[f"{name}_upto"] = F.col(f"{name}_upto") + F.zeroifnull(f"_{name}_before")
+        offset[f"{name}_total"] = F.coalesce(f"_{name}_all", f"{name}_total")
+    return summed.join(F.broadcast(offsets), _PIECE, "left").select(*df.columns, *named(offset))
 
 
 def top_per_group(
@@ -80,9 +110,9 @@ def top_per_group(
     each input partition before the shuffle, which stands in for the first level.
     """
     conf = df.sparkSession.conf
-    salts = int(conf.get("spark.sql.shuffle.partitions"))
-    if limit <= int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salts = -(-salts // _FAN_IN)
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    is_short = limit <= int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    salts = math.ceil(partitions / _FAN_IN) if is_short else partitions * _SALTS_PER_PARTITION
     direction = [F.desc(name) if descending else F.asc(name) for name in order]
 
     def leaders(rows: DataFrame, *group) -> DataFrame:
@@ -91,7 +121,7 @@ def top_per_group(
 
     while salts > 1:
         df = leaders(df, *keys, F.pmod(F.xxhash64(*order), F.lit(salts)))
-        salts = -(-salts // _FAN_IN)
+        salts = math.ceil(salts / _FAN_IN)
     return leaders(df, *keys)
 
 

@@ -14,6 +14,7 @@ from forecourt.frames import materialize
 from forecourt.functions.clock import utc_date
 from forecourt.functions.columns import first_match, named
 from forecourt.functions.numeric import deviation, finite, is_finite
+from forecourt.operators.joins import Lookup
 from forecourt.operators.ordering import top_per_group
 from forecourt.operators.profiling import SKETCH_ACCURACY
 from forecourt.operators.quantiles import group_quantiles
@@ -33,7 +34,9 @@ def succeeded() -> Column:
 
 def events_once(log: DataFrame, *columns: str | Column) -> DataFrame:
     """Each event once, with its id, time, instance and the given columns."""
-    return log.select("event_id", "ts", "instance_id", *columns).distinct()
+    # Spark would add this filter to only one side of a self-join, and then shuffle twice.
+    placed = log.where(F.isnotnull("instance_id"))
+    return placed.select("event_id", "ts", "instance_id", *columns).distinct()
 
 
 def priced_events(log: DataFrame) -> DataFrame:
@@ -113,8 +116,11 @@ def instance_health(log: DataFrame, recent: int = RECENT_EVENTS) -> DataFrame:
     }
     last_success = F.max(F.when(F.col("ok"), F.col("ts"))).alias("last_prediction_at")
     totals = events.groupBy("instance_id").agg(*named(measures), last_success)
+    # Untimed events are ranked last rather than filtered, so both branches share one shuffle.
+    timed = events.withColumn("timed", F.isnotnull("latency"))
+    order = ["timed", *EVENT_ORDER]
     latency = (
-        newest_events(events.dropna(subset="latency"), recent)
+        top_per_group(timed, ["instance_id"], order, recent, "recency", descending=True)
         .groupBy("instance_id")
         .agg(F.avg("latency").alias("recent_latency_s"))
     )
@@ -133,29 +139,31 @@ def errors_by_type(log: DataFrame) -> DataFrame:
     )
 
 
-def trim(log: DataFrame, since: datetime, limit: int) -> DataFrame:
-    """Of the events from ``since`` on, each instance's newest ``limit`` with all columns."""
-    return newest_events(log.where(F.col("ts") >= since).distinct(), limit).drop("recency")
+def retention_report(log: DataFrame, since: datetime, limit: int) -> DataFrame:
+    """Per instance the events to keep, those before ``since`` and those beyond ``limit``.
 
-
-def trim_report(log: DataFrame, kept: DataFrame, since: datetime) -> DataFrame:
-    """Per instance how many events a trim kept, and how many were too old or too many."""
-    seen = (
-        events_once(log)
-        .groupBy("instance_id")
-        .agg(F.count("*").alias("events"), F.count_if(F.col("ts") < since).alias("expired"))
+    Only ids and times are ranked; ``retained_events`` then cuts the log at the oldest kept.
+    """
+    events = events_once(log)
+    seen = events.groupBy("instance_id").agg(
+        F.count("*").alias("events"), F.count_if(F.col("ts") < since).alias("expired")
     )
-    oldest = F.min(F.struct(*EVENT_ORDER)).alias("oldest")
-    remaining = kept.groupBy("instance_id").agg(F.count("*").alias("kept"), oldest)
-    return (
-        seen.join(remaining, "instance_id", "left")
-        .fillna({"kept": 0})
-        .select(
-            "instance_id",
-            "kept",
-            "expired",
-            (F.col("events") - F.col("expired") - F.col("kept")).alias("overflowed"),
-            F.col("oldest.event_id").alias("oldest_kept_id"),
-            F.col("oldest.ts").alias("oldest_kept_ts"),
-        )
+    kept = F.when(F.col("ts") >= since, F.struct(*EVENT_ORDER))
+    newest = newest_events(events, limit).groupBy("instance_id")
+    return seen.join(
+        newest.agg(F.count(kept).alias("kept"), F.min(kept).alias("oldest")), "instance_id", "left"
+    ).select(
+        "instance_id",
+        "kept",
+        "expired",
+        (F.col("events") - F.col("expired") - F.col("kept")).alias("overflowed"),
+        F.col("oldest.event_id").alias("oldest_kept_id"),
+        F.col("oldest.ts").alias("oldest_kept_ts"),
     )
+
+
+def retained_events(log: DataFrame, report: DataFrame) -> DataFrame:
+    """The events that a stored ``retention_report`` keeps, each once and with all columns."""
+    cuts = Lookup(report.select("instance_id", "oldest_kept_ts", "oldest_kept_id"))
+    kept = "ts > oldest_kept_ts OR (ts = oldest_kept_ts AND event_id >= oldest_kept_id)"
+    return cuts.attach_to(log, ["instance_id"]).where(kept).select(*log.columns).distinct()

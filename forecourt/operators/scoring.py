@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt import cars
 from forecourt.functions.clock import floor_div
-from forecourt.functions.columns import all_of, first_match, holds, labels, named, total
+from forecourt.functions.columns import all_of, first_match, holds, labels, named, one_of, total
 from forecourt.functions.features import age_group, base_features, car_age, request_features
 from forecourt.operators.joins import attach
 from forecourt.operators.linear import LinearModel
@@ -33,29 +33,31 @@ PRICE_BAND = (0.9, 1.1)
 def _limits() -> dict[str, Column]:
     """Per field in alphabetical order, whether a car keeps its request limit."""
     kept = {name: F.col(name).between(*bounds) for name, bounds in cars.ACCEPTED_RANGES.items()}
-    kept |= {name: F.col(name).isin(*values) for name, values in cars.ACCEPTED_VALUES.items()}
+    kept |= {name: one_of(name, values) for name, values in cars.ACCEPTED_VALUES.items()}
     return dict(sorted(kept.items()))
 
 
 def within_limits() -> Column:
-    """The filter for valid cars, in a form that Spark can push into a scan."""
-    return all_of(_limits().values())
+    """Whether a car keeps all request limits. Never null."""
+    return holds(all_of(_limits().values()))
 
 
 def validate(submitted: DataFrame) -> DataFrame:
-    """Add ``errors``, for cars without any ``warnings``, and the ``validation`` status."""
-    age, valid = car_age(), F.size("errors") == 0
+    """Add ``valid``, ``errors``, for valid cars ``warnings``, and the ``validation`` status."""
+    age, valid = car_age(), F.col("valid")
+    broken = F.array_compact(F.array(*(F.when(~holds(kept), k) for k, kept in _limits().items())))
     doubts = {
         "very_old": age > 30,
         "many_accidents": F.col("accidents_reported") > 5,
-        "old_luxury": F.col("brand").isin(*LUXURY_BRANDS) & (age > 20),
+        "old_luxury": one_of("brand", LUXURY_BRANDS) & (age > 20),
+    }
+    findings = {
+        "errors": F.when(valid, F.array()).otherwise(broken),
+        "warnings": labels({name: valid & doubt for name, doubt in doubts.items()}),
     }
     status = first_match({"error": ~valid, "warning": F.size("warnings") > 0}, "valid")
-    return (
-        submitted.withColumn("errors", labels({k: ~holds(kept) for k, kept in _limits().items()}))
-        .withColumn("warnings", labels({name: valid & doubt for name, doubt in doubts.items()}))
-        .withColumn("validation", status)
-    )
+    checked = submitted.withColumn("valid", within_limits())
+    return checked.withColumns(findings).withColumn("validation", status)
 
 
 def confidence(price: Column) -> Column:
@@ -64,7 +66,7 @@ def confidence(price: Column) -> Column:
     adjustments = [
         (age <= 5, 0.1),
         (age > 20, -0.2),
-        (F.col("brand").isin(*COMMON_BRANDS), 0.05),
+        (one_of("brand", COMMON_BRANDS), 0.05),
         (accidents == 0, 0.05),
         (accidents > 3, -0.1),
         (~price.between(*USUAL_PRICES), -0.1),
@@ -83,7 +85,7 @@ def score(
 
     An invalid car gets status 'error' and zeros.
     """
-    valid = F.size("errors") == 0
+    valid = F.col("valid")
     price = F.when(valid, model.price(request_features(indicators))).otherwise(0.0)
     trust = F.when(valid, confidence(F.col("predicted_price"))).otherwise(0.0)
     return (

@@ -24,10 +24,11 @@ def row_contributions(
 ) -> DataFrame:
     """Explain each car's price by its largest contributions, and write them all as CSV."""
     model, rows = newest_model(spark, data_dir), spread(_explainable_cars(spark, data_dir))
-    everything = explanation.all_contributions(rows, model, stored_features(cars.FEATURES), "car_id")
+    features = stored_features(cars.FEATURES)
+    everything = explanation.all_contributions(rows, model, features, "car_id")
     table = Table(spark, f"{output_dir(spark, 'explain', out_dir)}/contributions", "csv")
     table.replace(everything, metadata={"model_id": model.model_id})
-    return explanation.largest_contributions(everything, model, top)
+    return explanation.largest_contributions(rows, model, features, "car_id", top)
 
 
 def contribution_importance(spark: SparkSession, data_dir: str) -> DataFrame:

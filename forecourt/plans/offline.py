@@ -17,7 +17,7 @@ from forecourt.functions.columns import all_of, named
 from forecourt.functions.features import base_features, indicator_features
 from forecourt.functions.splits import TEST_SHARE, hashed_fold, split_name
 from forecourt.operators import encoding
-from forecourt.operators.evaluation import error_metrics, prediction_pairs
+from forecourt.operators.evaluation import error_metrics, residuals
 from forecourt.operators.fingerprint import content_hash
 from forecourt.operators.linear import LinearModel, cross_validate, least_squares, stored_features
 from forecourt.operators.moments import fold_moments, table_moments
@@ -174,7 +174,7 @@ def _price(model: LinearModel) -> Column:
 
 
 def _measure(rows: DataFrame, model: LinearModel) -> Record:
-    return record(error_metrics(prediction_pairs(rows, cars.LABEL, _price(model))))
+    return record(error_metrics(residuals(rows, cars.LABEL, _price(model))))
 
 
 def _as_text(sections: dict[str, Record]) -> str:

@@ -33,12 +33,14 @@ def validate_cars(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Accepted and rejected cars are written to separate tables.
     """
     folder = output_dir(spark, "validate", out_dir)
-    validated = scoring.validate(read_table(spark, data_dir, "batch_cars"))
-    failed = F.size("errors") > 0
+    submitted = read_table(spark, data_dir, "batch_cars")
+    validated = scoring.validate(submitted)
+    accepted = validated.where("valid").select(*submitted.columns, "warnings")
+    rejected = validated.where("NOT valid").select(*submitted.columns, "errors")
     run_together(
         spark,
-        lambda: Table(spark, f"{folder}/accepted").replace(validated.where(~failed).drop("errors")),
-        lambda: Table(spark, f"{folder}/rejected").replace(validated.where(failed).drop("warnings")),
+        lambda: Table(spark, f"{folder}/accepted").replace(accepted),
+        lambda: Table(spark, f"{folder}/rejected").replace(rejected),
     )
     return validated.select("row_id", F.col("validation").alias("status"), "errors", "warnings")
 
@@ -48,7 +50,7 @@ def store_scores(scored: DataFrame, folder: str) -> DataFrame:
     spark = scored.sparkSession
     results, quarantine = Table(spark, f"{folder}/scores"), Table(spark, f"{folder}/failed_cars")
     key, outcome = ["row_id", "batch_id"], ["status", "predicted_price", "confidence", "model_id"]
-    failed = scored.where(F.size("errors") > 0).select(*key, *cars.CAR_TYPES, "errors")
+    failed = scored.where("NOT valid").select(*key, *cars.CAR_TYPES, "errors")
     run_together(
         spark,
         lambda: results.replace(scored.select(*key, *outcome)),

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import cars
+from forecourt.frames import materialize
 from forecourt.functions.clock import DAY
 from forecourt.operators import alert_rules, metrics, predictions
 from forecourt.operators.rolling import rolling_mean_and_std
@@ -56,10 +57,11 @@ def prediction_log_retention(
     max_events: int = 10_000,
 ) -> DataFrame:
     """Write the log trimmed by age and by events per instance, and report what was cut."""
-    log, since = read_table(spark, data_dir, "prediction_log"), now - days * DAY
+    log = read_table(spark, data_dir, "prediction_log")
+    report = materialize(predictions.retention_report(log, now - days * DAY, max_events))
     trimmed = Table(spark, f"{output_dir(spark, 'retention', out_dir)}/prediction_log")
-    trimmed.replace(predictions.trim(log, since, max_events))
-    return predictions.trim_report(log, trimmed.read(), since)
+    trimmed.replace(predictions.retained_events(log, report))
+    return report
 
 
 def gauge_threshold_breaches(spark: SparkSession, data_dir: str) -> DataFrame:

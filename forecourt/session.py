@@ -15,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM doesn't compile longer methods, so Spark should split the code of a wide stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site per expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,6 +32,15 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    """A sibling of the session with some settings changed; the session itself stays as it is."""
+    sibling = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if sibling.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    return sibling
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt import cars
 from forecourt.frames import ddl
-from forecourt.functions.text import parse_as, safe_names
+from forecourt.functions.text import parse_columns, safe_names
 from forecourt.sources.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -140,12 +140,9 @@ def conform(df: DataFrame, types: Mapping[str, str], what: str) -> DataFrame:
         return df
     df = df.toDF(*safe_names(df.columns))
     require_columns(df, types, what)
-    found = dict(df.dtypes)
-
-    def coerced(name: str, kind: str) -> Column:
-        return parse_as(name, kind) if found[name] == "string" else F.col(name).try_cast(kind)
-
-    return df.select(*(coerced(name, kind).alias(name) for name, kind in types.items()))
+    as_text = {name: types[name] for name, kind in df.dtypes if name in types and kind == "string"}
+    parsed = parse_columns(df, as_text)
+    return parsed.select(*(F.col(name).try_cast(kind).alias(name) for name, kind in types.items()))
 
 
 def read_table(

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from forecourt.frames import materialize
 from forecourt.functions.columns import ColumnLike, column, count_true, first_match, labels, named
-from forecourt.functions.text import parse_as, safe_name, with_occurrence
+from forecourt.functions.text import parse_columns, safe_name, with_occurrence
 from forecourt.operators.joins import Lookup
+from forecourt.session import with_settings
 from forecourt.sources.catalog import MAX_BYTES_PER_BATCH
 
 Types = Mapping[str, str]
@@ -33,20 +34,18 @@ def _has_open_quote(line: Column) -> Column:
     return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
 
 
+def _unquoted(cell: Column) -> Column:
+    inner = F.replace(F.regexp_extract(cell, _QUOTED, 1), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
+
+
 def _split(line: Column) -> Column:
-    """The cells of a line, still quoted. An open quote runs to the end of the line."""
+    """The cells of a line. An open quote runs to the end of the line."""
     ending = F.when(_has_open_quote(line), '",').otherwise(",")
-    with_quotes = F.regexp_extract_all(F.concat(line, ending), F.lit(_CELL))
+    with_quotes = F.transform(F.regexp_extract_all(F.concat(line, ending), F.lit(_CELL)), _unquoted)
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def _unquoted(cell: Column) -> Column:
-    """A cell's text, null if empty."""
-    inner = F.replace(F.regexp_extract(cell, _QUOTED, 1), F.lit('""'), F.lit('"'))
-    quoted = cell.startswith('"') & cell.endswith('"')
-    return F.when(cell.isin("", '""'), None).when(quoted, inner).otherwise(cell)
-
-
 def _with_layout(files: DataFrame, types: Types) -> DataFrame:
     """Replace ``header`` by the file's ``column_names`` and its ``layout``."""
     header, names = F.col("header"), F.col("names")
@@ -94,7 +93,14 @@ def stream_folder(
     spark: SparkSession, folder: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """The raw lines of the CSV files that land in a folder, with the block each is from."""
-    reader = spark.readStream.schema("value string").options(
+    # Exports are mostly tiny. By default Spark lists each in a task, and reads 32 per task.
+    many_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
+            spark.sparkContext.defaultParallelism
+        ),
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+    reader = with_settings(spark, many_files).readStream.schema("value string").options(
         lineSep="\n",
         pathGlobFilter="*.csv",
         recursiveFileLookup="true",
@@ -146,19 +152,19 @@ def parse_lines(lines: DataFrame, types: Types) -> DataFrame:
         "unclosed_quote": _has_open_quote(line),
         "wrong_field_count": F.size("cells") != F.col("layout.width"),
     }
-    context = ["file_id", "line_no", "line", "accepted", "problem"]
-    picked = {name: F.get("cells", F.col(f"layout.position.{name}") - 1) for name in types}
-    numeric = [name for name, kind in types.items() if kind != "string"]
-    filled = count_true(F.isnotnull(name) for name in numeric)
-    return (
+    picked = {
+        name: F.expr(f"nullif(get(cells, layout.position.{name} - 1), '')") for name in types
+    }
+    filled = count_true(F.isnotnull(name) for name, kind in types.items() if kind != "string")
+    as_text = (
         lines.where(line != "")
         .withColumn("cells", _split(line))
         .withColumns({"accepted": _is_accepted(types), "problem": first_match(problems), **picked})
-        .withColumns({name: _unquoted(F.col(name)) for name in types})
         .withColumn("filled_as_text", filled)
-        .withColumns({name: parse_as(name, types[name]) for name in numeric})
-        .select(*context, *types, (F.col("filled_as_text") - filled).alias("bad_numbers"))
     )
+    bad_numbers = (F.col("filled_as_text") - filled).alias("bad_numbers")
+    context = ["file_id", "line_no", "line", "accepted", "problem"]
+    return parse_columns(as_text, types).select(*context, *types, bad_numbers)
 
 
 def typed_rows(parsed: DataFrame, types: Types) -> DataFrame:

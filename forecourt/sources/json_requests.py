@@ -4,16 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import cars
+from forecourt.frames import ddl
 from forecourt.functions.columns import first_match, holds
-from forecourt.functions.text import parse_as
+from forecourt.functions.text import parse_columns
 
 BATCH_ENDPOINT = "predict_batch"
 MAX_BATCH_CARS = 1000
 # The position given to the single row of a rejected request.
 REJECTED_INDEX = -1
 
-# Members are read as variants, so that a value of the wrong type costs only its own field.
-_CAR = "struct<" + ",".join(f"{name}:variant" for name in cars.CAR_TYPES) + ">"
+# Both types take any JSON value, so one of the wrong type costs only its own field. Numbers
+# may be bare or quoted and are read as text; only a variant can tell "5" from 5.
+_TEXT_MEMBERS = [name for name, kind in cars.CAR_TYPES.items() if kind == "string"]
+_MEMBER_TYPES = {name: "variant" if name in _TEXT_MEMBERS else "string" for name in cars.CAR_TYPES}
+_CAR = f"struct<{ddl(_MEMBER_TYPES)}>"
 _ENVELOPE = f"bodies array<struct<cars:array<{_CAR}>>>, whole boolean, unreadable string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -34,11 +38,9 @@ def _envelope() -> Column:
     return F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
 
 
-def _member(name: str, kind: str) -> Column:
-    """A car's member as text. For a text field anything but a JSON string is null."""
-    value = F.col(f"car.{name}")
-    text = value.try_cast("string")
-    return F.when(F.schema_of_variant(value) == "STRING", text) if kind == "string" else text
+def _json_string(member: Column) -> Column:
+    """The text of a JSON string, null for any other value."""
+    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -60,14 +62,15 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         }
     )
     accepted = F.isnull("rejection")
-    return (
+    as_text = (
         requests.withColumn("envelope", _envelope())
         .withColumn("batch", F.get(bodies, 0)["cars"])
         .withColumn("rejection", rejection)
         .withColumn("body_json", F.when(~accepted, F.col("body_json")))
         .select("*", F.posexplode_outer(F.when(accepted, batch)).alias("batch_index", "car"))
         .fillna({"batch_index": REJECTED_INDEX})
-        .withColumns({name: _member(name, kind) for name, kind in cars.CAR_TYPES.items()})
-        .withColumns({name: parse_as(name, kind) for name, kind in cars.CAR_TYPES.items()})
-        .select(*requests.columns, "rejection", "batch_index", *cars.CAR_TYPES)
+        .withColumns({name: F.col("car")[name] for name in cars.CAR_TYPES})
+        .withColumns({name: _json_string(F.col(name)) for name in _TEXT_MEMBERS})
     )
+    parsed = parse_columns(as_text, cars.CAR_TYPES)
+    return parsed.select(*requests.columns, "rejection", "batch_index", *cars.CAR_TYPES)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.frames import Record, records, union_all
-from forecourt.functions.columns import any_of
 from forecourt.sources.storage import Folder, Journal
 
 Token = int | str | None
@@ -61,12 +60,8 @@ class Draft:
     slices: list[int]
 
 
-def in_slices(slice_no: Column, slices: Collection[int]) -> Column:
-    """Whether a row is in one of the slices, tested by ranges of consecutive numbers."""
-    members = set(slices)
-    starts = sorted(number for number in members if number - 1 not in members)
-    ends = sorted(number for number in members if number + 1 not in members)
-    return any_of(slice_no.between(*run) for run in zip(starts, ends, strict=True))
+def _in_slices(slices: Collection[int]) -> Column:
+    return F.expr(f"{_SLICE} IN ({', '.join(map(str, slices))})") if slices else F.lit(False)
 
 
 class Table:
@@ -124,6 +119,10 @@ class Table:
         found = records(df.select(self._slice_by.alias(_SLICE)).distinct(), MAX_SLICES, "slices")
         return sorted(row[_SLICE] for row in found)
 
+    def within(self, df: DataFrame, slices: Collection[int]) -> DataFrame:
+        """Those of the rows that belong to the given slices."""
+        return df.withColumn(_SLICE, self._slice_by).where(_in_slices(slices)).drop(_SLICE)
+
     def read(self, slices: Slices = None) -> DataFrame:
         """The current rows, of all slices or of those given."""
         manifest = self._manifest()
@@ -138,11 +137,11 @@ class Table:
             folders_by_replaced[tuple(part.replaced)].append(part.folder)
         schema.add(_SLICE, "long")
         rows = union_all(
-            self._load(folders, schema).where(~in_slices(F.col(_SLICE), replaced))
+            self._load(folders, schema).where(~_in_slices(replaced))
             for replaced, folders in folders_by_replaced.items()
         )
         if slices is not None:
-            rows = rows.where(in_slices(F.col(_SLICE), slices))
+            rows = rows.where(_in_slices(slices))
         return rows.drop(_SLICE)
 
     def written_with(self, token: Token) -> Draft:

@@ -9,10 +9,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.functions.clock import period_no
 from forecourt.operators import alert_rules, alerts, metrics
 from forecourt.operators.predictions import succeeded
-from forecourt.sources.tables import MergingTable, Slices, in_slices
+from forecourt.sources.tables import MergingTable, Slices
 from forecourt.streaming.job import DeliveryLog, StreamJob
 
 
@@ -38,7 +37,7 @@ class SustainedAlerts(StreamJob):
         """
         stale = {block + step for block in touched for step in (0, 1)}
         needed = {block - step for block in stale for step in (0, 1)}
-        found = find_pieces(needed).where(in_slices(period_no("fired_at", alerts.BLOCK), stale))
+        found = self._pieces.within(find_pieces(needed), stale)
         self._pieces.replace(found, slices=stale, token=batch_id)
         self._alerts.replace(join_pieces(self._pieces.read()), token=batch_id)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import cars
+from forecourt.frames import cached
 from forecourt.functions.clock import date_start, utc_date
 from forecourt.functions.numeric import missing_cells
 from forecourt.operators.metrics import add_up
@@ -27,8 +28,12 @@ class ExportIngestion(StreamJob):
         return stream
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as raw:
+            self._load(raw, batch_id)
+
+    def _load(self, raw: DataFrame, batch_id: int) -> None:
         types = cars.LISTING_TYPES
-        files, lines = csv_exports.locate_lines(batch, types)
+        files, lines = csv_exports.locate_lines(raw, types)
         parsed = csv_exports.parse_lines(lines, types)
         rows = csv_exports.typed_rows(parsed, types)
         rejects = csv_exports.rejects(files, parsed, types)

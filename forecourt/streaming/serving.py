@@ -39,11 +39,9 @@ class RequestScoring(StreamJob):
         scored = score(materialize(parse_requests(spread(requests))), self._model)
         rejected = F.isnotnull("rejection")
         reasons = F.when(rejected, F.array("rejection")).otherwise(F.col("errors"))
-        priced = scored.where("status = 'ok'").select(
-            *_OUTCOME, "endpoint", "model_id", "warnings", *cars.CAR_TYPES
-        )
+        priced = scored.where("valid").select(*_OUTCOME, "endpoint", "model_id", *cars.CAR_TYPES)
         failed = (
-            scored.where("status = 'error'")
+            scored.where("NOT valid")
             .withColumn("status", F.when(rejected, "rejected").otherwise("error"))
             .select(*_OUTCOME, "endpoint", reasons.alias("reasons"), "body_json", *cars.CAR_TYPES)
         )
