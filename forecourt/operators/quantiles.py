@@ -21,6 +21,7 @@ QUARTILES = (0.25, 0.5, 0.75)
 # The first grid covers all doubles in under 450,000 cells, and is fine enough to keep whole
 # numbers apart up to the thousands, so that most columns need no second pass.
 _COARSE_CELLS_PER_UNIT = 1 << 15
+_CELLS_PER_OCTAVE = 32
 _FINE_CELLS = 1 << 12
 
 
@@ -31,15 +32,22 @@ class _Span(NamedTuple):
     low: float = -math.inf
     high: float = math.inf
 
+    def _position(self, value: Column) -> Column:
+        """An increasing function of the span's values, whose whole part is the grid cell."""
+        if math.isinf(self.low):
+            return F.signum(value) * F.log1p(F.log1p(F.abs(value))) * _COARSE_CELLS_PER_UNIT
+        nearest, furthest = sorted([abs(self.low), abs(self.high)])
+        if furthest > 2 * nearest:
+            octave = F.log2(F.abs(value) + math.ulp(0))
+            return octave * (-_CELLS_PER_OCTAVE if self.low < 0 else _CELLS_PER_OCTAVE)
+        return (value - self.low) / (self.high - self.low) * _FINE_CELLS
+
     def gridded(self) -> Column:
         """A row's value and its cell on a grid over the span; null outside the span."""
         value = finite(self.column)
-        if math.isinf(self.low):
-            cell = F.signum(value) * F.log1p(F.log1p(F.abs(value))) * _COARSE_CELLS_PER_UNIT
-        else:
+        if math.isfinite(self.low):
             value = F.when(value.between(self.low, self.high), value)
-            cell = (value - self.low) / (self.high - self.low) * _FINE_CELLS
-        return F.struct(value.alias("value"), F.floor(cell).alias("cell"))
+        return F.struct(value.alias("value"), F.floor(self._position(value)).alias("cell"))
 
 
 class _Histogram(NamedTuple):
@@ -90,7 +98,7 @@ def column_quantiles(
 
     A pass counts the values per grid cell, which tells in which cell each wanted rank lies.
     Cells that still hold several values get a finer grid in the next pass. Only counts are
-    shuffled, one or two passes are usual, and ties make it faster rather than skewed.
+    shuffled, two passes are usual and six the most, and ties cause no skew.
     """
     if not columns:
         return {}

@@ -86,6 +86,10 @@ class Table:
         self._slice_by = slice_by
         self._manifests = Journal(spark, f"{self.path}/_versions")
 
+    @property
+    def is_sliced(self) -> bool:
+        return self._slice_by is not None
+
     def version(self) -> int:
         """The number of commits so far."""
         return self._manifests.length()
@@ -130,7 +134,7 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         schema = StructType.fromJson(manifest["schema"])
         parts = _parts(manifest, slices)
-        if self._slice_by is None and slices is None and not any(p.replaced for p in parts):
+        if not self.is_sliced and slices is None and not any(p.replaced for p in parts):
             return self._load([part.folder for part in parts], schema)
         folders_by_replaced = defaultdict(list, {(): []})
         for part in parts:
@@ -155,12 +159,12 @@ class Table:
         """Write the rows to a new folder without making them visible."""
         folder = f"data-{uuid.uuid4().hex[:12]}"
         stored = df
-        if self._slice_by is not None:
+        if self.is_sliced:
             # Sorted, so that Parquet statistics let a reader skip the other slices.
             stored = df.withColumn(_SLICE, self._slice_by.cast("long")).sortWithinPartitions(_SLICE)
         stored.write.save(f"{self.path}/{folder}", self._format, **_FORMAT_OPTIONS[self._format])
         rows = self._load([folder], df.schema)
-        return Draft(folder, rows, [] if self._slice_by is None else self.slices_of(rows))
+        return Draft(folder, rows, self.slices_of(rows) if self.is_sliced else [])
 
     def commit(
         self,
@@ -213,7 +217,9 @@ class Table:
 
     def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, self._format, schema, **_FORMAT_OPTIONS[self._format])
+        # With any other marker for null than the empty one, CSV keeps "" apart from null.
+        reader = self.spark.read.option("nullValue", "\0")
+        return reader.load(paths, self._format, schema, **_FORMAT_OPTIONS[self._format])
 
 
 def _parts(manifest: Record, slices: Slices = None) -> list[_Part]:
@@ -245,11 +251,12 @@ class MergingTable:
         if self.table.has_applied(token):
             return self.table.written_with(token).slices
         draft = self.table.stage(self._merge(rows))
-        if len(self.table.folders(draft.slices)) < self._max_parts:
+        touched = draft.slices if self.table.is_sliced else None
+        if len(self.table.folders(touched)) < self._max_parts:
             self.table.commit(draft, replacing=(), token=token)
         else:
-            merged = self._merge(self.table.read(draft.slices).unionByName(draft.rows))
-            self.table.replace(merged, slices=draft.slices, token=token)
+            merged = self._merge(self.table.read(touched).unionByName(draft.rows))
+            self.table.replace(merged, slices=touched, token=token)
         return draft.slices
 
     def read(self, slices: Slices = None) -> DataFrame:

@@ -4,10 +4,12 @@ A late row may start an alert earlier, join two alerts or withdraw one, so the t
 revised rather than appended to, and always holds each alert once.
 """
 
+import threading
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators import alert_rules, alerts, metrics
 from forecourt.operators.predictions import succeeded
@@ -21,7 +23,7 @@ class SustainedAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._pieces = self.table("pieces", "fired_at", alerts.BLOCK)
-        self._alerts = self.table("alerts")
+        self.alerts = self.table("alerts")
 
     def revise(
         self,
@@ -39,10 +41,10 @@ class SustainedAlerts(StreamJob):
         needed = {block - step for block in stale for step in (0, 1)}
         found = self._pieces.within(find_pieces(needed), stale)
         self._pieces.replace(found, slices=stale, token=batch_id)
-        self._alerts.replace(join_pieces(self._pieces.read()), token=batch_id)
+        self.alerts.replace(join_pieces(self._pieces.read()), token=batch_id)
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        return self.alerts.read()
 
 
 class GaugeAlerts(SustainedAlerts):
@@ -105,7 +107,8 @@ class AbsenceAlerts(StreamJob):
             self.table("activity"),
             lambda rows: alerts.merge_activity(rows, ["instance_id"], alert_rules.SILENCE_LIMIT),
         )
-        self._alerts = self.table("alerts")
+        self.alerts = self.table("alerts")
+        self._refreshing = threading.Lock()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(succeeded()).select("instance_id", "ts")
@@ -116,11 +119,26 @@ class AbsenceAlerts(StreamJob):
         self.refresh()
 
     def refresh(self) -> None:
-        """Bring the alerts up to the clock. Silence sends no rows, so this needs no batch."""
-        now = self._clock()
-        found = alerts.silences(self._spans.read(), ["instance_id"], alert_rules.SILENCE_LIMIT, now)
-        self._alerts.replace(found, token=f"{self._spans.table.version()}@{now.isoformat()}")
+        """Bring the alerts up to the clock, unless neither it nor the activity has moved."""
+        with self._refreshing:
+            now, version = self._clock(), self._spans.table.version()
+            spans = self._spans.read()
+            found = alerts.silences(spans, ["instance_id"], alert_rules.SILENCE_LIMIT, now)
+            self.alerts.replace(found, token=f"{version}@{now.isoformat()}")
+
+    def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
+        """Also refresh every ``interval``: when all instances fall silent, no batch runs."""
+        query = super().start(stream, interval)
+
+        def keep_refreshing() -> None:
+            while not query.awaitTermination(interval.total_seconds()):
+                if self._spans.exists():
+                    self.refresh()
+
+        if interval:
+            threading.Thread(target=keep_refreshing, daemon=True).start()
+        return query
 
     def result(self) -> DataFrame:
         self.refresh()
-        return self._alerts.read()
+        return self.alerts.read()

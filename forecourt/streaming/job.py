@@ -48,9 +48,11 @@ class StreamJob(ABC):
         slice_by = None if time is None else period_no(time, period)
         return Table(self.spark, f"{self.folder}/{name}", slice_by=slice_by)
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run every ``interval``, such as '1 minute', or else until the backlog is done."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
+        """Look for new rows every ``interval``; without one, stop when the backlog is done."""
+        trigger = {"availableNow": True}
+        if interval:
+            trigger = {"processingTime": f"{interval.total_seconds()} seconds"}
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")

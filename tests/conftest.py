@@ -1,4 +1,5 @@
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -46,6 +47,23 @@ def many_partitions(configure) -> None:
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request) -> Iterator[Callable[[str, Callable], dict[tuple, Future]]]:
+    """Starts a check for each selected case of a parametrised test, several at a time.
+
+    Jobs on small tables mostly wait for Spark to plan, so this saves minutes.
+    """
+    pool = ThreadPoolExecutor(max_workers=5)
+
+    def start(test: str, check: Callable) -> dict[tuple, Future]:
+        items = [item for item in request.session.items if item.originalname == test]
+        cases = [item.callspec.params["case"] for item in items]
+        return {case: pool.submit(check, *case) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")

@@ -1,5 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
+import importlib
+import importlib.util
 import math
 import os
 from collections.abc import Iterable, Mapping
@@ -16,8 +18,10 @@ from pyspark.sql.types import StructType
 
 from forecourt import cars
 from forecourt.frames import ddl
+from forecourt.plans.index import all_jobs
 from forecourt.sources.catalog import TABLE_TYPES
 
+JOBS = all_jobs()
 NAN, INF = math.nan, math.inf
 
 Row = Mapping[str, Any]
@@ -65,6 +69,18 @@ def run_sql(folder: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def restatement(name: str) -> str | None:
+    """The SQL that stands beside a job, if any."""
+    module = f"{JOBS[name].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), name.upper(), None)
+
+
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result: DataFrame | pa.Table | list[Row]) -> list[dict[str, Any]]:
     """A result as dictionaries, with times in UTC."""
     if isinstance(result, DataFrame):

@@ -1,25 +1,27 @@
-"""Every job that SQL can restate gives the same rows as that SQL."""
-
-import importlib
-import importlib.util
+"""Every job that SQL can restate gives the same rows as that SQL, with a sound plan."""
 
 import pytest
 
-from forecourt.plans.index import all_jobs
-from tests.support import assert_same_rows, run_sql
+from tests.support import JOBS, assert_same_rows, physical_plan, restatement, run_sql
+
+CASES = [
+    (name, tables) for name in JOBS if restatement(name) for tables in ("small", "awkward", "empty")
+]
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
-JOBS = all_jobs()
+@pytest.fixture(scope="module")
+def comparisons(spark, side_by_side, small, awkward, empty):
+    folders = {"small": small, "awkward": awkward, "empty": empty}
 
+    def compare(name, tables):
+        result = JOBS[name](spark, folders[tables])
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan(result)]
+        assert_same_rows(result, run_sql(folders[tables], restatement(name)))
 
-def restatement(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
+    return side_by_side("test_job_matches_its_sql", compare)
 
 
-@pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
-@pytest.mark.parametrize("name", [name for name in JOBS if restatement(name)])
-def test_job_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_same_rows(JOBS[name](spark, folder), run_sql(folder, restatement(name)))
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_matches_its_sql(comparisons, case):
+    comparisons[case].result()
