@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forecourt.session import shared_dir
+from forecourt.session import output_dir, shared_dir
 
 Record = dict[str, Any]
 
@@ -47,6 +47,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, for many later passes over a few columns each."""
+    folder = output_dir(df.sparkSession, "scratch", None)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors until the block ends; a lost part is computed again."""

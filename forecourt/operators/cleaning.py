@@ -1,14 +1,13 @@
 """Fill gaps, collapse copies, remove outliers, and account for every row on the way."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.frames import cached, records
+from forecourt.frames import materialize_columns, records
 from forecourt.functions.columns import all_of, first_match, holds, labels
 from forecourt.functions.numeric import finite, missing_cells
 from forecourt.operators.profiling import (
@@ -228,14 +227,15 @@ class Cleaning:
         return steps
 
 
-@contextmanager
-def cleaning(df: DataFrame, rules: CleaningRules) -> Iterator[Cleaning]:
+def fit_cleaning(df: DataFrame, rules: CleaningRules) -> Cleaning:
     """Fit the cleaning of ``df``: fill, collapse copies, fence outliers, apply the rules.
 
-    The distinct rows are read once per fence, so they stay cached until the block ends.
+    Collapsing the copies is the only shuffle of rows. Its result is stored, because each
+    fence takes another pass over it.
     """
     fill_values = fit_fill_values(df, rules.numeric, rules.text, rules.constants)
     columns = [name for name in df.columns if name in (*rules.numeric, *rules.text)]
     filled_cells = F.sum("filled_cells").alias("filled_cells")
-    with cached(collapse_copies(fill_values.apply(df), columns, rules.key, filled_cells)) as rows:
-        yield Cleaning(rules, fill_values, FENCE_METHODS[rules.outliers](rows, rules.numeric), rows)
+    distinct = collapse_copies(fill_values.apply(df), columns, rules.key, filled_cells)
+    rows = materialize_columns(distinct)
+    return Cleaning(rules, fill_values, FENCE_METHODS[rules.outliers](rows, rules.numeric), rows)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.frames import materialize
+from forecourt.frames import local_frame, materialize
 from forecourt.functions.columns import ColumnLike, column, holds, labels, lookup, named
 from forecourt.functions.numeric import FLOATING_TYPES, finite, is_missing, missing_cells, share
 from forecourt.operators.ordering import top_per_group
@@ -134,7 +134,7 @@ def describe_categories(
         .groupBy("field")
         .agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias("earliest"))
     )
-    fields = df.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("field"))
+    fields = local_frame(df.sparkSession, [(name,) for name in columns], "field string")
     return (
         fields.join(totals.join(earliest, "field"), "field", "left")
         .fillna(0)

@@ -100,21 +100,20 @@ def clean_listings(
     folder = output_dir(spark, "clean", out_dir)
     cleaned = Table(spark, f"{folder}/clean_listings")
     rules = replace(LISTING_CLEANING, outliers=outliers)
-    with cleaning.cleaning(read_table(spark, data_dir, "listings"), rules) as fitted:
-        _, report = run_together(
-            spark, lambda: cleaned.replace(fitted.rows()), lambda: describe_cleaning(fitted)
-        )
+    fitted = cleaning.fit_cleaning(read_table(spark, data_dir, "listings"), rules)
+    _, report = run_together(
+        spark, lambda: cleaned.replace(fitted.rows()), lambda: describe_cleaning(fitted)
+    )
     Journal(spark, f"{folder}/report").append(report)
     return cleaned.read()
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row and missing value through the steps of ``clean_listings``."""
-    with cleaning.cleaning(read_table(spark, data_dir, "listings"), LISTING_CLEANING) as fitted:
-        steps = fitted.steps()
+    fitted = cleaning.fit_cleaning(read_table(spark, data_dir, "listings"), LISTING_CLEANING)
     return local_frame(
         spark,
-        steps,
+        fitted.steps(),
         "step_no int, step_name string, rows_before long, rows_after long, "
         "missing_before long, missing_after long, removed_pct double",
     )

@@ -14,7 +14,7 @@ from forecourt.functions.features import base_features, indicator_features
 from forecourt.functions.numeric import finite
 from forecourt.functions.splits import TEST_SHARE, hashed_fold, key_fold, split_name
 from forecourt.operators import encoding, profiling
-from forecourt.operators.cleaning import cleaning
+from forecourt.operators.cleaning import fit_cleaning
 from forecourt.operators.moments import fold_moments
 from forecourt.operators.ordering import number_rows
 from forecourt.operators.selection import Selection, select_features
@@ -79,15 +79,15 @@ def publish_feature_group(
     spark = listings.sparkSession
     range_rules = _validate(listings)
     vocabulary = Table(spark, f"{group.path}/vocabulary")
-    with cleaning(listings, LISTING_CLEANING) as fitted:
-        cleaned = fitted.rows()
-        numbered, _, cleaning_report, derived_report = run_together(
-            spark,
-            lambda: number_rows(cleaned, [], ["listing_id"], CAR_VIEW.key),
-            lambda: vocabulary.replace(encoding.fit_vocabulary(cleaned, cars.ONE_HOT_FIELDS)),
-            lambda: describe_cleaning(fitted),
-            lambda: describe_derived(derive(cleaned)),
-        )
+    fitted = fit_cleaning(listings, LISTING_CLEANING)
+    cleaned = fitted.rows()
+    numbered, _, cleaning_report, derived_report = run_together(
+        spark,
+        lambda: number_rows(cleaned, [], ["listing_id"], CAR_VIEW.key),
+        lambda: vocabulary.replace(encoding.fit_vocabulary(cleaned, cars.ONE_HOT_FIELDS)),
+        lambda: describe_cleaning(fitted),
+        lambda: describe_derived(derive(cleaned)),
+    )
 
     indicators = encoding.indicators_of(vocabulary.read(), cars.ONE_HOT_FIELDS)
     candidates = base_features(cars.LISTING_SERVICE_LEVELS) | indicator_features(indicators)

@@ -25,7 +25,7 @@ from forecourt.plans.training import MODEL_NAME, train_and_save
 from forecourt.session import output_dir, run_together
 from forecourt.sources.catalog import read_table
 from forecourt.sources.feature_store import MIN_FEATURES, FeatureGroup
-from forecourt.sources.registry import ModelRegistry, newest_version, read_versions
+from forecourt.sources.registry import ModelRegistry, newest_version
 from forecourt.sources.stages import Stages
 
 
@@ -42,12 +42,12 @@ class _Workspace:
     def side(self, name: str) -> DataFrame:
         return monitored_side(self.spark, self.data_dir, name)
 
-    def check_drift(self, trained_at: list[datetime]) -> Record:
+    def check_drift(self, trained_at: datetime | None = None) -> Record:
         sides = self.side("reference"), self.side("current")
         return record(self.monitor.check(*sides, self.now, trained_at))
 
 
-def _retrain_if_asked(work: _Workspace, versions: list[gates.ModelVersion]) -> LinearModel | None:
+def _retrain_if_asked(work: _Workspace, stored: gates.ModelVersion) -> LinearModel | None:
     """Monitor, and on a request merge the updates and train: once, even across restarts."""
     run, request = {"now": work.now}, f"drift@{work.now.isoformat()}"
 
@@ -61,13 +61,15 @@ def _retrain_if_asked(work: _Workspace, versions: list[gates.ModelVersion]) -> L
         if moments.count:
             model = least_squares(moments, cars.FEATURES, cars.LABEL)
             details = {"train": model.errors(moments, cars.LABEL)._asdict()}
-            name, last_id = newest_version(versions).name, max(v.model.model_id for v in versions)
-            work.registry.save(name, model, work.now, details, request=request, above_id=last_id)
+            catalogue = read_table(work.spark, work.data_dir, "price_models")
+            last_id = record(catalogue.agg(F.max("model_id").alias("id")))["id"]
+            work.registry.save(
+                stored.name, model, work.now, details, request=request, above_id=last_id
+            )
             work.monitor.update_state(last_trained_at=work.now)
         return {"row_count": moments.count}
 
-    trained_at = [version.created_at for version in versions]
-    if work.stages.run("monitor", run, lambda: work.check_drift(trained_at))["retrain"]:
+    if work.stages.run("monitor", run, lambda: work.check_drift(stored.created_at))["retrain"]:
         work.stages.run("merge", run, merge)
         work.stages.run("train", run, train)
     return work.registry.trained_for(request)
@@ -82,11 +84,10 @@ def retrain_on_drift(
     on, and the new one goes live only if it is accepted.
     """
     work = _Workspace(spark, data_dir, output_dir(spark, "retrain", out_dir), now)
-    versions = read_versions(spark, data_dir)
-    stored = newest_version(versions)
+    stored = newest_version(spark, data_dir)
     retrained, current = run_together(
         spark,
-        lambda: _retrain_if_asked(work, versions),
+        lambda: _retrain_if_asked(work, stored),
         lambda: table_moments(work.side("current"), CAR_VIEW.model_columns),
     )
     errors = {"stored": stored.model.errors(current, cars.LABEL)}
@@ -166,8 +167,9 @@ def _score(work: _Workspace, given: Record) -> Record:
 
 
 def _monitor(work: _Workspace, given: Record) -> Record:
-    verdict, rows = run_together(work.spark, lambda: work.check_drift([]), work.side("current").count)
-    return _outcome(rows, f"{verdict['status']}, {verdict['drifted_features']} columns drifted", given)
+    verdict, rows = run_together(work.spark, work.check_drift, work.side("current").count)
+    detail = f"{verdict['status']}, {verdict['drifted_features']} columns drifted"
+    return _outcome(rows, detail, given)
 
 
 _Stage = Callable[[_Workspace, Record], Record]

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from forecourt.plans.drift import CAR_DRIFT, compare_served_errors, monitored_si
 from forecourt.plans.feature_groups import CAR_VIEW
 from forecourt.session import output_dir, run_together
 from forecourt.sources.catalog import first_available, read_table, require_columns
-from forecourt.sources.registry import read_versions
+from forecourt.sources.registry import last_trained_at
 from forecourt.sources.storage import Journal
 from forecourt.sources.tables import Table
 
@@ -52,7 +53,8 @@ def monitoring_baseline(
     # The window sees only the drawn rows.
     sample_no = F.row_number().over(Window.orderBy(key)).alias("sample_no")
     sample = drawn.select(sample_no, key, *CAR_VIEW.model_columns)
-    processed, reference = (Table(spark, f"{folder}/{n}", "csv") for n in ("processed", "reference"))
+    processed = Table(spark, f"{folder}/processed", "csv")
+    reference = Table(spark, f"{folder}/reference", "csv")
     run_together(
         spark,
         lambda: processed.replace(spread(rows.select(*CAR_VIEW.model_columns))),
@@ -61,6 +63,53 @@ def monitoring_baseline(
     return reference.read()
 
 
+class _Findings(NamedTuple):
+    """A test per column, a comparison per error metric, and the current missing cells."""
+
+    tests: list[Record]
+    metrics: list[Record]
+    missing_values: int
+
+
+def _examine(reference: DataFrame, current: DataFrame) -> _Findings:
+    spark = current.sparkSession
+    for side, rows in (("reference", reference), ("current", current)):
+        require_columns(rows, [*CAR_DRIFT.columns, cars.SERVED_PRICE], f"the {side} rows")
+
+    def count(side: DataFrame) -> DataFrame:
+        return materialize(CAR_DRIFT.counts(side))
+
+    def test_columns() -> list[Record]:
+        counts = run_together(spark, partial(count, reference), partial(count, current))
+        return records(CAR_DRIFT.test(*counts))
+
+    def count_missing() -> int:
+        missing = F.sum(missing_cells(current, CAR_DRIFT.columns))
+        return record(current.agg(missing.alias("cells")))["cells"] or 0
+
+    def compare_errors() -> list[Record]:
+        return records(compare_served_errors(reference, current))
+
+    return _Findings(*run_together(spark, test_columns, compare_errors, count_missing))
+
+
+def _judge(spark: SparkSession, found: _Findings, may_retrain: bool) -> DataFrame:
+    """The verdict on the findings, as one row."""
+    drifted = sum(test["drifted"] for test in found.tests)
+    r2_change = next(metric["delta"] for metric in found.metrics if metric["metric"] == "r2")
+    failed = sum(metric["failed"] for metric in found.metrics)
+    measured = local_frame(
+        spark,
+        [(drifted, drifted / len(found.tests), found.missing_values, r2_change, failed)],
+        "drifted_features int, drift_score double, missing_values long, "
+        "r2_change double, failed_tests int",
+    )
+    retrain = (F.col("severity") == "high") & F.lit(may_retrain)
+    alerts = {"missing_values": F.col("missing_values") > 0, **verdicts.alert_conditions(retrain)}
+    judged = measured.withColumns(verdicts.verdict_columns() | verdicts.urgency_columns())
+    return judged.withColumns({"retrain": retrain, "alerts": labels(alerts)})
+
+
 class Monitor:
     """Checks current rows against reference rows, and keeps the record of it in a folder."""
 
@@ -76,68 +125,47 @@ class Monitor:
         """Set these keys of the monitoring state and keep the others."""
         self.state.append({**(self.state.latest() or {}), **changes})
 
-    def _test_columns(self, reference: DataFrame, current: DataFrame) -> list[Record]:
-        counting = (lambda side=side: materialize(CAR_DRIFT.counts(side)) for side in (reference, current))
-        return records(CAR_DRIFT.test(*run_together(self._spark, *counting)))
-
-    def _in_cool_down(self, now: datetime, trained_at: Sequence[datetime]) -> bool:
+    def _may_retrain(self, now: datetime, trained_at: datetime | None) -> bool:
         stored = (self.state.latest() or {}).get("last_trained_at")
-        times = [*trained_at, *([datetime.fromisoformat(stored)] if stored else [])]
-        return any(now - time < verdicts.RETRAIN_COOL_DOWN for time in times)
+        trainings = (trained_at, stored and datetime.fromisoformat(stored))
+        return all(now - time >= verdicts.RETRAIN_COOL_DOWN for time in trainings if time)
 
     def check(
         self,
         reference: DataFrame,
         current: DataFrame,
         now: datetime,
-        trained_at: Sequence[datetime] = (),
+        trained_at: datetime | None = None,
         source: str = "monitored_cars",
     ) -> DataFrame:
-        """Run all tests and return the verdict as one row. A check is logged once per ``now``."""
-        for side, rows in (("reference", reference), ("current", current)):
-            require_columns(rows, [*CAR_DRIFT.columns, cars.SERVED_PRICE], f"the {side} rows")
-        missing = F.sum(missing_cells(current, CAR_DRIFT.columns)).alias("cells")
-        tests, metrics, gaps = run_together(
-            self._spark,
-            lambda: self._test_columns(reference, current),
-            lambda: records(compare_served_errors(reference, current)),
-            lambda: record(current.agg(missing))["cells"] or 0,
-        )
-        drifted = sum(test["drifted"] for test in tests)
-        r2_change = next(metric["delta"] for metric in metrics if metric["metric"] == "r2")
-        failed = sum(metric["failed"] for metric in metrics)
-        measured = local_frame(
-            self._spark,
-            [(now, source, drifted, drifted / len(tests), gaps, r2_change, failed)],
-            "checked_at timestamp, source string, drifted_features int, drift_score double, "
-            "missing_values long, r2_change double, failed_tests int",
-        )
-        retrain = (F.col("severity") == "high") & F.lit(not self._in_cool_down(now, trained_at))
-        alerts = {"missing_values": F.col("missing_values") > 0} | verdicts.alert_conditions(retrain)
-        judged = measured.withColumns(verdicts.verdict_columns() | verdicts.urgency_columns())
-        verdict = judged.withColumns({"retrain": retrain, "alerts": labels(alerts)})
-        self._log(verdict, now, tests, metrics)
+        """Run all tests and return the verdict as one row. A check is logged once per ``now``.
+
+        ``trained_at`` is the time of a training that this monitor's state doesn't know of.
+        """
+        found = _examine(reference, current)
+        verdict = _judge(self._spark, found, self._may_retrain(now, trained_at))
+        verdict = verdict.withColumns({"checked_at": F.lit(now), "source": F.lit(source)})
+        if not self.check_log.has_applied(now.isoformat()):
+            self._log(verdict, found, now)
         return verdict
 
-    def _log(
-        self, verdict: DataFrame, now: datetime, tests: list[Record], metrics: list[Record]
-    ) -> None:
+    def _log(self, verdict: DataFrame, found: _Findings, now: datetime) -> None:
         """Record a check. Its row in the check log comes last and marks it as complete."""
         token = now.isoformat()
-        if self.check_log.has_applied(token):
-            return
         per_column = local_frame(
             self._spark,
-            [(now, *test.values()) for test in tests],
+            [(now, *test.values()) for test in found.tests],
             "checked_at timestamp, feature string, test string, "
             "statistic double, p_value double, drifted boolean",
         )
         self.column_log.append(per_column, token=token)
         summary = {**record(verdict), "checked_at": token}
         advice = [RECOMMENDATIONS[alert] for alert in summary["alerts"]]
-        self.summaries.append({**summary, "metrics": metrics, "recommendations": advice})
+        self.summaries.append({**summary, "metrics": found.metrics, "recommendations": advice})
         self.update_state(
-            last_check_at=now, last_status=summary["status"], last_drift_score=summary["drift_score"]
+            last_check_at=now,
+            last_status=summary["status"],
+            last_drift_score=summary["drift_score"],
         )
         request = {"requested_at": token, "reasons": summary["reasons"]}
         if summary["retrain"] and self.retraining_requests.latest() != request:
@@ -160,14 +188,14 @@ def monitoring_run(
     """
     sources = {path: partial(spark.read.parquet, path) for path in current_paths}
     sources["monitored_cars"] = partial(monitored_side, spark, data_dir, "current")
-    (source, current), reference, versions = run_together(
+    (source, current), reference, trained_at = run_together(
         spark,
         partial(first_available, sources),
         partial(monitored_side, spark, data_dir, "reference"),
-        partial(read_versions, spark, data_dir),
+        partial(last_trained_at, spark, data_dir),
     )
     monitor = Monitor(spark, output_dir(spark, "monitoring", out_dir))
-    verdict = monitor.check(reference, current, now, [v.created_at for v in versions], source)
+    verdict = monitor.check(reference, current, now, trained_at, source)
     return verdict.select(
         "drifted_features",
         "drift_score",
@@ -182,6 +210,12 @@ def monitoring_run(
     )
 
 
+def _section(rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+    """Ranked records in the layout that both sections of the export share."""
+    layout = ("section", "source_id", "recency", "record_id", "recorded_at", "measure")
+    return rows.select(F.lit(name), *columns).toDF(*layout)
+
+
 def monitoring_export(
     spark: SparkSession,
     data_dir: str,
@@ -205,14 +239,17 @@ def monitoring_export(
     newest_checks = top_per_group(
         scores, ["deployment_id"], checks.CHECK_ORDER, last_checks, "recency", descending=True
     )
-    layout = ("section", "source_id", "recency", "record_id", "recorded_at", "measure")
     parts = {
-        "predictions": predictions.newest_events(successes, last_predictions)
-        .select(F.lit("prediction"), "instance_id", "recency", "event_id", "ts", "predicted_price")
-        .toDF(*layout),
-        "drift_checks": newest_checks.select(
-            F.lit("drift_check"), "deployment_id", "recency", "check_id", "checked_at", "drift_score"
-        ).toDF(*layout),
+        "predictions": _section(
+            predictions.newest_events(successes, last_predictions),
+            "prediction",
+            ["instance_id", "recency", "event_id", "ts", "predicted_price"],
+        ),
+        "drift_checks": _section(
+            newest_checks,
+            "drift_check",
+            ["deployment_id", "recency", "check_id", "checked_at", "drift_score"],
+        ),
         "prediction_summary": predictions.period_summary(log, now - DAY, now),
         "drift_summary": checks.merge_states(checks.as_states(judged).distinct()),
         "feature_scores": checks.latest_feature_results(reported),

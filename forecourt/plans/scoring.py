@@ -7,13 +7,13 @@ from forecourt import cars
 from forecourt.frames import materialize
 from forecourt.functions.columns import named
 from forecourt.operators import scoring
-from forecourt.operators.cleaning import cleaning
+from forecourt.operators.cleaning import fit_cleaning
 from forecourt.operators.gates import ModelVersion
 from forecourt.plans.cleaning import LISTING_CLEANING
 from forecourt.session import output_dir, run_together
 from forecourt.sources.catalog import read_table
 from forecourt.sources.json_requests import MAX_BATCH_CARS, parse_requests
-from forecourt.sources.registry import newest_model, newest_version, read_versions
+from forecourt.sources.registry import newest_model, newest_version
 from forecourt.sources.tables import Table
 
 
@@ -102,7 +102,7 @@ def _deliver(
 
 def batch_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble one nested response per submitted batch, and write it as a JSON document."""
-    version = newest_version(read_versions(spark, data_dir))
+    version = newest_version(spark, data_dir)
     scored = scoring.score(read_table(spark, data_dir, "batch_cars"), version.model)
     folder = output_dir(spark, "responses", out_dir)
     return _deliver(scoring.whole_responses(scored), version, F.lit(0), folder)
@@ -116,7 +116,7 @@ def batch_response_pages(
     page_size: int = MAX_BATCH_CARS,
 ) -> DataFrame:
     """Assemble the responses in pages, so that a batch of any size can be answered."""
-    version = newest_version(read_versions(spark, data_dir))
+    version = newest_version(spark, data_dir)
     scored = scoring.score(read_table(spark, data_dir, "batch_cars"), version.model)
     pages, folder = scoring.paged_responses(scored, page_size), output_dir(spark, "pages", out_dir)
     return _deliver(pages, version, F.col("page_no") * page_size, folder)
@@ -129,13 +129,17 @@ def _priced_cars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a price band, a plausibility flag and insight tags to every priced car."""
+    insights = ["band_low", "band_high", "plausible", "tags"]
     described = scoring.add_insights(_priced_cars(spark, data_dir))
-    return described.select("row_id", "predicted_price", "band_low", "band_high", "plausible", "tags")
+    return described.select("row_id", "predicted_price", *insights)
 
 
 def market_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each predicted price with its brand's price range in the cleaned listings."""
-    priced = _priced_cars(spark, data_dir).select("row_id", "brand", "predicted_price")
-    with cleaning(read_table(spark, data_dir, "listings"), LISTING_CLEANING) as market:
-        compared = scoring.compare_with_market(priced, market.rows())
+    priced, market = run_together(
+        spark,
+        lambda: _priced_cars(spark, data_dir).select("row_id", "brand", "predicted_price"),
+        lambda: fit_cleaning(read_table(spark, data_dir, "listings"), LISTING_CLEANING).rows(),
+    )
+    compared = scoring.compare_with_market(priced, market)
     return compared.select(*priced.columns, "market_rows", "market_low", "market_high", "standing")

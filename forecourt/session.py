@@ -10,14 +10,17 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
+# The most bytes of a backlog that a stream takes in one micro-batch; all if it is unset.
+BATCH_BYTES_SETTING = "spark.forecourt.stream.maxBytesPerBatch"
 
 SESSION_SETTINGS = {
+    BATCH_BYTES_SETTING: str(1 << 40),
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM doesn't compile longer methods, so Spark should split the code of a wide stage.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording a Python call site per expression triples the time to build a wide plan.
+    # Recording a Python call site per expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -35,8 +38,9 @@ def build_session(
 def with_settings(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
     """A sibling of the session with some settings changed; the session itself stays as it is."""
     sibling = spark.newSession()
+    inherited = sibling.conf.getAll
     for name, value in {**spark.conf.getAll, **settings}.items():
-        if sibling.conf.isModifiable(name):
+        if inherited.get(name) != value:
             sibling.conf.set(name, value)
     return sibling
 

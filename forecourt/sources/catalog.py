@@ -7,17 +7,16 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from forecourt import cars
 from forecourt.frames import ddl
 from forecourt.functions.text import parse_columns, safe_names
+from forecourt.session import BATCH_BYTES_SETTING
 from forecourt.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
-# A stream works off a backlog in micro-batches of at most this size.
-MAX_BYTES_PER_BATCH = 1 << 40
-
 
 def _feature_types(indicator_type: str) -> dict[str, str]:
     indicators = dict.fromkeys(cars.INDICATORS, indicator_type)
@@ -153,15 +152,22 @@ def read_table(
     return conform(stored, TABLE_TYPES[table], table)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
-) -> DataFrame:
-    """The Parquet files of a table as a stream. A backlog is cut into batches by size."""
+def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of files in a declared schema, which cuts a backlog into batches by size."""
+    reader = spark.readStream.schema(schema)
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, None)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    # By default files a week older than the newest one seen would be passed over.
+    return reader.option("maxFileAge", "36500d")
+
+
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The Parquet files of a table as a stream."""
     name = f"{table}.parquet"
     # A file stream needs a folder or a pattern; braces make a pattern of a single file.
     pattern = f"{{{name}}}" if Folder(spark, data_dir).has_file(name) else name
-    reader = spark.readStream.schema(ddl(TABLE_TYPES[table]))
-    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(f"{data_dir}/{pattern}")
+    return stream_reader(spark, ddl(TABLE_TYPES[table])).parquet(f"{data_dir}/{pattern}")
 
 
 def scan(

@@ -63,6 +63,8 @@ class ChangeWatch:
         """
         checked_at, state = self._resume()
         due = [time for time in times if checked_at is None or time > checked_at]
+        if force and not due:
+            raise ValueError(f"a forced check must be later than the last one, at {checked_at}")
         made = []
         for time, seen in zip(due, fingerprints_at(rows, *self._watched, due), strict=True):
             check = check_for_change(state, seen, time, force=force and time == due[-1])

@@ -15,7 +15,7 @@ from forecourt.functions.columns import ColumnLike, column, count_true, first_ma
 from forecourt.functions.text import parse_columns, safe_name, with_occurrence
 from forecourt.operators.joins import Lookup
 from forecourt.session import with_settings
-from forecourt.sources.catalog import MAX_BYTES_PER_BATCH
+from forecourt.sources.catalog import stream_reader
 
 Types = Mapping[str, str]
 
@@ -89,26 +89,17 @@ def archived_lines(archive: DataFrame, types: Types) -> DataFrame:
     return lines.repartition("file_id", F.shiftright("line_no", 12))
 
 
-def stream_folder(
-    spark: SparkSession, folder: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
-) -> DataFrame:
+def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The raw lines of the CSV files that land in a folder, with the block each is from."""
     # Exports are mostly tiny. By default Spark lists each in a task, and reads 32 per task.
+    cores = spark.sparkContext.defaultParallelism
     many_files = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
-            spark.sparkContext.defaultParallelism
-        ),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         "spark.sql.files.openCostInBytes": "64k",
     }
-    reader = with_settings(spark, many_files).readStream.schema("value string").options(
-        lineSep="\n",
-        pathGlobFilter="*.csv",
-        recursiveFileLookup="true",
-        maxBytesPerTrigger=max_bytes_per_batch,
-        # By default files a week older than the newest one seen would be passed over.
-        maxFileAge="36500d",
-    )
-    return reader.text(folder).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    reader = stream_reader(with_settings(spark, many_files), "value string")
+    lines = reader.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return lines.select("value", "_metadata.file_path", "_metadata.file_block_start")
 
 
 def locate_lines(raw: DataFrame, types: Types) -> tuple[DataFrame, DataFrame]:

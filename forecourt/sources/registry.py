@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.frames import Record, ddl, local_frame, records
+from forecourt.frames import Record, ddl, local_frame, record, records
 from forecourt.operators.gates import ModelVersion, ReleaseVerdict
 from forecourt.operators.linear import LinearModel, Term
 from forecourt.session import run_together
@@ -21,41 +21,56 @@ MAX_TERMS = 1_000_000
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
-def read_versions(spark: SparkSession, data_dir: str) -> list[ModelVersion]:
-    """All versions in the tables ``price_models`` and ``model_terms``."""
+def _as_time(micros: int) -> datetime:
+    return _EPOCH + timedelta(microseconds=micros)
+
 
-    def read_entries() -> list[Record]:
-        models = read_table(spark, data_dir, "price_models")
-        return records(models.withColumn("created_at", F.unix_micros("created_at")), MAX_TERMS)
-
-    entries, term_rows = run_together(
-        spark, read_entries, lambda: records(read_table(spark, data_dir, "model_terms"), MAX_TERMS)
-    )
-    terms = defaultdict(list)
-    for row in sorted(term_rows, key=lambda row: (row["term_no"], row["feature"])):
-        term = Term(row["feature"], row["coef"], row["feature_mean"], row["feature_std"])
-        terms[row["model_id"]].append(term)
-    return [
-        ModelVersion(
-            entry["model_name"],
-            _EPOCH + timedelta(microseconds=entry["created_at"]),
-            entry["train_status"],
-            LinearModel(entry["intercept"], tuple(terms[entry["model_id"]]), entry["model_id"]),
+def _versions(models: DataFrame, terms: DataFrame) -> list[ModelVersion]:
+    timed = models.withColumn("created_at", F.unix_micros("created_at"))
+    rows_by_model = defaultdict(list)
+    for row in records(timed.join(terms, "model_id", "left"), MAX_TERMS, "model terms"):
+        rows_by_model[row["model_id"]].append(row)
+
+    def version(rows: list[Record]) -> ModelVersion:
+        entry = rows[0]
+        ordered = tuple(
+            Term(row["feature"], row["coef"], row["feature_mean"], row["feature_std"])
+            for row in sorted(rows, key=lambda row: (row["term_no"], row["feature"]))
+            if row["feature"] is not None
         )
-        for entry in entries
-    ]
+        model = LinearModel(entry["intercept"], ordered, entry["model_id"])
+        created_at = _as_time(entry["created_at"])
+        return ModelVersion(entry["model_name"], created_at, entry["train_status"], model)
+
+    return [version(rows) for rows in rows_by_model.values()]
+
+
+def read_versions(spark: SparkSession, data_dir: str) -> list[ModelVersion]:
+    """All versions in the tables ``price_models`` and ``model_terms``."""
+    models = read_table(spark, data_dir, "price_models")
+    return _versions(models, read_table(spark, data_dir, "model_terms"))
 
 
-def newest_version(versions: Sequence[ModelVersion]) -> ModelVersion:
+def newest_version(spark: SparkSession, data_dir: str) -> ModelVersion:
     """The version created last; of several, the one with the highest id."""
-    if not versions:
+    models = read_table(spark, data_dir, "price_models")
+    newest = models.orderBy(F.desc("created_at"), F.desc("model_id")).limit(1)
+    found = _versions(newest, read_table(spark, data_dir, "model_terms"))
+    if not found:
         raise EmptySourceError("there is no stored model")
-    return max(versions, key=lambda version: version.newness)
+    return found[0]
 
 
 def newest_model(spark: SparkSession, data_dir: str) -> LinearModel:
     """The model that scoring and explanations use."""
-    return newest_version(read_versions(spark, data_dir)).model
+    return newest_version(spark, data_dir).model
+
+
+def last_trained_at(spark: SparkSession, data_dir: str) -> datetime | None:
+    """When the newest model in ``price_models`` was created, if there is one."""
+    models = read_table(spark, data_dir, "price_models")
+    latest = record(models.agg(F.max(F.unix_micros("created_at")).alias("at")))["at"]
+    return None if latest is None else _as_time(latest)
 
 
 def model_to_record(model: LinearModel) -> Record:
@@ -107,9 +122,6 @@ class ModelRegistry:
         stored = self.entry(name, pointer)
         return model_from_record(stored) if stored else None
 
-    def last_trained_at(self) -> datetime | None:
-        return max((version.created_at for version in self.versions()), default=None)
-
     def trained_for(self, request: str) -> LinearModel | None:
         """The model that was saved in answer to a training request, if any."""
         found = (stored for stored in self.state()["versions"] if stored.get("request") == request)

@@ -21,6 +21,7 @@ Token = int | str | None
 Slices = Collection[int] | None
 
 MAX_SLICES = 1_000_000
+MAX_APPENDS_PER_SLICE = 64
 _SLICE = "_slice"
 _MICROSECOND_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _FORMAT_OPTIONS = {
@@ -205,8 +206,18 @@ class Table:
     def append(
         self, df: DataFrame, *, token: Token = None, metadata: Record | None = None
     ) -> "Table":
-        """Add these rows."""
-        return self.replace(df, slices=(), token=token, metadata=metadata)
+        """Add these rows. Slices that many appends have scattered are first put together."""
+        if not self.has_applied(token):
+            draft = self.stage(df)
+            if len(self.folders(draft.slices)) >= MAX_APPENDS_PER_SLICE:
+                self.compact(draft.slices)
+            self.commit(draft, replacing=(), token=token, metadata=metadata)
+        return self
+
+    def compact(self, slices: Slices = None) -> None:
+        """Rewrite the given slices, by default all rows, as one folder."""
+        draft, last_token = self.stage(self.read(slices)), self._manifest().get("token")
+        self.commit(draft, replacing=slices, token=last_token, metadata=self.metadata())
 
     def clear(self) -> None:
         """Make the table absent for its readers."""

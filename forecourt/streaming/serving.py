@@ -28,8 +28,8 @@ class RequestScoring(StreamJob):
         super().__init__(spark, folder)
         self._model = model
         self._requests = DeliveryLog(self.table("requests", "received_at"), ["request_id"])
-        self.predictions = self.table("predictions")
-        self.dead_letters = self.table("dead_letters")
+        self.predictions = self.table("predictions", "received_at")
+        self.dead_letters = self.table("dead_letters", "received_at")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("request_id", "received_at", "endpoint", "body_json")

@@ -42,9 +42,9 @@ def test_cleaning_any_table_by_column_roles(spark, method):
     rows = local_frame(spark, list(enumerate(sizes)), "id long, size long")
     positive = {"positive": RangeRule("size", lambda size: size > 0)}
     rules = cleaning.CleaningRules("id", ["size"], [], business_rules=positive, outliers=method)
-    with cleaning.cleaning(rows, rules) as fitted:
-        assert sorted(by_key(fitted.rows(), "size")) == list(range(1, 20))
-        assert [step.rows_after for step in fitted.steps()] == [28, 25, 23, 19]
+    fitted = cleaning.fit_cleaning(rows, rules)
+    assert sorted(by_key(fitted.rows(), "size")) == list(range(1, 20))
+    assert [step.rows_after for step in fitted.steps()] == [28, 25, 23, 19]
     assert not fitted.distinct_rows.is_cached
 
 

@@ -74,6 +74,16 @@ def test_slices_are_read_and_replaced_on_their_own(spark, out):
     assert ids(table.read([])) == []
 
 
+def test_scattered_slices_are_put_together(spark, out, monkeypatch):
+    monkeypatch.setattr("forecourt.sources.tables.MAX_APPENDS_PER_SLICE", 2)
+    table = Table(spark, out, slice_by=F.col("id") % 2)
+    for token in range(5):
+        table.append(spark.range(2 * token, 2 * token + 2), token=token)
+        assert len(table.folders()) <= 2
+        assert ids(table.written_with(token).rows) == [2 * token, 2 * token + 1]
+    assert ids(table.read()) == list(range(10))
+
+
 def test_a_merging_table_stays_compact(spark, out):
     table = Table(spark, out, slice_by=F.col("id") % 2)
     sums = MergingTable(table, lambda rows: add_up(rows, ["id"]), max_parts=2)

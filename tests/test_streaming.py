@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from forecourt.plans import streams
+from forecourt.session import BATCH_BYTES_SETTING
 from forecourt.sources.catalog import stream_table
 from forecourt.sources.registry import newest_model
 from forecourt.sources.tables import Table
@@ -153,13 +154,13 @@ def test_a_running_stream_notices_total_silence(spark, tmp_path, out):
         query.stop()
 
 
-def test_recent_prices_remember_a_bounded_number_of_events(spark, tmp_path, out):
+def test_recent_prices_remember_a_bounded_number_of_events(spark, configure, tmp_path, out):
     for batch in range(6):
         ids = [*range(10 * batch, 10 * batch + 10), 0]
         add_rows(tmp_path, "prediction_log", [event(i, at(seconds=i), predicted_price=i) for i in ids])
     job = RecentPrices(spark, out, size=3)
-    one_file_at_a_time = stream_table(spark, str(tmp_path), "prediction_log", max_bytes_per_batch=1)
-    (stats,) = rows_of(job.catch_up(one_file_at_a_time))
+    configure(BATCH_BYTES_SETTING, "1")
+    (stats,) = rows_of(job.catch_up(stream_table(spark, str(tmp_path), "prediction_log")))
     assert (stats["window_size"], stats["price_mean"], stats["unusual"]) == (3, 58, True)
     assert job.newest.table.version() == 6
     assert job.newest.table.read().count() <= 3 * 4
