@@ -11,6 +11,7 @@ from forecourt.functions import verdicts
 from forecourt.functions.columns import count_true, first_match, holds, labels
 from forecourt.functions.numeric import finite, is_finite, share
 from forecourt.operators.cooldown import granted_requests
+from forecourt.operators.metrics import RATE_WINDOW, add_up, into_windows, minute_counts
 from forecourt.operators.ordering import number_rows, top_per_group
 
 CHECK_ORDER = ("checked_at", "check_id")
@@ -59,6 +60,15 @@ def history(checks: DataFrame, since: datetime) -> DataFrame:
     return numbered.select(*_IDENTITY, "check_no", *verdict)
 
 
+def check_rates(checks: DataFrame) -> DataFrame:
+    """The checks per second of the whole fleet by status, over a sliding window."""
+    distinct = judge(checks).select(*CHECK_ORDER, "status").distinct()
+    minutes = minute_counts(distinct, ["status"], {"checks": F.lit(True)}, "checked_at")
+    windows = into_windows(minutes, RATE_WINDOW).drop("minutes_back")
+    summed = add_up(windows, ["window_end", "status"])
+    return summed.withColumn("check_rate", F.col("checks") / RATE_WINDOW.total_seconds())
+
+
 def latest_feature_results(checks: DataFrame) -> DataFrame:
     """Per deployment and feature, the smallest p-value of the newest check that has one."""
     entries = checks.select("deployment_id", *CHECK_ORDER, F.inline("feature_tests"))

@@ -40,6 +40,11 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name:
     Row ids count up within a block, so a row's number is its id plus a shift per piece.
     """
     blocks = _in_blocks(df, keys, order)
+    if blocks.rdd.getNumPartitions() <= 1:
+        number = F.row_number().over(Window.partitionBy(_BLOCK, *keys).orderBy(_ROW))
+        return blocks.select(*df.columns, number.cast("bigint").alias(name))
+
+    # This window sees one row per piece, so at most as many rows as there are blocks.
     earlier = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(_BLOCK)) - F.col("_rows")
     shifts = (
         blocks.groupBy(_BLOCK, *keys)

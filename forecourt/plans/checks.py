@@ -17,6 +17,11 @@ def drift_check_history(
     return checks.history(read_table(spark, data_dir, "drift_checks"), now - days * DAY)
 
 
+def drift_check_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the fleet's rate of drift checks by verdict, over a sliding five minutes."""
+    return checks.check_rates(read_table(spark, data_dir, "drift_checks"))
+
+
 def top_drifted_features(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
     """Show each deployment's most drifted features, by their latest test results."""
     return checks.most_drifted(read_table(spark, data_dir, "drift_checks"), top)

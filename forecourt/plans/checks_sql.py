@@ -19,7 +19,9 @@ SELECT DISTINCT check_id, deployment_id, checked_at, services_healthy, missing_v
        drifted_features / greatest(len(p_values), 1) AS drift_score,
        drift_score > 0.3 AS data_drift, {_change("r2")} AS r2_change,
        {_change("mae")} AS mae_change, coalesce(r2_change < -0.05, false) AS degraded,
-       {_FAILED_TESTS} AS failed_tests
+       {_FAILED_TESTS} AS failed_tests,
+       CASE WHEN degraded THEN 'CRITICAL' WHEN data_drift OR missing_values > 0 THEN 'WARNING'
+            ELSE 'HEALTHY' END AS status
 FROM (SELECT *, coalesce([t.p_value FOR t IN feature_tests IF isfinite(t.p_value)], []) AS p_values
       FROM drift_checks)
 """
@@ -27,12 +29,16 @@ FROM (SELECT *, coalesce([t.p_value FOR t IN feature_tests IF isfinite(t.p_value
 DRIFT_CHECK_HISTORY = f"""
 SELECT check_id, deployment_id, checked_at,
        row_number() OVER (PARTITION BY deployment_id ORDER BY checked_at, check_id) AS check_no,
-       drifted_features, drift_score, data_drift, r2_change, mae_change,
-       CASE WHEN degraded THEN 'CRITICAL' WHEN data_drift OR missing_values > 0 THEN 'WARNING'
-            ELSE 'HEALTHY' END AS status
+       drifted_features, drift_score, data_drift, r2_change, mae_change, status
 FROM ({MEASURED_CHECKS}) WHERE checked_at >= {NOW} - INTERVAL 720 HOUR
 """
 
+DRIFT_CHECK_RATES = f"""
+SELECT date_trunc('minute', checked_at) + to_minutes(back) AS window_end, status,
+       count(*) AS checks, count(*) / 300 AS check_rate
+FROM (SELECT *, unnest(range(1, 6)) AS back FROM ({MEASURED_CHECKS})) GROUP BY ALL
+"""
+
 TOP_DRIFTED_FEATURES = """
 WITH latest AS (
     FROM (SELECT deployment_id, checked_at, check_id, unnest(feature_tests, recursive := true)

@@ -19,10 +19,14 @@ def _chi_square_tail(statistic: str, degrees: str) -> str:
     """The upper incomplete gamma ratio, as a finite sum plus, for odd degrees, erfc."""
     x = f"({statistic} / 2)"
     powers = f"[k - 1 + ({degrees}) % 2 / 2 FOR k IN range(1, ({degrees}) // 2 + 1)]"
-    series = f"list_sum([exp(a * ln(greatest({x}, 1e-300)) - {x} - lgamma(a + 1)) FOR a IN {powers}])"
-    # Craig's integral for erfc(sqrt(x)), by the midpoint rule.
-    erfc = f"list_avg([exp(-{x} / sin((k + 0.5) * pi() / 40000) ** 2) FOR k IN range(20000)])"
-    return f"coalesce({series}, 0) + CASE WHEN ({degrees}) % 2 = 1 THEN {erfc} ELSE 0 END"
+    term = f"exp(a * ln(greatest({x}, 1e-300)) - {x} - lgamma(a + 1))"
+    # erfc(sqrt(x)) by the midpoint rule: from its definition near 0, else by Craig's integral.
+    erfc = f"""CASE WHEN {x} < 0.1
+        THEN 1 - 2 * sqrt({x} / pi())
+                 * list_avg([exp(-{x} * ((k + 0.5) / 20000) ** 2) FOR k IN range(20000)])
+        ELSE list_avg([exp(-{x} / sin((k + 0.5) * pi() / 4000) ** 2) FOR k IN range(2000)]) END"""
+    series = f"coalesce(list_sum([{term} FOR a IN {powers}]), 0)"
+    return f"{series} + CASE WHEN ({degrees}) % 2 = 1 THEN {erfc} ELSE 0 END"
 
 
 def _counts(features: Sequence[str]) -> str:

@@ -66,24 +66,28 @@ def with_sequence(rows: DataFrame) -> DataFrame:
 
 
 def merge_updates(stored: DataFrame, updates: DataFrame, view: FeatureView) -> DataFrame:
-    """The newest whole row per key, with the ``action`` that the merge took on it.
+    """The newest whole row per key, with its ``action`` since the group was published.
 
     Updates are first reduced to one per key, so the join is one to one however often a key
     is updated. Stored columns outside the view, such as a source id, stay with their key.
     """
+    if "action" not in stored.columns:
+        stored = with_sequence(stored).withColumn("action", F.lit("kept"))
     row = [name for name in (*view.columns, SEQUENCE) if name != view.key]
-    others = [name for name in stored.columns if name not in (view.key, *row, "action")]
-    old = with_sequence(stored).select(view.key, *others, F.struct(*row).alias("old"))
+    others = [name for name in stored.columns if name not in row]
+    old = stored.select(*others, F.struct(*row).alias("old"))
     new = view.newest(updates).select(view.key, F.struct(*row).alias("new"))
 
     def newness(side: str) -> Column:
         return F.struct(f"{side}.{view.event_time}", f"{side}.{SEQUENCE}")
 
     wins = F.isnotnull("new") & (newness("new") > newness("old"))
-    action = first_match({"inserted": F.isnull("old"), "updated": wins}, "kept")
-    winner = F.when(F.col("action") == "kept", F.col("old")).otherwise(F.col("new"))
-    merged = old.join(new, view.key, "full").withColumn("action", action)
-    return merged.withColumn("row", winner).select(view.key, *others, "row.*", "action")
+    is_added = F.isnull("old") | (F.col("action") == "inserted")
+    changes = {
+        "row": F.when(wins, F.col("new")).otherwise(F.col("old")),
+        "action": first_match({"inserted": is_added, "updated": wins}, F.col("action")),
+    }
+    return old.join(new, view.key, "full").withColumns(changes).select(*others, "row.*")
 
 
 class FeatureGroup:

@@ -126,8 +126,8 @@ def test_updates_in_several_loads_or_repeated_give_the_same_group(spark, awkward
     updates = read_table(spark, awkward, "feature_updates")
     for load in ("ingest_seq < 200", "ingest_seq >= 200", "ingest_seq < 200"):
         group.upsert(updates.where(load))
-    expected = run_sql(awkward, UPSERT_FEATURE_GROUP).drop_columns("action")
-    assert_same_rows(group.read().select(*CAR_VIEW.columns), expected)
+    expected = run_sql(awkward, UPSERT_FEATURE_GROUP)
+    assert_same_rows(group.read().select(*CAR_VIEW.columns, "action"), expected)
     assert group.metadata()["row_count"] == expected.num_rows
     assert group.quarantine.read().count() == updates.where(~CAR_VIEW.is_placed()).count() > 0
     with pytest.raises(SchemaError, match="car_age is string"):
