@@ -14,6 +14,7 @@ from forecourt.functions.numeric import finite
 _SEPARATORS = "[^A-Za-z0-9]+"
 # Groups: digits before the point, digits after it, exponent.
 _DECIMAL = r"\A[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?\z"
+_TRAILING_ZEROS = r"(?<!0)0++\z"
 _SHORT_INTEGER = r"\A[+-]?[0-9]{1,18}\z"
 
 
@@ -50,7 +51,7 @@ def parse_whole(text: ColumnLike) -> Column:
     """A decimal number that is exactly a 64-bit integer, such as '2019.0', else null."""
     number = F.trim(text)
     before, after, exponent = (F.regexp_extract(number, _DECIMAL, group) for group in (1, 2, 3))
-    significant = F.length(F.rtrim(F.concat(before, after), F.lit("0")))
+    significant = F.length(F.regexp_replace(F.concat(before, after), _TRAILING_ZEROS, ""))
     point = F.length(before) + F.when(exponent == "", 0.0).otherwise(exponent.cast("double"))
     return (
         F.when(number.rlike(_SHORT_INTEGER), number.cast("bigint"))

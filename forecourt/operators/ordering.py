@@ -15,23 +15,30 @@ from forecourt.functions.columns import named
 from forecourt.operators.joins import attach
 
 _BLOCK = "_block"
-_PIECE = "_piece"
+_GROUP = "_group"
 _ROW = "_row"
+_PIECE = [_BLOCK, _GROUP]
 # How many partial top lists one task merges.
 _FAN_IN = 64
 # More salts than partitions even out the collisions of their hashes.
 _SALTS_PER_PARTITION = 4
 
 
-def _in_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The rows in sorted blocks of equal size, so that a large group covers many blocks.
+def _in_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows in sorted blocks of equal size, and the number of blocks.
 
-    They are checkpointed because the bounds come from a sample, and every reader must see
-    the same ones. A ``_PIECE`` is one group's share of one block.
+    A large group covers many blocks; its share of one is a piece. The blocks are
+    checkpointed because their bounds come from a sample, and every reader must see the same.
     """
     ordered = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    placed = {_BLOCK: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()}
-    return materialize(ordered.withColumns(placed)).withColumn(_PIECE, F.struct(_BLOCK, *keys))
+    placed = {
+        # As a struct, a null key joins like any other, and no keys at all make one group.
+        _GROUP: F.struct(*keys),
+        _BLOCK: F.spark_partition_id(),
+        _ROW: F.monotonically_increasing_id(),
+    }
+    blocks = materialize(ordered.withColumns(placed))
+    return blocks, max(blocks.rdd.getNumPartitions(), 1)
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -39,21 +46,19 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name:
 
     Row ids count up within a block, so a row's number is its id plus a shift per piece.
     """
-    blocks = _in_blocks(df, keys, order)
-    if blocks.rdd.getNumPartitions() <= 1:
-        number = F.row_number().over(Window.partitionBy(_BLOCK, *keys).orderBy(_ROW))
+    blocks, block_count = _in_blocks(df, keys, order)
+    if block_count == 1:
+        number = F.row_number().over(Window.partitionBy(*_PIECE).orderBy(_ROW))
         return blocks.select(*df.columns, number.cast("bigint").alias(name))
 
-    # This window sees one row per piece, so at most as many rows as there are blocks.
-    earlier = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(_BLOCK)) - F.col("_rows")
+    earlier = F.sum("_rows").over(Window.partitionBy(_GROUP).orderBy(_BLOCK)) - F.col("_rows")
     shifts = (
-        blocks.groupBy(_BLOCK, *keys)
+        blocks.groupBy(*_PIECE)
         .agg(F.count("*").alias("_rows"), F.min(_ROW).alias("_first"))
-        .select(F.struct(_BLOCK, *keys), earlier + 1 - F.col("_first"))
-        .toDF(_PIECE, "_shift")
+        .select(*_PIECE, (earlier + 1 - F.col("_first")).alias("_shift"))
     )
     number = (F.col(_ROW) + F.col("_shift")).alias(name)
-    return attach(blocks, shifts, [_PIECE]).select(*df.columns, number)
+    return attach(blocks, shifts, _PIECE).select(*df.columns, number)
 
 
 def running_totals(
@@ -64,8 +69,7 @@ def running_totals(
     ``order`` must be unique within a group, and weights non-null. Each piece sums on its
     own and is then offset by its group's earlier pieces.
     """
-    blocks = _in_blocks(df, keys, order)
-    block_count = max(blocks.rdd.getNumPartitions(), 1)
+    blocks, block_count = _in_blocks(df, keys, order)
     piece = Window.partitionBy(_BLOCK, *keys).orderBy(_ROW)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -77,15 +81,15 @@ def running_totals(
     if block_count == 1:
         return summed.select(*df.columns, *sums)
 
-    group = Window.partitionBy(*keys)
+    group = Window.partitionBy(_GROUP)
     up_to_block = group.orderBy(_BLOCK)
     # Only the first and the last group of a block can reach beyond it, which bounds this
     # broadcast at two rows per block.
     offsets = (
-        blocks.groupBy(_BLOCK, *keys)
+        blocks.groupBy(*_PIECE)
         .agg(*(F.sum(name).alias(name) for name in weights))
         .select(
-            F.struct(_BLOCK, *keys).alias(_PIECE),
+            *_PIECE,
             F.count("*").over(group).alias("_pieces"),
             *((F.sum(w).over(up_to_block) - F.col(w)).alias(f"_{w}_before") for w in weights),
             *(F.sum(w).over(group).alias(f"_{w}_all") for w in weights),

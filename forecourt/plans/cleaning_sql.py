@@ -48,13 +48,14 @@ SELECT min(listing_id) AS listing_id, {LISTING_FIELDS}, count(*) AS copies
 FROM listings GROUP BY ALL
 """
 
-OUTLIER_REPORT_SEQUENTIAL = f"WITH left_0 AS (FROM listings), {_FENCES_IN_TURN}" + " UNION ALL ".join(
+_LOSSES = " UNION ALL ".join(
     f"""
     SELECT {i + 1} AS step_no, '{field}' AS field, (SELECT count(*) FROM left_{i}) AS rows_before,
            *, (SELECT count(*) FROM left_{i}) - (SELECT count(*) FROM left_{i + 1}) AS removed
     FROM fence_{i + 1}"""
     for i, field in enumerate(cars.NUMERIC_FIELDS)
 )
+OUTLIER_REPORT_SEQUENTIAL = f"WITH left_0 AS (FROM listings), {_FENCES_IN_TURN} {_LOSSES}"
 
 _OUTSIDE = {
     field: f"({finite(field)} BETWEEN {field}_fence.lower_bound AND {field}_fence.upper_bound)"

@@ -25,7 +25,8 @@ def _typed(field: str) -> str:
     number = f"try_cast(trim({field}, ' ') AS DOUBLE)"
     readable = rf"regexp_full_match({field}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')"
     whole = f"AND {number} = floor({number})" if kind == "bigint" else ""
-    return f"CASE WHEN {readable} AND isfinite({number}) {whole} THEN try_cast({number} AS {kind}) END"
+    usable = f"{readable} AND isfinite({number}) {whole}"
+    return f"CASE WHEN {usable} THEN try_cast({number} AS {kind}) END"
 
 
 _FIELD_NAMES = "[" + each("'{c}'", cars.LISTING_FIELDS) + "]"

@@ -5,7 +5,7 @@ from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import cars
@@ -15,7 +15,7 @@ from forecourt.functions.clock import DAY
 from forecourt.functions.columns import labels
 from forecourt.functions.numeric import missing_cells
 from forecourt.operators import checks, predictions
-from forecourt.operators.ordering import top_per_group
+from forecourt.operators.ordering import number_rows, top_per_group
 from forecourt.plans.drift import CAR_DRIFT, compare_served_errors, monitored_side
 from forecourt.plans.feature_groups import CAR_VIEW
 from forecourt.session import output_dir, run_together
@@ -50,9 +50,9 @@ def monitoring_baseline(
         {name: F.col(name).cast("int") for name in cars.INDICATORS}
     )
     drawn = rows.orderBy(F.xxhash64(F.lit(seed), key), key).limit(size)
-    # The window sees only the drawn rows.
-    sample_no = F.row_number().over(Window.orderBy(key)).alias("sample_no")
-    sample = drawn.select(sample_no, key, *CAR_VIEW.model_columns)
+    sample = number_rows(drawn, [], [key], "sample_no").select(
+        F.col("sample_no").cast("int"), key, *CAR_VIEW.model_columns
+    )
     processed = Table(spark, f"{folder}/processed", "csv")
     reference = Table(spark, f"{folder}/reference", "csv")
     run_together(

@@ -117,7 +117,8 @@ class Experiment:
         indicators = self.stages.outputs("preprocess")["indicators"]
         names = [F.when(F.col(name) == 1, "=".join(entry)) for name, entry in indicators.items()]
         listed = F.array_compact(F.array(*names).cast("array<string>")).alias("indicators")
-        return self._csv("preprocessed").read().select(*_KEY, *_NUMBERS, listed, cars.LABEL, "split")
+        rows = self._csv("preprocessed").read()
+        return rows.select(*_KEY, *_NUMBERS, listed, cars.LABEL, "split")
 
     def train(self) -> Record:
         """Fit the model on the train file, and save it with its train metrics."""

@@ -36,7 +36,7 @@ _LIMITS = {
     **{field: f"BETWEEN {low} AND {high}" for field, (low, high) in cars.ACCEPTED_RANGES.items()},
     **{field: f"IN {values}" for field, values in cars.ACCEPTED_VALUES.items()},
 }
-_ERRORS = applying(**{field: f"({field} {_LIMITS[field]}) IS NOT TRUE" for field in sorted(_LIMITS)})
+_ERRORS = applying(**{name: f"({name} {_LIMITS[name]}) IS NOT TRUE" for name in sorted(_LIMITS)})
 _WARNINGS = applying(
     very_old="2025 - make_year > 30",
     many_accidents="accidents_reported > 5",
@@ -52,7 +52,7 @@ FROM (SELECT row_id, {_ERRORS} AS errors,
 
 
 def _valid_cars_by_terms(submitted: str) -> str:
-    indicators = (f"{field} = '{value}' AS {name}" for name, (field, value) in cars.INDICATORS.items())
+    indicators = (f"{c} = '{value}' AS {name}" for name, (c, value) in cars.INDICATORS.items())
     return f"""
     (SELECT *, 2025 - make_year AS car_age, accidents_reported > 0 AS has_accident,
             CASE service_history WHEN 'Partial Service History' THEN 1

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from forecourt.frames import Record, ddl, local_frame, record, records
 from forecourt.operators.gates import ModelVersion, ReleaseVerdict
 from forecourt.operators.linear import LinearModel, Term
-from forecourt.session import run_together
 from forecourt.sources.catalog import TABLE_TYPES, EmptySourceError, read_table
 from forecourt.sources.storage import Journal
 

@@ -134,9 +134,9 @@ class _Maker:
             ("price_usd", 1.0, 2.0, 1.0),
             ("odd `name`.x", 0.0, 0.0, 0.0),
         ]
-        names = ("feature", "coef", "feature_mean", "feature_std")
+        names = TABLE_TYPES["model_terms"]
         return [
-            {"model_id": key, "term_no": self.pick([1, 2, 3]), **dict(zip(names, term, strict=True))}
+            dict(zip(names, (key, self.pick([1, 2, 3]), *term), strict=True))
             for key in (*range(1, 10), 99)
             for term in terms[: 7 if key == 9 else self.chance.randint(1, 7)]
         ]
@@ -153,7 +153,7 @@ class _Maker:
             odd = ["2018", 2018.0, 2018.5, True, [1], {"a": 1}, "x", 5]
             return {name: self.sometimes(value, odd, 0.02) for name, value in usable.items()}
 
-        broken = [None, "", "null", "[]", "7", '"x"', "{", "{}", "{} x", "{}{}", "{},{}", "{'a': 1}"]
+        broken = [None, "", "null", "[]", "7", '"x"', "{", "{}", "{} x", "{}{}", "{},{}", "{'a':1}"]
         odd_lists = [[], None, 5, "", {}, [None], [car(), 5], [car(), ""], [[]], [{}], [{}] * 1001]
         bodies = broken + [json.dumps({"cars": batch}) for batch in odd_lists]
         calls = [(endpoint, body) for body in bodies for endpoint in ("predict", "predict_batch")]
@@ -192,6 +192,7 @@ class _Maker:
         for key in self.ids(3000):
             start = self.pick([-60 * 24 * 30 - 10, -60 * 24 - 10, -190, -70, -70, -70, -70, -10])
             time = at(minutes=start, seconds=self.chance.randrange(0, 1801, 10))
+            price = self.chance.randint(1, 120) * 1000.0
             rows.append(
                 {
                     "event_id": key,
@@ -203,7 +204,7 @@ class _Maker:
                     "brand": self.sometimes("Kia", _ODD_TEXT),
                     "fuel_type": self.sometimes("Petrol", _ODD_TEXT),
                     "batch_size": self.pick([None, 0, 1, 5, 1000, 1001]),
-                    "predicted_price": self.sometimes(self.chance.randint(1, 120) * 1e3, _ODD_DOUBLES),
+                    "predicted_price": self.sometimes(price, _ODD_DOUBLES),
                     "confidence": self.sometimes(self.pick([0.4, 0.5, 0.9, 1.0]), _ODD_DOUBLES),
                     "latency_s": self.sometimes(self.pick([0.05, 0.3, 1.0]), [NAN, 11.0, 2.0], 0.1),
                     "error_type": self.sometimes(None, ["timeout", ""], 0.2),

@@ -51,7 +51,8 @@ def elimination(x: np.ndarray, y: np.ndarray, folds: np.ndarray):
     for fold in np.unique(folds):
         own = folds == fold
         for kept in shrinking_sets(x[~own], y[~own]):
-            scores[len(kept)].append(r2(y[own], predict(x[~own][:, kept], y[~own], x[own][:, kept])))
+            predicted = predict(x[~own][:, kept], y[~own], x[own][:, kept])
+            scores[len(kept)].append(r2(y[own], predicted))
     means = {size: float(np.mean(values)) for size, values in scores.items()}
     last_size = {column: len(kept) for kept in shrinking_sets(x, y) for column in kept}
     return last_size, means, max(means, key=lambda size: (round(means[size], 12), -size))

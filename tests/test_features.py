@@ -24,7 +24,8 @@ def test_derived_features_are_reported(spark, small, out):
     rows = rows_of(features.engineer_features(spark, small, out))
     report = Journal(spark, f"{out}/report").latest()
     ages = [row["car_age"] for row in rows if row["car_age"] is not None]
-    assert report["car_age"] == {"min": min(ages), "max": max(ages), "mean": pytest.approx(np.mean(ages))}
+    expected = {"min": min(ages), "max": max(ages), "mean": np.mean(ages)}
+    assert report["car_age"] == pytest.approx(expected)
     for name in ("has_accident", "service_history_encoded"):
         assert report[name] == Counter(str(row[name]) for row in rows)
     assert report["service_unmapped"] == sum(row["service_unmapped"] for row in rows)
@@ -69,7 +70,8 @@ def test_the_built_group_matches_a_brute_force_selection(spark, small, built):
     chosen = [i for i in range(len(candidates)) if last_size[i] <= best]
 
     assert [row["listing_id"] for row in rows] == list(cleaned.listing_id)
-    assert {tuple(row["feature_names"]) for row in rows} == {tuple(np.array(list(candidates))[chosen])}
+    names = [list(candidates)[i] for i in chosen]
+    assert all(row["feature_names"] == names for row in rows)
     assert np.array_equal([row["feature_values"] for row in rows], x[:, chosen])
 
 
@@ -135,7 +137,7 @@ def test_updates_in_several_loads_or_repeated_give_the_same_group(spark, awkward
 
 
 def test_the_split_is_even_in_every_part_of_the_table(spark, medium, out):
-    rows = sorted(rows_of(feature_groups.train_test_split(spark, medium, out)), key=lambda r: r["car_id"])
+    rows = rows_of(feature_groups.train_test_split(spark, medium, out).orderBy("car_id"))
     for part in (rows, rows[: len(rows) // 2], [row for row in rows if row["car_id"] % 2 == 0]):
         counts, slack = Counter(row["fold"] for row in part), 2 * math.sqrt(len(part))
         assert counts.pop(None) == pytest.approx(len(part) / 5, abs=slack)

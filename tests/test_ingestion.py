@@ -97,7 +97,8 @@ def test_a_fresh_snapshot_is_served_without_the_source(spark, small, out):
 
 
 def test_loading_fails_without_a_listing_field(spark, tmp_path):
-    folder = add_rows(tmp_path, "listings", stored_table("sf0.001", "listings").drop_columns("color"))
+    colorless = stored_table("sf0.001", "listings").drop_columns("color")
+    folder = add_rows(tmp_path, "listings", colorless)
     with pytest.raises(SchemaError, match="color"):
         ingestion.load_listings_snapshot(spark, folder)
 
@@ -120,7 +121,8 @@ def test_the_content_hash_sees_every_change_but_not_the_order(spark, tmp_path):
         for day, listings in enumerate(days)
         for i, row in enumerate(listings)
     ]
-    found = by_key(ingestion.table_fingerprint(spark, add_rows(tmp_path, "listings", rows)), "ingest_date")
+    folder = add_rows(tmp_path, "listings", rows)
+    found = by_key(ingestion.table_fingerprint(spark, folder), "ingest_date")
     prints = [found[day] for day in sorted(found)]
     assert prints[0] | {"ingest_date": None} == prints[1] | {"ingest_date": None}
     assert len({row["content_hash"] for row in prints}) == len(days) - 1
@@ -135,7 +137,10 @@ def test_the_content_hash_sees_every_change_but_not_the_order(spark, tmp_path):
 @pytest.fixture
 def arrivals(tmp_path):
     hours = [-9.5, -8, -3, -2.5]
-    rows = [{"listing_id": i, "ingested_at": at(hours=h), "price_usd": h} for i, h in enumerate(hours)]
+    rows = [
+        {"listing_id": i, "ingested_at": at(hours=hour), "price_usd": hour}
+        for i, hour in enumerate(hours)
+    ]
     return add_rows(tmp_path, "listings", rows)
 
 
@@ -152,7 +157,8 @@ def test_changes_trigger_at_most_once_in_six_hours(spark, arrivals, out):
     assert triggers == [None, *[at(hours=-9)] * 6, *[at(hours=-3)] * 4]
     requests = ingestion.listings_watch(spark, out).requests
     assert requests.length() == 2
-    assert requests.latest()["reasons"] == ["row_count_changed", "content_changed", "statistics_changed"]
+    changes = ["row_count_changed", "content_changed", "statistics_changed"]
+    assert requests.latest()["reasons"] == changes
 
 
 def test_the_watch_resumes_and_can_be_forced(spark, arrivals, out):
@@ -161,6 +167,10 @@ def test_the_watch_resumes_and_can_be_forced(spark, arrivals, out):
         ingestion.refresh_on_change(spark, arrivals, out, hours_back=10),
         ingestion.refresh_on_change(spark, arrivals, hours_back=10),
     )
-    forced = ingestion.refresh_on_change(spark, arrivals, out, now=at(hours=1), hours_back=0, force=True)
+    with pytest.raises(ValueError, match="later than the last"):
+        ingestion.refresh_on_change(spark, arrivals, out, force=True)
+    forced = ingestion.refresh_on_change(
+        spark, arrivals, out, now=at(hours=1), hours_back=0, force=True
+    )
     assert by_key(forced, "decision", "last_trigger_at") == {"forced": at(hours=1)}
     assert ingestion.listings_watch(spark, out).requests.length() == 3

@@ -16,7 +16,8 @@ def comparisons(spark, side_by_side, small, awkward, empty):
 
     def compare(name, tables):
         result = JOBS[name](spark, folders[tables])
-        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan(result)]
+        plan = physical_plan(result)
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
         assert_same_rows(result, run_sql(folders[tables], restatement(name)))
 
     return side_by_side("test_job_matches_its_sql", compare)

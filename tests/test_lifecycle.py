@@ -23,10 +23,10 @@ def test_retraining_fits_the_merged_group_once(spark, medium, out, monkeypatch):
 
     complete = f"{HAS_ALL_FEATURES} AND isfinite(price_usd)"
     _, x, y = brute_force.complete_cars(medium, f"FROM ({UPSERT_FEATURE_GROUP}) WHERE {complete}")
-    _, new_x, new_y = brute_force.complete_cars(
-        medium, f"SELECT obs_id AS car_id, * FROM monitored_cars WHERE side = 'current' AND {complete}"
-    )
-    assert found["retrained"]["rmse"] == pytest.approx(brute_force.rmse(new_y, brute_force.predict(x, y, new_x)))
+    current = "SELECT obs_id AS car_id, * FROM monitored_cars WHERE side = 'current'"
+    _, new_x, new_y = brute_force.complete_cars(medium, f"{current} AND {complete}")
+    expected = brute_force.rmse(new_y, brute_force.predict(x, y, new_x))
+    assert found["retrained"]["rmse"] == pytest.approx(expected)
     assert found["retrained"]["row_count"] == found["stored"]["row_count"] == len(new_y)
 
     registry = ModelRegistry(spark, f"{out}/registry")
@@ -37,26 +37,27 @@ def test_retraining_fits_the_merged_group_once(spark, medium, out, monkeypatch):
     assert list(by_key(cooling, "candidate")) == ["stored"]
 
 
-def statuses(result):
-    return [row["status"] for row in rows_of(result.orderBy("stage_no"))]
+def statuses(*arguments, **options):
+    stages = lifecycle.full_lifecycle_run(*arguments, **options).orderBy("stage_no")
+    return [row["status"] for row in rows_of(stages)]
 
 
 def test_the_lifecycle_resumes_and_reacts_to_new_listings(spark, tmp_path, out, monkeypatch):
     folder = copy_tables(tmp_path, "sf0.001", "listings", "batch_cars", "monitored_cars")
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(ModelRegistry, "release", stop)
-        lifecycle.full_lifecycle_run(spark, folder, out)
-    assert statuses(lifecycle.full_lifecycle_run(spark, folder, out)) == ["up_to_date"] * 3 + ["ran"] * 3
-    assert statuses(lifecycle.full_lifecycle_run(spark, folder, out)) == ["up_to_date"] * 6
+        statuses(spark, folder, out)
+    assert statuses(spark, folder, out) == ["up_to_date"] * 3 + ["ran"] * 3
+    assert statuses(spark, folder, out) == ["up_to_date"] * 6
 
     listing = stored_table("sf0.001", "listings").to_pylist()[0]
     add_rows(tmp_path, "listings", [{**listing, "listing_id": 1, "ingested_at": at(hours=1)}])
-    assert statuses(lifecycle.full_lifecycle_run(spark, folder, out, now=at(hours=6))) == ["ran"] * 6
+    assert statuses(spark, folder, out, now=at(hours=6)) == ["ran"] * 6
     assert ModelRegistry(spark, f"{out}/registry").state()["live"] == {"price_main": 2}
 
 
 def test_no_stage_starts_after_one_that_has_nothing_to_hand_on(spark, empty):
-    assert statuses(lifecycle.full_lifecycle_run(spark, empty)) == ["stopped"] + ["not_started"] * 5
+    assert statuses(spark, empty) == ["stopped"] + ["not_started"] * 5
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, small, out, capsys, configure):
@@ -64,7 +65,8 @@ def test_the_command_line_lists_and_runs_jobs(spark, small, out, capsys, configu
     with pytest.raises(SystemExit):
         main(["--help"])
     assert set(JOBS) <= set(capsys.readouterr().out.split())
-    main(["scan_listings", "--data", small, "--fields", "brand", "color", "--limit", "2", "--save", out])
+    options = ["--fields", "brand", "color", "--limit", "2"]
+    main(["scan_listings", "--data", small, *options, "--save", out])
     assert [row["brand"] for row in rows_of(spark.read.parquet(out))] == ["Toyota"] * 2
     main(["load_listings_snapshot", "--data", small, "--times", "2020-01-01T12:00"])
     assert "|2020-01-01 12:00:00| empty|" in capsys.readouterr().out

@@ -29,13 +29,17 @@ def test_equal_constant_and_absent_sides(spark, test):
 def test_the_distance_is_symmetric_and_exact_per_group(spark, many_partitions):
     chance = np.random.default_rng(8)
     reference = chance.integers(0, 300, 500).tolist()
-    groups = {g: chance.integers(40 * g - 60, 200 + 60 * g, 30 + 100 * g).tolist() for g in range(4)}
-    current = local_frame(spark, [(g, x) for g, xs in groups.items() for x in xs], "g int, x double")
+    groups = {
+        g: chance.integers(40 * g - 60, 200 + 60 * g, 30 + 100 * g).tolist() for g in range(4)
+    }
+    values = [(g, x) for g, members in groups.items() for x in members]
+    current = local_frame(spark, values, "g int, x double")
     baseline = drift.number_counts(local_frame(spark, [(x,) for x in reference], "x double"), ["x"])
     tested = drift.ks_test(baseline, drift.number_counts(current, ["x"], ["g"]), ["x"], ["g"])
     for g, statistic in by_key(tested, "g", "statistic").items():
         a, b = np.array(reference), np.array(groups.pop(g))
-        assert statistic == pytest.approx(max(abs((a <= v).mean() - (b <= v).mean()) for v in [*a, *b]))
+        gaps = [abs((a <= value).mean() - (b <= value).mean()) for value in [*a, *b]]
+        assert statistic == pytest.approx(max(gaps))
     assert not groups
     assert outcome(spark, drift.ks_test, b.tolist(), reference)[0] == pytest.approx(statistic)
 
@@ -49,7 +53,8 @@ def test_the_baseline_is_a_fixed_uniform_sample(spark, medium, tmp_path, out):
     assert_same_rows(sample.drop("sample_no"), own)
     for order in ("car_id", "price_usd"):
         ids = rows.orderBy(order).toArrow()["car_id"].to_numpy()
-        assert all(180 <= part.sum() <= 320 for part in np.array_split(np.isin(ids, [*drawn.values()]), 4))
+        quarters = np.array_split(np.isin(ids, list(drawn.values())), 4)
+        assert all(180 <= quarter.sum() <= 320 for quarter in quarters)
     processed = Table(spark, f"{out}/processed", "csv").read()
     assert (processed.columns, processed.count()) == (CAR_VIEW.model_columns, len(ids))
 
@@ -71,7 +76,8 @@ def test_a_check_is_recorded_once_and_respects_the_cool_down(spark, medium, out)
     assert (monitor.summaries.length(), monitor.retraining_requests.length()) == (1, 1)
     assert "data_drift" in monitor.retraining_requests.latest()["reasons"]
     assert monitoring.RECOMMENDATIONS["retrain"] in monitor.summaries.latest()["recommendations"]
-    assert monitor.state.latest().items() >= {"owner": "pricing", "last_status": verdict["status"]}.items()
+    state = monitor.state.latest()
+    assert (state["owner"], state["last_status"]) == ("pricing", verdict["status"])
 
     monitor.update_state(last_trained_at=at())
     (later,) = rows_of(monitoring.monitoring_run(spark, medium, out, now=at(hours=1)))
@@ -82,7 +88,8 @@ def test_a_check_is_recorded_once_and_respects_the_cool_down(spark, medium, out)
 def test_current_rows_come_from_the_first_usable_source(spark, small, tmp_path, out):
     reference = read_table(spark, small, "monitored_cars").where("side = 'reference'")
     paths = [f"{tmp_path}/{name}" for name in ("absent", "blank", "same", "narrow")]
-    for path, rows in zip(paths[1:], [reference.limit(0), reference, reference.drop("car_age")], strict=True):
+    contents = [reference.limit(0), reference, reference.drop("car_age")]
+    for path, rows in zip(paths[1:], contents, strict=True):
         rows.write.parquet(path)
     (verdict,) = rows_of(monitoring.monitoring_run(spark, small, out, current_paths=paths))
     assert (verdict["drifted_features"], verdict["severity"]) == (0, "low")
@@ -93,6 +100,10 @@ def test_current_rows_come_from_the_first_usable_source(spark, small, tmp_path,
 
 def test_the_export_includes_the_summaries(spark, small, out):
     monitoring.monitoring_export(spark, small, out)
-    for name, sql in [("prediction_summary", PREDICTION_SUMMARY_24H), ("drift_summary", STREAM_MONITORING_STATE)]:
+    expected = {
+        "prediction_summary": PREDICTION_SUMMARY_24H,
+        "drift_summary": STREAM_MONITORING_STATE,
+    }
+    for name, sql in expected.items():
         assert_same_rows(Table(spark, f"{out}/{name}", "json").read(), run_sql(small, sql))
     assert not Table(spark, f"{out}/feature_scores", "json").read().isEmpty()

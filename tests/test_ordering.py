@@ -62,12 +62,15 @@ def test_running_totals_split_the_hot_group(rows):
     assert np.bincount([row["task"] for row in found.values()]).max() < len(ROWS) / 5
 
 
-@pytest.mark.parametrize(("partitions", "map_side_up_to"), [("8", "1000"), ("70", "1000"), ("20", "0")])
+@pytest.mark.parametrize(
+    ("partitions", "map_side_up_to"), [("8", "1000"), ("70", "1000"), ("20", "0")]
+)
 def test_top_rows_by_any_number_of_levels(rows, configure, partitions, map_side_up_to):
     configure("spark.sql.shuffle.partitions", partitions)
     configure("spark.sql.optimizer.windowGroupLimitThreshold", map_side_up_to)
     expected = {i: n for group in groups() for n, (i, _) in enumerate(group[::-1][:7], start=1)}
-    assert by_key(top_per_group(rows, ["key"], ["i"], 7, "n", descending=True), "i", "n") == expected
+    top = top_per_group(rows, ["key"], ["i"], 7, "n", descending=True)
+    assert by_key(top, "i", "n") == expected
 
 
 def test_latest_row_per_key(rows):
@@ -93,12 +96,13 @@ def test_rolling_statistics_forget_a_huge_value(rows, size):
         return 1e15 if i % 97 == 0 else weight / 10
 
     spiked = F.when(F.col("i") % 97 == 0, 1e15).otherwise(F.col("weight") / 10)
-    found = by_key(rolling_mean_and_std(rows.withColumn("x", spiked), ["key"], ["i"], "x", size), "i")
+    rolled = rolling_mean_and_std(rows.withColumn("x", spiked), ["key"], ["i"], "x", size)
+    found = by_key(rolled, "i")
     for group in groups():
         values = [value(*row) for row in group]
         for n, (i, _) in enumerate(group, start=1):
             window = values[max(0, n - size) : n]
-            expected = pytest.approx([len(window), np.mean(window), np.std(window)], abs=1e-9, rel=1e-9)
+            expected = pytest.approx([len(window), np.mean(window), np.std(window)], 1e-9, 1e-9)
             assert [found[i][name] for name in ("window_size", "mean", "std")] == expected
 
 

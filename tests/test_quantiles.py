@@ -88,7 +88,7 @@ def test_sketched_outlier_bounds(spark, folder):
     bounds = by_key(cleaning.outlier_bounds_approx(spark, folder), "field")
     for field in cars.NUMERIC_FIELDS:
         values, row = listing_values(folder, field), bounds[field]
-        outside = [value for value in values if not row["lower_bound"] <= value <= row["upper_bound"]]
+        outside = [x for x in values if not row["lower_bound"] <= x <= row["upper_bound"]]
         assert (row["value_count"], row["outliers"]) == (len(values), len(outside))
         if values:
             assert_near_rank(row["q1"], values, 0.25)
@@ -127,4 +127,5 @@ def test_sketched_distribution_distance(spark, folder):
             assert estimate["statistic"] is None
             continue
         shares = [np.searchsorted(side, np.r_[a, b], "right") / len(side) for side in (a, b)]
-        assert estimate["statistic"] == pytest.approx(np.abs(shares[0] - shares[1]).max(), abs=0.004)
+        distance = np.abs(shares[0] - shares[1]).max()
+        assert estimate["statistic"] == pytest.approx(distance, abs=0.004)

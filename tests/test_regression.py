@@ -35,7 +35,8 @@ def folder(request):
 
 def test_moments_survive_large_offsets_and_many_partitions(spark, many_partitions):
     values = np.column_stack([1e9 + A, B, np.full(500, 0.1)])
-    rows = [(i, *map(float, row)) for i, row in enumerate(values)] + [(1, INF, 0, 0), (2, 0, None, 0)]
+    rows = [(i, *map(float, row)) for i, row in enumerate(values)]
+    rows += [(1, INF, 0, 0), (2, 0, None, 0)]
     frame = local_frame(spark, rows, "i long, a double, b double, c double").repartition(40)
     found = fold_moments(frame, ["a", "b", "c"], F.when(F.col("i") >= 100, F.col("i") % 2))
     assert (found.test.count, found.train().count, found.train(without=0).count) == (100, 400, 200)
@@ -49,7 +50,8 @@ def test_dependent_features_get_the_fit_of_smallest_norm():
     y = 5 * A - 2 * B + NOISE
     moments, x = moments_of(**features, y=y), np.array(list(features.values())).T
     per_unit = least_squares(moments, list(features), "y")
-    assert [term.slope for term in per_unit.terms] == pytest.approx(brute_force.slopes(x, y), abs=1e-9)
+    slopes = [term.slope for term in per_unit.terms]
+    assert slopes == pytest.approx(brute_force.slopes(x, y), abs=1e-9)
     scaled = least_squares(moments, list(features), "y", standardized=True)
     expected = brute_force.slopes(x / [term.std for term in scaled.terms], y)
     assert [term.coef for term in scaled.terms] == pytest.approx(expected, abs=1e-9)
@@ -69,7 +71,7 @@ def test_elimination_drops_the_earlier_of_tied_features_and_keeps_a_minimum():
     moments = folds_of(first=A, second=A, b=B, y=10 * A + B + NOISE / 10)
     found = selection.eliminate(moments, ["first", "second", "b"], "y")
     assert found.last_size == {"first": 2, "second": 1, "b": 3}
-    assert len(selection.eliminate(moments, ["first", "second"], "y", min_features=2).selected()) == 2
+    assert selection.eliminate(moments, ["first", "second"], "y", min_features=2).best_size == 2
 
 
 def test_a_selection_can_be_held_to_a_loss_of_fit():

@@ -21,6 +21,7 @@ CAR = {
     "accidents_reported": 1,
     "insurance_valid": "Yes",
 }
+ERRORS = ["brand", "make_year", "mileage_kmpl"]
 # What differs from that car, and then the confidence and the findings to expect.
 CASES = [
     ({}, 0.8, []),
@@ -33,14 +34,15 @@ CASES = [
     ({"engine_cc": 1000}, 0.8, []),
     ({"engine_cc": 999}, 0.7, []),
     ({"engine_cc": 100000}, 0.8, []),
-    ({"make_year": 1899, "mileage_kmpl": NAN, "brand": "kia"}, 0, ["brand", "make_year", "mileage_kmpl"]),
+    ({"make_year": 1899, "mileage_kmpl": NAN, "brand": "kia"}, 0, ERRORS),
 ]
 
 
 @pytest.fixture
 def submitted(tmp_path):
     """The cases, and a model whose price is the engine size."""
-    add_rows(tmp_path, "price_models", [{"model_id": 7, "model_name": "m", "created_at": at(), "intercept": 0}])
+    model = {"model_id": 7, "model_name": "m", "created_at": at(), "intercept": 0}
+    add_rows(tmp_path, "price_models", [model])
     term = {"feature": "engine_cc", "coef": 1, "feature_mean": 0, "feature_std": 0}
     add_rows(tmp_path, "model_terms", [{"model_id": 7, "term_no": 1, **term}])
     rows = [{"row_id": i, "batch_id": i % 2, **CAR, **case[0]} for i, case in enumerate(CASES)]
@@ -52,14 +54,15 @@ def test_confidence_at_the_edges_of_its_rules(spark, submitted, out):
         found = by_key(scoring.batch_score_cars(spark, submitted, out), "row_id", "confidence")
         assert found == {i: confidence for i, (_, confidence, _) in enumerate(CASES)}
     assert {row["model_id"] for row in rows_of(Table(spark, f"{out}/scores").read())} == {7}
-    assert by_key(Table(spark, f"{out}/failed_cars").read(), "row_id", "errors") == {10: CASES[10][2]}
+    assert by_key(Table(spark, f"{out}/failed_cars").read(), "row_id", "errors") == {10: ERRORS}
 
 
 def test_validation_separates_accepted_from_rejected_cars(spark, submitted, out):
     found = by_key(scoring.validate_cars(spark, submitted, out), "row_id")
-    assert [row["errors"] + row["warnings"] for row in found.values()] == [case[2] for case in CASES]
+    for i, (_, _, findings) in enumerate(CASES):
+        assert found[i]["errors"] + found[i]["warnings"] == findings
     assert Table(spark, f"{out}/accepted").read().count() == 10
-    assert by_key(Table(spark, f"{out}/rejected").read(), "brand", "errors") == {"kia": CASES[10][2]}
+    assert by_key(Table(spark, f"{out}/rejected").read(), "brand", "errors") == {"kia": ERRORS}
 
 
 def test_pricing_needs_no_shuffle_and_no_python(spark, submitted):
@@ -74,14 +77,15 @@ def test_each_response_is_one_json_document(spark, submitted, out):
     documents = {document["batch_id"]: document for document in map(json.loads, lines)}
     assert (len(lines), documents[0]["failed"], documents[0]["model"]["model_id"]) == (2, 1, 7)
     last = documents[0]["predictions"][-1]
-    assert (last["batch_index"], last["validation"]["errors"]) == (5, CASES[10][2])
+    assert (last["batch_index"], last["validation"]["errors"]) == (5, ERRORS)
     assert documents[1]["predictions"][0]["preprocessing"]["car_age"] == 5
 
 
 def test_pages_continue_the_positions_of_their_batch(spark, submitted):
     pages = scoring.batch_response_pages(spark, submitted, page_size=4).where("batch_id = 0")
     answers = by_key(pages, "page_no", "predictions")
-    assert {n: [a["batch_index"] for a in page] for n, page in answers.items()} == {0: [0, 1, 2, 3], 1: [4, 5]}
+    positions = {n: [answer["batch_index"] for answer in page] for n, page in answers.items()}
+    assert positions == {0: [0, 1, 2, 3], 1: [4, 5]}
 
 
 def test_scoring_fails_clearly_without_a_model(spark, tmp_path):
@@ -103,7 +107,8 @@ def test_unreadable_requests_are_quarantined_with_their_body(spark, tmp_path, ou
         {"request_id": i, "received_at": at(), "endpoint": "predict", "body_json": body}
         for i, body in enumerate(bodies)
     ]
-    (car,) = rows_of(scoring.parse_score_requests(spark, add_rows(tmp_path, "score_requests", rows * 2), out))
+    folder = add_rows(tmp_path, "score_requests", rows * 2)
+    (car,) = rows_of(scoring.parse_score_requests(spark, folder, out))
     assert (car["brand"], car["color"], car["engine_cc"]) == ("Kia", None, 2**63 - 1)
     quarantined = by_key(Table(spark, f"{out}/quarantine").read(), "body_json", "rejection")
     assert quarantined == dict.fromkeys(bodies[1:], "malformed_body")

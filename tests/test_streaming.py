@@ -7,6 +7,7 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from forecourt.functions.clock import MINUTE
 from forecourt.plans import streams
 from forecourt.session import BATCH_BYTES_SETTING
 from forecourt.sources.catalog import stream_table
@@ -73,7 +74,8 @@ def interrupted_runs(spark, side_by_side, awkward, tmp_path_factory, crash_after
             add_rows(source, table, run_sql(awkward, f"FROM {table}"))
         rows = run_sql(awkward, f"FROM {streamed}")
         if streamed == "monitored_cars":
-            add_rows(source, streamed, run_sql(awkward, f"FROM {streamed} WHERE side = 'reference'"))
+            baseline = run_sql(awkward, f"FROM {streamed} WHERE side = 'reference'")
+            add_rows(source, streamed, baseline)
             rows = run_sql(awkward, f"FROM {streamed} WHERE side <> 'reference'")
         order = random.Random(2).sample(range(rows.num_rows), rows.num_rows)
 
@@ -113,7 +115,8 @@ def test_late_samples_join_and_withdraw_alerts(spark, tmp_path, out):
         series = {"instance_id": 1, "metric": "up", "series_label": "", "reading": reading}
         add_rows(tmp_path, "metric_samples", [{**series, "ts": at(minutes=m)} for m in minutes])
         alerts = rows_of(streams.stream_gauge_alerts(spark, str(tmp_path), out))
-        return sorted([(t - at()).total_seconds() / 60 for t in list(a.values())[3:]] for a in alerts)
+        times = [list(alert.values())[3:] for alert in alerts]
+        return sorted([(moment - at()) / MINUTE for moment in alert] for alert in times)
 
     assert arrive(0.0, *range(-200, -60), *range(-59, 5)) == [[-200, -198, -61], [-59, -57, 4]]
     assert arrive(0.0, -60) == [[-200, -198, 4]]
@@ -143,7 +146,7 @@ def test_silence_fires_without_any_new_row(spark, tmp_path, out):
 def test_a_running_stream_notices_total_silence(spark, tmp_path, out):
     folder, now = add_rows(tmp_path, "prediction_log", [event(1, at())]), [at(minutes=1)]
     job = AbsenceAlerts(spark, out, lambda: now[-1])
-    query = job.start(stream_table(spark, folder, "prediction_log"), at(seconds=0.2) - at())
+    query = job.start(stream_table(spark, folder, "prediction_log"), MINUTE / 300)
     try:
         query.processAllAvailable()
         now.append(at(hours=2))
@@ -157,7 +160,8 @@ def test_a_running_stream_notices_total_silence(spark, tmp_path, out):
 def test_recent_prices_remember_a_bounded_number_of_events(spark, configure, tmp_path, out):
     for batch in range(6):
         ids = [*range(10 * batch, 10 * batch + 10), 0]
-        add_rows(tmp_path, "prediction_log", [event(i, at(seconds=i), predicted_price=i) for i in ids])
+        events = [event(i, at(seconds=i), predicted_price=i) for i in ids]
+        add_rows(tmp_path, "prediction_log", events)
     job = RecentPrices(spark, out, size=3)
     configure(BATCH_BYTES_SETTING, "1")
     (stats,) = rows_of(job.catch_up(stream_table(spark, str(tmp_path), "prediction_log")))
@@ -184,4 +188,5 @@ def test_bad_requests_become_dead_letters_with_reasons(spark, awkward, out):
     letters = rows_of(job.dead_letters.read())
     assert all(letter["reasons"] for letter in letters)
     rejections = {letter["reasons"][0] for letter in letters if letter["status"] == "rejected"}
-    assert rejections == {"missing_body", "malformed_body", "no_cars", "too_many_cars", "car_is_null"}
+    expected = {"missing_body", "malformed_body", "no_cars", "too_many_cars", "car_is_null"}
+    assert rejections == expected

@@ -84,8 +84,16 @@ def test_the_gate_report_measures_a_fixed_hold_out(spark, request, tables):
     ("card", "features", "verdict"),
     [
         ((100, 120, 0.8, 10, 999), 20, ([], True, "low", [])),
-        ((100, 150, 0.71, 14, 0), 21, ([], True, "medium", ["low_r2", "high_mape", "many_features"])),
-        ((100, 10000, 0.9, 5, 1000), 5, (["rmse", "cv_stability"], False, "high", ["failed_checks"])),
+        (
+            (100, 150, 0.71, 14, 0),
+            21,
+            ([], True, "medium", ["low_r2", "high_mape", "many_features"]),
+        ),
+        (
+            (100, 10000, 0.9, 5, 1000),
+            5,
+            (["rmse", "cv_stability"], False, "high", ["failed_checks"]),
+        ),
         ((9, 9, 0.7, None, 0), 5, (["r2", "mape"], False, "low", ["low_r2", "failed_checks"])),
     ],
 )
@@ -131,7 +139,8 @@ def test_the_leaderboard_ranks_by_held_out_error(spark, medium, out):
 
 
 def test_the_ensemble_keeps_up_with_its_best_member(spark, medium, out):
-    board = by_key(model_search.stacked_ensemble_search(spark, medium, out, max_models=3), "candidate")
+    searched = model_search.stacked_ensemble_search(spark, medium, out, max_models=3)
+    board = by_key(searched, "candidate")
     ensemble = board.pop(ENSEMBLE)
     assert len(board) == 3
     assert ensemble["rmse"] < 1.01 * min(row["rmse"] for row in board.values())
@@ -161,13 +170,13 @@ def test_offline_preprocessing_encodes_the_usable_exports(experiment):
     folder, _, prepared, _ = experiment
     exported = rows_of(run_sql(folder, f"FROM ({EXPORTED_LISTINGS}) ORDER BY file_id, line_no"))
     usable = [row for row in exported if None not in [row[name] for name in cars.NUMERIC_FIELDS]]
-    baselines = {f: min(row[f] for row in usable if row[f] is not None) for f in cars.ONE_HOT_FIELDS}
+    lowest = {f: min(row[f] for row in usable if row[f] is not None) for f in cars.ONE_HOT_FIELDS}
     for found, row in zip(prepared, usable, strict=True):
         derived = {
             "car_age": 2025 - row["make_year"],
             "has_accident": int(row["accidents_reported"] > 0),
             "service_history_encoded": {"Partial": 1, "Full": 2}.get(row["service_history"], 0),
-            "indicators": [f"{f}={row[f]}" for f, b in baselines.items() if row[f] not in (None, b)],
+            "indicators": [f"{f}={row[f]}" for f in lowest if row[f] not in (None, lowest[f])],
             "split": found["split"],
         }
         assert found == {name: (row | derived)[name] for name in found}
@@ -177,7 +186,9 @@ def test_the_offline_model_loses_little_by_its_selection(spark, experiment):
     _, out, prepared, predicted = experiment
     assert [row["split"] for row in predicted] == [row["split"] for row in prepared]
     names = sorted({name for row in prepared for name in row["indicators"]})
-    numbers = [list(row.values())[2:9] + [n in row["indicators"] for n in names] for row in prepared]
+    numbers = [
+        list(row.values())[2:9] + [name in row["indicators"] for name in names] for row in prepared
+    ]
     train = np.array([row["split"] == "train" for row in prepared])
     x, y = np.array(numbers, float)[train], np.array([row["price_usd"] for row in prepared])
     prices = np.array([row["predicted_price"] for row in predicted])
