@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.frames import records
 from forecourt.functions.columns import ColumnLike
 from forecourt.functions.numeric import finite
 from forecourt.operators.ordering import running_totals
@@ -26,13 +27,25 @@ _FINE_CELLS = 1 << 12
 
 
 class _Span(NamedTuple):
-    """The values of a column from ``low`` to ``high``."""
+    """The ``count`` values of a column from ``low`` to ``high``; at first, all of them.
+
+    ``before`` values lie below the span, and the column has ``size`` in all.
+    """
 
     column: str
     low: float = -math.inf
     high: float = math.inf
+    before: int = 0
+    count: int = 0
+    size: int = 0
+
+    def value_at(self, rank: int) -> float | None:
+        """The value of a rank within the span, if its bounds tell."""
+        if rank == self.before or self.low == self.high:
+            return self.low
+        return self.high if rank == self.before + self.count - 1 else None
 
-    def _position(self, value: Column) -> Column:
+    def _grid(self, value: Column) -> Column:
         """An increasing function of the span's values, whose whole part is the grid cell."""
         if math.isinf(self.low):
             return F.signum(value) * F.log1p(F.log1p(F.abs(value))) * _COARSE_CELLS_PER_UNIT
@@ -47,48 +60,42 @@ class _Span(NamedTuple):
         value = finite(self.column)
         if math.isfinite(self.low):
             value = F.when(value.between(self.low, self.high), value)
-        return F.struct(value.alias("value"), F.floor(self._position(value)).alias("cell"))
-
-
-class _Histogram(NamedTuple):
-    """The occupied cells of a span in ascending order, with cumulative counts."""
-
-    lows: np.ndarray
-    highs: np.ndarray
-    upto: np.ndarray
+        return F.struct(value.alias("value"), F.floor(self._grid(value)).alias("cell"))
 
-    @property
-    def count(self) -> int:
-        return int(self.upto[-1]) if len(self.upto) else 0
 
-    def narrow(self, rank: int) -> tuple[float, float, int]:
-        """The tightest known bounds of the value of this rank, and its rank within them."""
-        cell = int(np.searchsorted(self.upto, rank, side="right"))
-        low, high = float(self.lows[cell]), float(self.highs[cell])
-        inner = rank - (int(self.upto[cell - 1]) if cell else 0)
-        if inner == 0:
-            high = low
-        elif rank == self.upto[cell] - 1:
-            low = high
-        return low, high, inner
+def _next_to_quantiles(counts: DataFrame, probabilities: Sequence[float]) -> DataFrame:
+    """Of sorted runs of ``n`` values, those with a rank next to the ``position`` of a quantile."""
+    numbered = F.posexplode(F.lit(np.array(probabilities, float))).alias("p_no", "p")
+    return (
+        counts.select("*", numbered)
+        .withColumn("position", F.expr("p * (n_total - 1)"))
+        .where("position > n_upto - n - 1 AND position < n_upto")
+    )
 
 
-def _histograms(df: DataFrame, spans: Sequence[_Span]) -> dict[_Span, _Histogram]:
-    """One pass over the rows, whose result is bounded by the number of grid cells."""
+def _narrow(df: DataFrame, spans: Sequence[_Span], probabilities: Sequence[float]) -> set[_Span]:
+    """One pass: lay a grid over each span, and return the cells that a quantile needs."""
+    before = F.lit(np.array([span.before for span in spans]))[F.col("pos")]
+    size = F.lit(np.array([span.size for span in spans]))[F.col("pos")]
+    grid = Window.partitionBy("pos").orderBy("cell")
+    whole_grid = grid.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cells = (
         df.select(F.posexplode(F.array(*(span.gridded() for span in spans))))
-        .select("pos", "col.*")
-        .where("value IS NOT NULL")
-        .groupBy("pos", "cell")
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n"))
-        .toArrow()
-        .sort_by("cell")
+        .where("col.value IS NOT NULL")
+        .groupBy("pos", "col.cell")
+        .agg(*map(F.expr, ("min(col.value) AS low", "max(col.value) AS high", "count(*) AS n")))
+        .withColumns(
+            {
+                "n_upto": before + F.sum("n").over(grid),
+                "n_total": F.greatest(size, F.sum("n").over(whole_grid)),
+            }
+        )
+    )
+    needed = _next_to_quantiles(cells, probabilities).selectExpr(
+        "pos", "low", "high", "n_upto - n AS before", "n AS count", "n_total AS size"
     )
-    owner, lows, highs, counts = (cells[name].to_numpy() for name in ("pos", "low", "high", "n"))
-    return {
-        span: _Histogram(lows[owner == i], highs[owner == i], counts[owner == i].cumsum())
-        for i, span in enumerate(spans)
-    }
+    found = records(needed, limit=2 * len(spans) * len(probabilities))
+    return {_Span(spans[cell.pop("pos")].column, **cell) for cell in found}
 
 
 def column_quantiles(
@@ -100,35 +107,30 @@ def column_quantiles(
     Cells that still hold several values get a finer grid in the next pass. Only counts are
     shuffled, two passes are usual and six the most, and ties cause no skew.
     """
-    if not columns:
-        return {}
-    histograms = _histograms(df, [_Span(name) for name in columns])
-    sizes = {span.column: histogram.count for span, histogram in histograms.items()}
-    searching = {
-        (name, rank): (_Span(name), rank)
-        for name, size in sizes.items()
-        for p in probabilities
-        for rank in (math.floor(p * (size - 1)), math.ceil(p * (size - 1)))
-        if size
-    }
-    found: dict[tuple[str, int], float] = {}
-    while searching:
-        for target, (span, rank) in list(searching.items()):
-            low, high, inner = histograms[span].narrow(rank)
-            if low == high:
-                found[target] = low
-                del searching[target]
-            else:
-                searching[target] = _Span(span.column, low, high), inner
-        if searching:
-            histograms = _histograms(df, sorted({span for span, _ in searching.values()}))
+    sizes: dict[str, int] = {}
+    values: dict[tuple[str, int], float | None] = {}
+
+    def neighbours(name: str, p: float) -> tuple[int, int]:
+        position = p * (sizes[name] - 1)
+        return math.floor(position), math.ceil(position)
+
+    unresolved = {_Span(name) for name in columns}
+    while unresolved:
+        cells, unresolved = _narrow(df, sorted(unresolved), probabilities), set()
+        for cell in cells:
+            sizes[cell.column] = cell.size
+            wanted = {rank for p in probabilities for rank in neighbours(cell.column, p)}
+            for rank in wanted:
+                if cell.before <= rank < cell.before + cell.count:
+                    values[cell.column, rank] = cell.value_at(rank)
+                    if values[cell.column, rank] is None:
+                        unresolved.add(cell)
 
     def quantile(name: str, p: float) -> float | None:
-        if not sizes[name]:
+        if name not in sizes:
             return None
-        position = p * (sizes[name] - 1)
-        below, above = found[name, math.floor(position)], found[name, math.ceil(position)]
-        return below + (position % 1) * (above - below)
+        below, above = (values[name, rank] for rank in neighbours(name, p))
+        return below + (p * (sizes[name] - 1) % 1) * (above - below)
 
     return {name: [quantile(name, p) for p in probabilities] for name in columns}
 
@@ -139,15 +141,11 @@ def group_quantiles(
     """One row per group with values: its keys and ``quantiles``, one per probability."""
     counts = df.select(*keys, finite(value).alias("value")).dropna(subset="value")
     counts = counts.groupBy(*keys, "value").agg(F.count("*").alias("n"))
-    position = F.col("p") * (F.col("n_total") - 1)
-    below, above = F.min("value"), F.max("value")
+    below, above, fraction = F.min("value"), F.max("value"), F.first("position") % 1
     return (
-        running_totals(counts, keys, ["value"], ["n"])
-        .select("*", F.posexplode(F.lit(np.array(probabilities, float))).alias("p_no", "p"))
-        # A value holds the ranks from n_upto - n to n_upto - 1; keep those next to a position.
-        .where((position > F.col("n_upto") - F.col("n") - 1) & (position < F.col("n_upto")))
+        _next_to_quantiles(running_totals(counts, keys, ["value"], ["n"]), probabilities)
         .groupBy(*keys, "p_no")
-        .agg((below + F.first(position % 1) * (above - below)).alias("quantile"))
+        .agg((below + fraction * (above - below)).alias("quantile"))
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("p_no", "quantile"))).alias("ordered"))
         .select(*keys, F.col("ordered.quantile").alias("quantiles"))

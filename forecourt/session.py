@@ -13,16 +13,18 @@ SHARED_DIR_SETTING = "spark.checkpoint.dir"
 # The most bytes of a backlog that a stream takes in one micro-batch; all if it is unset.
 BATCH_BYTES_SETTING = "spark.forecourt.stream.maxBytesPerBatch"
 
-SESSION_SETTINGS = {
-    BATCH_BYTES_SETTING: str(1 << 40),
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM doesn't compile longer methods, so Spark should split the code of a wide stage.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site per expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_DEFAULT_SETTINGS = {
+    BATCH_BYTES_SETTING: str(1 << 40),
+    "spark.sql.session.timeZone": "UTC",
+    # The JVM doesn't compile longer methods, so Spark should split the code of a wide stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def build_session(
@@ -32,7 +34,10 @@ def build_session(
     builder = SparkSession.builder.appName("forecourt")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name in _DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, _DEFAULT_SETTINGS[name])
+    return spark
 
 
 def with_settings(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
