@@ -142,6 +142,12 @@ class Contest:
         ranked = sorted(scores, key=lambda name: (scores[name][0] is None, scores[name][0], name))
         return [Standing(name, *scores[name], place) for place, name in enumerate(ranked, start=1)]
 
+    def importances(self, name: str) -> dict[str, float]:
+        """Each feature's share of a tree model's gain; empty for other models."""
+        gains = getattr(self.models.get(name), "featureImportances", None)
+        features = self.assembler.getInputCols()
+        return {} if gains is None else dict(zip(features, gains.toArray().tolist(), strict=True))
+
     def scorer(self, name: str) -> PipelineModel:
         """A model that can be saved, and adds the column ``prediction`` to feature rows."""
         weights, offset = {name: 1.0}, 0.0

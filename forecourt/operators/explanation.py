@@ -1,8 +1,9 @@
-"""Explain a linear model: per row, per feature, and along the values of a feature."""
+"""Explain a model: per row, per feature, and along the values of a feature."""
 
 import operator
 from collections.abc import Sequence
 
+from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from forecourt.functions.numeric import deviation
 from forecourt.functions.text import safe_names
 from forecourt.operators.linear import Features, LinearModel
 from forecourt.operators.profiling import cells, per_column
+from forecourt.operators.quantiles import column_quantiles
 
 # The stand-in for features that a model names and the rows lack; it is 0 in every row.
 _ABSENT = "_absent"
@@ -109,3 +111,29 @@ def dependence_curves(
             "std_price",
         )
     )
+
+
+def dependence_by_scoring(
+    df: DataFrame, model: Transformer, varied: Sequence[str], points: int
+) -> DataFrame:
+    """Like ``dependence_curves`` for any model that adds a ``prediction``.
+
+    Such a model has to price every row at every grid value, so a feature's grid is its
+    values at ``points`` evenly spaced quantiles, to the nearest whole number.
+    """
+    quantiles = column_quantiles(df, varied, [i / (points - 1) for i in range(points)])
+    settings = [
+        F.struct(F.lit(name).alias("feature"), F.lit(value).cast("bigint").alias("grid_value"))
+        for name in varied
+        for value in sorted({round(quantile or 0) for quantile in quantiles[name]})
+    ]
+    feature, grid_value = F.col("feature"), F.col("grid_value")
+    altered = {
+        name: F.when(feature == name, grid_value).otherwise(F.col(name).cast("double"))
+        for name in varied
+    }
+    return (
+        model.transform(df.select("*", F.inline(F.array(*settings))).withColumns(altered))
+        .groupBy("feature", "grid_value")
+        .agg(F.avg("prediction").alias("mean_price"), deviation("prediction").alias("std_price"))
+    )

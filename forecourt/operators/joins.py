@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from forecourt.frames import materialize, record
 from forecourt.functions.columns import total
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 16 << 20
 # No key outside the heaviest thousand can hold more than a thousandth of the rows.
 HEAVY_KEYS = 1000
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether flat rows measure at most ``BROADCAST_BYTES``: eight a cell, plus their text."""
-    text = [name for name, kind in df.dtypes if kind == "string"]
-    row = total(F.coalesce(F.octet_length(name), F.lit(0)) for name in text)
+    """Whether the rows measure at most ``BROADCAST_BYTES``.
+
+    A cell counts eight bytes, and text and nested values also their length as text.
+    """
+    varying = [name for name, kind in df.dtypes if kind == "string" or "<" in kind]
+    row = total(F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying)
     size = F.sum(row + 8 * (len(df.columns) + 1))
     return (record(df.agg(size.alias("size")))["size"] or 0) <= BROADCAST_BYTES
 

@@ -14,6 +14,8 @@ from forecourt.sources.catalog import read_table
 from forecourt.sources.registry import newest_model
 from forecourt.sources.tables import Table
 
+VARIED_FEATURES = ("fuel_type_electric", "car_age", "owner_count")
+
 
 def _explainable_cars(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_rows(read_table(spark, data_dir, "car_features"), cars.FEATURES)
@@ -38,10 +40,7 @@ def contribution_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partial_dependence(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    varied: Sequence[str] = ("fuel_type_electric", "car_age", "owner_count"),
+    spark: SparkSession, data_dir: str, *, varied: Sequence[str] = VARIED_FEATURES
 ) -> DataFrame:
     """Show how the mean price moves when a whole-numbered feature takes each of its values."""
     model, rows = newest_model(spark, data_dir), _explainable_cars(spark, data_dir)

@@ -17,7 +17,9 @@ from forecourt.operators.candidates import (
     search_candidates,
     train_candidates,
 )
+from forecourt.operators.explanation import dependence_by_scoring
 from forecourt.operators.moments import complete_rows
+from forecourt.plans.explanation import VARIED_FEATURES
 from forecourt.plans.feature_groups import CAR_VIEW
 from forecourt.session import output_dir, run_together
 from forecourt.sources.catalog import read_table
@@ -52,8 +54,9 @@ def _publish(
 
     board = [(*s, row_count, settings(s.candidate), weights.get(s.candidate)) for s in standings]
     table = Table(spark, f"{folder}/leaderboard")
-    pointer = {"leader": leader, "model_path": path}
-    return table.replace(local_frame(spark, board, _LEADERBOARD_SCHEMA), metadata=pointer).read()
+    importances = {name: contest.importances(name) for name in candidates}
+    about = {"leader": leader, "model_path": path, "feature_importances": importances}
+    return table.replace(local_frame(spark, board, _LEADERBOARD_SCHEMA), metadata=about).read()
 
 
 def load_leader(spark: SparkSession, out_dir: str) -> PipelineModel:
@@ -90,3 +93,22 @@ def stacked_ensemble_search(
     contest = contest.stacked(rows.where("fold = 0"))
     standings = contest.standings(rows.where("fold IS NULL"))
     return _publish(rows, contest, standings, candidates, output_dir(spark, "ensemble", out_dir))
+
+
+def tree_partial_dependence(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    candidate: str = "random_forest",
+    varied: Sequence[str] = VARIED_FEATURES,
+    points: int = 20,
+    seed: int = cars.SEED,
+) -> DataFrame:
+    """Show the bends in the price curves that a tree model finds and a linear one can't.
+
+    The ``candidate`` of the leaderboard is fitted on the train rows and probed on the rest.
+    """
+    rows, chosen = _split_cars(spark, data_dir, seed), {candidate: STANDARD_CANDIDATES[candidate]}
+    train, test = rows.where("fold IS NOT NULL"), rows.where("fold IS NULL")
+    model = train_candidates(train, cars.FEATURES, cars.LABEL, chosen, seed).scorer(candidate)
+    return dependence_by_scoring(test, model, varied, points)

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import cars
-from forecourt.frames import Record, local_frame, materialize, record, records, spread
+from forecourt.frames import Record, local_frame, materialize, record, records
 from forecourt.functions import verdicts
 from forecourt.functions.clock import DAY
 from forecourt.functions.columns import labels
 from forecourt.functions.numeric import missing_cells
 from forecourt.operators import checks, predictions
 from forecourt.operators.ordering import number_rows, top_per_group
+from forecourt.operators.sampling import fixed_sample
 from forecourt.plans.drift import CAR_DRIFT, compare_served_errors, monitored_side
 from forecourt.plans.feature_groups import CAR_VIEW
 from forecourt.session import output_dir, run_together
@@ -41,24 +42,21 @@ def monitoring_baseline(
     size: int = 1000,
     seed: int = cars.SEED,
 ) -> DataFrame:
-    """Draw a fixed reference sample from the feature group, and write both as CSV.
-
-    The cars with the smallest seeded hashes are a uniform sample that no row order changes.
-    """
+    """Draw a fixed, uniform reference sample from the feature group, and write both as CSV."""
     folder, key = output_dir(spark, "baseline", out_dir), CAR_VIEW.key
+    processed = Table(spark, f"{folder}/processed", "csv")
+    reference = Table(spark, f"{folder}/reference", "csv")
     rows = read_table(spark, data_dir, "car_features").withColumns(
         {name: F.col(name).cast("int") for name in cars.INDICATORS}
     )
-    drawn = rows.orderBy(F.xxhash64(F.lit(seed), key), key).limit(size)
-    sample = number_rows(drawn, [], [key], "sample_no").select(
-        F.col("sample_no").cast("int"), key, *CAR_VIEW.model_columns
-    )
-    processed = Table(spark, f"{folder}/processed", "csv")
-    reference = Table(spark, f"{folder}/reference", "csv")
+
+    def write_sample() -> None:
+        numbered = number_rows(fixed_sample(rows, key, size, seed), [], [key], "sample_no")
+        sample_no = F.col("sample_no").cast("int")
+        reference.replace(numbered.select(sample_no, key, *CAR_VIEW.model_columns))
+
     run_together(
-        spark,
-        lambda: processed.replace(spread(rows.select(*CAR_VIEW.model_columns))),
-        lambda: reference.replace(sample),
+        spark, write_sample, lambda: processed.replace(rows.select(*CAR_VIEW.model_columns))
     )
     return reference.read()
 

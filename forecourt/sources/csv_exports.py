@@ -22,6 +22,7 @@ Types = Mapping[str, str]
 # A cell and its comma. Commas inside a pair of quotes belong to the cell.
 _CELL = r'((?:[^,"]++|"[^"]*+")*+),'
 _QUOTED = r'(?s)\A"(.*)"\z'
+_LINES_PER_RUN = 4096
 _NUMBERED_FILE = r"/(-?[0-9]+)\.csv\z"
 
 
@@ -86,7 +87,7 @@ def archived_lines(archive: DataFrame, types: Types) -> DataFrame:
     lines = numbered.where("pos > 0").select(
         "file_id", "layout", (F.col("pos") + 1).alias("line_no"), _without_cr("col").alias("line")
     )
-    return lines.repartition("file_id", F.shiftright("line_no", 12))
+    return lines.repartition("file_id", F.floor(F.col("line_no") / _LINES_PER_RUN))
 
 
 def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,9 +144,7 @@ def parse_lines(lines: DataFrame, types: Types) -> DataFrame:
         "unclosed_quote": _has_open_quote(line),
         "wrong_field_count": F.size("cells") != F.col("layout.width"),
     }
-    picked = {
-        name: F.expr(f"nullif(get(cells, layout.position.{name} - 1), '')") for name in types
-    }
+    picked = {name: F.expr(f"nullif(get(cells, layout.position.{name} - 1), '')") for name in types}
     filled = count_true(F.isnotnull(name) for name, kind in types.items() if kind != "string")
     as_text = (
         lines.where(line != "")

@@ -216,13 +216,21 @@ class Table:
 
     def compact(self, slices: Slices = None) -> None:
         """Rewrite the given slices, by default all rows, as one folder."""
-        draft, last_token = self.stage(self.read(slices)), self._manifest().get("token")
-        self.commit(draft, replacing=slices, token=last_token, metadata=self.metadata())
+        self._maintain(self.read(slices), slices)
+
+    def drop(self, slices: Collection[int]) -> None:
+        """Take slices out of the table, such as days that are past their retention."""
+        self._maintain(self.read(()), slices)
 
     def clear(self) -> None:
         """Make the table absent for its readers."""
         self._manifests.append({})
 
+    def _maintain(self, rows: DataFrame, slices: Slices) -> None:
+        """Replace slices while the last write's token and metadata stay in force."""
+        draft, last = self.stage(rows), self._manifest()
+        self.commit(draft, replacing=slices, token=last["token"], metadata=last["metadata"])
+
     def _manifest(self) -> Record:
         return self._manifests.latest() or {}
 

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from forecourt.frames import local_frame
-from forecourt.operators import drift
+from forecourt.operators import drift, sampling
 from forecourt.plans import monitoring
 from forecourt.plans.feature_groups import CAR_VIEW
 from forecourt.plans.service_sql import PREDICTION_SUMMARY_24H
@@ -62,6 +62,15 @@ def test_the_baseline_is_a_fixed_uniform_sample(spark, medium, tmp_path, out):
     assert_same_rows(monitoring.monitoring_baseline(spark, backwards), sample)
 
 
+@pytest.mark.parametrize("factor", [0.2, 3])
+def test_the_shortlist_never_changes_the_sample(spark, monkeypatch, factor):
+    rows = spark.range(5000)
+    monkeypatch.setattr(sampling, "SHORTLIST_FACTOR", 1000)
+    expected = sampling.fixed_sample(rows, "id", 50, seed=1)
+    monkeypatch.setattr(sampling, "SHORTLIST_FACTOR", factor)
+    assert_same_rows(sampling.fixed_sample(rows, "id", 50, seed=1), expected)
+
+
 def test_a_small_group_is_its_own_baseline(spark, awkward):
     assert monitoring.monitoring_baseline(spark, awkward).count() == 400
 

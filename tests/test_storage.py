@@ -72,6 +72,8 @@ def test_slices_are_read_and_replaced_on_their_own(spark, out):
     assert ids(table.read()) == ids(Table(spark, out).read()) == [0, 5, 11, 20, 25]
     assert ids(table.read([1, 2])) == [11, 20, 25]
     assert ids(table.read([])) == []
+    table.drop([0, 1])
+    assert ids(table.read()) == [20, 25]
 
 
 def test_scattered_slices_are_put_together(spark, out, monkeypatch):

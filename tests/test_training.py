@@ -19,7 +19,7 @@ from forecourt.sources.registry import ModelRegistry
 from forecourt.sources.storage import Journal
 from forecourt.sources.tables import Table
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, rows_of, run_sql
+from tests.support import NAN, add_rows, assert_same_rows, by_key, rows_of, run_sql
 
 
 @pytest.mark.parametrize("tables", ["small", "awkward"])
@@ -134,6 +134,8 @@ def test_the_leaderboard_ranks_by_held_out_error(spark, medium, out):
         assert row["row_count"] == len(y)
         assert row["mae"] <= row["rmse"]
         assert row["r2"] > attainable - (0.05 if row["candidate"] == "linear" else 0.25)
+    gains = Table(spark, f"{out}/leaderboard").metadata()["feature_importances"]["random_forest"]
+    assert max(gains, key=gains.get) == "car_age"
     leader = model_search.load_leader(spark, out)
     assert rmse_of(leader, held_out(spark, medium)) == pytest.approx(board[0]["rmse"])
 
@@ -157,6 +159,23 @@ def test_a_saved_ensemble_scores_as_it_was_judged(spark, small):
     assert rmse_of(contest.scorer(ENSEMBLE), rows) == pytest.approx(judged[ENSEMBLE])
 
 
+def test_tree_curves_find_a_step_in_the_price(spark, tmp_path):
+    def car(i):
+        age, electric = i % 8, i // 8 % 2 == 1
+        price = (9000 if age < 4 else 5000) + 1000 * electric
+        constant = {**dict.fromkeys(cars.BASE_FEATURES, 1), **dict.fromkeys(cars.INDICATORS, False)}
+        varying = {"car_age": age, "fuel_type_electric": electric, "price_usd": price}
+        return {"car_id": i, **constant, **varying}
+
+    odd = [{**car(-1), "price_usd": NAN}, {**car(-2), "car_age": None}]
+    folder = add_rows(tmp_path, "car_features", [*map(car, range(800)), *odd])
+    curves = model_search.tree_partial_dependence(spark, folder, candidate="decision_tree")
+    by_age = by_key(curves.where("feature = 'car_age'"), "grid_value", "mean_price")
+    assert [by_age[age] - by_age[7] for age in range(8)] == pytest.approx([4000] * 4 + [0] * 4)
+    by_fuel = by_key(curves.where("feature = 'fuel_type_electric'"), "grid_value", "mean_price")
+    assert by_fuel[1] - by_fuel[0] == pytest.approx(1000)
+
+
 @pytest.fixture(scope="module", params=["medium", "awkward"])
 def experiment(spark, request, tmp_path_factory):
     folder, out = request.getfixturevalue(request.param), str(tmp_path_factory.mktemp("offline"))
