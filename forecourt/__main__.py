@@ -50,6 +50,7 @@ def _add_job(commands: Any, name: str, job: Job) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and print or save its result."""
     parser = argparse.ArgumentParser(prog="forecourt", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():

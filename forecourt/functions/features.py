@@ -10,10 +10,12 @@ from forecourt.functions.columns import first_match, holds, lookup
 
 
 def car_age(year: int = cars.CURRENT_YEAR) -> Column:
+    """Whole years since the car was made, negative for a year still to come."""
     return F.try_subtract(F.lit(year), "make_year")
 
 
 def has_accident() -> Column:
+    """1 if any accident was reported, else 0, also where the count is unknown."""
     return holds(F.col("accidents_reported") > 0).cast("int")
 
 
@@ -28,6 +30,7 @@ def service_unmapped(levels: Mapping[str, int]) -> Column:
 
 
 def age_group(age: Column) -> Column:
+    """'new' up to three years, 'optimal' up to seven, then 'older'; null without an age."""
     return first_match({"new": age <= 3, "optimal": age <= 7, "older": age > 7})
 
 

@@ -26,10 +26,12 @@ RETRAIN_COOL_DOWN = timedelta(hours=24)
 
 
 def beyond_tolerance(current: Column, reference: Column) -> Column:
+    """Whether an error metric has moved too far from its reference, either way."""
     return holds(F.abs(current - reference) > METRIC_TOLERANCE * F.abs(reference))
 
 
 def is_degraded(r2_change: Column) -> Column:
+    """Whether R² has fallen by more than is tolerated."""
     return holds(r2_change < -MAX_R2_LOSS)
 
 

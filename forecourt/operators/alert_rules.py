@@ -23,6 +23,8 @@ SILENCE_LIMIT = timedelta(minutes=90)
 
 
 class GaugeRule(NamedTuple):
+    """A threshold on the readings of one gauge."""
+
     breached: Callable[[Column], Column]
     severity: str
     hold: timedelta

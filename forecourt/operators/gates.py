@@ -57,6 +57,8 @@ class Scorecard(NamedTuple):
 
 
 class GateVerdict(NamedTuple):
+    """The limits that a model missed, its risk of overfitting, and keys of ``RECOMMENDATIONS``."""
+
     failed_checks: list[str]
     passed: bool
     overfitting: str
@@ -103,6 +105,8 @@ class ModelVersion(NamedTuple):
 
 
 class ReleaseVerdict(NamedTuple):
+    """A version's errors, what blocks it, and what becomes of it."""
+
     model_id: int
     model_name: str
     rmse: float | None

@@ -29,6 +29,7 @@ USUAL_MEAN_PRICE = (1000, 50_000)
 
 
 def succeeded() -> Column:
+    """Whether an event is a successful prediction."""
     return F.isnull("error_type")
 
 

@@ -82,6 +82,7 @@ def outlier_bounds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_cleaning(fitted: cleaning.Cleaning) -> Record:
+    """The report of a cleaning: fill values, bounds and the rows removed per step."""
     return {
         "fill_values": asdict(fitted.fill_values),
         "bounds": [fence._asdict() for fence in fitted.fences],

@@ -11,6 +11,7 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 
 
 def union(template: str, names: Iterable[str]) -> str:
+    """The rows of a query template, filled in once per name."""
     return each(template, names, "\nUNION ALL\n")
 
 
@@ -21,14 +22,17 @@ def applying(**conditions: str) -> str:
 
 
 def finite(value: str) -> str:
+    """The value as a double, null if it is NaN or infinite."""
     return f"CASE WHEN isfinite({value}::DOUBLE) THEN {value}::DOUBLE END"
 
 
 def missing(field: str) -> str:
+    """Whether a field has no usable value."""
     return f"({field if field in cars.TEXT_FIELDS else finite(field)} IS NULL)"
 
 
 def missing_cells(fields: Iterable[str]) -> str:
+    """How many of these fields have no usable value."""
     return " + ".join(f"{missing(field)}::INT" for field in fields)
 
 

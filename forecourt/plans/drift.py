@@ -17,6 +17,7 @@ CAR_DRIFT = drift.DriftSuite(
 
 
 def monitored_side(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
+    """The monitored cars of the 'reference' or the 'current' side."""
     return read_table(spark, data_dir, "monitored_cars").where(F.col("side") == side)
 
 
@@ -56,6 +57,7 @@ def drift_binary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_served_errors(reference: DataFrame, current: DataFrame) -> DataFrame:
+    """The error metrics of the served prices of both sides, and their changes."""
     pairs = (prediction_pairs(side, cars.LABEL, cars.SERVED_PRICE) for side in (reference, current))
     return drift.compare_performance(*pairs, cars.ERROR_METRICS)
 

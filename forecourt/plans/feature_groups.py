@@ -2,7 +2,10 @@
 
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +18,7 @@ from forecourt.functions.numeric import finite
 from forecourt.functions.splits import TEST_SHARE, hashed_fold, key_fold, split_name
 from forecourt.operators import encoding, profiling
 from forecourt.operators.cleaning import fit_cleaning
-from forecourt.operators.moments import fold_moments
+from forecourt.operators.moments import Moments, fold_moments
 from forecourt.operators.ordering import number_rows
 from forecourt.operators.selection import Selection, select_features
 from forecourt.plans.cleaning import LISTING_CLEANING, describe_cleaning
@@ -69,56 +72,73 @@ def _assess(quality: Record, selection: Selection) -> Record:
     }
 
 
-def publish_feature_group(
-    listings: DataFrame, group: FeatureGroup, method: str, now: datetime
-) -> None:
-    """Validate, clean, engineer, select and publish, unless this version exists."""
-    if group.exists():
-        log.info("feature group %s already has version %d", group.name, group.version)
-        return
-    spark = listings.sparkSession
+class _Prepared(NamedTuple):
+    """Cleaned and numbered listings, their indicators, and the report up to here."""
+
+    rows: DataFrame
+    indicators: dict[str, tuple[str, str]]
+    raw_rows: int
+    report: Record
+
+
+def _prepare(listings: DataFrame, vocabulary: Table) -> _Prepared:
+    """Validate, clean and number the listings, and store their vocabulary."""
     range_rules = _validate(listings)
-    vocabulary = Table(spark, f"{group.path}/vocabulary")
     fitted = fit_cleaning(listings, LISTING_CLEANING)
     cleaned = fitted.rows()
     numbered, _, cleaning_report, derived_report = run_together(
-        spark,
+        listings.sparkSession,
         lambda: number_rows(cleaned, [], ["listing_id"], CAR_VIEW.key),
         lambda: vocabulary.replace(encoding.fit_vocabulary(cleaned, cars.ONE_HOT_FIELDS)),
         lambda: describe_cleaning(fitted),
         lambda: describe_derived(derive(cleaned)),
     )
-
     indicators = encoding.indicators_of(vocabulary.read(), cars.ONE_HOT_FIELDS)
-    candidates = base_features(cars.LISTING_SERVICE_LEVELS) | indicator_features(indicators)
-    event_time = F.lit(now).alias(CAR_VIEW.event_time)
-    rows = numbered.select("listing_id", CAR_VIEW.key, event_time, cars.LABEL, *named(candidates))
+    report = {"range_rules": range_rules, "cleaning": cleaning_report, "derived": derived_report}
+    return _Prepared(numbered, indicators, range_rules[0]["row_count"], report)
+
+
+def _report(
+    prepared: _Prepared, moments: Moments, selection: Selection, written: DataFrame
+) -> Record:
+    """All that is stored with a group about how it was made."""
+    final_columns = [*selection.features, cars.LABEL]
+    shapes = {
+        "raw": (prepared.raw_rows, len(cars.LISTING_FIELDS)),
+        "cleaned": (moments.count, len(cars.LISTING_FIELDS)),
+        "engineered": (moments.count, len(moments.columns)),
+        "final": (moments.count, len(final_columns)),
+    }
+    return {
+        **prepared.report,
+        "stages": {name: {"rows": n, "columns": k} for name, (n, k) in shapes.items()},
+        "indicators": prepared.indicators,
+        "distributions": {name: moments.describe(name) for name in moments.columns},
+        "selection": selection.report(),
+        **_assess(record(profiling.assess_quality(written, final_columns)), selection),
+    }
+
+
+def publish_feature_group(
+    listings: DataFrame, group: FeatureGroup, method: str, now: datetime
+) -> None:
+    """Validate, clean, engineer, select and publish, unless this version exists."""
+    if group.exists():
+        log.info("feature group %s already has version %d", group.name, group.version)
+        return
+    prepared = _prepare(listings, Table(listings.sparkSession, f"{group.path}/vocabulary"))
+    candidates = base_features(cars.LISTING_SERVICE_LEVELS)
+    candidates |= indicator_features(prepared.indicators)
+    rows = prepared.rows.withColumns({CAR_VIEW.event_time: F.lit(now), **candidates})
+
     moments = fold_moments(rows, [*candidates, cars.LABEL], key_fold(CAR_VIEW.key))
     selection = select_features(moments, list(candidates), cars.LABEL, method)
     if not selection.features:
         raise ValueError(f"selection by {method} leaves no features")
-    view = FeatureView(CAR_VIEW.key, CAR_VIEW.event_time, cars.LABEL, selection.features)
-
-    def describe(written: DataFrame) -> Record:
-        overall = moments.train()
-        shapes = {
-            "raw": (range_rules[0]["row_count"], len(cars.LISTING_FIELDS)),
-            "cleaned": (overall.count, len(cars.LISTING_FIELDS)),
-            "engineered": (overall.count, len(overall.columns)),
-            "final": (overall.count, len(view.model_columns)),
-        }
-        return {
-            "stages": {name: {"rows": n, "columns": k} for name, (n, k) in shapes.items()},
-            "range_rules": range_rules,
-            "cleaning": cleaning_report,
-            "derived": derived_report,
-            "indicators": indicators,
-            "distributions": {name: overall.describe(name) for name in overall.columns},
-            "selection": selection.report(),
-            **_assess(record(profiling.assess_quality(written, view.model_columns)), selection),
-        }
-
-    group.publish(rows.select("listing_id", *view.columns), view, describe)
+
+    view = replace(CAR_VIEW, features=selection.features)
+    report = partial(_report, prepared, moments.train(), selection)
+    group.publish(rows.select("listing_id", *view.columns), view, report)
     for warning in group.metadata()["details"]["warnings"]:
         log.warning("feature group %s version %d: %s", group.name, group.version, warning)
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import cars
@@ -18,6 +18,7 @@ from forecourt.sources.tables import Table
 
 
 def derive(listings: DataFrame) -> DataFrame:
+    """Each listing's derived features, which need nothing fitted."""
     age, flag, levels = features.car_age(), features.has_accident(), cars.LISTING_SERVICE_LEVELS
     derived = {
         "car_age": age,
@@ -31,7 +32,9 @@ def derive(listings: DataFrame) -> DataFrame:
 
 
 def describe_derived(derived: DataFrame) -> Record:
-    def distribution(name: str, values: range):
+    """The range of ages, the counts per flag and service level, and the unmapped histories."""
+
+    def distribution(name: str, values: range) -> Column:
         counts = {str(value): F.count_if(F.col(name) == value) for value in values}
         return F.struct(*named(counts)).alias(name)
 

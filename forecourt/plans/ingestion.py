@@ -69,6 +69,7 @@ def ingest_export_folder(
 
 
 def listings_as_of(spark: SparkSession, data_dir: str, time: datetime) -> DataFrame:
+    """The listings that had arrived by a time."""
     return read_table(spark, data_dir, "listings").where(F.col("ingested_at") <= time)
 
 
@@ -111,6 +112,7 @@ def table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listings_watch(spark: SparkSession, folder: str) -> ChangeWatch:
+    """The watch on the content of the listings whose state is in ``folder``."""
     return ChangeWatch(spark, folder, cars.LISTING_FIELDS, cars.NUMERIC_FIELDS, "ingested_at")
 
 

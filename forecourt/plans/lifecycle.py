@@ -5,6 +5,7 @@ Finished stages are remembered, so running a job again in the same folder resume
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,31 +48,33 @@ class _Workspace:
         return record(self.monitor.check(*sides, self.now, trained_at))
 
 
-def _retrain_if_asked(work: _Workspace, stored: gates.ModelVersion) -> LinearModel | None:
-    """Monitor, and on a request merge the updates and train: once, even across restarts."""
-    run, request = {"now": work.now}, f"drift@{work.now.isoformat()}"
+def _merge_updates(work: _Workspace) -> Record:
+    group = feature_groups.updated_group(work.spark, work.data_dir, work.store)
+    return {"row_count": group.metadata()["row_count"]}
 
-    def merge() -> Record:
-        group = feature_groups.updated_group(work.spark, work.data_dir, work.store)
-        return {"row_count": group.metadata()["row_count"]}
 
-    def train() -> Record:
+def _retrain(work: _Workspace, name: str, request: str) -> Record:
+    """Fit all complete rows of the group and save the model, unless the request has one."""
+    if work.registry.trained_for(request) is None:
         rows = FeatureGroup(work.spark, work.store, GROUP_NAME).read()
         moments = table_moments(rows, CAR_VIEW.model_columns)
-        if moments.count:
-            model = least_squares(moments, cars.FEATURES, cars.LABEL)
-            details = {"train": model.errors(moments, cars.LABEL)._asdict()}
-            catalogue = read_table(work.spark, work.data_dir, "price_models")
-            last_id = record(catalogue.agg(F.max("model_id").alias("id")))["id"]
-            work.registry.save(
-                stored.name, model, work.now, details, request=request, above_id=last_id
-            )
-            work.monitor.update_state(last_trained_at=work.now)
-        return {"row_count": moments.count}
-
-    if work.stages.run("monitor", run, lambda: work.check_drift(stored.created_at))["retrain"]:
-        work.stages.run("merge", run, merge)
-        work.stages.run("train", run, train)
+        if not moments.count:
+            return {"trained": False}
+        model = least_squares(moments, cars.FEATURES, cars.LABEL)
+        details = {"train": model.errors(moments, cars.LABEL)._asdict()}
+        catalogue = read_table(work.spark, work.data_dir, "price_models")
+        last_id = record(catalogue.agg(F.max("model_id").alias("id")))["id"]
+        work.registry.save(name, model, work.now, details, request=request, above_id=last_id)
+    work.monitor.update_state(last_trained_at=work.now)
+    return {"trained": True}
+
+
+def _retrain_if_asked(work: _Workspace, stored: gates.ModelVersion) -> LinearModel | None:
+    """Monitor, and on a request merge the updates and train: once, even across restarts."""
+    run, request = {"now": work.now}, f"drift@{work.now.isoformat()}"
+    if work.stages.run("monitor", run, partial(work.check_drift, stored.created_at))["retrain"]:
+        work.stages.run("merge", run, partial(_merge_updates, work))
+        work.stages.run("train", run, partial(_retrain, work, stored.name, request))
     return work.registry.trained_for(request)
 
 
@@ -202,7 +205,7 @@ def full_lifecycle_run(
             rows.append((number, name, "not_started", None, None))
             continue
         inputs = {**given, "now": now} if name in _PERIODIC else given
-        outcome = work.stages.run(name, inputs, lambda: stage(work, inputs))
+        outcome = work.stages.run(name, inputs, partial(stage, work, inputs))
         given = outcome["hand_on"]
         status = "ran" if name in work.stages.ran else "up_to_date"
         status = "stopped" if given is None else status

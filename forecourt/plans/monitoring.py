@@ -159,15 +159,16 @@ class Monitor:
         self.column_log.append(per_column, token=token)
         summary = {**record(verdict), "checked_at": token}
         advice = [RECOMMENDATIONS[alert] for alert in summary["alerts"]]
-        self.summaries.append({**summary, "metrics": found.metrics, "recommendations": advice})
+        report = {**summary, "metrics": found.metrics, "recommendations": advice}
+        self.summaries.append_once(report, "checked_at")
         self.update_state(
             last_check_at=now,
             last_status=summary["status"],
             last_drift_score=summary["drift_score"],
         )
-        request = {"requested_at": token, "reasons": summary["reasons"]}
-        if summary["retrain"] and self.retraining_requests.latest() != request:
-            self.retraining_requests.append(request)
+        if summary["retrain"]:
+            request = {"requested_at": token, "reasons": summary["reasons"]}
+            self.retraining_requests.append_once(request, "requested_at")
         self.check_log.append(verdict, token=token)
 
 

@@ -73,11 +73,13 @@ def last_trained_at(spark: SparkSession, data_dir: str) -> datetime | None:
 
 
 def model_to_record(model: LinearModel) -> Record:
+    """A model as plain values, for JSON."""
     terms = [term._asdict() for term in model.terms]
     return {"model_id": model.model_id, "intercept": model.intercept, "terms": terms}
 
 
 def model_from_record(stored: Record) -> LinearModel:
+    """The inverse of ``model_to_record``."""
     terms = tuple(Term(**term) for term in stored["terms"])
     return LinearModel(stored["intercept"], terms, stored["model_id"])
 
@@ -149,6 +151,7 @@ class ModelRegistry:
         return self.load(name, "current")
 
     def put_live(self, name: str, model_id: int) -> None:
+        """Point ``live`` at a version that the caller has accepted."""
         state = self.state()
         if state["live"].get(name) != model_id:
             state["live"][name] = model_id

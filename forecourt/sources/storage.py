@@ -112,3 +112,8 @@ class Journal:
         number = (self.length() if after is None else after) + 1
         self._folder.create_text(self._name(number), to_json(document))
         return number
+
+    def append_once(self, document: Record, key: str) -> None:
+        """Add a document unless the last one has the same ``key``, as it has after a restart."""
+        if (self.latest() or {}).get(key) != _plain(document[key]):
+            self.append(document)

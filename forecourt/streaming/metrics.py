@@ -1,9 +1,10 @@
 """Streams behind the service dashboard: counters, rates, histograms and gauges."""
 
 from abc import abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,6 +171,17 @@ class LatestGauges(StreamJob):
         return self._gauges.read()
 
 
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch, as Spark's streaming deduplication shuffles all."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 class RequestsPerMinute(StreamJob):
     """Live request and error counts per endpoint and minute, behind a watermark.
 
@@ -190,7 +202,7 @@ class RequestsPerMinute(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            stream.select("event_id", "ts", "endpoint", "error_type")
+            _thin_out_copies(stream.select("event_id", "ts", "endpoint", "error_type"))
             .withWatermark("ts", f"{self._lateness.total_seconds():.0f} seconds")
             .dropDuplicatesWithinWatermark(["event_id"])
             .groupBy(F.window("ts", "1 minute"), "endpoint")

@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -121,6 +122,15 @@ def test_jobs_work_in_the_shared_folder_of_the_session(spark):
     assert all(folder.startswith(shared_dir(spark)) for folder in folders)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(Mock(sparkContext=context, conf={}))
+    named = Mock(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert shared_dir(named) == "hdfs:///shared"
+    context.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
+
+
 def test_a_sibling_session_inherits_settings_without_changing_them(spark, configure):
     configure("spark.sql.shuffle.partitions", "3")
     sibling = with_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"})
