@@ -22,6 +22,11 @@ def finite(value: ColumnLike) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def only_finite(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace these columns by their ``finite`` values."""
+    return df.withColumns({name: finite(name) for name in columns})
+
+
 def is_missing(df: DataFrame, name: str) -> Column:
     """Whether a cell is null or, in a floating-point column, NaN or infinite."""
     if df.schema[name].dataType.typeName() in FLOATING_TYPES:

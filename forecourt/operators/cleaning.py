@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.frames import materialize_columns, records
 from forecourt.functions.columns import all_of, first_match, holds, labels
-from forecourt.functions.numeric import finite, missing_cells
+from forecourt.functions.numeric import finite, missing_cells, only_finite
 from forecourt.operators.profiling import (
     SKETCH_ACCURACY,
     RangeRule,
@@ -108,9 +108,9 @@ def fit_fences_approx(df: DataFrame, columns: Sequence[str]) -> list[Fence]:
     """Fences from sketched quartiles, always in a single pass."""
 
     def measure(name: str) -> dict[str, Column]:
-        return {"q": F.percentile_approx(finite(name), list(_OUTER_QUARTILES), SKETCH_ACCURACY)}
+        return {"q": F.percentile_approx(name, list(_OUTER_QUARTILES), SKETCH_ACCURACY)}
 
-    sketched = records(per_column(df, columns, measure))
+    sketched = records(per_column(only_finite(df, columns), columns, measure))
     return [Fence.around(row["field"], *(row["q"] or (None, None))) for row in sketched]
 
 

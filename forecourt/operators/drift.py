@@ -19,7 +19,7 @@ from forecourt.functions.distributions import (
     kolmogorov_tail,
     normal_two_sided_tail,
 )
-from forecourt.functions.numeric import finite
+from forecourt.functions.numeric import only_finite
 from forecourt.functions.verdicts import ALPHA, beyond_tolerance, is_degraded
 from forecourt.operators.evaluation import error_measures
 from forecourt.operators.ordering import running_totals
@@ -45,8 +45,7 @@ def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 def number_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The ``value_counts`` of the finite values of numeric columns, as doubles."""
-    numbers = df.select(*by, *(finite(name).alias(name) for name in columns))
-    return value_counts(numbers, columns, by)
+    return value_counts(only_finite(df, columns), columns, by)
 
 
 def flag_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -210,10 +209,10 @@ def sketched_ks_distance(
 
     def sketch(df: DataFrame, side: str, keys: Sequence[str]) -> DataFrame:
         def measure(name: str) -> dict[str, Column]:
-            points = F.percentile_approx(finite(name), grid, _SKETCH_ACCURACY)
-            return {f"{side}_count": F.count(finite(name)), f"{side}_points": points}
+            points = F.percentile_approx(name, grid, _SKETCH_ACCURACY)
+            return {f"{side}_count": F.count(name), f"{side}_points": points}
 
-        return per_column(df, features, measure, "feature", keys)
+        return per_column(only_finite(df, features), features, measure, "feature", keys)
 
     # The broadcast side has one row per feature.
     sketches = sketch(current, "current", by).join(

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from forecourt.frames import materialize, records
 from forecourt.functions.columns import labels
-from forecourt.functions.numeric import finite, varies
+from forecourt.functions.numeric import deviation, finite, is_finite
 from forecourt.functions.text import safe_name, with_occurrence
 from forecourt.operators.joins import Lookup
 from forecourt.operators.ordering import number_rows
-from forecourt.operators.profiling import cells, per_column
+from forecourt.operators.profiling import cells
 
 # A model has a column per indicator, and its fit a matrix of that size squared.
 MAX_INDICATORS = 1000
@@ -83,15 +83,12 @@ class Scale(NamedTuple):
 
 def fit_scaling(df: DataFrame, features: Sequence[str]) -> list[Scale]:
     """Means and population deviations of the finite values; a constant gets deviation 1."""
-
-    def measure(name: str) -> dict[str, Column]:
-        value = finite(name)
-        return {"mean": F.avg(value), "std": F.stddev_pop(value), "varies": varies(value)}
-
-    return [
-        Scale(row["field"], row["mean"], 1.0 if row["varies"] is False else row["std"])
-        for row in records(per_column(df, features, measure))
-    ]
+    values = df.select(F.posexplode(F.array(*features).cast("array<double>")))
+    measured = values.where(is_finite("col")).groupBy("pos").agg(F.avg("col"), deviation("col"))
+    scaling = [Scale(name, None, None) for name in features]
+    for position, mean, spread in map(dict.values, records(measured)):
+        scaling[position] = Scale(features[position], mean, spread or 1.0)
+    return scaling
 
 
 def standardize(df: DataFrame, scaling: Sequence[Scale]) -> DataFrame:

@@ -14,9 +14,6 @@ from forecourt.operators.linear import Features, LinearModel
 from forecourt.operators.profiling import cells, per_column
 from forecourt.operators.quantiles import column_quantiles
 
-# The stand-in for features that a model names and the rows lack; it is 0 in every row.
-_ABSENT = "_absent"
-
 
 def all_contributions(df: DataFrame, model: LinearModel, features: Features, key: str) -> DataFrame:
     """Per row the base value and a column per term, which add up to the predicted price."""
@@ -57,16 +54,15 @@ def mean_abs_contributions(df: DataFrame, terms: DataFrame, features: Sequence[s
     A contribution's size is proportional to the distance of the feature from the term's
     mean. Equal values are counted first, so one scan serves all models.
     """
-    numbers = df.select(
-        *(F.col(name).cast("double") for name in features), F.lit(0.0).alias(_ABSENT)
-    )
-    counts = cells(numbers, numbers.columns).groupBy("field", "value").count()
-    field = F.when(F.col("feature").isin(*features), F.col("feature")).otherwise(_ABSENT)
+    # Position 0 stands for the features that a model names and the rows lack; they are 0.
+    values = F.array(F.lit(0.0), *(F.col(name).cast("double") for name in features))
+    counts = df.select(F.posexplode(values).alias("pos", "value")).groupBy("pos", "value").count()
+    position = F.array_position(F.lit(list(features)), F.col("feature")).cast("int")
     unit = F.when(F.col("feature_std") != 0, F.col("feature_std")).otherwise(1.0)
     size = F.abs(F.col("coef") * (F.col("value") - F.col("feature_mean")) / unit)
     mean = F.sum(size * F.col("count")) / F.sum("count")
     means = (
-        counts.join(terms.withColumn("field", field), "field")
+        counts.join(terms.withColumn("pos", position), "pos")
         .groupBy("model_id", "feature")
         .agg(mean.alias("mean_abs_contribution"))
     )

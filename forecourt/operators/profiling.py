@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from forecourt.frames import local_frame, materialize
 from forecourt.functions.columns import ColumnLike, column, holds, labels, lookup, named
-from forecourt.functions.numeric import FLOATING_TYPES, finite, is_missing, missing_cells, share
+from forecourt.functions.numeric import (
+    FLOATING_TYPES,
+    finite,
+    is_missing,
+    missing_cells,
+    only_finite,
+    share,
+)
 from forecourt.operators.ordering import top_per_group
 from forecourt.operators.quantiles import QUARTILES, column_quantiles
 
@@ -150,22 +157,23 @@ def describe_categories(
 
 def sketch_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Approximate distinct counts and quartiles from one pass with fixed memory."""
+    numeric = [name for name in columns if not _is_text(df, name)]
+    # Hashed first, because the sketch takes no doubles and skips empty text; and outside the
+    # aggregate, whose arguments Spark interprets rather than compiles.
+    hashes = {f"_{name}_hash": F.when(F.isnotnull(name), F.xxhash64(name)) for name in columns}
 
     def measure(name: str) -> dict[str, Column]:
-        if _is_text(df, name):
-            value, quartiles = F.col(name), F.lit(None).cast("array<double>")
-        else:
-            value = finite(name)
-            quartiles = F.percentile_approx(value, list(QUARTILES), SKETCH_ACCURACY)
-        # Hashed first, because the sketch takes no doubles and skips empty text.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _HLL_BITS)
+        quartiles = F.lit(None).cast("array<double>")
+        if name in numeric:
+            quartiles = F.percentile_approx(name, list(QUARTILES), SKETCH_ACCURACY)
+        sketch = F.hll_sketch_agg(f"_{name}_hash", _HLL_BITS)
         return {
-            "value_count": F.count(value),
+            "value_count": F.count(name),
             "distinct_estimate": F.hll_sketch_estimate(sketch),
             **{label: quartiles[i] for i, label in enumerate(_QUARTILE_NAMES)},
         }
 
-    return per_column(df, columns, measure)
+    return per_column(only_finite(df, numeric).withColumns(hashes), columns, measure)
 
 
 def value_type(spark_type: str) -> str:
