@@ -5,6 +5,7 @@ parameters are the same as when it last finished.
 """
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -195,11 +196,23 @@ def offline_preprocess(
 
 
 def offline_train_evaluate(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = cars.SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    seed: int = cars.SEED,
+    stages: Sequence[str] = ("preprocess", "train", "evaluate"),
 ) -> DataFrame:
-    """Preprocess, train and evaluate through files, redoing only stages whose inputs changed."""
+    """Preprocess, train and evaluate through files, redoing only stages whose inputs changed.
+
+    Later ``stages`` can run on their own once ``out_dir`` has the files of the earlier ones.
+    """
     experiment = Experiment(spark, output_dir(spark, "offline", out_dir))
-    experiment.preprocess(read_table(spark, data_dir, "listing_files"), Parameters(seed))
-    experiment.train()
-    experiment.evaluate()
+
+    def preprocess() -> Record:
+        return experiment.preprocess(read_table(spark, data_dir, "listing_files"), Parameters(seed))
+
+    actions = {"preprocess": preprocess, "train": experiment.train, "evaluate": experiment.evaluate}
+    for stage in stages:
+        actions[stage]()
     return experiment.predictions()

@@ -1,13 +1,12 @@
 """Remember the finished stages of a job, so that a rerun does only what is left."""
 
-import json
 import logging
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 from forecourt.frames import Record
-from forecourt.sources.storage import Journal, to_json
+from forecourt.sources.storage import Journal, as_json_value
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +33,7 @@ class Stages:
         """The outputs of ``action``, which is skipped if it last finished on equal inputs."""
         journal = self._journal(name)
         finished = journal.latest()
-        if finished and finished["inputs"] == json.loads(to_json(inputs)):
+        if finished and finished["inputs"] == as_json_value(inputs):
             log.info("stage %s is up to date", name)
         else:
             journal.append({"inputs": inputs, "outputs": action()})

@@ -54,12 +54,12 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
 
-def _plain(value: Any) -> Any:
+def as_json_value(value: Any) -> Any:
     """The value in standard JSON terms: times as UTC text, NaN and infinities as null."""
     if isinstance(value, dict):
-        return {str(key): _plain(item) for key, item in value.items()}
+        return {str(key): as_json_value(item) for key, item in value.items()}
     if isinstance(value, list | tuple):
-        return [_plain(item) for item in value]
+        return [as_json_value(item) for item in value]
     if isinstance(value, datetime):
         return value.astimezone(timezone.utc).isoformat()
     if isinstance(value, date):
@@ -71,7 +71,7 @@ def _plain(value: Any) -> Any:
 
 def to_json(document: Any) -> str:
     """A report or state document as JSON text."""
-    return json.dumps(_plain(document))
+    return json.dumps(as_json_value(document))
 
 
 class Journal:
@@ -115,5 +115,5 @@ class Journal:
 
     def append_once(self, document: Record, key: str) -> None:
         """Add a document unless the last one has the same ``key``, as it has after a restart."""
-        if (self.latest() or {}).get(key) != _plain(document[key]):
+        if (self.latest() or {}).get(key) != as_json_value(document[key]):
             self.append(document)

@@ -109,15 +109,13 @@ class Table:
     def superseded(self) -> list[str]:
         """The folders of earlier versions and of writes that were never committed."""
         names = Folder(self.spark, self.path).names()
-        stored = {f"{self.path}/{name}" for name in names if name.startswith("data-")}
-        return sorted(stored - set(self.folders()))
+        stored = {name for name in names if name.startswith("data-")}
+        needed = {part.folder for part in _writes(self._manifest())}
+        return [f"{self.path}/{name}" for name in sorted(stored - needed)]
 
     def has_applied(self, token: Token) -> bool:
-        """Whether the last write, or one whose rows are still current, carried this token."""
-        if token is None:
-            return False
-        manifest = self._manifest()
-        return token in [manifest.get("token"), *(part.token for part in _parts(manifest))]
+        """Whether the last write, or one whose folder is still in use, carried this token."""
+        return token is not None and any(part.token == token for part in _writes(self._manifest()))
 
     def slices_of(self, df: DataFrame) -> list[int]:
         """The slices that these rows belong to."""
@@ -152,7 +150,7 @@ class Table:
     def written_with(self, token: Token) -> Draft:
         """What the append with this token added."""
         manifest = self._manifest()
-        part = next(part for part in _parts(manifest) if part.token == token)
+        part = next(part for part in _writes(manifest) if part.token == token)
         rows = self._load([part.folder], StructType.fromJson(manifest["schema"]))
         return Draft(part.folder, rows, part.slices)
 
@@ -176,19 +174,9 @@ class Table:
         metadata: Record | None = None,
     ) -> None:
         """Make a draft visible in place of the given slices, by default of all rows."""
-        version = self.version()
-        kept = []
-        if replacing is not None and version:
-            kept = _parts(self._manifests.entry(version))
-        if replacing:
-            kept = [rest for part in kept if (rest := part.without(set(replacing))).slices]
-        manifest = {
-            "schema": draft.rows.schema.jsonValue(),
-            "parts": [asdict(part) for part in (*kept, _Part(draft.folder, token, draft.slices))],
-            "token": token,
-            "metadata": metadata or {},
-        }
-        self._manifests.append(manifest, after=version)
+        part = _Part(draft.folder, token, draft.slices)
+        about = {"schema": draft.rows.schema.jsonValue(), "metadata": metadata or {}}
+        self._publish(part, replacing, {**about, "last_write": asdict(part)})
 
     def replace(
         self,
@@ -216,20 +204,25 @@ class Table:
 
     def compact(self, slices: Slices = None) -> None:
         """Rewrite the given slices, by default all rows, as one folder."""
-        self._maintain(self.read(slices), slices)
+        draft = self.stage(self.read(slices))
+        self._publish(_Part(draft.folder, None, draft.slices), slices, {})
 
     def drop(self, slices: Collection[int]) -> None:
         """Take slices out of the table, such as days that are past their retention."""
-        self._maintain(self.read(()), slices)
+        self._publish(None, slices, {})
 
     def clear(self) -> None:
         """Make the table absent for its readers."""
         self._manifests.append({})
 
-    def _maintain(self, rows: DataFrame, slices: Slices) -> None:
-        """Replace slices while the last write's token and metadata stay in force."""
-        draft, last = self.stage(rows), self._manifest()
-        self.commit(draft, replacing=slices, token=last["token"], metadata=last["metadata"])
+    def _publish(self, added: _Part | None, replacing: Slices, changes: Record) -> None:
+        version = self.version()
+        manifest = self._manifests.entry(version) if version else {}
+        parts = [] if replacing is None else _parts(manifest)
+        if replacing:
+            parts = [rest for part in parts if (rest := part.without(set(replacing))).slices]
+        listed = [asdict(part) for part in (*parts, added) if part]
+        self._manifests.append({**manifest, **changes, "parts": listed}, after=version)
 
     def _manifest(self) -> Record:
         return self._manifests.latest() or {}
@@ -249,6 +242,11 @@ def _parts(manifest: Record, slices: Slices = None) -> list[_Part]:
     return [part for part in parts if not wanted.isdisjoint(part.slices)]
 
 
+def _writes(manifest: Record) -> list[_Part]:
+    """The current parts and the last write, which a replay needs even once it is compacted."""
+    return [*_parts(manifest), _Part(**manifest["last_write"])] if manifest else []
+
+
 class MergingTable:
     """A table that is updated by merging rows into it: sums, latest values, top lists.
 

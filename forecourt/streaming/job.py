@@ -18,6 +18,7 @@ from forecourt.frames import materialize
 from forecourt.functions.clock import DAY, period_no
 from forecourt.functions.columns import ColumnLike, all_of
 from forecourt.operators.joins import fits_broadcast
+from forecourt.sources.storage import Journal, as_json_value
 from forecourt.sources.tables import Draft, Table
 
 # The id of the empty batch that creates the tables of a stream that has no files yet.
@@ -48,6 +49,14 @@ class StreamJob(ABC):
         slice_by = None if time is None else period_no(time, period)
         return Table(self.spark, f"{self.folder}/{name}", slice_by=slice_by)
 
+    def pin(self, **settings: object) -> None:
+        """Fail if the folder's tables were built with other values of these settings."""
+        journal = Journal(self.spark, f"{self.folder}/settings")
+        if journal.latest() is None:
+            journal.append(settings)
+        if journal.latest() != as_json_value(settings):
+            raise ValueError(f"{self.folder} was built with {journal.latest()}; use a new folder")
+
     def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Look for new rows every ``interval``; without one, stop when the backlog is done."""
         trigger = {"availableNow": True}

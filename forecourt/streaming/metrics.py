@@ -135,6 +135,7 @@ class RecentPrices(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, size: int = predictions.RECENT_EVENTS):
         super().__init__(spark, folder)
+        self.pin(size=size)
         self.newest = MergingTable(
             Table(spark, f"{folder}/newest", slice_by=key_bucket("instance_id")),
             lambda rows: predictions.newest_events(rows.distinct(), size).drop("recency"),

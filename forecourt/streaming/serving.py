@@ -90,6 +90,7 @@ class FeatureServing(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, view: FeatureView, as_of: datetime):
         super().__init__(spark, folder)
+        self.pin(as_of=as_of, features=view.features)
         self._view, self._as_of = view, as_of
         table = Table(spark, f"{folder}/features", slice_by=key_bucket(view.key))
         self._features = MergingTable(table, view.newest)

@@ -62,6 +62,9 @@ def test_a_token_applies_once(spark, out):
         table.append(spark.range(token, token + 1), token=token)
     assert ids(table.read()) == [0, 1]
     assert ids(table.written_with(0).rows) == [0]
+    table.compact()
+    assert ids(table.append(spark.range(9), token=1).read()) == [0, 1]
+    assert ids(table.written_with(1).rows) == [1]
 
 
 def test_slices_are_read_and_replaced_on_their_own(spark, out):

@@ -168,6 +168,8 @@ def test_recent_prices_remember_a_bounded_number_of_events(spark, configure, tmp
     assert (stats["window_size"], stats["price_mean"], stats["unusual"]) == (3, 58, True)
     assert job.newest.table.version() == 6
     assert job.newest.table.read().count() <= 3 * 4
+    with pytest.raises(ValueError, match="use a new folder"):
+        RecentPrices(spark, out, size=5)
 
 
 def test_the_live_view_counts_repeats_once_and_drops_what_is_too_late(spark, tmp_path, out):

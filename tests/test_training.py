@@ -225,7 +225,9 @@ def test_the_offline_model_loses_little_by_its_selection(spark, experiment):
 
 
 def test_only_offline_stages_with_new_inputs_run_again(spark, experiment):
-    folder, out, _, _ = experiment
+    folder, out, _, predicted = experiment
+    from_files = offline.offline_train_evaluate(spark, "no input", out, stages=["train"])
+    assert_same_rows(from_files, predicted)
     again = offline.Experiment(spark, out)
     again.preprocess(read_table(spark, folder, "listing_files"))
     again.train()
