@@ -21,7 +21,7 @@ def ddl(types: Mapping[str, str]) -> str:
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few computed rows, held in the plan so that Spark knows its size."""
+    """A few computed rows as one partition, held in the plan so that Spark knows their size."""
     struct = StructType.fromDDL(schema)
     named = [dict(zip(struct.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(named, to_arrow_schema(struct))

@@ -24,6 +24,7 @@ from forecourt.functions.verdicts import ALPHA, beyond_tolerance, is_degraded
 from forecourt.operators.evaluation import error_measures
 from forecourt.operators.ordering import running_totals
 from forecourt.operators.profiling import cells, per_column
+from forecourt.session import run_together
 
 # Smaller p-values are beyond the precision of the tests and are reported as 0.
 SMALLEST_P_VALUE = 1e-12
@@ -87,12 +88,17 @@ def ks_test(
     """
     point = ["feature", "value"]
     reference, current = reference.withColumnRenamed("n", "r"), current.withColumnRenamed("n", "c")
-    pooled = current.groupBy(*point).agg(F.sum("c").alias("c")) if by else current
-    both = reference.join(pooled, point, "full").fillna(0, ["r", "c"])
-    steps = running_totals(both, ["feature"], ["value"], ["r"] if by else ["r", "c"])
+    pooled = current.select(*point).distinct() if by else current
+    both = reference.join(pooled, point, "full").fillna(0)
     if by:
-        own_steps = running_totals(current, [*by, "feature"], ["value"], ["c"])
-        steps = own_steps.join(steps.drop("c"), point)
+        own_steps, reference_steps = run_together(
+            current.sparkSession,
+            lambda: running_totals(current, [*by, "feature"], ["value"], ["c"]),
+            lambda: running_totals(both, ["feature"], ["value"], ["r"]),
+        )
+        steps = own_steps.join(reference_steps, point)
+    else:
+        steps = running_totals(both, ["feature"], ["value"], ["r", "c"])
     at_value = "abs(try_divide(r_upto, r_total) - try_divide(c_upto, c_total))"
     below_value = "abs(try_divide(r_upto - r, r_total) - try_divide(c_upto - c, c_total))"
     summary = steps.groupBy(*by, "feature").agg(

@@ -83,8 +83,8 @@ def retrain_on_drift(
 ) -> DataFrame:
     """Retrain on the updated feature group if monitoring asks for it.
 
-    The stored and the new model are judged on the current cars, which neither was fitted
-    on, and the new one goes live only if it is accepted.
+    The stored and the new model are judged on the current cars, which never enter the fit,
+    and the new one goes live only if it is accepted.
     """
     work = _Workspace(spark, data_dir, output_dir(spark, "retrain", out_dir), now)
     stored = newest_version(spark, data_dir)

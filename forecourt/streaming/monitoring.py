@@ -1,72 +1,112 @@
 """Streams that watch the model: hourly drift checks, and the state of each deployment."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt import cars
-from forecourt.frames import materialize, record
+from forecourt.frames import cached, record
 from forecourt.functions.clock import HOUR, period_start
-from forecourt.functions.numeric import missing_cells
+from forecourt.functions.numeric import finite, missing_cells
 from forecourt.functions.verdicts import verdict_columns
 from forecourt.operators import checks
 from forecourt.operators.drift import DriftSuite
 from forecourt.operators.evaluation import error_metrics, prediction_pairs
+from forecourt.operators.metrics import add_up
+from forecourt.session import run_together
 from forecourt.sources.tables import MergingTable
 from forecourt.streaming.job import DeliveryLog, StreamJob
 
-
-def _served_r2(rows: DataFrame, *by: str) -> DataFrame:
-    pairs = prediction_pairs(rows, cars.LABEL, cars.SERVED_PRICE, by)
-    return error_metrics(pairs, by).select(*by, "r2")
+_HOUR = "hour_start"
+
+
+def _tally(rows: DataFrame, monitored: list[str]) -> DataFrame:
+    """Per hour its rows and gaps, and what R² needs to know of the rows with both prices."""
+    error = finite(cars.SERVED_PRICE) - finite(cars.LABEL)
+    price = F.when(error.isNotNull(), F.col(cars.LABEL))
+    return rows.groupBy(_HOUR).agg(
+        F.count("*").alias("row_count"),
+        F.sum(missing_cells(rows, monitored)).alias("missing_values"),
+        F.sum(error * error).alias("squared_errors"),
+        F.count(price).alias("priced"),
+        F.avg(price).alias("mean"),
+        (F.var_pop(price) * F.count(price)).alias("scatter"),
+        F.min(price).alias("low"),
+        F.max(price).alias("high"),
+    )
+
+
+def _merge_tallies(tallies: DataFrame) -> DataFrame:
+    """One tally per hour from the few that its micro-batches left."""
+    hour, priced, mean = Window.partitionBy(_HOUR), F.col("priced"), F.col("mean")
+    overall = F.try_divide(F.sum(priced * mean).over(hour), F.sum(priced).over(hour))
+    sums = ("row_count", "missing_values", "squared_errors", "priced")
+    return (
+        tallies.withColumn("overall", overall)
+        .groupBy(_HOUR)
+        .agg(
+            *(F.sum(name).alias(name) for name in sums),
+            F.max("overall").alias("mean"),
+            F.sum(F.col("scatter") + priced * (mean - F.col("overall")) ** 2).alias("scatter"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+        )
+    )
 
 
 class HourlyDrift(StreamJob):
     """Tests each hour of production rows against a fixed baseline.
 
-    The exact tests need all of an hour's values, so a batch retests the hours that it adds
-    rows to, and no others.
+    A row is read once, into its hour's value counts and tally. A batch then retests the
+    hours that it added to, and no others.
     """
 
     def __init__(self, spark: SparkSession, folder: str, suite: DriftSuite):
         super().__init__(spark, folder)
         self._suite = suite
         self._baseline = self.table("baseline")
-        self._rows = DeliveryLog(self.table("rows", "hour_start", HOUR), ["obs_id"])
-        self._checks = self.table("checks", "hour_start", HOUR)
+        self._counts = MergingTable(
+            self.table("counts", _HOUR, HOUR),
+            lambda counts: add_up(counts, [_HOUR, "feature", "value"]),
+        )
+        self._tallies = MergingTable(self.table("tallies", _HOUR, HOUR), _merge_tallies)
+        self._checks = self.table("checks", _HOUR, HOUR)
 
     def set_baseline(self, reference: DataFrame) -> None:
         """Store the value counts and the R² of the reference rows, unless that was done."""
         if not self._baseline.exists():
-            counts = self._suite.counts(reference)
-            self._baseline.replace(counts, metadata=record(_served_r2(reference)))
+            errors = error_metrics(prediction_pairs(reference, cars.LABEL, cars.SERVED_PRICE))
+            counts, fit = run_together(
+                self.spark,
+                lambda: self._baseline.stage(self._suite.counts(reference)),
+                lambda: record(errors.select("r2")),
+            )
+            self._baseline.commit(counts, metadata=fit)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        hour = period_start("observed_at", HOUR).alias("hour_start")
-        return stream.select("obs_id", hour, *self._suite.columns, cars.SERVED_PRICE)
+        hour = period_start("observed_at", HOUR).alias(_HOUR)
+        return stream.select(hour, *self._suite.columns, cars.SERVED_PRICE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        hours = self._rows.record(batch, batch_id).slices
-        if not self._checks.has_applied(batch_id):
-            verdicts = self._check(self._rows.table.read(hours))
-            self._checks.replace(verdicts, slices=hours, token=batch_id)
-
-    def _check(self, rows: DataFrame) -> DataFrame:
-        hour, columns = "hour_start", self._suite.columns
-        counts = materialize(self._suite.counts(rows, [hour]))
-        tests = self._suite.test(self._baseline.read(), counts, [hour])
-        drift = tests.groupBy(hour).agg(F.count_if("drifted").cast("int").alias("drifted_features"))
-        sizes = rows.groupBy(hour).agg(
-            F.count("*").alias("row_count"),
-            F.sum(missing_cells(rows, columns)).alias("missing_values"),
-        )
+        with cached(batch) as rows:
+            _, hours = run_together(
+                self.spark,
+                lambda: self._counts.update(self._suite.counts(rows, [_HOUR]), batch_id),
+                lambda: self._tallies.update(_tally(rows, self._suite.columns), batch_id),
+            )
+        verdicts = self._check(self._counts.read(hours), self._tallies.read(hours))
+        self._checks.replace(verdicts, slices=hours, token=batch_id)
+
+    def _check(self, counts: DataFrame, tallies: DataFrame) -> DataFrame:
+        tests = self._suite.test(self._baseline.read(), counts, [_HOUR])
+        drifted = F.count_if("drifted").cast("int").alias("drifted_features")
+        r2 = F.when(F.col("low") < F.col("high"), 1 - F.try_divide("squared_errors", "scatter"))
         return (
-            sizes.join(drift, hour, "left")
-            .join(_served_r2(rows, hour), hour, "left")
+            tallies.join(tests.groupBy(_HOUR).agg(drifted), _HOUR, "left")
             .fillna({"drifted_features": 0})
-            .withColumn("drift_score", F.col("drifted_features") / len(columns))
-            .withColumn("r2_change", F.col("r2") - self._baseline.metadata()["r2"])
+            .withColumn("drift_score", F.col("drifted_features") / len(self._suite.columns))
+            .withColumn("r2_change", r2 - self._baseline.metadata()["r2"])
             .withColumns(verdict_columns())
-            .select(hour, "row_count", "drifted_features", "data_drift", "r2_change", "status")
+            .select(_HOUR, "row_count", "drifted_features", "data_drift", "r2_change", "status")
         )
 
     def result(self) -> DataFrame:
