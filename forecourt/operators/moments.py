@@ -113,7 +113,8 @@ class FoldMoments:
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in which all these columns are non-null and finite."""
     floating = [name for name, kind in df.dtypes if name in columns and kind in FLOATING_TYPES]
-    return df.dropna(subset=list(columns)).where(all_of(map(is_finite, floating)))
+    nullable = [name for name in columns if df.schema[name].nullable]
+    return df.dropna(subset=nullable).where(all_of(map(is_finite, floating)))
 
 
 def _merge_by_fold(parts: Iterator[tuple[int, Moments]]) -> dict[int, Moments]:

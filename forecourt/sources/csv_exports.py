@@ -96,7 +96,7 @@ def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     many_files = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.files.openCostInBytes": "4k",
     }
     reader = stream_reader(with_settings(spark, many_files), "value string")
     lines = reader.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
