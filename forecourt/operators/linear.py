@@ -110,6 +110,8 @@ def least_squares(
     """
     if not moments.count:
         raise ValueError("no complete rows to fit a model on")
+    if not np.isfinite(moments.scatter).all():
+        raise OverflowError("some values are too large to square; remove outliers before fitting")
     x, y = moments.positions(features), moments.columns.index(label)
     scale = np.sqrt(moments.scatter[x, x])
     varying = scale > 0

@@ -58,6 +58,11 @@ def test_dependent_features_get_the_fit_of_smallest_norm():
     assert scaled.terms[-1][1:] == (0, 0.3, 1)
 
 
+def test_values_that_overflow_are_refused():
+    with np.errstate(over="ignore"), pytest.raises(OverflowError, match="outliers"):
+        least_squares(moments_of(a=1e200 * A, y=B), ["a"], "y")
+
+
 def test_a_near_copy_of_a_stronger_feature_is_dropped():
     moments = folds_of(a=A, near_a=A + NOISE / 20, b=B, idle=np.zeros(500), y=2 * A + B)
     candidates = ["a", "near_a", "b", "idle"]
