@@ -30,11 +30,11 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 CONTENT, BOILERPLATE = 0, 1
 
-# A measure of a line becomes one binary feature: the interval that it falls in.
+# A measure of a line gives a binary feature for each of these bounds that it reaches, so a value
+# beyond all that training saw is taken like the largest seen.
 _SHARE_BOUNDS = (0.001, 0.03, 0.08, 0.15, 0.3, 0.5, 0.75, 0.999)
-_WORD_COUNT_BOUNDS = (2, 3, 5, 8, 15, 30, 100, 300)
+_WORD_COUNT_BOUNDS = (1, 2, 3, 5, 8, 15, 30, 100, 300)
 _WORD_LENGTH_BOUNDS = (2, 3, 4, 5, 6, 7, 9, 14)
-_INTERVALS = 9
 _LINES_BETWEEN_SWITCHES = 6
 _SCHEMA = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
@@ -120,18 +120,19 @@ def _measure_lines(texts: pa.Array) -> _Lines:
     shares = [
         *(count / chars for count in by_line.values()),
         *(sums(flag, word_offsets) / n_words for flag in word_flags),
-        counts["n_dup_lines"],
-        by_word["capital"][first] == 1,
-        by_word["stop"][last] > 0,
     ]
-    intervals = [
-        np.digitize(n_words, _WORD_COUNT_BOUNDS),
-        np.digitize(chars / n_words, _WORD_LENGTH_BOUNDS),
-        *(np.digitize(share, _SHARE_BOUNDS) for share in shares),
-    ]
-    ids = np.concatenate([at + number * _INTERVALS for number, at in enumerate(intervals)])
-    features = crf.Features(np.tile(np.arange(len(chars)), len(intervals)), ids, len(chars))
-    return _Lines(line_offsets, counts, features, len(intervals) * _INTERVALS)
+    reached = np.column_stack(
+        [
+            n_words[:, None] >= _WORD_COUNT_BOUNDS,
+            (chars / n_words)[:, None] >= _WORD_LENGTH_BOUNDS,
+            *(share[:, None] >= _SHARE_BOUNDS for share in shares),
+            counts["n_dup_lines"],
+            by_word["capital"][first] == 1,
+            by_word["stop"][last] > 0,
+        ]
+    )
+    features = crf.Features(*np.nonzero(reached), len(reached))
+    return _Lines(line_offsets, counts, features, reached.shape[1])
 
 
 def fit_line_model(
