@@ -2,7 +2,8 @@
 
 This is vector bin packing by the dot-product heuristic. An example needs tokens, one segment
 and loss-bearing tokens, each measured as a share of its limit. An open sequence takes the
-example whose needs line up best with the room it has left, until none fits.
+example whose needs line up best with the room it has left, until none fits. Each dimension
+is weighted by how much of it the waiting examples need, so the scarcest one leads.
 """
 
 import math
@@ -17,6 +18,11 @@ from pyspark.sql.types import StructType
 from forecourt.frames import materialize
 from forecourt.operators.joins import attach
 
+# Needs are divided by this power of their length. Direction then counts most and size only
+# breaks near ties, which keeps the small examples from being left to fill sequences alone.
+_LENGTH_POWER = 0.9
+_SCARCITY_POWER = 4
+
 
 class Limits(NamedTuple):
     """The most that one sequence may hold."""
@@ -34,13 +40,16 @@ def place(needs: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
     capacity = np.array(limits, float)
     needs = np.ascontiguousarray(needs, float)
     shares = needs / capacity[:, None]
+    directions = shares / np.linalg.norm(shares, axis=0) ** _LENGTH_POWER
     waiting = ((needs >= 0) & (needs <= capacity[:, None])).all(axis=0)
     sequences, offsets = np.full((2, needs.shape[1]), -1)
     sequence = 0
     while waiting.any():
         room, fits = capacity.copy(), waiting
+        demand = shares @ waiting
+        weights = (demand / demand.max()) ** _SCARCITY_POWER / capacity
         while fits.any():
-            best = np.where(fits, (room / capacity) @ shares, -1).argmax()
+            best = np.where(fits, (weights * room) @ directions, -1).argmax()
             sequences[best], offsets[best] = sequence, limits.tokens - room[0]
             waiting[best] = False
             room -= needs[:, best]
