@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.frames import materialize
+from forecourt.operators.joins import Lookup
 
 
 def _lift(edges: DataFrame) -> DataFrame:
@@ -12,8 +13,9 @@ def _lift(edges: DataFrame) -> DataFrame:
     A node's parent is its smallest neighbour. The edge to the parent skips to the
     grandparent, and every other edge moves to the parents of its two ends.
     """
-    parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
-    joined = edges.join(parents, "node").join(parents.toDF("root", "above"), "root", "left")
+    parents = Lookup(materialize(edges.groupBy("node").agg(F.min("root").alias("parent"))))
+    above = parents.narrowed(F.lit(True), {"root": "node", "above": "parent"})
+    joined = above.attach_to(parents.attach_to(edges, ["node"]), ["root"])
     to_parent = F.col("root") == F.col("parent")
     one = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
     other = F.coalesce("above", "root")

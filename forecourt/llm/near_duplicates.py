@@ -28,6 +28,7 @@ from forecourt.llm.batches import chunks, map_partitions, with_text_columns
 from forecourt.llm.components import connected_components
 from forecourt.llm.minmax_hash import band_keys, shingle_sets, with_signatures
 from forecourt.llm.words import offsets_of, rows_of, run_offsets
+from forecourt.operators.joins import attach
 
 # A block holds about this many documents at most, however short they are.
 _BLOCK_DOCUMENTS = 600
@@ -87,7 +88,8 @@ def _neighbourhoods(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     keys = band_keys("signature", similarity.permutations, similarity.band_rows)
     weight = F.greatest("n_shingles", F.lit(similarity.block_shingles // _BLOCK_DOCUMENTS))
     banded = distinct.select("doc_id", weight.alias("weight"), F.explode(keys).alias("bucket"))
-    shared = materialize(banded.join(banded.groupBy("bucket").count().where("count > 1"), "bucket"))
+    sizes = banded.groupBy("bucket").count().where("count > 1")
+    shared = materialize(attach(banded, sizes, ["bucket"]).where("count > 1"))
     company = shared.groupBy("doc_id").agg(
         F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets")
     )
@@ -96,7 +98,7 @@ def _neighbourhoods(distinct: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("bucket")
         .agg(F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("hub"))
     )
-    together = shared.join(hubs, "bucket").groupBy("hub", "doc_id", "weight")
+    together = attach(shared, hubs, ["bucket"]).groupBy("hub", "doc_id", "weight")
     return together.agg(F.count("*").alias("buckets"))
 
 
@@ -124,7 +126,8 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, similarity: Similarit
     reach = F.when(is_probe, probing + F.greatest(resting, F.lit(1))).otherwise(probing)
     tile = F.xxhash64("hub", F.least(block, "partner"), F.greatest(block, "partner"))
     tiles = (
-        members.join(_block_counts(members, similarity).where(probing > 0), "hub")
+        attach(members, _block_counts(members, similarity), ["hub"])
+        .where(probing > 0)
         .withColumn("block", own)
         .withColumn("partner", F.explode(F.array_remove(F.sequence(F.lit(0), reach - 1), block)))
         .select("doc_id", "group", tile.alias("tile"))
@@ -155,7 +158,8 @@ def _around_closest_hubs(neighbours: DataFrame) -> DataFrame:
         .groupBy("doc_id", "weight")
         .agg(F.min_by("hub", F.struct(-F.col("buckets"), "hub")).alias("hub"))
     )
-    hubs = neighbours.where("doc_id = hub").drop("buckets").join(closest, "hub", "left_semi")
+    chosen = closest.select("hub").distinct()
+    hubs = neighbours.where("doc_id = hub").drop("buckets").join(chosen, "hub")
     marks = {"group": F.col("doc_id"), "is_probe": F.col("doc_id") == F.col("hub")}
     return closest.unionByName(hubs).withColumns(marks)
 
@@ -173,7 +177,7 @@ def _unsettled(neighbours: DataFrame, roots: DataFrame) -> DataFrame:
         .where("n > 1")
     )
     is_probe = (F.col("group") != F.col("main")).alias("is_probe")
-    return grouped.join(heaviest, "hub").select(*grouped.columns, is_probe)
+    return attach(grouped, heaviest, ["hub"]).where("n > 1").select(*grouped.columns, is_probe)
 
 
 def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -198,7 +202,8 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
     )
     spread = held.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_shared"))
     hopeful = (
-        held.join(spread.where("is_shared"), "shingle", "left_semi")
+        attach(held, spread.where("is_shared"), ["shingle"])
+        .where("is_shared")
         .groupBy("doc_id", F.col("size").cast("bigint").alias("size"))
         .count()
         .where(100 * F.col("count") >= similarity.percent * F.col("size"))
@@ -235,7 +240,7 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
         "set_digest", F.coalesce("root", "doc_id").alias("root")
     )
     component = F.when(is_linkable, F.col("root")).otherwise(F.col("doc_id"))
-    return signed.join(components, "set_digest", "left").select(
+    return attach(signed, components, ["set_digest"]).select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),

@@ -20,6 +20,7 @@ from forecourt.frames import materialize, record
 from forecourt.llm import warc_format
 from forecourt.llm.batches import map_partitions, rows_in
 from forecourt.llm.warc_format import Capture
+from forecourt.operators.joins import attach
 from forecourt.sources.storage import Folder
 
 SUFFIX = ".warc.zst"
@@ -35,8 +36,9 @@ def _revisits(digests: DataFrame, min_bytes: int) -> DataFrame:
     """The pages whose payload a smaller page id has too, with the first such page."""
     eligible = digests.where((F.col("size") >= min_bytes) & F.col("page_id").isNotNull())
     page = F.struct(F.col("page_id").alias("refers_to"), F.col("url").alias("refers_to_url"))
+    repeated = eligible.groupBy("digest").agg(F.min(page).alias("first"), F.count("*").alias("n"))
     return (
-        eligible.join(eligible.groupBy("digest").agg(F.min(page).alias("first")), "digest")
+        attach(eligible, repeated.where("n > 1"), ["digest"])
         .where(F.col("page_id") > F.col("first.refers_to"))
         .select("page_id", "digest", "first.*")
         .distinct()
