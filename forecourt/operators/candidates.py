@@ -4,7 +4,7 @@ import random
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import combinations, product, zip_longest
+from itertools import product, zip_longest
 from typing import Any, NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from forecourt.frames import cached, records
 from forecourt.operators.evaluation import error_metrics, residuals
-from forecourt.operators.linear import LinearModel, least_squares, stored_features
+from forecourt.operators.linear import LinearModel, non_negative_least_squares, stored_features
 from forecourt.operators.moments import table_moments
 from forecourt.operators.profiling import cells
 from forecourt.session import run_together
@@ -108,22 +108,12 @@ class Contest:
         return predicted.select(self.label, *self.models)
 
     def stacked(self, rows: DataFrame) -> "Contest":
-        """Blend the candidates with non-negative weights, on rows that none of them has seen.
-
-        The constrained optimum is the plain fit of some subset of the candidates. With their
-        moments at hand, trying all subsets of ten takes no further pass over the rows.
-        """
+        """Blend the candidates with non-negative weights, on rows that none of them has seen."""
         moments = table_moments(self._predictions(rows), [*self.models, self.label])
         if not moments.count:
             return self
-        fits = (
-            least_squares(moments, members, self.label)
-            for size in range(len(self.models) + 1)
-            for members in combinations(self.models, size)
-        )
-        allowed = (fit for fit in fits if all(term.coef > 0 for term in fit.terms))
-        best = min(allowed, key=lambda fit: fit.errors(moments, self.label).mse)
-        return replace(self, blend=best)
+        blend = non_negative_least_squares(moments, list(self.models), self.label)
+        return replace(self, blend=blend)
 
     def weights(self) -> dict[str, float]:
         """The weight of each member of the blend."""

@@ -14,9 +14,6 @@ from forecourt.operators.joins import Lookup
 from forecourt.operators.ordering import number_rows
 from forecourt.operators.profiling import cells
 
-# A model has a column per indicator, and its fit a matrix of that size squared.
-MAX_INDICATORS = 1000
-
 
 def rank_categories(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Each field's categories with their counts, numbered from 0 in code point order."""
@@ -40,8 +37,8 @@ def fit_vocabulary(df: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def indicators_of(vocabulary: DataFrame, fields: Sequence[str]) -> dict[str, tuple[str, str]]:
-    """Indicator name -> (field, category) in model order. Fails if too many for a model."""
-    entries = records(vocabulary.where("ordinal > 0"), MAX_INDICATORS, "indicator columns")
+    """Indicator name -> (field, category) in model order: the parameters of a model."""
+    entries = vocabulary.where("ordinal > 0").collect()
     entries.sort(key=lambda entry: (fields.index(entry["field"]), entry["ordinal"]))
     return {entry["feature_name"]: (entry["field"], entry["category"]) for entry in entries}
 

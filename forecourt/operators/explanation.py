@@ -1,7 +1,7 @@
 """Explain a model: per row, per feature, and along the values of a feature."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame, Window
@@ -17,9 +17,17 @@ from forecourt.operators.quantiles import column_quantiles
 
 def all_contributions(df: DataFrame, model: LinearModel, features: Features, key: str) -> DataFrame:
     """Per row the base value and a column per term, which add up to the predicted price."""
-    names = safe_names(f"contribution_{term.feature}" for term in model.terms)
-    parts = [term.contribution(features) for term in model.terms]
-    return df.select(key, F.lit(model.intercept), *parts).toDF(key, "base_value", *names)
+    parts = [(term.feature, term.contribution(features)) for term in model.terms]
+    return contribution_table(df, model.intercept, parts, key)
+
+
+def contribution_table(
+    df: DataFrame, base_value: float, parts: Collection[tuple[str, Column]], key: str
+) -> DataFrame:
+    """Per row the base value and a column for each named part of its price."""
+    names = safe_names(f"contribution_{name}" for name, _ in parts)
+    table = df.select(key, F.lit(base_value), *(part for _, part in parts))
+    return table.toDF(key, "base_value", *names)
 
 
 def largest_contributions(

@@ -4,6 +4,7 @@ import math
 import statistics
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ Features = Mapping[str, Column]
 
 # A direction with less than this share of the largest variance is an exact dependency.
 _RANK_TOLERANCE = 1e-12
+_NOISE_CORRELATION = 1e-12
 
 
 def stored_features(names: Sequence[str]) -> dict[str, Column]:
@@ -81,7 +83,8 @@ class LinearModel:
 
     def price(self, features: Features) -> Column:
         """A row's price, with the scaling folded into one product per term."""
-        return self.offset + total(term.value(features) * term.slope for term in self.terms)
+        present = [term for term in self.terms if term.feature in features]
+        return self.offset + total(term.value(features) * term.slope for term in present)
 
     def errors(self, moments: Moments, label: str) -> Errors:
         """The model's errors on the rows that ``moments`` sums up, without reading them."""
@@ -100,6 +103,23 @@ class LinearModel:
         return Errors(moments.count, mse, 1 - mse / variance if variance else None)
 
 
+def _require_finite(scatter: np.ndarray) -> None:
+    if not np.isfinite(scatter).all():
+        raise OverflowError("some values are too large to square; remove outliers before fitting")
+
+
+def principal_axes(scatter: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sizes of varying features, their variances and axes, and the axes without variance.
+
+    The axes are those of the correlations, so that the rank doesn't depend on any units.
+    """
+    _require_finite(scatter)
+    size = np.sqrt(scatter.diagonal())
+    variances, axes = np.linalg.eigh(scatter / np.outer(size, size))
+    solid = variances > _RANK_TOLERANCE * variances[-1]
+    return size, variances[solid], axes[:, solid], axes[:, ~solid]
+
+
 def least_squares(
     moments: Moments, features: Sequence[str], label: str, *, standardized: bool = False
 ) -> LinearModel:
@@ -110,21 +130,17 @@ def least_squares(
     """
     if not moments.count:
         raise ValueError("no complete rows to fit a model on")
-    if not np.isfinite(moments.scatter).all():
-        raise OverflowError("some values are too large to square; remove outliers before fitting")
     x, y = moments.positions(features), moments.columns.index(label)
+    _require_finite(moments.scatter)
     scale = np.sqrt(moments.scatter[x, x])
     varying = scale > 0
     slopes = np.zeros(len(x))
     if varying.any():
-        used, size = x[varying], scale[varying]
-        # Solved on correlations, so that the rank doesn't depend on the features' units.
-        variances, axes = np.linalg.eigh(moments.scatter[np.ix_(used, used)] / np.outer(size, size))
-        solid = variances > _RANK_TOLERANCE * variances[-1]
-        along = axes[:, solid].T @ (moments.scatter[used, y] / size) / variances[solid]
-        solution = axes[:, solid] @ along / size
-        if not standardized and not solid.all():
-            free, _ = np.linalg.qr(axes[:, ~solid] / size[:, None])
+        used = x[varying]
+        size, variances, axes, free = principal_axes(moments.scatter[np.ix_(used, used)])
+        solution = axes @ (axes.T @ (moments.scatter[used, y] / size) / variances) / size
+        if not standardized:
+            free, _ = np.linalg.qr(free / size[:, None])
             solution -= free @ (free.T @ solution)
         slopes[varying] = solution
     stds = np.where(varying, scale / math.sqrt(moments.count), 1.0)
@@ -132,6 +148,38 @@ def least_squares(
     return LinearModel(float(moments.mean[y]), tuple(map(Term, features, *numbers)))
 
 
+def non_negative_least_squares(
+    moments: Moments, features: Sequence[str], label: str
+) -> LinearModel:
+    """The best fit without a negative slope (Lawson and Hanson, 1974); it omits unused features."""
+    x, y = moments.positions(features), moments.columns.index(label)
+    scatter, with_label = moments.scatter[np.ix_(x, x)], moments.scatter[x, y]
+    noise = _NOISE_CORRELATION * np.sqrt(scatter.diagonal() * moments.scatter[y, y])
+
+    def fit(used: np.ndarray) -> LinearModel:
+        return least_squares(moments, list(compress(features, used)), label)
+
+    slopes = np.zeros(len(x))
+    for _ in range(3 * len(x)):
+        used = slopes > 0
+        gains = np.where(used, 0, with_label - scatter @ slopes - noise)
+        if gains.max() <= 0:
+            break
+        used[gains.argmax()] = True
+        while True:
+            target = np.zeros(len(x))
+            target[used] = [term.slope for term in fit(used).terms]
+            blocking = np.flatnonzero(target < 0)
+            if not len(blocking):
+                break
+            # Move towards the plain fit only until the first slope reaches zero.
+            shares = slopes[blocking] / (slopes[blocking] - target[blocking])
+            slopes += shares.min() * (target - slopes)
+            used[blocking[shares.argmin()]] = False
+        slopes = target
+    return fit(slopes > 0)
+
+
 @dataclass(frozen=True)
 class CrossValidation:
     """The held-out errors of each fold."""

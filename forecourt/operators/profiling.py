@@ -231,8 +231,11 @@ def quality_score(
     return 100 - F.least(2 * missing_pct, F.lit(30)) - F.least(3 * duplicate_pct, F.lit(20))
 
 
-def assess_quality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row: missing cells, duplicate rows, the quality score and the issues found."""
+def assess_quality(df: DataFrame, columns: Sequence[str], width: int | None = None) -> DataFrame:
+    """One row: missing cells, duplicate rows, the quality score and the issues found.
+
+    ``width`` is the number of cells that a row stands for, by default one per column.
+    """
     copies = F.col("_copies")
     totals = (
         df.groupBy(*columns)
@@ -244,7 +247,7 @@ def assess_quality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         .fillna(0)
     )
-    score = quality_score("row_count", "missing_cells", "duplicate_rows", len(columns))
+    score = quality_score("row_count", "missing_cells", "duplicate_rows", width or len(columns))
     issues = {
         "few_rows": F.col("row_count") < MIN_ROWS,
         "missing_values": F.col("missing_cells") > 0,

@@ -2,12 +2,12 @@
 
 import statistics
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from forecourt.frames import Record
-from forecourt.operators.linear import LinearModel, least_squares
+from forecourt.operators.elimination import elimination_path, path_scores
 from forecourt.operators.moments import FoldMoments, Moments
 
 MIN_CORRELATION = 0.1
@@ -16,8 +16,7 @@ MIN_CORRELATION_COMBINED = 0.05
 COLLINEAR_ABOVE = 0.9
 METHODS = ("elimination", "correlation", "combined")
 
-# Slopes this close in ratio, and scores this close, are tied: the rest is arithmetic noise.
-_SLOPE_TIE = 1e-10
+# Scores this close are tied: the rest is arithmetic noise.
 _SCORE_TIE = 1e-13
 
 
@@ -68,17 +67,6 @@ def survivors(screened: Sequence[Screened]) -> list[str]:
     return [entry.feature for entry in screened if entry.decision == "selected"]
 
 
-def _shrinking_fits(moments: Moments, features: Sequence[str], label: str) -> Iterator[LinearModel]:
-    """The fits with all features down to one, each without the last one's weakest feature."""
-    left = list(features)
-    while left:
-        model = least_squares(moments, left, label)
-        yield model
-        slopes = [abs(term.slope) for term in model.terms]
-        weakest = min(slopes) * (1 + _SLOPE_TIE)
-        del left[next(i for i, slope in enumerate(slopes) if slope <= weakest)]
-
-
 @dataclass(frozen=True)
 class Elimination:
     """Per feature the smallest model that holds it; per model size its scores; the best size."""
@@ -121,8 +109,9 @@ def eliminate(
     for fold, held_out in moments.folds.items():
         others = moments.train(without=fold)
         if others.count and held_out.covariance(label, label):
-            for model in _shrinking_fits(others, features, label):
-                scores[len(model.terms)].append(model.errors(held_out, label).r2)
+            path = elimination_path(others, features, label)
+            for size, r2 in path_scores(path, others, held_out, features, label).items():
+                scores[size].append(r2)
     cv_r2 = {size: statistics.fmean(values) for size, values in scores.items()}
 
     allowed = {size: score for size, score in cv_r2.items() if size >= min_features}
@@ -130,12 +119,12 @@ def eliminate(
     tied = [size for size, score in allowed.items() if score >= best - _SCORE_TIE]
 
     everything = moments.train()
-    last_size = {name: len(features) - i for i, name in enumerate(features)}
-    train_r2 = {}
+    sizes = range(len(features), 0, -1)
+    last_size, train_r2 = dict(zip(features, sizes)), {}
     if everything.count:
-        for model in _shrinking_fits(everything, features, label):
-            last_size.update((term.feature, len(model.terms)) for term in model.terms)
-            train_r2[len(model.terms)] = model.errors(everything, label).r2
+        path = elimination_path(everything, features, label)
+        last_size.update(zip(path.order, sizes))
+        train_r2 = path_scores(path, everything, everything, features, label)
     return Elimination(last_size, cv_r2, train_r2, min(tied, default=len(features)))
 
 

@@ -1,7 +1,6 @@
 """Jobs that build, update and hand out the feature group."""
 
 import logging
-from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -13,12 +12,13 @@ from pyspark.sql import functions as F
 from forecourt import cars
 from forecourt.frames import Record, record, records
 from forecourt.functions.columns import named
-from forecourt.functions.features import base_features, indicator_features
+from forecourt.functions.features import base_features
 from forecourt.functions.numeric import finite
 from forecourt.functions.splits import TEST_SHARE, hashed_fold, key_fold, split_name
 from forecourt.operators import encoding, profiling
 from forecourt.operators.cleaning import fit_cleaning
-from forecourt.operators.moments import Moments, fold_moments
+from forecourt.operators.design import Design
+from forecourt.operators.moments import Moments
 from forecourt.operators.ordering import number_rows
 from forecourt.operators.selection import Selection, select_features
 from forecourt.plans.cleaning import LISTING_CLEANING, describe_cleaning
@@ -49,7 +49,7 @@ def _validate(listings: DataFrame) -> list[Record]:
     return rules
 
 
-def _assess(quality: Record, selection: Selection) -> Record:
+def assess_group(quality: Record, selection: Selection) -> Record:
     """The warnings and recommendations that a finished group deserves."""
     low_score = quality["quality_score"] < profiling.MIN_QUALITY_SCORE
     warnings = {
@@ -83,8 +83,11 @@ class _Prepared(NamedTuple):
 
 def _prepare(listings: DataFrame, vocabulary: Table) -> _Prepared:
     """Validate, clean and number the listings, and store their vocabulary."""
-    range_rules = _validate(listings)
-    fitted = fit_cleaning(listings, LISTING_CLEANING)
+    range_rules, fitted = run_together(
+        listings.sparkSession,
+        lambda: _validate(listings),
+        lambda: fit_cleaning(listings, LISTING_CLEANING),
+    )
     cleaned = fitted.rows()
     numbered, _, cleaning_report, derived_report = run_together(
         listings.sparkSession,
@@ -99,15 +102,20 @@ def _prepare(listings: DataFrame, vocabulary: Table) -> _Prepared:
 
 
 def _report(
-    prepared: _Prepared, moments: Moments, selection: Selection, written: DataFrame
+    prepared: _Prepared,
+    moments: Moments,
+    selection: Selection,
+    view: FeatureView,
+    written: DataFrame,
 ) -> Record:
     """All that is stored with a group about how it was made."""
-    final_columns = [*selection.features, cars.LABEL]
+    final_width = len(selection.features) + 1
+    quality = record(profiling.assess_quality(written, view.model_columns, final_width))
     shapes = {
         "raw": (prepared.raw_rows, len(cars.LISTING_FIELDS)),
         "cleaned": (moments.count, len(cars.LISTING_FIELDS)),
         "engineered": (moments.count, len(moments.columns)),
-        "final": (moments.count, len(final_columns)),
+        "final": (moments.count, final_width),
     }
     return {
         **prepared.report,
@@ -115,7 +123,7 @@ def _report(
         "indicators": prepared.indicators,
         "distributions": {name: moments.describe(name) for name in moments.columns},
         "selection": selection.report(),
-        **_assess(record(profiling.assess_quality(written, final_columns)), selection),
+        **assess_group(quality, selection),
     }
 
 
@@ -127,27 +135,23 @@ def publish_feature_group(
         log.info("feature group %s already has version %d", group.name, group.version)
         return
     prepared = _prepare(listings, Table(listings.sparkSession, f"{group.path}/vocabulary"))
-    candidates = base_features(cars.LISTING_SERVICE_LEVELS)
-    candidates |= indicator_features(prepared.indicators)
-    rows = prepared.rows.withColumns({CAR_VIEW.event_time: F.lit(now), **candidates})
+    derived = base_features(cars.LISTING_SERVICE_LEVELS)
+    candidates = Design([*derived, *prepared.indicators], prepared.indicators)
+    rows = prepared.rows.withColumns({CAR_VIEW.event_time: F.lit(now), **derived})
 
-    moments = fold_moments(rows, [*candidates, cars.LABEL], key_fold(CAR_VIEW.key))
-    selection = select_features(moments, list(candidates), cars.LABEL, method)
+    moments = candidates.moments(candidates.encode(rows), cars.LABEL, key_fold(CAR_VIEW.key))
+    selection = select_features(moments, candidates.features, cars.LABEL, method)
     if not selection.features:
         raise ValueError(f"selection by {method} leaves no features")
 
-    view = replace(CAR_VIEW, features=selection.features)
-    report = partial(_report, prepared, moments.train(), selection)
-    group.publish(rows.select("listing_id", *view.columns), view, report)
+    chosen = candidates.only(selection.features)
+    view = replace(CAR_VIEW, features=chosen.features, indicators=chosen.indicators)
+    report = partial(_report, prepared, moments.train(), selection, view)
+    group.publish(chosen.encode(rows).select("listing_id", *view.columns), view, report)
     for warning in group.metadata()["details"]["warnings"]:
         log.warning("feature group %s version %d: %s", group.name, group.version, warning)
 
 
-def group_indicators(group: FeatureGroup) -> Mapping[str, tuple[str, str]]:
-    """The categories behind a group's indicators, by which new cars must be encoded."""
-    return group.metadata()["details"].get("indicators", cars.INDICATORS)
-
-
 def build_feature_group(
     spark: SparkSession,
     data_dir: str,
@@ -157,21 +161,25 @@ def build_feature_group(
     name: str = GROUP_NAME,
     version: int = 1,
     now: datetime = cars.NOW,
+    source: str | None = None,
+    source_format: str = "parquet",
 ) -> DataFrame:
     """Turn the raw listings into a published, versioned group of selected features.
 
     ``method`` is 'elimination', 'correlation' or 'combined'. Fill values, vocabulary,
     selection and a report are stored with the group; a version that exists is left alone.
+    The listings come from ``source`` if it is given.
     """
     group = FeatureGroup(spark, output_dir(spark, "feature-store", out_dir), name, version)
-    publish_feature_group(read_table(spark, data_dir, "listings"), group, method, now)
+    listings = read_table(spark, data_dir, "listings", source_format, source)
+    publish_feature_group(listings, group, method, now)
     view = group.view()
     return group.read().select(
         "listing_id",
         view.key,
         view.label,
         F.lit(list(view.features)).alias("feature_names"),
-        F.array(*view.features).cast("array<double>").alias("feature_values"),
+        view.design.values().alias("feature_values"),
     )
 
 

@@ -1,7 +1,8 @@
 """The offline experiment: preprocess, train and evaluate, handing over through files.
 
 Each stage reads only what earlier stages wrote, and is skipped while its inputs and
-parameters are the same as when it last finished.
+parameters are the same as when it last finished. The CSV files hold the one-hot indicators as
+an ordinal per field, and ``indicators.json`` lists the categories behind them in order.
 """
 
 import uuid
@@ -9,19 +10,19 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import cars
 from forecourt.frames import Record, materialize, record
-from forecourt.functions.columns import all_of, named
-from forecourt.functions.features import base_features, indicator_features
+from forecourt.functions.columns import all_of
+from forecourt.functions.features import base_features
 from forecourt.functions.splits import TEST_SHARE, hashed_fold, split_name
 from forecourt.operators import encoding
+from forecourt.operators.design import Design
 from forecourt.operators.evaluation import error_metrics, residuals
 from forecourt.operators.fingerprint import content_hash
-from forecourt.operators.linear import LinearModel, cross_validate, least_squares, stored_features
-from forecourt.operators.moments import fold_moments, table_moments
+from forecourt.operators.linear import LinearModel, cross_validate, least_squares
 from forecourt.operators.selection import eliminate
 from forecourt.session import output_dir, run_together
 from forecourt.sources import csv_exports
@@ -85,22 +86,21 @@ class Experiment:
 
         vocabulary = encoding.fit_vocabulary(usable, cars.ONE_HOT_FIELDS)
         indicators = encoding.indicators_of(vocabulary, cars.ONE_HOT_FIELDS)
-        candidates = [*_NUMBERS, *indicators]
+        candidates = Design([*_NUMBERS, *indicators], indicators)
         fold = hashed_fold(_KEY, parameters.seed, parameters.test_share)
-        rows = usable.withColumns(base_features(cars.LISTING_SERVICE_LEVELS)).select(
-            *_KEY,
-            *_NUMBERS,
-            *named(indicator_features(indicators)),
-            cars.LABEL,
-            split_name(fold).alias("split"),
-        )
+        derived = base_features(cars.LISTING_SERVICE_LEVELS) | {"split": split_name(fold)}
+        usable = usable.withColumns(derived)
+        rows = candidates.encode(usable).select(*_KEY, *candidates.columns, cars.LABEL, "split")
 
-        moments = fold_moments(rows, [*candidates, cars.LABEL], fold)
-        elimination = eliminate(moments, candidates, cars.LABEL, parameters.min_features)
+        moments = candidates.moments(rows, cars.LABEL, fold)
+        elimination = eliminate(moments, candidates.features, cars.LABEL, parameters.min_features)
         features = elimination.selected(parameters.max_fit_loss)
+        chosen = candidates.only(features)
+        selected = chosen.encode(usable)
         files = {"preprocessed": rows}
         for split in ("train", "test"):
-            files[split] = rows.where(F.col("split") == split).select(*_KEY, *features, cars.LABEL)
+            own = selected.where(F.col("split") == split)
+            files[split] = own.select(*_KEY, *chosen.columns, cars.LABEL)
         set_aside = Table(self._spark, f"{out.path}/set_aside")
         run_together(
             self._spark,
@@ -111,30 +111,32 @@ class Experiment:
         statistics = {name: part.describe(cars.LABEL) for name, part in splits.items()}
         out.create_text("selected_features.txt", "\n".join(features) + "\n")
         out.create_text("label_statistics.json", to_json(statistics))
-        return {"folder": out.path, "features": features, "indicators": indicators}
+        vocabularies = {"preprocessed": indicators, "selected": chosen.indicators}
+        out.create_text("indicators.json", to_json(vocabularies))
+        return {"folder": out.path, "candidates": asdict(candidates), "selected": asdict(chosen)}
+
+    def _design(self, name: str = "selected") -> Design:
+        return Design(**self.stages.outputs("preprocess")[name])
 
     def preprocessed_rows(self) -> DataFrame:
         """The rows as written, with the indicators that are set as 'field=value'."""
-        indicators = self.stages.outputs("preprocess")["indicators"]
-        names = [F.when(F.col(name) == 1, "=".join(entry)) for name, entry in indicators.items()]
-        listed = F.array_compact(F.array(*names).cast("array<string>")).alias("indicators")
+        listed = self._design("candidates").set_indicators().alias("indicators")
         rows = self._csv("preprocessed").read()
         return rows.select(*_KEY, *_NUMBERS, listed, cars.LABEL, "split")
 
     def train(self) -> Record:
         """Fit the model on the train file, and save it with its train metrics."""
-        prepared = self.stages.outputs("preprocess")
-        action = partial(self._train, prepared["features"])
-        return self.stages.run("train", {"files": prepared["folder"]}, action)
+        inputs = {"files": self.stages.outputs("preprocess")["folder"]}
+        return self.stages.run("train", inputs, self._train)
 
-    def _train(self, features: list[str]) -> Record:
-        out, rows = self._new_folder("train"), self._csv("train").read()
-        moments = table_moments(rows, [*features, cars.LABEL])
+    def _train(self) -> Record:
+        out, rows, design = self._new_folder("train"), self._csv("train").read(), self._design()
+        moments = design.moments(rows, cars.LABEL, F.lit(0)).train()
         model = LinearModel(0.0, ())
         if moments.count:
-            model = least_squares(moments, features, cars.LABEL, standardized=True)
+            model = least_squares(moments, design.features, cars.LABEL, standardized=True)
         out.create_text("model.json", to_json(model_to_record(model)))
-        out.create_text("train_metrics.json", to_json(_measure(rows, model)))
+        out.create_text("train_metrics.json", to_json(_measure(rows, design, model)))
         return {"folder": out.path}
 
     def model(self) -> LinearModel:
@@ -148,15 +150,14 @@ class Experiment:
         return self.stages.run("evaluate", inputs, partial(self._evaluate, folds))
 
     def _evaluate(self, folds: int) -> Record:
-        out, rows = self._new_folder("evaluate"), self._csv("test").read()
-        features = self.stages.outputs("preprocess")["features"]
+        out, rows, design = self._new_folder("evaluate"), self._csv("test").read(), self._design()
         fold = hashed_fold(_KEY, cars.SEED, test_share=0, folds=folds)
         test, moments = run_together(
             self._spark,
-            partial(_measure, rows, self.model()),
-            partial(fold_moments, rows, [*features, cars.LABEL], fold),
+            partial(_measure, rows, design, self.model()),
+            partial(design.moments, rows, cars.LABEL, fold),
         )
-        validation = cross_validate(moments, features, cars.LABEL).summary()
+        validation = cross_validate(moments, design.features, cars.LABEL).summary()
         metrics = {"test": test, "cross_validation": validation}
         out.create_text("test_metrics.json", to_json(metrics))
         out.create_text("evaluation_report.txt", _as_text(metrics))
@@ -167,16 +168,12 @@ class Experiment:
         train, test = (
             self._csv(split).read().withColumn("split", F.lit(split)) for split in ("train", "test")
         )
-        price = _price(self.model()).alias("predicted_price")
+        price = self._design().price(self.model()).alias("predicted_price")
         return train.union(test).select(*_KEY, "split", cars.LABEL, price)
 
 
-def _price(model: LinearModel) -> Column:
-    return model.price(stored_features([term.feature for term in model.terms]))
-
-
-def _measure(rows: DataFrame, model: LinearModel) -> Record:
-    return record(error_metrics(residuals(rows, cars.LABEL, _price(model))))
+def _measure(rows: DataFrame, design: Design, model: LinearModel) -> Record:
+    return record(error_metrics(residuals(rows, cars.LABEL, design.price(model))))
 
 
 def _as_text(sections: dict[str, Record]) -> str:

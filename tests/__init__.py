@@ -1,0 +1,4 @@
+import os
+
+# Spark already keeps every core busy, and NumPy's own threads would only wait for each other.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

@@ -4,10 +4,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt import cars
 from forecourt.frames import local_frame
 from forecourt.operators import encoding
+from forecourt.operators.design import Design
+from forecourt.operators.moments import Moments
+from forecourt.operators.selection import Selection
 from forecourt.plans import feature_groups, features
 from forecourt.plans.cleaning_sql import CLEAN_LISTINGS
 from forecourt.plans.feature_groups import CAR_VIEW, GROUP_NAME
@@ -38,11 +42,40 @@ def test_stored_scaling_gives_the_same_values_again(spark, small, out):
     assert_same_rows(again.select(*scaled.columns), scaled)
 
 
-def test_too_many_categories_for_a_model_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_INDICATORS", 3)
-    vocabulary = encoding.fit_vocabulary(spark.range(5).selectExpr("string(id) AS kind"), ["kind"])
-    with pytest.raises(ValueError, match="indicator columns"):
-        encoding.indicators_of(vocabulary, ["kind"])
+def test_moments_from_ordinals_equal_those_of_dense_indicators(spark):
+    chance = np.random.default_rng(3)
+    kinds, sizes = chance.integers(0, 90, 600), chance.integers(0, 4, 600)
+    x, y = chance.normal(1000, 5, size=(2, 600))
+    values = zip(range(600), map(str, kinds), map(str, sizes), x.tolist(), y.tolist())
+    rows = local_frame(spark, values, "id long, kind string, size string, x double, y double")
+    indicators = {f"kind_{n}": ("kind", str(n)) for n in range(1, 95)}
+    indicators |= {f"size_{n}": ("size", str(n)) for n in range(1, 3)}
+    design = Design(["x", *indicators], indicators)
+    dense = np.array([x, y, *(kinds == n for n in range(1, 95)), sizes == 1, sizes == 2])
+
+    encoded = design.encode(rows)
+    found = design.moments(encoded, "y", F.nullif(F.col("id") % 3, F.lit(0)))
+    for fold, moments in {0: found.test, **found.folds}.items():
+        expected = Moments.of(["x", "y", *indicators], dense[:, fold::3])
+        for name in ("mean", "scatter", "low", "high"):
+            assert np.allclose(getattr(moments, name), getattr(expected, name))
+    spread = by_key(encoded.withColumn("all", design.values()), "id", "all")
+    assert np.array_equal([spread[n] for n in range(600)], np.delete(dense, 1, axis=0).T)
+
+
+@pytest.mark.parametrize(
+    ("missing", "copies", "score", "selected", "advice"),
+    [
+        (0, 0, 80, 8, []),
+        (1, 0, 99, 10, ["Fill the missing values", "Few candidates were dropped"]),
+        (0, 1, 79.9, 2, ["Some cars are equal", "Most candidates", "The quality score is low"]),
+    ],
+)
+def test_a_group_gets_the_recommendations_that_apply(missing, copies, score, selected, advice):
+    quality = {"missing_cells": missing, "duplicate_rows": copies, "quality_score": score}
+    selection = Selection("elimination", list("abcdefghij"), list("abcdefghij")[:selected])
+    found = feature_groups.assess_group({"row_count": 100, **quality}, selection)["recommendations"]
+    assert len(found) == len(advice) and all(map(str.startswith, found, advice))
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +94,7 @@ def test_the_built_group_matches_a_brute_force_selection(spark, small, built):
         "has_accident": cleaned.accidents_reported > 0,
         "service_history_encoded": cleaned.service_history.map({"Partial": 1, "Full": 2}).fillna(0),
     }
-    indicators = feature_groups.group_indicators(FeatureGroup(spark, store, GROUP_NAME))
+    indicators = FeatureGroup(spark, store, GROUP_NAME).metadata()["details"]["indicators"]
     categories = [[f, value] for f in cars.ONE_HOT_FIELDS for value in sorted(set(cleaned[f]))[1:]]
     assert list(indicators.values()) == categories
     candidates |= {name: cleaned[field] == value for name, (field, value) in indicators.items()}
@@ -78,13 +111,14 @@ def test_the_built_group_matches_a_brute_force_selection(spark, small, built):
 def test_the_group_is_published_with_its_view_and_report(spark, built):
     store, rows = built
     metadata = FeatureGroup(spark, store, GROUP_NAME).metadata()
+    details, names = metadata["details"], rows[0]["feature_names"]
     assert metadata["view"] == {
         "key": "car_id",
         "event_time": "event_ts",
         "label": "price_usd",
-        "features": rows[0]["feature_names"],
+        "features": names,
+        "indicators": {name: own for name, own in details["indicators"].items() if name in names},
     }
-    details = metadata["details"]
     assert metadata["row_count"] == details["stages"]["final"]["rows"] == len(rows)
     assert details["cleaning"]["fill_values"]["numbers"].keys() == set(cars.NUMERIC_FIELDS)
     assert details["quality"]["quality_score"] > 80

@@ -1,5 +1,7 @@
 """Fits from moments agree with fits on the rows."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt import cars
 from forecourt.frames import local_frame
 from forecourt.operators import selection
-from forecourt.operators.linear import least_squares
+from forecourt.operators.linear import least_squares, non_negative_least_squares
 from forecourt.operators.moments import FoldMoments, Moments, fold_moments
 from forecourt.plans import selection as selection_jobs
 from forecourt.plans import training
@@ -79,6 +81,33 @@ def test_elimination_drops_the_earlier_of_tied_features_and_keeps_a_minimum():
     assert selection.eliminate(moments, ["first", "second"], "y", min_features=2).best_size == 2
 
 
+@pytest.mark.parametrize("rows", [50, 150])
+def test_elimination_among_rare_and_dependent_indicators_matches_refitting(rows):
+    chance = np.random.default_rng(rows)
+    brand, color = chance.zipf(1.4, size=(2, rows))
+    indicators = [field == value for field in (brand, color) for value in np.unique(field)]
+    x = np.array([1000 * A[:rows], B[:rows], *indicators], float).T
+    y = x @ chance.normal(size=x.shape[1]) / 100 + NOISE[:rows]
+    names = [f"x{number}" for number in range(x.shape[1])]
+    found = selection.eliminate(folds_of(**dict(zip(names, x.T)), y=y), names, "y")
+    last_size, scores, best = brute_force.elimination(x, y, np.arange(rows) % 5)
+    assert found.last_size == {names[column]: size for column, size in last_size.items()}
+    assert (found.cv_r2, found.best_size) == (pytest.approx(scores), best)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_non_negative_fit_is_the_best_of_all_subsets(seed):
+    chance = np.random.default_rng(seed)
+    x = chance.normal(size=(6, 3)) @ [A, B, NOISE] + chance.normal(size=(6, 500)) / 3
+    moments = moments_of(**dict(zip("abcdef", x)), g=x[0], y=A + B)
+    subsets = [names for size in range(7) for names in combinations("abcdef", size)]
+    fits = [least_squares(moments, names, "y") for names in subsets]
+    best = min(fit.errors(moments, "y").mse for fit in fits if all(t.coef > 0 for t in fit.terms))
+    found = non_negative_least_squares(moments, list("abcdefg"), "y")
+    assert all(term.coef > 0 for term in found.terms)
+    assert found.errors(moments, "y").mse == pytest.approx(best)
+
+
 def test_a_selection_can_be_held_to_a_loss_of_fit():
     found = selection.Elimination({"a": 1, "b": 2, "c": 3}, {}, {1: 0.5, 2: 0.89, 3: 0.9}, 1)
     assert (found.selected(), found.selected(max_fit_loss=0.02)) == (["a"], ["a", "b"])
