@@ -1,15 +1,17 @@
 """Time arithmetic in UTC, whatever the session's time zone."""
 
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import ColumnLike
+from forecourt.functions.columns import ColumnLike, all_of, column
 
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def micros(span: timedelta) -> int:
@@ -28,6 +30,19 @@ def period_no(time: ColumnLike, period: timedelta) -> Column:
     return floor_div(F.unix_micros(time), micros(period))
 
 
+def in_periods(time: ColumnLike, period: timedelta, numbers: Collection[int]) -> Column:
+    """Whether ``time`` lies in one of the periods with these numbers."""
+    runs = []
+    for number in sorted(numbers):
+        if runs and runs[-1][1] == number:
+            runs[-1][1] += 1
+        else:
+            runs.append([number, number + 1])
+    # Plain bounds on the time, so that a scan can skip files by their statistics.
+    bounds = [[F.timestamp_micros(F.lit(n * micros(period))) for n in run] for run in runs]
+    return ~all_of((column(time) < start) | (column(time) >= end) for start, end in bounds)
+
+
 def period_start(time: ColumnLike, period: timedelta) -> Column:
     """The start of the UTC minute, hour or other period that holds ``time``."""
     return F.timestamp_micros(period_no(time, period) * micros(period))

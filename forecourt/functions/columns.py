@@ -71,3 +71,14 @@ def lookup(key: ColumnLike, table: Mapping[Any, Any]) -> Column:
     """The entry of a short constant table, null for a key that it lacks."""
     entries = [F.lit(item) for entry in table.items() for item in entry]
     return F.try_element_at(F.create_map(*entries), column(key))
+
+
+def count_leading(values: ColumnLike, condition: Callable[[Column], Column]) -> Column:
+    """How many items of an array meet a condition that only its first ones meet, by bisection."""
+
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(condition(F.get(values, further - 1)), further).otherwise(count)
+
+    highest = F.ceil(F.log2(F.size(values) + 1)).cast("int")
+    return F.aggregate(F.sequence(highest, F.lit(0)), F.lit(0), advance)

@@ -20,6 +20,7 @@ INSTANCE_ALERT = ("instance_id", "alert_name")
 MAX_SAMPLE_GAP = timedelta(seconds=90)
 # An hour without predictions, held for another half.
 SILENCE_LIMIT = timedelta(minutes=90)
+SILENCE_ALERT = "NoPredictionsRecent"
 
 
 class GaugeRule(NamedTuple):
@@ -60,9 +61,8 @@ def evaluate_gauges(samples: DataFrame) -> DataFrame:
 def breach_summary(evaluations: DataFrame) -> DataFrame:
     """Per series its severity, its number of samples and breaches, and the span of those."""
     breached_at = F.when(F.col("breach"), F.col("ts"))
-    severity = lookup("metric", {name: rule.severity for name, rule in GAUGE_RULES.items()})
     return evaluations.groupBy(*SERIES).agg(
-        severity.alias("severity"),
+        severity_of("metric").alias("severity"),
         F.count("*").alias("samples"),
         F.count(breached_at).alias("breaches"),
         F.min(breached_at).alias("first_breach_at"),
@@ -77,11 +77,6 @@ def gauge_pieces(evaluations: DataFrame) -> DataFrame:
     return firing_pieces(evaluations.withColumn("hold", hold), SERIES, MAX_SAMPLE_GAP, look_back)
 
 
-def gauge_alerts(pieces: DataFrame) -> DataFrame:
-    """One alert per run of breaching samples that lasted its hold time."""
-    return join_pieces(pieces, SERIES).drop("peak")
-
-
 # Gives the sum, over a rule's window, of the count with this name.
 WindowSum = Callable[[str], Column]
 
@@ -174,8 +169,18 @@ def window_pieces(minutes: DataFrame, rules: Mapping[str, WindowRule]) -> DataFr
     return firing_pieces(breaches, INSTANCE_ALERT, MINUTE, look_back)
 
 
-def window_alerts(pieces: DataFrame) -> DataFrame:
-    """One alert per run of a window rule; it is resolved at the first minute after."""
-    resolved_at = shifted("last_breach_at", MINUTE).alias("resolved_at")
-    runs = join_pieces(pieces, INSTANCE_ALERT)
-    return runs.select(*INSTANCE_ALERT, "pending_since", "fired_at", resolved_at, "peak")
+def with_resolution(runs: DataFrame) -> DataFrame:
+    """Replace each run's ``last_breach_at`` by ``resolved_at``, the first minute after."""
+    resolved = runs.withColumn("last_breach_at", shifted("last_breach_at", MINUTE))
+    return resolved.withColumnRenamed("last_breach_at", "resolved_at")
+
+
+def window_alerts(minutes: DataFrame, rules: Mapping[str, WindowRule]) -> DataFrame:
+    """One alert per run of a window rule, from each instance's counts per minute."""
+    return with_resolution(join_pieces(window_pieces(minutes, rules), INSTANCE_ALERT))
+
+
+def severity_of(alert_name: str) -> Column:
+    """How bad an alert is, by the column that holds its rule's or its gauge's name."""
+    known = {name: rule.severity for name, rule in GAUGE_RULES.items()}
+    return F.coalesce(lookup(alert_name, known | {"HighRequestRate": "info"}), F.lit("warning"))

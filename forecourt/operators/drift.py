@@ -7,13 +7,14 @@ tested against the one reference, which is never copied per group.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.frames import local_frame, union_all
-from forecourt.functions.columns import holds
+from forecourt.frames import local_frame, materialize, union_all
+from forecourt.functions.columns import count_leading, holds
 from forecourt.functions.distributions import (
     chi_square_tail,
     kolmogorov_tail,
@@ -22,9 +23,9 @@ from forecourt.functions.distributions import (
 from forecourt.functions.numeric import only_finite
 from forecourt.functions.verdicts import ALPHA, beyond_tolerance, is_degraded
 from forecourt.operators.evaluation import error_measures
+from forecourt.operators.joins import Lookup
 from forecourt.operators.ordering import running_totals
 from forecourt.operators.profiling import cells, per_column
-from forecourt.session import run_together
 
 # Smaller p-values are beyond the precision of the tests and are reported as 0.
 SMALLEST_P_VALUE = 1e-12
@@ -35,6 +36,7 @@ _SKETCH_ACCURACY = 1000
 _NOISE = 1e-14
 
 _COUNTS = ("reference_count", "current_count")
+_SHARES = ("reference_share", "current_share")
 _OUTCOME = ("statistic", "p_value", "drifted")
 
 
@@ -78,27 +80,57 @@ def _conclude(
     )
 
 
+def cumulative_pages(counts: DataFrame) -> DataFrame:
+    """Each feature's sorted values with their running counts, for looking other values up.
+
+    There are about as many pages as values on a page. ``upto`` starts with the count of all
+    earlier pages, so its entry ``i`` counts the rows below the page's value ``i``.
+    """
+    ones = counts.withColumn("one", F.lit(1))
+    summed = running_totals(ones, ["feature"], ["value"], ["n", "one"])
+    page = F.floor((F.col("one_upto") - 1) / F.ceil(F.sqrt("one_total"))).cast("int")
+    steps = F.sort_array(F.collect_list(F.struct("value", "n_upto"))).alias("steps")
+    before = F.min(F.col("n_upto") - F.col("n")).alias("before")
+    paged = summed.groupBy("feature", page.alias("page"), "n_total").agg(steps, before)
+    upto = F.concat(F.array("before"), "steps.n_upto").alias("upto")
+    return paged.select("feature", "page", "n_total", F.col("steps.value").alias("values"), upto)
+
+
+def _look_up(steps: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add the reference's count at each value, up to it and in all, without sorting anything."""
+    value = F.col("value")
+    lows = F.sort_array(F.collect_list(F.col("values")[0])).alias("lows")
+    page = F.greatest(count_leading("lows", lambda low: low <= value) - 1, F.lit(0))
+    # The broadcast side has a value per page: the square root of the distinct values.
+    directory = F.broadcast(pages.groupBy("feature").agg(lows))
+    placed = steps.join(directory, "feature", "left").withColumn("page", page).drop("lows")
+    found = Lookup(pages).attach_to(placed, ["feature", "page"])
+    below = F.get("upto", count_leading("values", lambda known: known < value))
+    upto = F.get("upto", count_leading("values", lambda known: known <= value))
+    counted = found.withColumns({"r_upto": upto, "r_total": F.col("n_total")})
+    return counted.withColumn("r", F.col("r_upto") - below)
+
+
 def ks_test(
-    reference: DataFrame, current: DataFrame, features: Sequence[str], by: Sequence[str] = ()
+    reference: DataFrame,
+    current: DataFrame,
+    features: Sequence[str],
+    by: Sequence[str] = (),
+    pages: DataFrame | None = None,
 ) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance per feature.
 
     The distance peaks at or just below a current value. A group therefore needs the
-    reference's cumulative share at its own values only.
+    reference's cumulative share at its own values only, which is looked up in the reference's
+    ``cumulative_pages``. Stored ``pages`` save sorting a fixed reference again.
     """
-    point = ["feature", "value"]
-    reference, current = reference.withColumnRenamed("n", "r"), current.withColumnRenamed("n", "c")
-    pooled = current.select(*point).distinct() if by else current
-    both = reference.join(pooled, point, "full").fillna(0)
+    current = current.withColumnRenamed("n", "c")
     if by:
-        own_steps, reference_steps = run_together(
-            current.sparkSession,
-            lambda: running_totals(current, [*by, "feature"], ["value"], ["c"]),
-            lambda: running_totals(both, ["feature"], ["value"], ["r"]),
-        )
-        steps = own_steps.join(reference_steps, point)
+        pages = materialize(cumulative_pages(reference)) if pages is None else pages
+        steps = _look_up(running_totals(current, [*by, "feature"], ["value"], ["c"]), pages)
     else:
-        steps = running_totals(both, ["feature"], ["value"], ["r", "c"])
+        both = reference.withColumnRenamed("n", "r").join(current, ["feature", "value"], "full")
+        steps = running_totals(both.fillna(0), ["feature"], ["value"], ["r", "c"])
     at_value = "abs(try_divide(r_upto, r_total) - try_divide(c_upto, c_total))"
     below_value = "abs(try_divide(r_upto - r, r_total) - try_divide(c_upto - c, c_total))"
     summary = steps.groupBy(*by, "feature").agg(
@@ -188,18 +220,29 @@ class DriftSuite:
         numbers = number_counts(df, [*self.continuous, *self.categorical], by)
         return numbers.unionByName(flag_counts(df, self.binary, by))
 
-    def test(self, reference: DataFrame, current: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The outcome per column, from the stored ``counts`` of both sides."""
+    def test(
+        self,
+        reference: DataFrame,
+        current: DataFrame,
+        by: Sequence[str] = (),
+        pages: DataFrame | None = None,
+    ) -> DataFrame:
+        """The outcome per column, from the stored ``counts`` of both sides.
+
+        Only the test of binary columns has shares; for the others they are null.
+        """
         tests = {
-            "kolmogorov_smirnov": (ks_test, self.continuous),
-            "chi_square": (chi_square_test, self.categorical),
-            "two_proportion": (proportion_test, self.binary),
+            "binary": (proportion_test, self.binary),
+            "categorical": (chi_square_test, self.categorical),
+            "continuous": (partial(ks_test, pages=pages), self.continuous),
         }
         outcomes = []
         for name, (run, features) in tests.items():
             own = F.col("feature").isin(*features)
             tested = run(reference.where(own), current.where(own), features, by)
-            outcomes.append(tested.select(*by, "feature", F.lit(name).alias("test"), *_OUTCOME))
+            shares = [s if s in tested.columns else F.lit(None).alias(s) for s in _SHARES]
+            test_name = F.lit(name).alias("test_name")
+            outcomes.append(tested.select(*by, "feature", test_name, *_COUNTS, *shares, *_OUTCOME))
         return union_all(outcomes)
 
 

@@ -1,6 +1,6 @@
 """Join per-group results back to their rows without gathering a large group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,3 +56,24 @@ class Lookup:
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Compute ``summary``, which has one row per key, and left-join it to ``rows``."""
     return Lookup(materialize(summary)).attach_to(rows, keys)
+
+
+def merge_by_key(
+    stored: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """``merge(stored, changes)``, for a merge that leaves the rows of other keys as they are.
+
+    If the changed keys measure small, the stored rows are sorted out where they lie, and only
+    those that have such a key are shuffled. Keys must not be null.
+    """
+    changes = materialize(changes)
+    changed = changes.select(*keys)
+    if not fits_broadcast(changed):
+        return merge(stored, changes)
+    touched, untouched = (
+        stored.join(F.broadcast(changed), list(keys), how) for how in ("left_semi", "left_anti")
+    )
+    return merge(touched, changes).unionByName(untouched)

@@ -149,15 +149,14 @@ def retention_report(log: DataFrame, since: datetime, limit: int) -> DataFrame:
     seen = events.groupBy("instance_id").agg(
         F.count("*").alias("events"), F.count_if(F.col("ts") < since).alias("expired")
     )
-    kept = F.when(F.col("ts") >= since, F.struct(*EVENT_ORDER))
-    newest = newest_events(events, limit).groupBy("instance_id")
-    return seen.join(
-        newest.agg(F.count(kept).alias("kept"), F.min(kept).alias("oldest")), "instance_id", "left"
-    ).select(
+    newest = newest_events(events.where(F.col("ts") >= since), limit).groupBy("instance_id")
+    cuts = newest.agg(F.count("*").alias("kept"), F.min(F.struct(*EVENT_ORDER)).alias("oldest"))
+    kept = F.zeroifnull("kept")
+    return seen.join(cuts, "instance_id", "left").select(
         "instance_id",
-        "kept",
+        kept.alias("kept"),
         "expired",
-        (F.col("events") - F.col("expired") - F.col("kept")).alias("overflowed"),
+        (F.col("events") - F.col("expired") - kept).alias("overflowed"),
         F.col("oldest.event_id").alias("oldest_kept_id"),
         F.col("oldest.ts").alias("oldest_kept_ts"),
     )

@@ -75,5 +75,4 @@ def latency_confidence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     successes = read_table(spark, data_dir, "prediction_log").where(predictions.succeeded())
     events = predictions.events_once(successes, "latency_s", "confidence")
     minutes = metrics.minute_counts(events, ["instance_id"], alert_rules.quality_counts())
-    pieces = alert_rules.window_pieces(minutes, alert_rules.QUALITY_RULES)
-    return alert_rules.window_alerts(pieces).drop("peak")
+    return alert_rules.window_alerts(minutes, alert_rules.QUALITY_RULES).drop("peak")

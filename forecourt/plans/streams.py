@@ -9,21 +9,30 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import cars
-from forecourt.functions.clock import DAY, HOUR
+from forecourt.functions.clock import DAY
 from forecourt.plans.drift import CAR_DRIFT, monitored_side
 from forecourt.plans.feature_groups import CAR_VIEW
 from forecourt.session import output_dir
 from forecourt.sources.catalog import read_table, stream_table
-from forecourt.sources.registry import newest_model
+from forecourt.sources.registry import MODEL_NAME, serving_model
 from forecourt.streaming import alerts, ingestion, metrics, monitoring, serving
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    registry: str | None = None,
+    model_name: str = MODEL_NAME,
+    pointer: str = "live",
 ) -> DataFrame:
-    """Score raw JSON requests as they arrive; log the prices and set bad input aside."""
-    folder = output_dir(spark, "score-requests", out_dir)
-    job = serving.RequestScoring(spark, folder, newest_model(spark, data_dir))
+    """Score raw JSON requests as they arrive; log the prices and set bad input aside.
+
+    The model is chosen as in ``batch_score_cars``, anew at each start.
+    """
+    model = serving_model(spark, data_dir, registry, model_name, pointer)
+    job = serving.RequestScoring(spark, output_dir(spark, "score-requests", out_dir), *model)
     return job.catch_up(stream_table(spark, data_dir, "score_requests"))
 
 
@@ -82,11 +91,10 @@ def stream_prediction_counters(
 
 
 def stream_requests_per_minute(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, lateness_hours: int = 72
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Count requests and errors per endpoint and minute, with state bounded by a watermark."""
-    folder = output_dir(spark, "requests-per-minute", out_dir)
-    job = metrics.RequestsPerMinute(spark, folder, lateness_hours * HOUR)
+    """Count requests and errors per endpoint and minute, however late their events arrive."""
+    job = metrics.RequestsPerMinute(spark, output_dir(spark, "requests-per-minute", out_dir))
     return job.catch_up(stream_table(spark, data_dir, "prediction_log"))
 
 

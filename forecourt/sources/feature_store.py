@@ -1,14 +1,17 @@
 """Versioned feature groups: keyed, event-timed tables of features and their label."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.frames import Record
 from forecourt.functions.columns import first_match
+from forecourt.operators.design import Design
+from forecourt.operators.joins import merge_by_key
 from forecourt.operators.ordering import latest_per_key
 from forecourt.operators.profiling import value_type
 from forecourt.session import run_together
@@ -22,21 +25,29 @@ SEQUENCE = "ingest_seq"
 
 @dataclass(frozen=True)
 class FeatureView:
-    """The role of each column of a feature group."""
+    """The role of each column of a feature group.
+
+    The features named in ``indicators`` are stored as one ordinal per field; see ``Design``.
+    """
 
     key: str
     event_time: str
     label: str
     features: Sequence[str]
+    indicators: Mapping[str, Sequence[str]] = field(default_factory=dict)
+
+    @cached_property
+    def design(self) -> Design:
+        return Design(self.features, self.indicators)
 
     @property
     def columns(self) -> list[str]:
-        return [self.key, self.event_time, *self.features, self.label]
+        return [self.key, self.event_time, *self.model_columns]
 
     @property
     def model_columns(self) -> list[str]:
         """What training sees. Keys and times are never features."""
-        return [*self.features, self.label]
+        return [*self.design.columns, self.label]
 
     def check_ready(self, rows: DataFrame) -> None:
         """Fail unless the rows have the label and enough features to train on."""
@@ -51,7 +62,7 @@ class FeatureView:
     def known_at(self, rows: DataFrame, as_of: datetime) -> DataFrame:
         """The rows that may be served at a time, with their sequence and without the label."""
         known = with_sequence(rows).where(self.is_placed() & (F.col(self.event_time) <= as_of))
-        return known.select(self.key, self.event_time, SEQUENCE, *self.features)
+        return known.select(self.key, self.event_time, SEQUENCE, *self.design.columns)
 
     def newest(self, rows: DataFrame) -> DataFrame:
         """Per key the row with the latest event time; on a tie, the one that arrived last."""
@@ -73,10 +84,14 @@ def merge_updates(stored: DataFrame, updates: DataFrame, view: FeatureView) -> D
     """
     if "action" not in stored.columns:
         stored = with_sequence(stored).withColumn("action", F.lit("kept"))
+    return merge_by_key(stored, view.newest(updates), [view.key], partial(_take_newer, view=view))
+
+
+def _take_newer(stored: DataFrame, updates: DataFrame, view: FeatureView) -> DataFrame:
     row = [name for name in (*view.columns, SEQUENCE) if name != view.key]
     others = [name for name in stored.columns if name not in row]
     old = stored.select(*others, F.struct(*row).alias("old"))
-    new = view.newest(updates).select(view.key, F.struct(*row).alias("new"))
+    new = updates.select(view.key, F.struct(*row).alias("new"))
 
     def newness(side: str) -> Column:
         return F.struct(f"{side}.{view.event_time}", f"{side}.{SEQUENCE}")
@@ -127,15 +142,16 @@ class FeatureGroup:
         if self.exists():
             return False
         require_columns(rows, view.columns, f"feature group {self.name}")
-        types = {name: value_type(kind) for name, kind in rows.select(*view.features).dtypes}
+        types = {name: value_type(kind) for name, kind in rows.select(*view.design.plain).dtypes}
         draft = self._table.stage(rows)
+        written = self._table.preview(draft)
         metadata = {
             "name": self.name,
             "version": self.version,
             "view": asdict(view),
-            "feature_types": types,
-            "row_count": draft.rows.count(),
-            "details": describe(draft.rows) if describe else {},
+            "feature_types": types | dict.fromkeys(view.indicators, "integer"),
+            "row_count": written.count(),
+            "details": describe(written) if describe else {},
         }
         self._table.commit(draft, metadata=metadata)
         return True
@@ -150,10 +166,11 @@ class FeatureGroup:
         unplaced = updates.where(~view.is_placed()).withColumn("reason", reason)
         if self.quarantine.exists():
             unplaced = unplaced.join(self.quarantine.read(), SEQUENCE, "left_anti")
-        merged = merge_updates(stored, updates.where(view.is_placed()), view)
+        placed = updates.where(view.is_placed())
         draft, _ = run_together(
             stored.sparkSession,
-            lambda: self._table.stage(merged),
+            lambda: self._table.stage(merge_updates(stored, placed, view)),
             lambda: self.quarantine.append(unplaced),
         )
-        self._table.commit(draft, metadata={**self.metadata(), "row_count": draft.rows.count()})
+        row_count = self._table.preview(draft).count()
+        self._table.commit(draft, metadata={**self.metadata(), "row_count": row_count})

@@ -52,22 +52,23 @@ class Snapshot:
                 return Load("snapshot", taken_at, *counts, self._table.read())
 
         draft = self._table.stage(read_source())
+        rows = self._table.preview(draft)
         met = {name: rule.met() for name, rule in self._rules.items()}
         broken = {name: F.count_if(~kept) for name, kept in met.items()}
         found = record(
-            draft.rows.agg(
+            rows.agg(
                 F.count("*").alias("row_count"),
                 F.count_if(~all_of(met.values())).alias("flagged_rows"),
                 F.struct(*named(broken)).alias("violations"),
             )
         )
         if not found["row_count"]:
-            return Load("empty", None, 0, 0, draft.rows)
+            return Load("empty", None, 0, 0, rows)
         for name, count in found["violations"].items():
             if count:
                 log.warning("%d of %d rows break the rule %s", count, found["row_count"], name)
         self._table.commit(draft, metadata={"snapshot_at": now, **found})
-        return Load("source", now, found["row_count"], found["flagged_rows"], draft.rows)
+        return Load("source", now, found["row_count"], found["flagged_rows"], rows)
 
     def clear(self) -> None:
         """Make the next load read the source."""

@@ -23,14 +23,19 @@ class Folder:
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute form of the path, with its file system."""
+        return self._fs.makeQualified(self._child("")).toString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
     def has_file(self, name: str) -> bool:
         return self._fs.isFile(self._child(name))
 
-    def names(self) -> list[str]:
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._child("")))
+    def names(self, subfolder: str = "") -> list[str]:
+        entries = self._fs.listStatus(self._child(subfolder))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

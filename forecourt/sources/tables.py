@@ -1,31 +1,30 @@
 """Output tables that change all at once.
 
 Spark's own overwrite deletes the old files first, so a stop in between loses both versions.
-Here every write goes to a new folder, and a small manifest then makes it visible. Nothing
-is deleted; ``Table.superseded`` lists the folders that a retention policy may take away.
+Here every write has a number and goes to folders of its own, ``_write=<n>`` or, in a table with
+days, ``_day=<d>/_write=<n>``. A small pointer then says which numbers count. No file is ever
+rewritten or deleted.
 """
 
-import uuid
-from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.frames import Record, records, union_all
+from forecourt.frames import Record
 from forecourt.sources.storage import Folder, Journal
 
 Token = int | str | None
-Slices = Collection[int] | None
+Days = Collection[int] | None
 
-MAX_SLICES = 1_000_000
-MAX_APPENDS_PER_SLICE = 64
-_SLICE = "_slice"
+_REMEMBERED_TOKENS = 32
 _MICROSECOND_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _FORMAT_OPTIONS = {
     "parquet": {},
+    # Rows of text follow each other on one line until one of them ends it.
+    "text": {"lineSep": " "},
     "json": {**_MICROSECOND_TIMES, "ignoreNullFields": "false"},
     "csv": {
         **_MICROSECOND_TIMES,
@@ -37,40 +36,19 @@ _FORMAT_OPTIONS = {
 }
 
 
-@dataclass(frozen=True)
-class _Part:
-    """One written folder, the slices it supplies and those that a later part took over."""
+class Draft(NamedTuple):
+    """Rows that are written but not yet visible."""
 
-    folder: str
-    token: Token
-    slices: list[int]
-    replaced: list[int] = field(default_factory=list)
-
-    def without(self, slices: set[int]) -> "_Part":
-        own = set(self.slices)
-        replaced = sorted({*self.replaced, *(own & slices)})
-        return _Part(self.folder, self.token, sorted(own - slices), replaced)
-
-
-@dataclass(frozen=True)
-class Draft:
-    """Rows that are written but not yet visible; they can be checked before the commit."""
-
-    folder: str
-    rows: DataFrame
-    slices: list[int]
-
-
-def _in_slices(slices: Collection[int]) -> Column:
-    return F.expr(f"{_SLICE} IN ({', '.join(map(str, slices))})") if slices else F.lit(False)
+    number: int
+    schema: StructType
 
 
 class Table:
-    """A Parquet, CSV or JSON table with atomic writes, for one writer at a time.
+    """A table of files with atomic writes, for one writer at a time.
 
-    ``slice_by`` is an integer expression, such as a day number, by which parts of the table
-    can be read and replaced without touching the rest. A write may carry a ``token``, such
-    as a micro-batch id; repeating the write with the same token changes nothing.
+    With ``day``, a row's day number, the table is partitioned, and days can be read and
+    replaced on their own. A write may carry a ``token``, such as a micro-batch id; repeating
+    a recent write with the same token changes nothing.
     """
 
     def __init__(
@@ -79,208 +57,136 @@ class Table:
         path: str,
         file_format: str = "parquet",
         *,
-        slice_by: Column | None = None,
+        day: Column | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._format = file_format
-        self._slice_by = slice_by
-        self._manifests = Journal(spark, f"{self.path}/_versions")
+        self._day = day
+        self._data = Folder(spark, f"{self.path}/data")
+        self._begun = Journal(spark, f"{self.path}/_begun")
+        self._pointers = Journal(spark, f"{self.path}/_versions")
 
-    @property
-    def is_sliced(self) -> bool:
-        return self._slice_by is not None
+    def _pointer(self) -> Record:
+        """The writes ``first`` to ``last`` count, but for the ``abandoned`` ones.
+
+        A day that was replaced has a later first write of its own in ``first_of_day``.
+        """
+        return self._pointers.latest() or {}
 
     def version(self) -> int:
         """The number of commits so far."""
-        return self._manifests.length()
+        return self._pointers.length()
 
     def exists(self) -> bool:
-        return "schema" in self._manifest()
+        return bool(self._pointer())
 
     def metadata(self) -> Record:
         """What the last commit said about the contents."""
-        return self._manifest().get("metadata", {})
-
-    def folders(self, slices: Slices = None) -> list[str]:
-        """The folders that hold the current rows."""
-        return [f"{self.path}/{part.folder}" for part in _parts(self._manifest(), slices)]
-
-    def superseded(self) -> list[str]:
-        """The folders of earlier versions and of writes that were never committed."""
-        names = Folder(self.spark, self.path).names()
-        stored = {name for name in names if name.startswith("data-")}
-        needed = {part.folder for part in _writes(self._manifest())}
-        return [f"{self.path}/{name}" for name in sorted(stored - needed)]
+        return self._pointer().get("metadata", {})
 
     def has_applied(self, token: Token) -> bool:
-        """Whether the last write, or one whose folder is still in use, carried this token."""
-        return token is not None and any(part.token == token for part in _writes(self._manifest()))
+        return token is not None and token in self._pointer().get("tokens", ())
 
-    def slices_of(self, df: DataFrame) -> list[int]:
-        """The slices that these rows belong to."""
-        found = records(df.select(self._slice_by.alias(_SLICE)).distinct(), MAX_SLICES, "slices")
-        return sorted(row[_SLICE] for row in found)
+    def days(self) -> list[int]:
+        """The days that were ever written."""
+        names = self._data.names() if self._data.has("") else []
+        return sorted(_numbers("_day=", names))
 
-    def within(self, df: DataFrame, slices: Collection[int]) -> DataFrame:
-        """Those of the rows that belong to the given slices."""
-        return df.withColumn(_SLICE, self._slice_by).where(_in_slices(slices)).drop(_SLICE)
+    def days_of(self, df: DataFrame) -> list[int]:
+        """The days that these rows belong to."""
+        return sorted(day for (day,) in df.select(self._day).distinct().collect())
 
-    def read(self, slices: Slices = None) -> DataFrame:
-        """The current rows, of all slices or of those given."""
-        manifest = self._manifest()
-        if "schema" not in manifest:
+    def read(self, days: Days = None) -> DataFrame:
+        """The current rows, of all days or of those given. Other days aren't even listed."""
+        pointer = self._pointer()
+        if not pointer:
             raise FileNotFoundError(f"no table at {self.path}")
-        schema = StructType.fromJson(manifest["schema"])
-        parts = _parts(manifest, slices)
-        if not self.is_sliced and slices is None and not any(p.replaced for p in parts):
-            return self._load([part.folder for part in parts], schema)
-        folders_by_replaced = defaultdict(list, {(): []})
-        for part in parts:
-            folders_by_replaced[tuple(part.replaced)].append(part.folder)
-        schema.add(_SLICE, "long")
-        rows = union_all(
-            self._load(folders, schema).where(~_in_slices(replaced))
-            for replaced, folders in folders_by_replaced.items()
-        )
-        if slices is not None:
-            rows = rows.where(_in_slices(slices))
-        return rows.drop(_SLICE)
-
-    def written_with(self, token: Token) -> Draft:
-        """What the append with this token added."""
-        manifest = self._manifest()
-        part = next(part for part in _writes(manifest) if part.token == token)
-        rows = self._load([part.folder], StructType.fromJson(manifest["schema"]))
-        return Draft(part.folder, rows, part.slices)
+        stored = self.days()
+        firsts = {
+            f"_day={day}/": pointer["first_of_day"].get(str(day), pointer["first"])
+            for day in stored
+            if days is None or day in days
+        }
+        folders = [
+            f"{parent}_write={number}"
+            for parent, first in (firsts if stored else {"": pointer["first"]}).items()
+            for number in _numbers("_write=", self._data.names(parent))
+            if first <= number <= pointer["last"] and number not in pointer["abandoned"]
+        ]
+        return self._load(folders, StructType.fromJson(pointer["schema"]))
 
     def stage(self, df: DataFrame) -> Draft:
-        """Write the rows to a new folder without making them visible."""
-        folder = f"data-{uuid.uuid4().hex[:12]}"
-        stored = df
-        if self.is_sliced:
-            # Sorted, so that Parquet statistics let a reader skip the other slices.
-            stored = df.withColumn(_SLICE, self._slice_by.cast("long")).sortWithinPartitions(_SLICE)
-        stored.write.save(f"{self.path}/{folder}", self._format, **_FORMAT_OPTIONS[self._format])
-        rows = self._load([folder], df.schema)
-        return Draft(folder, rows, self.slices_of(rows) if self.is_sliced else [])
+        """Write the rows without making them visible."""
+        number, options = self._begun.append({}), _FORMAT_OPTIONS[self._format]
+        if self._day is None:
+            df.write.save(f"{self._data.path}/_write={number}", self._format, **options)
+        else:
+            folders = {"_day": self._day, "_write": F.lit(number)}
+            writer = df.withColumns(folders).write.partitionBy(*folders)
+            writer.save(self._data.path, self._format, "append", **options)
+        return Draft(number, df.schema)
+
+    def preview(self, draft: Draft) -> DataFrame:
+        """The rows of a draft, to check them before the commit."""
+        parents = [""] if self._day is None else [f"_day={day}/" for day in self.days()]
+        folders = [f"{parent}_write={draft.number}" for parent in parents]
+        return self._load(list(filter(self._data.has, folders)), draft.schema)
 
     def commit(
         self,
         draft: Draft,
         *,
-        replacing: Slices = None,
+        replacing: Days = None,
         token: Token = None,
         metadata: Record | None = None,
     ) -> None:
-        """Make a draft visible in place of the given slices, by default of all rows."""
-        part = _Part(draft.folder, token, draft.slices)
-        about = {"schema": draft.rows.schema.jsonValue(), "metadata": metadata or {}}
-        self._publish(part, replacing, {**about, "last_write": asdict(part)})
+        """Make a draft visible in place of the given days, by default of all rows."""
+        version, old = self.version(), self._pointer()
+        new = {"first": draft.number, "first_of_day": {}, "abandoned": []}
+        if old and replacing is not None:
+            new = {
+                "first": old["first"],
+                "first_of_day": old["first_of_day"] | {str(day): draft.number for day in replacing},
+                "abandoned": [*old["abandoned"], *range(old["last"] + 1, draft.number)],
+            }
+        new |= {
+            "last": draft.number,
+            "tokens": [*old.get("tokens", ()), token][-_REMEMBERED_TOKENS:],
+            "schema": draft.schema.jsonValue(),
+            "metadata": metadata or {},
+        }
+        self._pointers.append(new, after=version)
 
     def replace(
         self,
         df: DataFrame,
         *,
-        slices: Slices = None,
+        days: Days = None,
         token: Token = None,
         metadata: Record | None = None,
     ) -> "Table":
-        """Put these rows in place of the given slices, by default of all rows."""
+        """Put these rows in place of the given days, by default of all rows."""
         if not self.has_applied(token):
-            self.commit(self.stage(df), replacing=slices, token=token, metadata=metadata)
+            self.commit(self.stage(df), replacing=days, token=token, metadata=metadata)
         return self
 
     def append(
         self, df: DataFrame, *, token: Token = None, metadata: Record | None = None
     ) -> "Table":
-        """Add these rows. Slices that many appends have scattered are first put together."""
-        if not self.has_applied(token):
-            draft = self.stage(df)
-            if len(self.folders(draft.slices)) >= MAX_APPENDS_PER_SLICE:
-                self.compact(draft.slices)
-            self.commit(draft, replacing=(), token=token, metadata=metadata)
-        return self
-
-    def compact(self, slices: Slices = None) -> None:
-        """Rewrite the given slices, by default all rows, as one folder."""
-        draft = self.stage(self.read(slices))
-        self._publish(_Part(draft.folder, None, draft.slices), slices, {})
-
-    def drop(self, slices: Collection[int]) -> None:
-        """Take slices out of the table, such as days that are past their retention."""
-        self._publish(None, slices, {})
+        """Add these rows."""
+        return self.replace(df, days=(), token=token, metadata=metadata)
 
     def clear(self) -> None:
         """Make the table absent for its readers."""
-        self._manifests.append({})
-
-    def _publish(self, added: _Part | None, replacing: Slices, changes: Record) -> None:
-        version = self.version()
-        manifest = self._manifests.entry(version) if version else {}
-        parts = [] if replacing is None else _parts(manifest)
-        if replacing:
-            parts = [rest for part in parts if (rest := part.without(set(replacing))).slices]
-        listed = [asdict(part) for part in (*parts, added) if part]
-        self._manifests.append({**manifest, **changes, "parts": listed}, after=version)
-
-    def _manifest(self) -> Record:
-        return self._manifests.latest() or {}
+        self._pointers.append({})
 
     def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
+        paths = [f"{self._data.path}/{folder}" for folder in folders]
         # With any other marker for null than the empty one, CSV keeps "" apart from null.
         reader = self.spark.read.option("nullValue", "\0")
         return reader.load(paths, self._format, schema, **_FORMAT_OPTIONS[self._format])
 
 
-def _parts(manifest: Record, slices: Slices = None) -> list[_Part]:
-    parts = [_Part(**entry) for entry in manifest.get("parts", [])]
-    if slices is None:
-        return parts
-    wanted = set(slices)
-    return [part for part in parts if not wanted.isdisjoint(part.slices)]
-
-
-def _writes(manifest: Record) -> list[_Part]:
-    """The current parts and the last write, which a replay needs even once it is compacted."""
-    return [*_parts(manifest), _Part(**manifest["last_write"])] if manifest else []
-
-
-class MergingTable:
-    """A table that is updated by merging rows into it: sums, latest values, top lists.
-
-    ``merge`` reduces rows to one state per key, and must give the same result when it is
-    applied to its own partial results. An update writes only its own merged rows; the
-    stored ones are rewritten once in ``max_parts`` updates, and only in the slices touched.
-    """
-
-    def __init__(self, table: Table, merge: Callable[[DataFrame], DataFrame], max_parts: int = 16):
-        self.table = table
-        self._merge = merge
-        self._max_parts = max_parts
-
-    def exists(self) -> bool:
-        return self.table.exists()
-
-    def update(self, rows: DataFrame, token: Token = None) -> list[int]:
-        """Merge the rows in and return the slices that they touched."""
-        if self.table.has_applied(token):
-            return self.table.written_with(token).slices
-        draft = self.table.stage(self._merge(rows))
-        touched = draft.slices if self.table.is_sliced else None
-        if len(self.table.folders(touched)) < self._max_parts:
-            self.table.commit(draft, replacing=(), token=token)
-        else:
-            merged = self._merge(self.table.read(touched).unionByName(draft.rows))
-            self.table.replace(merged, slices=touched, token=token)
-        return draft.slices
-
-    def read(self, slices: Slices = None) -> DataFrame:
-        rows = self.table.read(slices)
-        return self._merge(rows) if len(self.table.folders(slices)) > 1 else rows
-
-
-def key_bucket(*keys: str, buckets: int = 64) -> Column:
-    """A slicing for tables that have a key but no time."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+def _numbers(prefix: str, names: Iterable[str]) -> list[int]:
+    return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]

@@ -1,97 +1,118 @@
 """Streams that keep a table of alerts current.
 
-A late row may start an alert earlier, join two alerts or withdraw one, so the table is
-revised rather than appended to, and always holds each alert once.
+A late row may start an alert earlier, join two alerts or withdraw one, so alerts are revised
+rather than appended. They are partitioned by the day on which they end, and a batch rewrites
+only the days from its earliest row on: alerts that closed before that are never touched.
 """
 
 import threading
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from forecourt.frames import materialize, record
+from forecourt.functions.clock import DAY, EPOCH, in_periods, period_no, shifted
 from forecourt.operators import alert_rules, alerts, metrics
-from forecourt.operators.predictions import succeeded
-from forecourt.sources.tables import MergingTable, Slices
-from forecourt.streaming.job import DeliveryLog, StreamJob
+from forecourt.operators.predictions import EVENT_ORDER, succeeded
+from forecourt.session import run_together
+from forecourt.sources.tables import Table
+from forecourt.streaming.job import StreamJob, first_deliveries
+
+# Alerts that haven't ended are kept under this day.
+_NEVER = datetime(9999, 1, 1, tzinfo=timezone.utc)
+
+
+def _days_from(table: Table, first_day: int) -> list[int]:
+    return [day for day in table.days() if day >= first_day]
 
 
 class SustainedAlerts(StreamJob):
-    """Alerts for conditions that must hold for a while, stored as pieces per block of time."""
+    """Alerts for conditions that must hold for a while, found as pieces per block of time."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], time: str):
         super().__init__(spark, folder)
-        self._pieces = self.table("pieces", "fired_at", alerts.BLOCK)
-        self.alerts = self.table("alerts")
+        self._keys, self._time = keys, time
+        self._rows = self.table("rows", time)
+        self._pieces = self.table("pieces", "fired_at")
+        self.alerts = self.table("alerts", "last_breach_at")
 
     def revise(
-        self,
-        touched: Sequence[int],
-        find_pieces: Callable[[Slices], DataFrame],
-        join_pieces: Callable[[DataFrame], DataFrame],
-        batch_id: int,
+        self, rows: DataFrame, find_pieces: Callable[[DataFrame], DataFrame], batch_id: int
     ) -> None:
-        """Search the touched blocks again and rebuild the alerts from all pieces.
+        """Store new rows, search their blocks again, and join up the pieces from there on.
 
         No rule looks back further than a block. So a new row can change its own block and
         the next, and a block's pieces follow from its own rows and those of the one before.
         """
-        stale = {block + step for block in touched for step in (0, 1)}
-        needed = {block - step for block in stale for step in (0, 1)}
-        found = self._pieces.within(find_pieces(needed), stale)
-        self._pieces.replace(found, slices=stale, token=batch_id)
-        self.alerts.replace(join_pieces(self._pieces.read()), token=batch_id)
-
-    def result(self) -> DataFrame:
-        return self.alerts.read()
+        touched, _ = run_together(
+            self.spark,
+            rows.select(period_no(self._time, alerts.BLOCK)).distinct().collect,
+            lambda: self._rows.append(rows, token=batch_id),
+        )
+        if self.alerts.has_applied(batch_id) or (self.alerts.exists() and not touched):
+            return
+        stale = {block + step for (block,) in touched for step in (0, 1)}
+        needed = stale | {block - 1 for block in stale}
+        stale_days, needed_days = ({n * alerts.BLOCK // DAY for n in s} for s in (stale, needed))
+        is_stale = in_periods("fired_at", alerts.BLOCK, stale)
+        searched = self._rows.read(needed_days).where(in_periods(self._time, alerts.BLOCK, needed))
+        found = find_pieces(searched).where(is_stale)
+        if self._pieces.exists():
+            found = found.unionByName(self._pieces.read(stale_days).where(~is_stale))
+        self._pieces.replace(found, days=stale_days, token=batch_id)
+        self._join_from(min(needed_days, default=0), batch_id)
+
+    def _join_from(self, first_day: int, batch_id: int) -> None:
+        """Rebuild the alerts that reach into a day whose first block is unchanged, or beyond.
+
+        What such an alert had before that day is taken over from its stored row.
+        """
+        pieces = self._pieces.read(_days_from(self._pieces, first_day))
+        days, start = _days_from(self.alerts, first_day), EPOCH + first_day * DAY
+        if self.alerts.exists():
+            begun = self.alerts.read(days).where(F.col("fired_at") < start)
+            pieces = pieces.unionByName(begun.withColumn("last_breach_at", F.lit(start)))
+        self.alerts.replace(alerts.join_pieces(pieces, self._keys), days=days, token=batch_id)
 
 
 class GaugeAlerts(SustainedAlerts):
     """Alerts for gauges that stay beyond their thresholds."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._samples = MergingTable(
-            self.table("samples", "ts", alerts.BLOCK), lambda rows: rows.distinct()
-        )
+        super().__init__(spark, folder, alert_rules.SERIES, "ts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return alert_rules.evaluate_gauges(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.revise(
-            self._samples.update(batch, batch_id),
-            lambda blocks: alert_rules.gauge_pieces(self._samples.table.read(blocks)),
-            alert_rules.gauge_alerts,
-            batch_id,
-        )
+        self.revise(batch, lambda samples: alert_rules.gauge_pieces(samples.distinct()), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.alerts.read().drop("peak")
 
 
 class RateAlerts(SustainedAlerts):
     """Alerts for instances whose error rate or request rate stays too high."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._events = DeliveryLog(self.table("events", "ts"), ["event_id"])
-        self._minutes = MergingTable(
-            self.table("minutes", "minute", alerts.BLOCK),
-            lambda rows: metrics.add_up(rows, ["instance_id", "minute"]),
-        )
+        super().__init__(spark, folder, alert_rules.INSTANCE_ALERT, "minute")
+        self._events = self.table("events", "ts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("event_id", "ts", "instance_id", "error_type")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        events = self._events.record(batch, batch_id).rows
-        counts = metrics.minute_counts(events, ["instance_id"], alert_rules.traffic_counts())
         rules = alert_rules.RATE_RULES
-        self.revise(
-            self._minutes.update(counts, batch_id),
-            lambda blocks: alert_rules.window_pieces(self._minutes.read(blocks), rules),
-            lambda pieces: alert_rules.window_alerts(pieces).withColumnRenamed("peak", "peak_rate"),
-            batch_id,
-        )
+        with first_deliveries(batch, batch_id, self._events, EVENT_ORDER) as events:
+            counts = metrics.minute_counts(events, ["instance_id"], alert_rules.traffic_counts())
+            self.revise(counts, lambda minutes: alert_rules.window_pieces(minutes, rules), batch_id)
+
+    def result(self) -> DataFrame:
+        resolved = alert_rules.with_resolution(self.alerts.read())
+        return resolved.withColumnRenamed("peak", "peak_rate")
 
 
 class AbsenceAlerts(StreamJob):
@@ -103,28 +124,50 @@ class AbsenceAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, clock: Callable[[], datetime]):
         super().__init__(spark, folder)
         self._clock = clock
-        self._spans = MergingTable(
-            self.table("activity"),
-            lambda rows: alerts.merge_activity(rows, ["instance_id"], alert_rules.SILENCE_LIMIT),
-        )
-        self.alerts = self.table("alerts")
-        self._refreshing = threading.Lock()
+        self._spans = self.table("activity", "last_ts")
+        self.alerts = self.table("alerts", F.coalesce("resolved_at", F.lit(_NEVER)))
+        self._refreshing = threading.RLock()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(succeeded()).select("instance_id", "ts")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spans = alerts.activity(batch, ["instance_id"], alert_rules.SILENCE_LIMIT)
-        self._spans.update(spans, batch_id)
-        self.refresh()
+        quiet = alert_rules.SILENCE_LIMIT
+        spans = materialize(alerts.activity(batch, ["instance_id"], quiet))
+        reach = F.coalesce(shifted(F.min("first_ts"), -quiet), F.lit(_NEVER))
+        changed = record(spans.agg(period_no(reach, DAY).alias("first_day")))
+        with self._refreshing:
+            days = _days_from(self._spans, changed["first_day"])
+            if self._spans.exists():
+                spans = spans.unionByName(self._spans.read(days))
+            merged = alerts.merge_activity(spans, ["instance_id"], quiet)
+            self._spans.replace(merged, days=days, token=batch_id, metadata=changed)
+            self.refresh()
 
     def refresh(self) -> None:
-        """Bring the alerts up to the clock, unless neither it nor the activity has moved."""
+        """Bring the alerts up to the clock, unless neither it nor the activity has moved.
+
+        Of the spans that ended earlier, only those matter whose silence lasts into the days
+        that are revised, and each of these has a stored alert.
+        """
+        quiet = alert_rules.SILENCE_LIMIT
         with self._refreshing:
-            now, version = self._clock(), self._spans.table.version()
-            spans = self._spans.read()
-            found = alerts.silences(spans, ["instance_id"], alert_rules.SILENCE_LIMIT, now)
-            self.alerts.replace(found, token=f"{version}@{now.isoformat()}")
+            now, before = self._clock(), self.alerts.metadata()
+            state = {"now": now.isoformat(), "activity": self._spans.version()}
+            if state == before:
+                return
+            days = span_days = None
+            if before:
+                first_day = (min(now, datetime.fromisoformat(before["now"])) - quiet - EPOCH) // DAY
+                if state["activity"] != before["activity"]:
+                    first_day = min(first_day, self._spans.metadata()["first_day"])
+                days, span_days = (_days_from(t, first_day) for t in (self.alerts, self._spans))
+            spans = self._spans.read(span_days)
+            if before:
+                silent = self.alerts.read(days).where(period_no("silent_since", DAY) < first_day)
+                spans = spans.union(silent.select("instance_id", "silent_since", "silent_since"))
+            found = alerts.silences(spans, ["instance_id"], quiet, now)
+            self.alerts.replace(found, days=days, metadata=state)
 
     def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Also refresh every ``interval``: when all instances fall silent, no batch runs."""

@@ -11,8 +11,7 @@ from forecourt.operators.metrics import add_up
 from forecourt.operators.profiling import MAX_MISSING_RATIO, MIN_QUALITY_SCORE, quality_score
 from forecourt.session import run_together
 from forecourt.sources import csv_exports
-from forecourt.sources.tables import MergingTable
-from forecourt.streaming.job import DeliveryLog, StreamJob
+from forecourt.streaming.job import StreamJob, first_deliveries, merge_into
 
 
 class ExportIngestion(StreamJob):
@@ -53,13 +52,8 @@ class DailyQuality(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        day = date_start("ingest_date")
-        self._contents = DeliveryLog(
-            self.table("distinct_rows", day), ["ingest_date", *cars.LISTING_FIELDS]
-        )
-        self._totals = MergingTable(
-            self.table("totals", day), lambda rows: add_up(rows, ["ingest_date"])
-        )
+        self._contents = self.table("distinct_rows", date_start("ingest_date"))
+        self._totals = self.table("totals")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(utc_date("ingested_at").alias("ingest_date"), *cars.LISTING_FIELDS)
@@ -67,10 +61,11 @@ class DailyQuality(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         missing = missing_cells(batch, cars.LISTING_FIELDS)
         arrived = batch.select("ingest_date", F.lit(1), missing, F.lit(0))
-        new_contents = self._contents.record(batch, batch_id).rows
-        different = new_contents.select("ingest_date", F.lit(0), F.lit(0), F.lit(1))
-        counts = arrived.union(different).toDF("ingest_date", "row_count", "missing", "different")
-        self._totals.update(counts, batch_id)
+        with first_deliveries(batch, batch_id, self._contents, batch.columns) as new_contents:
+            different = new_contents.select("ingest_date", F.lit(0), F.lit(0), F.lit(1))
+            day = ["ingest_date"]
+            counts = arrived.union(different).toDF(*day, "row_count", "missing", "different")
+            merge_into(self._totals, counts, day, lambda rows: add_up(rows, day), batch_id)
 
     def result(self) -> DataFrame:
         width = len(cars.LISTING_FIELDS)

@@ -2,12 +2,13 @@
 
 Rows may come days late or come twice, weeks apart, and all must count exactly once. A
 watermark would drop them, and operator state without one would grow for ever. So these jobs
-keep their memory in tables sliced by event time, and a micro-batch touches only the slices
+keep their memory in tables partitioned by event day, and a micro-batch touches only the days
 that its rows fall in. Each write carries the batch id, which makes a replay harmless.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.frames import materialize
 from forecourt.functions.clock import DAY, period_no
 from forecourt.functions.columns import ColumnLike, all_of
-from forecourt.operators.joins import fits_broadcast
+from forecourt.operators.joins import fits_broadcast, merge_by_key
 from forecourt.sources.storage import Journal, as_json_value
-from forecourt.sources.tables import Draft, Table
+from forecourt.sources.tables import Table
 
 # The id of the empty batch that creates the tables of a stream that has no files yet.
 _NO_BATCH = -1
@@ -44,10 +45,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the tables say about all rows so far."""
 
-    def table(self, name: str, time: ColumnLike | None = None, period: timedelta = DAY) -> Table:
-        """One of the job's tables, sliced by the ``period`` of ``time`` if that is given."""
-        slice_by = None if time is None else period_no(time, period)
-        return Table(self.spark, f"{self.folder}/{name}", slice_by=slice_by)
+    def table(self, name: str, time: ColumnLike | None = None) -> Table:
+        """One of the job's tables, partitioned by the day of ``time`` if that is given."""
+        day = None if time is None else period_no(time, DAY)
+        return Table(self.spark, f"{self.folder}/{name}", day=day)
 
     def pin(self, **settings: object) -> None:
         """Fail if the folder's tables were built with other values of these settings."""
@@ -81,34 +82,51 @@ class StreamJob(ABC):
             return self.result()
 
 
-class DeliveryLog:
-    """An append-only table that takes each row once, however often it is delivered.
+def unseen_rows(batch: DataFrame, log: Table, identity: Sequence[str]) -> DataFrame:
+    """The distinct rows of a batch that a table partitioned by day doesn't have yet.
 
-    A redelivery repeats its row exactly and so falls in the same slice. Only the slices that
-    a batch touches are searched, and only in the ``identity`` columns.
+    A redelivery repeats its row exactly and so falls on the same day. Only the days that the
+    batch touches are searched, and only in the ``identity`` columns.
     """
-
-    def __init__(self, table: Table, identity: Sequence[str]):
-        self.table = table
-        self._identity = identity
-
-    def record(self, batch: DataFrame, batch_id: int) -> Draft:
-        """Append the rows not seen before and return them; a replay returns the same ones."""
-        if not self.table.has_applied(batch_id):
-            self.table.append(self._unseen(batch.distinct()), token=batch_id)
-        return self.table.written_with(batch_id)
-
-    def _unseen(self, rows: DataFrame) -> DataFrame:
-        if not self.table.exists():
-            return rows
-        rows = materialize(rows)
-        ids = rows.select(*self._identity)
-        logged = self.table.read(self.table.slices_of(rows)).select(
-            *(F.col(name).alias(f"_logged_{name}") for name in self._identity)
-        )
-        same = all_of(F.col(name).eqNullSafe(F.col(f"_logged_{name}")) for name in self._identity)
-        if fits_broadcast(ids):
-            # The usual small batch: the log is filtered where it lies and never shuffled.
-            # What is left of it has at most one row per row of the batch.
-            logged = F.broadcast(logged.join(F.broadcast(ids), same, "left_semi"))
-        return rows.join(logged, same, "left_anti")
+    if not log.exists():
+        return batch.distinct()
+    rows = materialize(batch.distinct())
+    ids = rows.select(*identity)
+    logged = log.read(log.days_of(rows)).select(
+        *(F.col(name).alias(f"_logged_{name}") for name in identity)
+    )
+    same = all_of(F.col(name).eqNullSafe(F.col(f"_logged_{name}")) for name in identity)
+    if fits_broadcast(ids):
+        # The usual small batch: the log is filtered where it lies and never shuffled.
+        # What is left of it has at most one row per row of the batch.
+        logged = F.broadcast(logged.join(F.broadcast(ids), same, "left_semi"))
+    return rows.join(logged, same, "left_anti")
+
+
+@contextmanager
+def first_deliveries(
+    batch: DataFrame, batch_id: int, log: Table, identity: Sequence[str]
+) -> Iterator[DataFrame]:
+    """The ``unseen_rows``, whose ``identity``, which includes their time, is logged afterwards.
+
+    Since the log is written last, a batch that stopped halfway is given the same rows again.
+    """
+    rows = materialize(unseen_rows(batch, log, identity))
+    yield rows
+    log.append(rows.select(*identity), token=batch_id)
+
+
+def merge_into(
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    batch_id: int,
+) -> None:
+    """Keep a table at the ``reduce`` of all rows so far, which works on each key by itself."""
+    if table.has_applied(batch_id):
+        return
+    merged = reduce(rows)
+    if table.exists():
+        merged = merge_by_key(table.read(), merged, keys, lambda a, b: reduce(a.unionByName(b)))
+    table.replace(merged, token=batch_id)

@@ -1,10 +1,9 @@
 """Streams behind the service dashboard: counters, rates, histograms and gauges."""
 
 from abc import abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from datetime import timedelta
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,24 +13,32 @@ from forecourt.functions.numeric import is_finite
 from forecourt.operators import metrics, predictions
 from forecourt.operators.alert_rules import SERIES, traffic_counts
 from forecourt.operators.ordering import latest_per_key
-from forecourt.sources.tables import MergingTable, Table, key_bucket
-from forecourt.streaming.job import DeliveryLog, StreamJob
+from forecourt.streaming.job import StreamJob, first_deliveries, merge_into
 
 
 class EventSums(StreamJob):
-    """Sums over prediction events by ``keys``, to which each event adds exactly once."""
+    """Sums over prediction events by ``keys``, to which each event adds exactly once.
+
+    Each batch appends its own sums, so nothing that is stored is ever written again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], time: str | None):
         super().__init__(spark, folder)
-        self._events = DeliveryLog(self.table("events", "ts"), ["event_id"])
-        self.sums = MergingTable(self.table("sums", time), lambda rows: metrics.add_up(rows, keys))
+        self._keys = keys
+        self._events = self.table("events", "ts")
+        self._sums = self.table("sums", time)
 
     @abstractmethod
     def increments(self, events: DataFrame) -> DataFrame:
         """What new events add: the keys and the columns to sum."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.sums.update(self.increments(self._events.record(batch, batch_id).rows), batch_id)
+        with first_deliveries(batch, batch_id, self._events, predictions.EVENT_ORDER) as events:
+            self._sums.append(metrics.add_up(self.increments(events), self._keys), token=batch_id)
+
+    def sums(self) -> DataFrame:
+        """The sums over all batches so far."""
+        return metrics.add_up(self._sums.read(), self._keys)
 
 
 class HourlyCounters(EventSums):
@@ -49,7 +56,7 @@ class HourlyCounters(EventSums):
         return metrics.hourly_counters(events)
 
     def result(self) -> DataFrame:
-        return self.sums.read()
+        return self.sums()
 
 
 class SlidingRates(EventSums):
@@ -69,7 +76,7 @@ class SlidingRates(EventSums):
 
     def result(self) -> DataFrame:
         seconds = metrics.RATE_WINDOW.total_seconds()
-        return self.sums.read().select(
+        return self.sums().select(
             "instance_id",
             "window_end",
             (F.col("predictions") / seconds).alias("prediction_rate"),
@@ -92,7 +99,7 @@ class ModelHistograms(EventSums):
         return metrics.bucketed(events, list(metrics.BUCKET_BOUNDS), ["model_id"])
 
     def result(self) -> DataFrame:
-        histograms = metrics.histograms(self.sums.read(), ["model_id"])
+        histograms = metrics.histograms(self.sums(), ["model_id"])
         return metrics.histogram_rows(histograms, ["model_id"])
 
 
@@ -123,7 +130,7 @@ class SlidingQuantiles(EventSums):
     def result(self) -> DataFrame:
         window = ["model_id", "window_end"]
         read_off = {name: metrics.histogram_quantile(q) for name, q in self._quantiles.items()}
-        histograms = metrics.histograms(self.sums.read(), window)
+        histograms = metrics.histograms(self.sums(), window)
         return histograms.select(*window, "metric", *named({"event_count": F.col("n"), **read_off}))
 
 
@@ -136,17 +143,17 @@ class RecentPrices(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, size: int = predictions.RECENT_EVENTS):
         super().__init__(spark, folder)
         self.pin(size=size)
-        self.newest = MergingTable(
-            Table(spark, f"{folder}/newest", slice_by=key_bucket("instance_id")),
-            lambda rows: predictions.newest_events(rows.distinct(), size).drop("recency"),
-            max_parts=4,
-        )
+        self._size = size
+        self.newest = self.table("newest")
+
+    def _newest(self, events: DataFrame) -> DataFrame:
+        return predictions.newest_events(events.distinct(), self._size).drop("recency")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return predictions.priced_events(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.newest.update(batch, batch_id)
+        merge_into(self.newest, batch, ["instance_id"], self._newest, batch_id)
 
     def result(self) -> DataFrame:
         return predictions.price_statistics(self.newest.read())
@@ -157,63 +164,31 @@ class LatestGauges(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._gauges = MergingTable(
-            Table(spark, f"{folder}/gauges", slice_by=key_bucket(*SERIES)),
-            lambda rows: latest_per_key(rows, SERIES, ["ts"]),
-        )
+        self._gauges = self.table("gauges")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_finite("reading")).select(*SERIES, "ts", "reading")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._gauges.update(batch, batch_id)
+        newest = partial(latest_per_key, keys=SERIES, order=["ts"])
+        merge_into(self._gauges, batch, SERIES, newest, batch_id)
 
     def result(self) -> DataFrame:
         return self._gauges.read()
 
 
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop repeats within each Arrow batch, as Spark's streaming deduplication shuffles all."""
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin, rows.schema)
-
+class RequestsPerMinute(EventSums):
+    """Requests and errors per endpoint and minute."""
 
-class RequestsPerMinute(StreamJob):
-    """Live request and error counts per endpoint and minute, behind a watermark.
-
-    This is the low-latency view: repeats and open minutes are held in Spark's state store,
-    and an event more than ``lateness`` behind the newest one seen may be left out.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, lateness: timedelta):
-        super().__init__(spark, folder)
-        self._lateness = lateness
-        # A minute is sent again whenever it grows, so its largest counts are its newest.
-        self._minutes = MergingTable(
-            self.table("minutes", "minute_start"),
-            lambda rows: rows.groupBy("minute_start", "endpoint").agg(
-                F.max("requests").alias("requests"), F.max("errors").alias("errors")
-            ),
-        )
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, ["minute", "endpoint"], "minute")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            _thin_out_copies(stream.select("event_id", "ts", "endpoint", "error_type"))
-            .withWatermark("ts", f"{self._lateness.total_seconds():.0f} seconds")
-            .dropDuplicatesWithinWatermark(["event_id"])
-            .groupBy(F.window("ts", "1 minute"), "endpoint")
-            .agg(F.count("*").alias("requests"), F.count("error_type").alias("errors"))
-            .select(F.col("window.start").alias("minute_start"), "endpoint", "requests", "errors")
-        )
+        return stream.select("event_id", "ts", "endpoint", "error_type")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Without a token: the state store advances only if a replayed batch is read too.
-        self._minutes.update(batch)
+    def increments(self, events: DataFrame) -> DataFrame:
+        counted = {"requests": F.lit(True), "errors": ~predictions.succeeded()}
+        return metrics.minute_counts(events, ["endpoint"], counted)
 
     def result(self) -> DataFrame:
-        return self._minutes.read()
+        return self.sums().withColumnRenamed("minute", "minute_start")

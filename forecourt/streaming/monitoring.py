@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt import cars
-from forecourt.frames import cached, record
-from forecourt.functions.clock import HOUR, period_start
+from forecourt.frames import cached, materialize, record
+from forecourt.functions.clock import DAY, HOUR, in_periods, period_no, period_start
 from forecourt.functions.numeric import finite, missing_cells
 from forecourt.functions.verdicts import verdict_columns
 from forecourt.operators import checks
-from forecourt.operators.drift import DriftSuite
+from forecourt.operators.drift import DriftSuite, cumulative_pages
 from forecourt.operators.evaluation import error_metrics, prediction_pairs
 from forecourt.operators.metrics import add_up
 from forecourt.session import run_together
-from forecourt.sources.tables import MergingTable
-from forecourt.streaming.job import DeliveryLog, StreamJob
+from forecourt.streaming.job import StreamJob, first_deliveries, merge_into
 
 _HOUR = "hour_start"
 
@@ -64,15 +63,13 @@ class HourlyDrift(StreamJob):
         super().__init__(spark, folder)
         self._suite = suite
         self._baseline = self.table("baseline")
-        self._counts = MergingTable(
-            self.table("counts", _HOUR, HOUR),
-            lambda counts: add_up(counts, [_HOUR, "feature", "value"]),
-        )
-        self._tallies = MergingTable(self.table("tallies", _HOUR, HOUR), _merge_tallies)
-        self._checks = self.table("checks", _HOUR, HOUR)
+        self._baseline_pages = self.table("baseline_pages")
+        self._counts = self.table("counts", _HOUR)
+        self._tallies = self.table("tallies", _HOUR)
+        self._checks = self.table("checks", _HOUR)
 
     def set_baseline(self, reference: DataFrame) -> None:
-        """Store the value counts and the R² of the reference rows, unless that was done."""
+        """Store the reference's counts, their running totals and its R², unless that was done."""
         if not self._baseline.exists():
             errors = error_metrics(prediction_pairs(reference, cars.LABEL, cars.SERVED_PRICE))
             counts, fit = run_together(
@@ -80,6 +77,9 @@ class HourlyDrift(StreamJob):
                 lambda: self._baseline.stage(self._suite.counts(reference)),
                 lambda: record(errors.select("r2")),
             )
+            continuous = F.col("feature").isin(*self._suite.continuous)
+            pages = cumulative_pages(self._baseline.preview(counts).where(continuous))
+            self._baseline_pages.replace(pages)
             self._baseline.commit(counts, metadata=fit)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -88,16 +88,24 @@ class HourlyDrift(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:
-            _, hours = run_together(
+            touched, *_ = run_together(
                 self.spark,
-                lambda: self._counts.update(self._suite.counts(rows, [_HOUR]), batch_id),
-                lambda: self._tallies.update(_tally(rows, self._suite.columns), batch_id),
+                rows.select(period_no(_HOUR, HOUR)).distinct().collect,
+                lambda: self._counts.append(self._suite.counts(rows, [_HOUR]), token=batch_id),
+                lambda: self._tallies.append(_tally(rows, self._suite.columns), token=batch_id),
             )
-        verdicts = self._check(self._counts.read(hours), self._tallies.read(hours))
-        self._checks.replace(verdicts, slices=hours, token=batch_id)
+        is_touched = in_periods(_HOUR, HOUR, [hour for (hour,) in touched])
+        days = {hour * HOUR // DAY for (hour,) in touched}
+        counts = add_up(self._counts.read(days).where(is_touched), [_HOUR, "feature", "value"])
+        tallies = _merge_tallies(self._tallies.read(days).where(is_touched))
+        verdicts = self._check(materialize(counts), tallies)
+        if self._checks.exists():
+            verdicts = verdicts.unionByName(self._checks.read(days).where(~is_touched))
+        self._checks.replace(verdicts, days=days, token=batch_id)
 
     def _check(self, counts: DataFrame, tallies: DataFrame) -> DataFrame:
-        tests = self._suite.test(self._baseline.read(), counts, [_HOUR])
+        baseline, pages = self._baseline.read(), self._baseline_pages.read()
+        tests = self._suite.test(baseline, counts, [_HOUR], pages)
         drifted = F.count_if("drifted").cast("int").alias("drifted_features")
         r2 = F.when(F.col("low") < F.col("high"), 1 - F.try_divide("squared_errors", "scatter"))
         return (
@@ -118,14 +126,16 @@ class DeploymentStates(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._checks = DeliveryLog(self.table("checks", "last_check_at"), ["last_check_id"])
-        self._states = MergingTable(self.table("states"), checks.merge_states)
+        self._checks = self.table("checks", "last_check_at")
+        self._states = self.table("states")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return checks.as_states(checks.judge(stream))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._states.update(self._checks.record(batch, batch_id).rows, batch_id)
+        identity = ["last_check_id", "last_check_at"]
+        with first_deliveries(batch, batch_id, self._checks, identity) as states:
+            merge_into(self._states, states, ["deployment_id"], checks.merge_states, batch_id)
 
     def result(self) -> DataFrame:
         return self._states.read()

@@ -1,5 +1,6 @@
 """Streams on the serving path: score requests, log predictions, keep features current."""
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,7 @@ from forecourt.operators.scoring import score
 from forecourt.session import run_together
 from forecourt.sources.feature_store import FeatureView
 from forecourt.sources.json_requests import parse_requests
-from forecourt.sources.tables import MergingTable, Table, key_bucket
-from forecourt.streaming.job import DeliveryLog, StreamJob
+from forecourt.streaming.job import StreamJob, first_deliveries, merge_into, unseen_rows
 
 LATE_AFTER = timedelta(minutes=10)
 
@@ -24,10 +24,16 @@ _OUTCOME = ("request_id", "batch_index", "received_at", "status", "predicted_pri
 class RequestScoring(StreamJob):
     """Prices the cars of each request once; what can't be priced becomes a dead letter."""
 
-    def __init__(self, spark: SparkSession, folder: str, model: LinearModel):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        model: LinearModel,
+        indicators: Mapping[str, Sequence[str]] = cars.INDICATORS,
+    ):
         super().__init__(spark, folder)
-        self._model = model
-        self._requests = DeliveryLog(self.table("requests", "received_at"), ["request_id"])
+        self._model, self._indicators = model, indicators
+        self._requests = self.table("requests", "received_at")
         self.predictions = self.table("predictions", "received_at")
         self.dead_letters = self.table("dead_letters", "received_at")
 
@@ -35,8 +41,12 @@ class RequestScoring(StreamJob):
         return stream.select("request_id", "received_at", "endpoint", "body_json")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        requests = self._requests.record(batch, batch_id).rows
-        scored = score(materialize(parse_requests(spread(requests))), self._model)
+        identity = ["request_id", "received_at"]
+        with first_deliveries(batch, batch_id, self._requests, identity) as requests:
+            self._answer(requests, batch_id)
+
+    def _answer(self, requests: DataFrame, batch_id: int) -> None:
+        scored = score(materialize(parse_requests(spread(requests))), self._model, self._indicators)
         rejected = F.isnotnull("rejection")
         reasons = F.when(rejected, F.array("rejection")).otherwise(F.col("errors"))
         priced = scored.where("valid").select(*_OUTCOME, "endpoint", "model_id", *cars.CAR_TYPES)
@@ -61,7 +71,7 @@ class PredictionRecorder(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._log = DeliveryLog(self.table("log", "ts"), ["event_id"])
+        self.log = self.table("log", "ts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(
@@ -79,10 +89,10 @@ class PredictionRecorder(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._log.record(batch, batch_id)
+        self.log.append(unseen_rows(batch, self.log, ["event_id"]), token=batch_id)
 
     def result(self) -> DataFrame:
-        return self._log.table.read()
+        return self.log.read()
 
 
 class FeatureServing(StreamJob):
@@ -92,19 +102,18 @@ class FeatureServing(StreamJob):
         super().__init__(spark, folder)
         self.pin(as_of=as_of, features=view.features)
         self._view, self._as_of = view, as_of
-        table = Table(spark, f"{folder}/features", slice_by=key_bucket(view.key))
-        self._features = MergingTable(table, view.newest)
+        self._features = self.table("features")
 
     def seed(self, stored: DataFrame) -> None:
         """Start from a feature group, which has one row per key, unless already started."""
         if not self._features.exists():
-            self._features.table.append(self.prepare(stored))
+            self._features.replace(self.prepare(stored))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self._view.known_at(stream, self._as_of)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._features.update(batch, batch_id)
+        merge_into(self._features, batch, [self._view.key], self._view.newest, batch_id)
 
     def result(self) -> DataFrame:
         return self._features.read()

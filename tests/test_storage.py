@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -7,13 +8,14 @@ from pyspark.sql import functions as F
 
 from forecourt import cars
 from forecourt.frames import local_frame, records
+from forecourt.operators import joins
 from forecourt.operators.metrics import add_up
 from forecourt.session import output_dir, shared_dir, with_settings
 from forecourt.sources import catalog
 from forecourt.sources.stages import Stages
 from forecourt.sources.storage import Journal
-from forecourt.sources.tables import MergingTable, Table
-from tests.support import INF, NAN, assert_same_rows, at, by_key, rows_of
+from forecourt.sources.tables import Table
+from tests.support import INF, NAN, assert_same_rows, at, by_key, physical_plan, rows_of
 
 
 def ids(rows):
@@ -46,67 +48,55 @@ def test_a_failed_write_leaves_the_old_contents(spark, out):
     assert (ids(table.read()), table.metadata()) == ([0, 1, 2], {"version": "old"})
 
 
-def test_old_versions_are_listed_but_never_deleted(spark, out):
+def test_old_versions_are_never_deleted(spark, out):
     table = Table(spark, out).replace(spark.range(3))
-    first = table.folders()
-    table.replace(spark.range(2))
-    assert table.superseded() == first
-    table.clear()
+    first = table.read()
+    table.replace(spark.range(2)).clear()
     assert not table.exists()
-    assert [Path(folder).is_dir() for folder in table.superseded()] == [True, True]
+    assert (ids(first), ids(table.append(spark.range(7, 8)).read())) == ([0, 1, 2], [7])
 
 
-def test_a_token_applies_once(spark, out):
+def test_a_token_applies_once_and_a_draft_never(spark, out):
     table = Table(spark, out)
     for token in (0, 1, 1, 0):
+        table.stage(spark.range(5))
         table.append(spark.range(token, token + 1), token=token)
     assert ids(table.read()) == [0, 1]
-    assert ids(table.written_with(0).rows) == [0]
-    table.compact()
-    assert ids(table.append(spark.range(9), token=1).read()) == [0, 1]
-    assert ids(table.written_with(1).rows) == [1]
-
-
-def test_slices_are_read_and_replaced_on_their_own(spark, out):
-    table = Table(spark, out, slice_by=F.floor(F.col("id") / 10))
-    table.append(spark.range(0, 30, 5)).append(spark.range(41, 42))
-    assert table.read([4]).inputFiles() == Table(spark, out).read([4]).inputFiles() != []
-    assert len(table.folders([4])) == 1
-    table.replace(spark.range(11, 12), slices=[1, 4])
-    assert ids(table.read()) == ids(Table(spark, out).read()) == [0, 5, 11, 20, 25]
+
+
+def test_days_are_read_and_replaced_on_their_own(spark, out):
+    table = Table(spark, out, day=F.floor(F.col("id") / 10))
+    table.append(spark.range(-5, 30, 5)).append(spark.range(41, 42))
+    assert {Path(file).parts[-3] for file in table.read([2]).inputFiles()} == {"_day=2"}
+    table.replace(spark.range(11, 12), days=[1, 4])
+    assert ids(table.read()) == ids(Table(spark, out).read()) == [-5, 0, 5, 11, 20, 25]
     assert ids(table.read([1, 2])) == [11, 20, 25]
     assert ids(table.read([])) == []
-    table.drop([0, 1])
-    assert ids(table.read()) == [20, 25]
 
 
-def test_scattered_slices_are_put_together(spark, out, monkeypatch):
-    monkeypatch.setattr("forecourt.sources.tables.MAX_APPENDS_PER_SLICE", 2)
-    table = Table(spark, out, slice_by=F.col("id") % 2)
-    for token in range(5):
-        table.append(spark.range(2 * token, 2 * token + 2), token=token)
-        assert len(table.folders()) <= 2
-        assert ids(table.written_with(token).rows) == [2 * token, 2 * token + 1]
-    assert ids(table.read()) == list(range(10))
+def test_many_appends_rewrite_nothing_and_keep_the_pointer_small(spark, out):
+    table = Table(spark, out, day=F.floor(F.col("id") / 70))
+    for token in range(100):
+        table.append(spark.range(token, token + 1, numPartitions=1), token=token)
+    assert ids(table.read()) == list(range(100))
+    assert len(list(Path(out).glob("data/*/*/*.parquet"))) == 100
+    assert max(file.stat().st_size for file in Path(out).glob("_versions/*.json")) < 500
 
 
-def test_a_merging_table_stays_compact(spark, out):
-    table = Table(spark, out, slice_by=F.col("id") % 2)
-    sums = MergingTable(table, lambda rows: add_up(rows, ["id"]), max_parts=2)
-    for token, keys in enumerate([(0, 1, 1), (1, 2), (3,), (), (0, 1), (1,)]):
-        rows = local_frame(spark, [(key, 1) for key in keys], "id long, n long")
-        touched = sums.update(rows, token)
-        assert touched == sums.update(rows, token) == sorted({key % 2 for key in keys})
-        assert max(len(table.folders([number])) for number in (0, 1)) <= 2
-    assert by_key(sums.read(), "id", "n") == {0: 2, 1: 5, 2: 1, 3: 1}
+def test_a_small_merge_shuffles_only_the_stored_rows_that_it_changes(spark, out, monkeypatch):
+    stored = Table(spark, out).replace(spark.range(1000).withColumn("n", F.lit(1))).read()
+    changes = local_frame(spark, [(5, 2), (5000, 3)], "id long, n long")
 
+    def merged():
+        return joins.merge_by_key(stored, changes, ["id"], lambda a, b: add_up(a.union(b), ["id"]))
 
-def test_an_unsliced_merging_table_stays_compact(spark, out):
-    sums = MergingTable(Table(spark, out), lambda rows: add_up(rows, ["id"]), max_parts=2)
-    for token in range(5):
-        sums.update(local_frame(spark, [(1, 1), (token, 1)], "id long, n long"), token)
-        assert len(sums.table.folders()) <= 2
-    assert by_key(sums.read(), "id", "n") == {0: 1, 1: 6, 2: 1, 3: 1, 4: 1}
+    plan = physical_plan(merged())
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert re.search(r"(?s)Exchange hash.*Broadcast.*LeftSemi.*\n   \+- \w+.*LeftAnti", plan)
+    expected = dict.fromkeys(range(1000), 1) | {5: 3, 5000: 3}
+    assert by_key(merged(), "id", "n") == expected
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert by_key(merged(), "id", "n") == expected
 
 
 def test_a_stage_runs_again_only_on_new_inputs(spark, out):
@@ -162,9 +152,7 @@ def test_untidy_columns_are_renamed_and_typed(spark):
 def test_input_tables_in_other_formats(spark, small, tmp_path, file_format):
     rows = catalog.read_table(spark, small, "price_models")
     rows.write.save(f"{tmp_path}/price_models.{file_format}", file_format, header=True)
-    assert_same_rows(
-        catalog.read_table(spark, str(tmp_path), "price_models", file_format, header="true"), rows
-    )
+    assert_same_rows(catalog.read_table(spark, str(tmp_path), "price_models", file_format), rows)
 
 
 def test_the_first_source_with_rows_is_used(spark, out):

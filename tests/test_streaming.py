@@ -3,6 +3,7 @@
 import random
 import threading
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -41,6 +42,8 @@ STREAMS = [
     ("stream_sliding_rates", "prediction_log"),
     ("stream_metric_histograms", "prediction_log"),
     ("stream_latency_quantiles", "prediction_log"),
+    ("stream_serving_quantiles", "prediction_log"),
+    ("stream_requests_per_minute", "prediction_log"),
     ("stream_recent_price_stats", "prediction_log"),
     ("stream_rate_alerts", "prediction_log"),
     ("stream_absence_alerts", "prediction_log"),
@@ -166,20 +169,56 @@ def test_recent_prices_remember_a_bounded_number_of_events(spark, configure, tmp
     configure(BATCH_BYTES_SETTING, "1")
     (stats,) = rows_of(job.catch_up(stream_table(spark, str(tmp_path), "prediction_log")))
     assert (stats["window_size"], stats["price_mean"], stats["unusual"]) == (3, 58, True)
-    assert job.newest.table.version() == 6
-    assert job.newest.table.read().count() <= 3 * 4
+    assert (job.newest.version(), job.newest.read().count()) == (6, 3)
     with pytest.raises(ValueError, match="use a new folder"):
         RecentPrices(spark, out, size=5)
 
 
-def test_the_live_view_counts_repeats_once_and_drops_what_is_too_late(spark, tmp_path, out):
+def test_requests_count_once_however_late_and_a_batch_reads_only_its_days(
+    spark, tmp_path, out, monkeypatch
+):
     def arrive(*events):
         folder = add_rows(tmp_path, "prediction_log", events)
-        counts = streams.stream_requests_per_minute(spark, folder, out, lateness_hours=1)
+        counts = streams.stream_requests_per_minute(spark, folder, out)
         return by_key(counts, "minute_start", "requests")
 
-    assert arrive(event(1, at()), event(1, at())) == {at(): 1}
-    assert arrive(event(1, at()), event(2, at(seconds=5)), event(3, at(hours=-2))) == {at(): 2}
+    def read_and_note(table, days=None):
+        rows = read(table, days)
+        opened.update(Path(file).parts[-3] for file in rows.inputFiles() if "/events/" in file)
+        return rows
+
+    opened, read, late = set(), Table.read, at(days=-30)
+    assert arrive(event(1, at()), event(1, at()), event(2, late)) == {at(): 1, late: 1}
+    monkeypatch.setattr(Table, "read", read_and_note)
+    assert arrive(event(2, late), event(3, late)) == {at(): 1, late: 2}
+    assert opened == {f"_day={late.timestamp() // 86400:.0f}"}
+
+
+def test_an_alert_runs_on_for_days_while_closed_ones_stay_as_written(spark, tmp_path, out):
+    def arrive(first, last):
+        series = {"instance_id": 1, "metric": "up", "series_label": "", "reading": 0.0}
+        samples = [{**series, "ts": at(minutes=minute)} for minute in range(first, last + 1)]
+        folder = add_rows(tmp_path, "metric_samples", samples)
+        alerts = streams.stream_gauge_alerts(spark, folder, out)
+        return by_key(alerts, "fired_at", "last_breach_at"), set(alerts.inputFiles())
+
+    closed, files = arrive(-9000, -8990)
+    arrive(0, 3000)
+    alerts, later_files = arrive(3001, 6000)
+    assert alerts == closed | {at(minutes=2): at(minutes=6000)}
+    assert files < later_files
+
+
+def test_closed_silences_stay_as_written_while_an_old_open_one_is_resolved(spark, tmp_path, out):
+    def arrive(now, *events):
+        folder = add_rows(tmp_path, "prediction_log", events)
+        alerts = streams.stream_absence_alerts(spark, folder, out, now=now)
+        return by_key(alerts, "silent_since", "resolved_at"), set(alerts.inputFiles())
+
+    _, files = arrive(at(days=5), event(1, at()), event(2, at(hours=3)))
+    alerts, later_files = arrive(at(days=9, minutes=1), event(3, at(days=9)))
+    assert alerts == {at(): at(hours=3), at(hours=3): at(days=9)}
+    assert len(files & later_files) == 1
 
 
 def test_bad_requests_become_dead_letters_with_reasons(spark, awkward, out):
