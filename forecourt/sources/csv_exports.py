@@ -5,25 +5,27 @@ So exports are read as lines, each with the ``layout`` of its file: the header's
 the position of each declared field in it. All parsing is done by Spark expressions.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.frames import materialize
+from forecourt.frames import materialize, spread
 from forecourt.functions.columns import ColumnLike, column, count_true, first_match, labels, named
 from forecourt.functions.text import parse_columns, safe_name, with_occurrence
 from forecourt.operators.joins import Lookup
 from forecourt.session import with_settings
 from forecourt.sources.catalog import stream_reader
+from forecourt.sources.storage import Folder
 
 Types = Mapping[str, str]
 
 # A cell and its comma. Commas inside a pair of quotes belong to the cell.
 _CELL = r'((?:[^,"]++|"[^"]*+")*+),'
 _QUOTED = r'(?s)\A"(.*)"\z'
-_LINES_PER_RUN = 4096
-_NUMBERED_FILE = r"/(-?[0-9]+)\.csv\z"
+_PATH_PART = "[^/]+"
+_NUMBERED_FILE = r"\A(0|-?[1-9][0-9]*)\.csv\z"
 
 
 def _without_cr(line: ColumnLike) -> Column:
@@ -79,15 +81,17 @@ def archived_files(archive: DataFrame, types: Types) -> DataFrame:
     return _with_layout(archive.withColumn("header", first_line), types)
 
 
+def _every_line(archive: DataFrame, types: Types) -> DataFrame:
+    """The lines of archived files, headers included; even a null file has one."""
+    lines = F.posexplode_outer(F.split("csv_text", "\n"))
+    numbered = archived_files(spread(archive), types).select("*", lines).drop("csv_text")
+    return numbered.withColumns({"line_no": F.col("pos") + 1, "line": _without_cr("col")})
+
+
 def archived_lines(archive: DataFrame, types: Types) -> DataFrame:
-    """The data lines of archived files, dealt out in runs so that a large file is shared."""
-    numbered = archived_files(archive, types).select(
-        "file_id", "layout", F.posexplode(F.split("csv_text", "\n"))
-    )
-    lines = numbered.where("pos > 0").select(
-        "file_id", "layout", (F.col("pos") + 1).alias("line_no"), _without_cr("col").alias("line")
-    )
-    return lines.repartition("file_id", F.floor(F.col("line_no") / _LINES_PER_RUN))
+    """The data lines of archived files. They are parsed where their file is read."""
+    lines = _every_line(archive, types).where("line_no > 1")
+    return lines.select("file_id", "layout", "line_no", "line")
 
 
 def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +104,8 @@ def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
     }
     reader = stream_reader(with_settings(spark, many_files), "value string")
     lines = reader.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return lines.select("value", "_metadata.file_path", "_metadata.file_block_start")
+    depth = F.lit(len(re.findall(_PATH_PART, Folder(spark, folder).uri()))).alias("folder_depth")
+    return lines.select("value", "_metadata.file_path", "_metadata.file_block_start", depth)
 
 
 def locate_lines(raw: DataFrame, types: Types) -> tuple[DataFrame, DataFrame]:
@@ -108,19 +113,22 @@ def locate_lines(raw: DataFrame, types: Types) -> tuple[DataFrame, DataFrame]:
 
     A large file is read in blocks by many tasks. Row ids count up within a block, so a first
     pass over the blocks finds each one's first line number, and the header of its file. A
-    file named ``<number>.csv`` has that number as id, any other the hash of its path.
+    file ``<number>.csv`` directly in the folder has that number as id, and any other the hash
+    of its path within the folder.
     """
     block = ["file_path", "file_block_start"]
     rows = raw.withColumn("row", F.monotonically_increasing_id())
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")
     lines_before = F.sum("lines").over(in_file) - F.col("lines")
-    number = F.regexp_extract("file_path", _NUMBERED_FILE, 1).try_cast("bigint")
+    parts = F.regexp_extract_all("file_path", F.lit(_PATH_PART), 0)
+    within = F.array_join(F.slice(parts, F.col("folder_depth") + 1, F.size(parts)), "/")
+    number = F.regexp_extract(within, _NUMBERED_FILE, 1).try_cast("bigint")
     blocks = (
-        rows.groupBy(*block)
+        rows.groupBy(*block, "folder_depth")
         .agg(F.count("*").alias("lines"), F.min(F.struct("row", "value")).alias("first"))
         .select(
             *block,
-            F.coalesce(number, F.xxhash64("file_path")).alias("file_id"),
+            F.coalesce(number, F.xxhash64(within)).alias("file_id"),
             (lines_before + 1 - F.col("first.row")).alias("shift"),
             _without_cr(F.first("first.value").over(in_file)).alias("header"),
         )
@@ -133,12 +141,7 @@ def locate_lines(raw: DataFrame, types: Types) -> tuple[DataFrame, DataFrame]:
     return files, lines.where("line_no > 1")
 
 
-def parse_lines(lines: DataFrame, types: Types) -> DataFrame:
-    """Type the non-empty lines.
-
-    Besides the declared fields a row has ``accepted`` (its file has them all), ``problem``
-    (why the line can't be read, else null) and ``bad_numbers`` (cells that became null).
-    """
+def _with_fields(lines: DataFrame, types: Types) -> DataFrame:
     line = F.col("line")
     problems = {
         "unclosed_quote": _has_open_quote(line),
@@ -147,14 +150,21 @@ def parse_lines(lines: DataFrame, types: Types) -> DataFrame:
     picked = {name: F.expr(f"nullif(get(cells, layout.position.{name} - 1), '')") for name in types}
     filled = count_true(F.isnotnull(name) for name, kind in types.items() if kind != "string")
     as_text = (
-        lines.where(line != "")
-        .withColumn("cells", _split(line))
+        lines.withColumn("cells", _split(line))
         .withColumns({"accepted": _is_accepted(types), "problem": first_match(problems), **picked})
         .withColumn("filled_as_text", filled)
     )
-    bad_numbers = (F.col("filled_as_text") - filled).alias("bad_numbers")
-    context = ["file_id", "line_no", "line", "accepted", "problem"]
-    return parse_columns(as_text, types).select(*context, *types, bad_numbers)
+    return parse_columns(as_text, types).withColumn("bad_numbers", F.col("filled_as_text") - filled)
+
+
+def parse_lines(lines: DataFrame, types: Types) -> DataFrame:
+    """Type the non-empty lines.
+
+    Besides the declared fields a row has ``accepted`` (its file has them all), ``problem``
+    (why the line can't be read, else null) and ``bad_numbers`` (cells that became null).
+    """
+    typed = _with_fields(lines.where("line != ''"), types)
+    return typed.select("file_id", "line_no", "line", "accepted", "problem", *types, "bad_numbers")
 
 
 def typed_rows(parsed: DataFrame, types: Types) -> DataFrame:
@@ -176,20 +186,17 @@ def rejects(files: DataFrame, parsed: DataFrame, types: Types) -> DataFrame:
 
 def audit(archive: DataFrame, types: Types) -> DataFrame:
     """Per archived file its names, absent fields and counts of lines and cells at fault."""
-    readable = F.isnull("problem")
-    counts = (
-        parse_lines(archived_lines(archive, types), types)
-        .groupBy("file_id")
+    is_data, readable = F.expr("line_no > 1 AND line != ''"), F.isnull("problem")
+    absent = F.array_except(F.lit(list(types)), "column_names")
+    return (
+        _with_fields(_every_line(archive, types), types)
+        .groupBy("file_id", "column_names")
         .agg(
-            F.count("*").alias("data_lines"),
-            F.count_if(~readable).alias("malformed_lines"),
-            F.sum(F.when(readable, F.col("bad_numbers"))).alias("bad_numbers"),
+            absent.alias("absent_fields"),
+            (F.size(absent) == 0).alias("accepted"),
+            F.count_if(is_data).alias("data_lines"),
+            F.count_if(is_data & ~readable).alias("malformed_lines"),
+            F.sum(F.when(is_data & readable, F.col("bad_numbers"))).alias("bad_numbers"),
         )
+        .fillna(0)
     )
-    files = archived_files(archive, types).select(
-        "file_id",
-        "column_names",
-        _absent_fields(types).alias("absent_fields"),
-        _is_accepted(types).alias("accepted"),
-    )
-    return files.join(counts, "file_id", "left").fillna(0)

@@ -13,34 +13,52 @@ MAX_BATCH_CARS = 1000
 # The position given to the single row of a rejected request.
 REJECTED_INDEX = -1
 
-# Both types take any JSON value, so one of the wrong type costs only its own field. Numbers
-# may be bare or quoted and are read as text; only a variant can tell "5" from 5.
-_TEXT_MEMBERS = [name for name, kind in cars.CAR_TYPES.items() if kind == "string"]
-_MEMBER_TYPES = {name: "variant" if name in _TEXT_MEMBERS else "string" for name in cars.CAR_TYPES}
-_CAR = f"struct<{ddl(_MEMBER_TYPES)}>"
-_ENVELOPE = f"bodies array<struct<cars:array<{_CAR}>>>, whole boolean, unreadable string"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
-
-
-def _envelope() -> Column:
-    """The parsed body, with a single car as a batch of one.
-
-    Spark's parser stops after the first JSON value. Inside an envelope, anything that
-    follows the body is an error rather than being overlooked.
+# Any JSON value can be read as text, so one of the wrong type costs only its own field.
+_BATCH = f"cars array<struct<{ddl(dict.fromkeys(cars.CAR_TYPES, 'string'))}>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+# Groups: all before the next member that is a string or a number; for a string its colon and
+# its characters; for a number its digits.
+_NEXT_VALUE = (
+    rf'\G((?:[^":]++|"{_CHARACTERS}"|:(?!\s*+["0-9-]))*+)'
+    rf'(?:(:)\s*+"({_CHARACTERS})"|:\s*+([0-9eE.+-]++))'
+)
+
+
+def _is_one_value(body: Column) -> Column:
+    """Whether the body is a single JSON value.
+
+    Spark's parser stops after the first value and overlooks the rest. So the body is followed
+    by its own hash, which it can't contain, and the parser has to arrive there next.
     """
-    as_batch = F.concat(F.lit('{"cars":['), "body_json", F.lit("]}"))
-    body = F.when(F.col("endpoint") == BATCH_ENDPOINT, F.col("body_json")).otherwise(as_batch)
-    wrapped = F.concat(F.lit('{"bodies":['), body, F.lit('],"whole":true}'))
-    return F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
+    seal = F.sha2(body, 256)
+    sealed = F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]'))
+    return F.get(F.from_json(sealed, "array<string>", _STRICT_JSON), 1) == seal
+
+
+def _parsed(body: Column) -> Column:
+    """The ``cars`` of a body that is one JSON value, with a single car as a batch of one.
+
+    Numbers are quoted first, which saves them from being rounded, and strings get a leading
+    colon, which tells them from every other value.
+    """
+    marked = F.regexp_replace(body, _NEXT_VALUE, '$1:"$2$3$4"')
+    is_batch = F.col("endpoint") == BATCH_ENDPOINT
+    opening = F.when(is_batch, '{"body":').otherwise('{"body":{"cars":[')
+    closing = F.when(is_batch, "}").otherwise("]}}")
+    return F.from_json(
+        F.concat(opening, marked, closing),
+        f"body struct<{_BATCH}>, unreadable string",
+        _STRICT_JSON | {"columnNameOfCorruptRecord": "unreadable"},
+    )
 
 
-def _json_string(member: Column) -> Column:
-    """The text of a JSON string, null for any other value."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+def _member(name: str, kind: str) -> Column:
+    """The text of a string member, and for a numeric field also that of a number."""
+    value = F.col("car")[name]
+    string = F.when(value.startswith(":"), F.substr(value, F.lit(2)))
+    return string if kind == "string" else string.otherwise(value)
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -49,28 +67,24 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     A request that can't be read gives one row with a ``rejection`` and the index -1. Only
     that row keeps ``body_json``.
     """
-    bodies, batch = F.col("envelope.bodies"), F.col("batch")
-    limit = F.when(F.col("endpoint") == BATCH_ENDPOINT, MAX_BATCH_CARS).otherwise(1)
-    readable = F.isnull("envelope.unreadable") & F.col("envelope.whole") & (F.size(bodies) == 1)
+    body, batch = F.col("body_json"), F.col("parsed.body.cars")
     rejection = first_match(
         {
-            "missing_body": F.isnull("body_json"),
-            "malformed_body": ~holds(readable),
+            "missing_body": body.isNull(),
+            "malformed_body": F.isnull("parsed") | F.isnotnull("parsed.unreadable"),
             "no_cars": batch.isNull() | (F.size(batch) == 0),
-            "too_many_cars": F.size(batch) > limit,
+            "too_many_cars": F.size(batch) > MAX_BATCH_CARS,
             "car_is_null": F.exists(batch, F.isnull),
         }
     )
     accepted = F.isnull("rejection")
     as_text = (
-        requests.withColumn("envelope", _envelope())
-        .withColumn("batch", F.get(bodies, 0)["cars"])
+        requests.withColumn("parsed", F.when(holds(_is_one_value(body)), _parsed(body)))
         .withColumn("rejection", rejection)
-        .withColumn("body_json", F.when(~accepted, F.col("body_json")))
+        .withColumn("body_json", F.when(~accepted, body))
         .select("*", F.posexplode_outer(F.when(accepted, batch)).alias("batch_index", "car"))
         .fillna({"batch_index": REJECTED_INDEX})
-        .withColumns({name: F.col("car")[name] for name in cars.CAR_TYPES})
-        .withColumns({name: _json_string(F.col(name)) for name in _TEXT_MEMBERS})
+        .withColumns({name: _member(name, kind) for name, kind in cars.CAR_TYPES.items()})
     )
     parsed = parse_columns(as_text, cars.CAR_TYPES)
     return parsed.select(*requests.columns, "rejection", "batch_index", *cars.CAR_TYPES)

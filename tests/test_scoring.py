@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from forecourt.plans import explanation, scoring
+from forecourt.plans import explanation, scoring, streams
 from forecourt.sources.catalog import EmptySourceError
 from forecourt.sources.tables import Table
 from tests.support import NAN, add_rows, at, by_key, physical_plan, rows_of
@@ -72,8 +72,8 @@ def test_pricing_needs_no_shuffle_and_no_python(spark, submitted):
 
 def test_each_response_is_one_json_document(spark, submitted, out):
     scoring.batch_responses(spark, submitted, out)
-    (folder,) = Table(spark, f"{out}/responses").folders()
-    lines = [line for file in Path(folder).glob("*.json") for line in file.read_text().splitlines()]
+    files = Path(out).glob("responses/data/*/part-*")
+    lines = [line for file in files for line in file.read_text().strip().splitlines()]
     documents = {document["batch_id"]: document for document in map(json.loads, lines)}
     assert (len(lines), documents[0]["failed"], documents[0]["model"]["model_id"]) == (2, 1, 7)
     last = documents[0]["predictions"][-1]
@@ -114,6 +114,38 @@ def test_unreadable_requests_are_quarantined_with_their_body(spark, tmp_path, ou
     assert quarantined == dict.fromkeys(bodies[1:], "malformed_body")
 
 
+def test_tricky_bodies_are_read_as_json_has_it(spark, submitted):
+    # The bodies are made up for the test, and the first four are broken on purpose.
+    car = json.dumps(CAR)
+    requests = [
+        ("predict", car + '],"x":[1'),
+        ("predict_batch", '{"cars":[' + car + ']}],"x":[1'),
+        ("predict", f"{car},{car}"),
+        ("predict", car.replace("1500", "01500")),
+        ("predict_batch", '{"cars":[' + car + ',{"brand":{"a":1,"a":2}}]}'),
+        ("predict", car.replace("1500", "9007199254740993.0")),
+        ("predict", car.replace("2015", "2018.00000000000000001").replace("1500", "1e-400")),
+        ("predict", '{"cars" : 5, "brand": ":\\": 7", "engine_cc"\n: "15e2", "make_year": [2018]}'),
+        ("predict", '{"brand": 5, "engine_cc": ":15", "make_year": true}'),
+    ]
+    rows = [
+        {"request_id": i, "received_at": at(), "endpoint": endpoint, "body_json": body}
+        for i, (endpoint, body) in enumerate(requests)
+    ]
+    folder = add_rows(Path(submitted), "score_requests", rows)
+    parsed = scoring.parse_score_requests(spark, folder).orderBy("request_id", "batch_index")
+    assert parsed.select("request_id", "brand", "make_year", "engine_cc").collect() == [
+        (4, "Kia", 2015, 1500),
+        (4, None, None, None),
+        (5, "Kia", 2015, 9007199254740993),
+        (6, "Kia", None, None),
+        (7, ':": 7', None, 1500),
+        (8, None, None, None),
+    ]
+    scored = streams.stream_score_requests(spark, folder).orderBy("request_id", "batch_index")
+    assert [row["status"] for row in rows_of(scored)] == [*["rejected"] * 4, "ok", *["error"] * 5]
+
+
 def test_written_contributions_add_up_to_the_price(spark, awkward, out):
     first = explanation.row_contributions(spark, awkward, out).where("place = 1")
     written = rows_of(Table(spark, f"{out}/contributions", "csv").read())
