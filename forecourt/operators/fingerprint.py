@@ -168,8 +168,13 @@ def check_for_change(
     at: datetime,
     cool_down: timedelta = TRIGGER_COOL_DOWN,
     force: bool = False,
+    defer: bool = False,
 ) -> Check:
-    """Decide whether what a check has ``seen`` calls for a new run of the feature job."""
+    """Decide whether what a check has ``seen`` calls for a new run of the feature job.
+
+    A check is compared with the one before it. With ``defer`` it is compared with the last
+    trigger instead, so a change seen during the cool-down triggers once that is over.
+    """
     if not seen.row_count:
         return Check("empty", [], state)
     if state.fingerprint is None:
@@ -180,4 +185,4 @@ def check_for_change(
     if changes and at - state.last_trigger_at >= cool_down:
         return Check("trigger", changes, WatchState(seen, at))
     decision = "cooling" if changes else "unchanged"
-    return Check(decision, changes, WatchState(seen, state.last_trigger_at))
+    return Check(decision, changes, state if defer else WatchState(seen, state.last_trigger_at))

@@ -1,12 +1,11 @@
 """The limits that a trained model must keep, and the verdict on stored versions."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
 from forecourt.operators.linear import Errors, LinearModel
-from forecourt.operators.moments import Moments
 
 # Limits of the performance gate; errors are in dollars, MAPE in percent.
 MAX_RMSE = 10_000
@@ -118,9 +117,9 @@ class ReleaseVerdict(NamedTuple):
 
 
 def judge_versions(
-    versions: Sequence[ModelVersion], moments: Moments, label: str
+    versions: Sequence[ModelVersion], errors_of: Callable[[LinearModel], Errors]
 ) -> list[ReleaseVerdict]:
-    """Judge all versions on the same rows; per name the newest accepted one goes live.
+    """Judge all versions by their errors; per name the newest accepted one goes live.
 
     The newest ``RETAINED_VERSIONS`` of a name are retained, and so is the live one.
     """
@@ -129,7 +128,7 @@ def judge_versions(
     served = set()
     for version in sorted(versions, key=lambda version: version.newness, reverse=True):
         name, model = version.name, version.model
-        errors = model.errors(moments, label) if model.terms else Errors(moments.count)
+        errors = errors_of(model) if model.terms else Errors(0)
         blockers = _applying(
             {
                 "not_saved": not model.terms,

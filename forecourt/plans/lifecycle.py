@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from forecourt import cars
 from forecourt.frames import Record, local_frame, record
-from forecourt.functions.splits import hashed_fold
 from forecourt.operators import gates, scoring
 from forecourt.operators.linear import LinearModel, least_squares
 from forecourt.operators.moments import table_moments
@@ -22,11 +21,11 @@ from forecourt.plans.feature_groups import CAR_VIEW, GROUP_NAME
 from forecourt.plans.ingestion import listings_as_of, listings_watch
 from forecourt.plans.monitoring import Monitor
 from forecourt.plans.scoring import store_scores
-from forecourt.plans.training import MODEL_NAME, train_and_save
+from forecourt.plans.training import train_on_group
 from forecourt.session import output_dir, run_together
 from forecourt.sources.catalog import read_table
 from forecourt.sources.feature_store import MIN_FEATURES, FeatureGroup
-from forecourt.sources.registry import ModelRegistry, newest_version
+from forecourt.sources.registry import MODEL_NAME, ModelRegistry, newest_version
 from forecourt.sources.stages import Stages
 
 
@@ -113,7 +112,7 @@ def _outcome(row_count: int, detail: str, hand_on: Record | None) -> Record:
 def _detect_change(work: _Workspace, given: Record) -> Record:
     watch = listings_watch(work.spark, f"{work.folder}/watch")
     listings = read_table(work.spark, work.data_dir, "listings")
-    check = record(watch.check(listings, [given["now"]]))
+    check = record(watch.check(listings, [given["now"]], defer=True))
     request = watch.requests.latest()
     hand_on = request and {"version": watch.requests.length(), "as_of": request["requested_at"]}
     return _outcome(check["row_count"], check["decision"], hand_on)
@@ -132,16 +131,8 @@ def _build_features(work: _Workspace, given: Record) -> Record:
 
 def _train(work: _Workspace, given: Record) -> Record:
     group = FeatureGroup(work.spark, work.store, GROUP_NAME, given["version"])
-    view = group.view()
-    model = train_and_save(
-        group.read(),
-        view,
-        hashed_fold([view.key], cars.SEED),
-        work.folder,
-        work.now,
-        request=f"{group.name}@v{group.version}",
-        details={"indicators": feature_groups.group_indicators(group)},
-    )
+    request = f"{group.name}@v{group.version}"
+    model = train_on_group(group, work.folder, cars.SEED, work.now, request)
     if model is None:
         return _outcome(0, "no rows to train on", None)
     work.monitor.update_state(last_trained_at=work.now)
@@ -150,20 +141,19 @@ def _train(work: _Workspace, given: Record) -> Record:
 
 
 def _release(work: _Workspace, given: Record) -> Record:
-    group = FeatureGroup(work.spark, work.store, GROUP_NAME, given["version"])
-    moments = table_moments(group.read(), group.view().model_columns)
+    """Judge each version on the rows that were held out from its own training."""
     versions = work.registry.versions()
-    work.registry.release(versions, gates.judge_versions(versions, moments, cars.LABEL))
+    work.registry.release(versions, gates.judge_versions(versions, work.registry.test_errors))
     live = work.registry.load(MODEL_NAME)
     if live is None:
-        return _outcome(moments.count, "no model is accepted", None)
-    return _outcome(moments.count, f"model {live.model_id} is live", {"live": live.model_id})
+        return _outcome(0, "no model is accepted", None)
+    held_out = work.registry.test_errors(live).row_count
+    return _outcome(held_out, f"model {live.model_id} is live", {"live": live.model_id})
 
 
 def _score(work: _Workspace, given: Record) -> Record:
-    indicators = work.registry.entry(MODEL_NAME)["details"]["indicators"]
     submitted = read_table(work.spark, work.data_dir, "batch_cars")
-    scored = scoring.score(submitted, work.registry.load(MODEL_NAME), indicators)
+    scored = scoring.score(submitted, *work.registry.servable(MODEL_NAME))
     totals = F.count("*").alias("cars"), F.count_if(F.col("status") == "ok").alias("priced")
     counts = record(store_scores(scored, work.folder).agg(*totals))
     return _outcome(counts["cars"], f"{counts['priced']} cars priced", given)

@@ -56,10 +56,13 @@ class ChangeWatch:
         if latest is None or datetime.fromisoformat(latest["requested_at"]) < at:
             self.requests.append({"requested_at": at, "reasons": reasons, "row_count": row_count})
 
-    def check(self, rows: DataFrame, times: Sequence[datetime], force: bool = False) -> DataFrame:
+    def check(
+        self, rows: DataFrame, times: Sequence[datetime], force: bool = False, defer: bool = False
+    ) -> DataFrame:
         """Make those of the ascending checks that are still due, and return all of them.
 
-        ``force`` makes the last one trigger whatever it finds.
+        ``force`` makes the last one trigger whatever it finds. With ``defer`` a change seen
+        during the cool-down triggers at the first check after it.
         """
         checked_at, state = self._resume()
         due = [time for time in times if checked_at is None or time > checked_at]
@@ -67,7 +70,8 @@ class ChangeWatch:
             raise ValueError(f"a forced check must be later than the last one, at {checked_at}")
         made = []
         for time, seen in zip(due, fingerprints_at(rows, *self._watched, due), strict=True):
-            check = check_for_change(state, seen, time, force=force and time == due[-1])
+            forced = force and time == due[-1]
+            check = check_for_change(state, seen, time, force=forced, defer=defer)
             state = check.state
             made.append((time, *seen, check.decision, check.reasons, state.last_trigger_at))
             if check.triggered:

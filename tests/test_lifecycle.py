@@ -1,6 +1,8 @@
 import pytest
 
 from forecourt.__main__ import main
+from forecourt.operators.gates import judge_versions
+from forecourt.operators.linear import LinearModel, Term
 from forecourt.plans import lifecycle
 from forecourt.plans.common_sql import HAS_ALL_FEATURES
 from forecourt.plans.feature_groups_sql import UPSERT_FEATURE_GROUP
@@ -52,10 +54,23 @@ def test_the_lifecycle_resumes_and_reacts_to_new_listings(spark, tmp_path, out,
 
     listing = stored_table("sf0.001", "listings").to_pylist()[0]
     add_rows(tmp_path, "listings", [{**listing, "listing_id": 1, "ingested_at": at(hours=1)}])
+    assert statuses(spark, folder, out, now=at(hours=2))[1:4] == ["up_to_date"] * 3
     assert statuses(spark, folder, out, now=at(hours=6)) == ["ran"] * 6
     assert ModelRegistry(spark, f"{out}/registry").state()["live"] == {"price_main": 2}
 
 
+def test_a_model_that_fails_on_held_out_rows_leaves_the_old_one_live(spark, out):
+    registry = ModelRegistry(spark, out)
+    for hour, (feature, test_r2) in enumerate([("car_age", 0.9), ("engine_cc", 0.2)]):
+        errors = {"row_count": 50, "mse": 100.0}
+        splits = {"train": {**errors, "r2": 0.99}, "test": {**errors, "r2": test_r2}}
+        model = LinearModel(0.0, (Term(feature, 1.0, 0.0, 1.0),))
+        registry.save("price_main", model, at(hours=hour), {"splits": splits})
+        versions = registry.versions()
+        registry.release(versions, judge_versions(versions, registry.test_errors))
+        assert registry.state()["live"] == {"price_main": 1}
+
+
 def test_no_stage_starts_after_one_that_has_nothing_to_hand_on(spark, empty):
     assert statuses(spark, empty) == ["stopped"] + ["not_started"] * 5
 
