@@ -1,6 +1,6 @@
 """Features derived from the raw fields of a car. Training and scoring share them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ def base_features(service_levels: Mapping[str, int]) -> dict[str, Column]:
     }
 
 
-def indicator_features(indicators: Mapping[str, tuple[str, str]]) -> dict[str, Column]:
+def indicator_features(indicators: Mapping[str, Sequence[str]]) -> dict[str, Column]:
     """A 0/1 column for each entry of indicator name -> (field, category)."""
     return {
         name: F.col(field).eqNullSafe(category).cast("int")
@@ -55,7 +55,15 @@ def indicator_features(indicators: Mapping[str, tuple[str, str]]) -> dict[str, C
 
 
 def request_features(
-    indicators: Mapping[str, tuple[str, str]] = cars.INDICATORS,
+    indicators: Mapping[str, Sequence[str]] = cars.INDICATORS,
 ) -> dict[str, Column]:
-    """The features of a submitted car. The indicators are fixed, never fitted on requests."""
-    return base_features(cars.REQUEST_SERVICE_LEVELS) | indicator_features(indicators)
+    """The features of a submitted car. The indicators are fixed, never fitted on requests.
+
+    Those of categories that the service doesn't accept are always 0, and are left out.
+    """
+    possible = {
+        name: (field, category)
+        for name, (field, category) in indicators.items()
+        if category in cars.ACCEPTED_VALUES[field]
+    }
+    return base_features(cars.REQUEST_SERVICE_LEVELS) | indicator_features(possible)

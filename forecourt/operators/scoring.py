@@ -4,9 +4,9 @@ Validation and pricing are plain projections, so they run alike on tables and on
 and a bad car can't affect another.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt import cars
@@ -17,6 +17,8 @@ from forecourt.operators.joins import attach
 from forecourt.operators.linear import LinearModel
 from forecourt.operators.ordering import number_rows
 
+Indicators = Mapping[str, Sequence[str]]
+
 # Brand groups that warnings, confidence and insight tags refer to.
 LUXURY_BRANDS = ("BMW", "Tesla", "Volkswagen")
 COMMON_BRANDS = ("Chevrolet", "Ford", "Honda", "Toyota")
@@ -29,6 +31,8 @@ CONFIDENCE_RANGE = (0.1, 0.95)
 BASE_CONFIDENCE = 0.8
 PRICE_BAND = (0.9, 1.1)
 
+_OUTCOME = ("status", "predicted_price", "confidence")
+
 
 def _limits() -> dict[str, Column]:
     """Per field in alphabetical order, whether a car keeps its request limit."""
@@ -76,23 +80,40 @@ def confidence(price: Column) -> Column:
     return F.rint(F.greatest(lowest, F.least(highest, raw)) * 1000) / 1000
 
 
-def score(
-    submitted: DataFrame,
-    model: LinearModel,
-    indicators: Mapping[str, tuple[str, str]] = cars.INDICATORS,
-) -> DataFrame:
-    """Validate, then add ``status``, ``predicted_price``, ``confidence`` and ``model_id``.
+def outcome(price: Column) -> dict[str, Column]:
+    """The ``status``, ``predicted_price`` and ``confidence`` of a validated car at a price.
 
     An invalid car gets status 'error' and zeros.
     """
     valid = F.col("valid")
-    price = F.when(valid, model.price(request_features(indicators))).otherwise(0.0)
-    trust = F.when(valid, confidence(F.col("predicted_price"))).otherwise(0.0)
-    return (
-        validate(submitted)
-        .withColumns({"status": F.when(valid, "ok").otherwise("error"), "predicted_price": price})
-        .withColumns({"confidence": trust, "model_id": F.lit(model.model_id).cast("bigint")})
-    )
+    return {
+        "status": F.when(valid, "ok").otherwise("error"),
+        "predicted_price": F.when(valid, price).otherwise(0.0),
+        "confidence": F.when(valid, confidence(price)).otherwise(0.0),
+    }
+
+
+def _offer(model: LinearModel, indicators: Indicators) -> dict[str, Column]:
+    price = F.when(F.col("valid"), model.price(request_features(indicators)))
+    return {"predicted_price": price, "model_id": F.lit(model.model_id).cast("bigint")}
+
+
+def score(
+    submitted: DataFrame, model: LinearModel, indicators: Indicators = cars.INDICATORS
+) -> DataFrame:
+    """Validate, then add the model's ``outcome`` and ``model_id``."""
+    priced = validate(submitted).withColumns(_offer(model, indicators))
+    return priced.withColumns(outcome(F.col("predicted_price")))
+
+
+def score_by_each(
+    submitted: DataFrame, models: Mapping[str, tuple[LinearModel, Indicators]]
+) -> DataFrame:
+    """Like ``score``, but a row for each car and ``model_name``, from one pass over the cars."""
+    offers = [F.struct(F.lit(name), *_offer(*model).values()) for name, model in models.items()]
+    layout = "array<struct<model_name:string,predicted_price:double,model_id:bigint>>"
+    priced = validate(submitted).select("*", F.inline(F.array(*offers).cast(layout)))
+    return priced.withColumns(outcome(F.col("predicted_price")))
 
 
 def price_valid_cars(submitted: DataFrame, model: LinearModel) -> DataFrame:
@@ -143,40 +164,70 @@ def compare_with_market(priced: DataFrame, market: DataFrame, by: str = "brand")
     return compared.withColumn("standing", first_match(standing, "within"))
 
 
-def _answer() -> Column:
-    """What a response says about one scored car; ``row_id`` leads, as its sort key."""
+def _details() -> dict[str, Column]:
+    """What a response document says about a scored car besides its outcome."""
     derived = base_features(cars.REQUEST_SERVICE_LEVELS)
     shown = {name: value for name, value in derived.items() if name not in cars.CAR_TYPES}
-    return F.struct(
-        "row_id",
-        "status",
-        "predicted_price",
-        "confidence",
-        F.struct(F.col("validation").alias("status"), "errors", "warnings").alias("validation"),
-        F.struct(*named(shown)).alias("preprocessing"),
-    )
+    return {
+        "validation": F.struct(F.col("validation").alias("status"), "errors", "warnings"),
+        "preprocessing": F.struct(*named(shown)),
+    }
 
 
-def _responses(answers: DataFrame, *keys: str | Column) -> DataFrame:
-    return answers.groupBy(*keys).agg(
-        F.count("*").alias("total_cars"),
-        F.count_if(F.col("answer.confidence") > 0).alias("successful"),
-        F.count_if(F.col("answer.confidence") == 0).alias("failed"),
-        F.sort_array(F.collect_list("answer")).alias("predictions"),
-    )
+def _totals() -> dict[str, Column]:
+    return {
+        "total_cars": F.count("*"),
+        "successful": F.count_if(F.col("confidence") > 0),
+        "failed": F.count_if(F.col("confidence") == 0),
+    }
 
 
-def whole_responses(scored: DataFrame) -> DataFrame:
-    """One row per batch with its counts and the answers for its cars in submission order.
+def into_pages(scored: DataFrame, page_size: int) -> DataFrame:
+    """Add each car's ``page_no`` within its batch."""
+    numbered = number_rows(scored, ["batch_id"], ["row_id"], "position")
+    return numbered.withColumn("page_no", floor_div(F.col("position") - 1, page_size))
 
-    A batch becomes a single row and has to fit in one; ``paged_responses`` has no such limit.
+
+def responses(scored: DataFrame, keys: Sequence[str], first_index: Column) -> DataFrame:
+    """One row per response with its counts and the outcomes of its cars in submission order.
+
+    A response has to fit in a row, so nothing but the outcomes is gathered.
     """
-    return _responses(scored.select("batch_id", _answer().alias("answer")), "batch_id")
+    answers = F.sort_array(F.collect_list(F.struct("row_id", *_OUTCOME))).alias("predictions")
+
+    def entry(answer: Column, i: Column) -> Column:
+        index = (first_index + i).cast("int").alias("batch_index")
+        return F.struct(index, *(answer[name].alias(name) for name in _OUTCOME))
 
+    gathered = scored.groupBy(*keys).agg(*named(_totals()), answers)
+    return gathered.withColumn("predictions", F.transform("predictions", entry))
 
-def paged_responses(scored: DataFrame, page_size: int) -> DataFrame:
-    """Like ``whole_responses``, but a row per ``page_no`` of at most ``page_size`` cars."""
-    answers = scored.select("batch_id", "row_id", _answer().alias("answer"))
-    numbered = number_rows(answers, ["batch_id"], ["row_id"], "position")
-    page_no = floor_div(F.col("position") - 1, page_size).alias("page_no")
-    return _responses(numbered, "batch_id", page_no)
+
+def response_text(
+    scored: DataFrame, keys: Sequence[str], first_index: Column, about_model: Column
+) -> DataFrame:
+    """A piece of text per car; in their order the pieces make a line of JSON per response.
+
+    The counts come last in a document, so no response is ever held in memory.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("row_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {name: value.over(so_far) for name, value in _totals().items()}
+    placed = scored.select(*keys, "row_id", *_OUTCOME, *named(_details())).withColumns(
+        running | {"is_last": F.lead("row_id").over(in_order).isNull()}
+    )
+
+    def members(*columns: Column | str) -> Column:
+        text = F.to_json(F.struct(*columns), {"ignoreNullFields": "false", "timeZone": "UTC"})
+        return F.substr(text, F.lit(2), F.length(text) - 2)
+
+    index = (first_index + F.col("total_cars") - 1).alias("batch_index")
+    answer = F.struct(index, "row_id", *_OUTCOME, *_details())
+    head = F.format_string('{%s,"predictions":[', members(*keys, about_model.alias("model")))
+    return placed.select(
+        F.concat(
+            F.when(F.col("total_cars") == 1, head).otherwise(""),
+            F.to_json(answer, {"ignoreNullFields": "false"}),
+            F.when(F.col("is_last"), F.format_string("],%s}\n", members(*running))).otherwise(","),
+        ).alias("value")
+    )

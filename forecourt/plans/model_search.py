@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -59,9 +60,21 @@ def _publish(
     return table.replace(local_frame(spark, board, _LEADERBOARD_SCHEMA), metadata=about).read()
 
 
-def load_leader(spark: SparkSession, out_dir: str) -> PipelineModel:
-    """The best model of the last search in a folder; it adds a ``prediction`` to feature rows."""
-    return PipelineModel.load(Table(spark, f"{out_dir}/leaderboard").metadata()["model_path"])
+class Leader(NamedTuple):
+    """A saved winner. Its ``model`` adds a ``prediction`` to rows that have its ``features``."""
+
+    name: str
+    features: Sequence[str]
+    model: PipelineModel
+
+
+def load_leader(spark: SparkSession, out_dir: str) -> Leader:
+    """The best model of the last search in a folder. Fails if there was none."""
+    about = Table(spark, f"{out_dir}/leaderboard").metadata()
+    if not about:
+        raise FileNotFoundError(f"no leaderboard in {out_dir}")
+    model = PipelineModel.load(about["model_path"])
+    return Leader(about["leader"], model.stages[0].getInputCols(), model)
 
 
 def model_leaderboard(

@@ -13,7 +13,6 @@ from forecourt.frames import Record, local_frame, materialize, record, records
 from forecourt.functions import verdicts
 from forecourt.functions.clock import DAY
 from forecourt.functions.columns import labels
-from forecourt.functions.numeric import missing_cells
 from forecourt.operators import checks, predictions
 from forecourt.operators.ordering import number_rows, top_per_group
 from forecourt.operators.sampling import fixed_sample
@@ -61,6 +60,15 @@ def monitoring_baseline(
     return reference.read()
 
 
+def stored_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """The reference rows that ``monitoring_baseline`` wrote. Fails if there are none.
+
+    They are training rows and have no served price, so they show drift in the data only.
+    """
+    rows = Table(spark, f"{folder}/reference", "csv").read()
+    return rows.withColumn(cars.SERVED_PRICE, F.lit(None).cast("double"))
+
+
 class _Findings(NamedTuple):
     """A test per column, a comparison per error metric, and the current missing cells."""
 
@@ -81,14 +89,11 @@ def _examine(reference: DataFrame, current: DataFrame) -> _Findings:
         counts = run_together(spark, partial(count, reference), partial(count, current))
         return records(CAR_DRIFT.test(*counts))
 
-    def count_missing() -> int:
-        missing = F.sum(missing_cells(current, CAR_DRIFT.columns))
-        return record(current.agg(missing.alias("cells")))["cells"] or 0
-
     def compare_errors() -> list[Record]:
         return records(compare_served_errors(reference, current))
 
-    return _Findings(*run_together(spark, test_columns, compare_errors, count_missing))
+    tests, metrics, row_count = run_together(spark, test_columns, compare_errors, current.count)
+    return _Findings(tests, metrics, sum(row_count - test["current_count"] for test in tests))
 
 
 def _judge(spark: SparkSession, found: _Findings, may_retrain: bool) -> DataFrame:
@@ -153,7 +158,8 @@ class Monitor:
         per_column = local_frame(
             self._spark,
             [(now, *test.values()) for test in found.tests],
-            "checked_at timestamp, feature string, test string, "
+            "checked_at timestamp, feature string, test_name string, reference_count long, "
+            "current_count long, reference_share double, current_share double, "
             "statistic double, p_value double, drifted boolean",
         )
         self.column_log.append(per_column, token=token)
@@ -179,18 +185,21 @@ def monitoring_run(
     *,
     now: datetime = cars.NOW,
     current_paths: Sequence[str] = (),
+    baseline: str | None = None,
 ) -> DataFrame:
     """Test data and model drift, grade the model's health and decide on retraining.
 
     The current rows come from the first of the Parquet ``current_paths`` that has any, and
-    otherwise from the current side of the monitored cars.
+    otherwise from the current side of the monitored cars. The reference is their other side, or
+    what ``monitoring_baseline`` stored in the folder ``baseline``.
     """
     sources = {path: partial(spark.read.parquet, path) for path in current_paths}
     sources["monitored_cars"] = partial(monitored_side, spark, data_dir, "current")
+    read_reference = partial(monitored_side, spark, data_dir, "reference")
     (source, current), reference, trained_at = run_together(
         spark,
         partial(first_available, sources),
-        partial(monitored_side, spark, data_dir, "reference"),
+        partial(stored_baseline, spark, baseline) if baseline else read_reference,
         partial(last_trained_at, spark, data_dir),
     )
     monitor = Monitor(spark, output_dir(spark, "monitoring", out_dir))

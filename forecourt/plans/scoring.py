@@ -1,4 +1,6 @@
-"""Jobs that validate and price submitted cars with the newest stored model."""
+"""Jobs that validate and price submitted cars with a stored model."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from forecourt.plans.cleaning import LISTING_CLEANING
 from forecourt.session import output_dir, run_together
 from forecourt.sources.catalog import read_table
 from forecourt.sources.json_requests import MAX_BATCH_CARS, parse_requests
-from forecourt.sources.registry import newest_model, newest_version
+from forecourt.sources.registry import MODEL_NAME, newest_model, newest_version, serving_model
 from forecourt.sources.tables import Table
 
 
@@ -45,23 +47,44 @@ def validate_cars(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return validated.select("row_id", F.col("validation").alias("status"), "errors", "warnings")
 
 
-def store_scores(scored: DataFrame, folder: str) -> DataFrame:
-    """Replace the stored results and the quarantine of failed cars; return the results."""
+def store_scores(
+    scored: DataFrame,
+    folder: str,
+    priced_by: Sequence[str] = ("model_id",),
+    validated: DataFrame | None = None,
+) -> DataFrame:
+    """Replace the stored results and the quarantine of failed cars; return the results.
+
+    ``validated`` has each car once, in case ``scored`` has it once per model.
+    """
     spark = scored.sparkSession
     results, quarantine = Table(spark, f"{folder}/scores"), Table(spark, f"{folder}/failed_cars")
-    key, outcome = ["row_id", "batch_id"], ["status", "predicted_price", "confidence", "model_id"]
-    failed = scored.where("NOT valid").select(*key, *cars.CAR_TYPES, "errors")
+    key, outcome = ["row_id", "batch_id"], ["status", "predicted_price", "confidence"]
+    failed = (scored if validated is None else validated).where("NOT valid")
     run_together(
         spark,
-        lambda: results.replace(scored.select(*key, *outcome)),
-        lambda: quarantine.replace(failed),
+        lambda: results.replace(scored.select(*key, *outcome, *priced_by)),
+        lambda: quarantine.replace(failed.select(*key, *cars.CAR_TYPES, "errors")),
     )
     return results.read()
 
 
-def batch_score_cars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Price every submitted car and give a confidence; a bad car fails alone."""
-    scored = scoring.score(read_table(spark, data_dir, "batch_cars"), newest_model(spark, data_dir))
+def batch_score_cars(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    registry: str | None = None,
+    model_name: str = MODEL_NAME,
+    pointer: str = "live",
+) -> DataFrame:
+    """Price every submitted car and give a confidence; a bad car fails alone.
+
+    The model is the newest of ``price_models``, or with ``registry`` the one that its 'live'
+    or 'current' ``pointer`` names.
+    """
+    model = serving_model(spark, data_dir, registry, model_name, pointer)
+    scored = scoring.score(read_table(spark, data_dir, "batch_cars"), *model)
     return store_scores(scored, output_dir(spark, "score", out_dir)).drop("model_id")
 
 
@@ -74,17 +97,9 @@ def align_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _deliver(
-    responses: DataFrame, version: ModelVersion, first_index: Column, folder: str
+    scored: DataFrame, keys: Sequence[str], first_index: Column, version: ModelVersion, folder: str
 ) -> DataFrame:
-    """Write each response as a JSON document, and return it without the details."""
-
-    def answers(*fields: str) -> Column:
-        def entry(answer: Column, i: Column) -> Column:
-            index = (first_index + i).cast("int").alias("batch_index")
-            return F.struct(index, *(answer[name].alias(name) for name in fields))
-
-        return F.transform("predictions", entry)
-
+    """Write each response as a line of JSON, and return it without the details."""
     about_model = {
         "model_id": version.model.model_id,
         "model_name": version.name,
@@ -92,12 +107,9 @@ def _deliver(
         "feature_count": len(version.model.terms),
     }
     model = F.struct(*named({name: F.lit(value) for name, value in about_model.items()}))
-    outcome = ("status", "predicted_price", "confidence")
-    detailed = answers("row_id", *outcome, "validation", "preprocessing")
-    responses = materialize(responses)
-    documents = responses.withColumns({"predictions": detailed, "model": model})
-    Table(responses.sparkSession, f"{folder}/responses", "json").replace(documents)
-    return responses.withColumn("predictions", answers(*outcome))
+    documents = Table(scored.sparkSession, f"{folder}/responses", "text")
+    documents.replace(scoring.response_text(scored, keys, first_index, model))
+    return scoring.responses(scored, keys, first_index)
 
 
 def batch_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -105,7 +117,7 @@ def batch_responses(spark: SparkSession, data_dir: str, out_dir: str | None = No
     version = newest_version(spark, data_dir)
     scored = scoring.score(read_table(spark, data_dir, "batch_cars"), version.model)
     folder = output_dir(spark, "responses", out_dir)
-    return _deliver(scoring.whole_responses(scored), version, F.lit(0), folder)
+    return _deliver(scored, ["batch_id"], F.lit(0), version, folder)
 
 
 def batch_response_pages(
@@ -118,8 +130,8 @@ def batch_response_pages(
     """Assemble the responses in pages, so that a batch of any size can be answered."""
     version = newest_version(spark, data_dir)
     scored = scoring.score(read_table(spark, data_dir, "batch_cars"), version.model)
-    pages, folder = scoring.paged_responses(scored, page_size), output_dir(spark, "pages", out_dir)
-    return _deliver(pages, version, F.col("page_no") * page_size, folder)
+    pages, folder = scoring.into_pages(scored, page_size), output_dir(spark, "pages", out_dir)
+    return _deliver(pages, ["batch_id", "page_no"], F.col("page_no") * page_size, version, folder)
 
 
 def _priced_cars(spark: SparkSession, data_dir: str) -> DataFrame:

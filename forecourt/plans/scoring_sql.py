@@ -32,6 +32,7 @@ FROM (SELECT request_id, generate_subscripts(batch, 1)::INT - 1 AS batch_index,
         AND len([item FOR item IN batch IF json_type(item) = 'OBJECT']) = len(batch))
 """
 
+_WITH_NEWEST = f"CROSS JOIN ({NEWEST_MODEL})"
 _LIMITS = {
     **{field: f"BETWEEN {low} AND {high}" for field, (low, high) in cars.ACCEPTED_RANGES.items()},
     **{field: f"IN {values}" for field, values in cars.ACCEPTED_VALUES.items()},
@@ -51,20 +52,20 @@ FROM (SELECT row_id, {_ERRORS} AS errors,
 """
 
 
-def _valid_cars_by_terms(submitted: str) -> str:
+def _valid_cars_by_terms(submitted: str, models: str = _WITH_NEWEST) -> str:
     indicators = (f"{c} = '{value}' AS {name}" for name, (c, value) in cars.INDICATORS.items())
     return f"""
     (SELECT *, 2025 - make_year AS car_age, accidents_reported > 0 AS has_accident,
             CASE service_history WHEN 'Partial Service History' THEN 1
                  WHEN 'Full Service History' THEN 2 ELSE 0 END AS service_history_encoded,
             {", ".join(indicators)}
-     FROM {submitted} WHERE {_ERRORS} = []),
-    (FROM ({NEWEST_MODEL}) LEFT JOIN model_terms USING (model_id))
+     FROM {submitted} WHERE {_ERRORS} = [])
+    {models} LEFT JOIN model_terms USING (model_id)
     """
 
 
-def scored_cars(submitted: str, key: str) -> str:
-    """The cars of a table with their status, price and confidence."""
+def scored_cars(submitted: str, key: str, models: str = _WITH_NEWEST) -> str:
+    """The cars of a table with their status, price and confidence under the joined ``models``."""
     return f"""
     SELECT s.*, CASE WHEN price IS NULL THEN 'error' ELSE 'ok' END AS status,
            coalesce(price, 0) AS predicted_price,
@@ -77,7 +78,7 @@ def scored_cars(submitted: str, key: str) -> str:
            )) END::DOUBLE AS confidence
     FROM {submitted} s LEFT JOIN (
         SELECT {key}, intercept + coalesce(sum(coef * {SCALED_INPUT}), 0) AS price
-        FROM {_valid_cars_by_terms(submitted)} GROUP BY {key}, intercept
+        FROM {_valid_cars_by_terms(submitted, models)} GROUP BY {key}, intercept
     ) USING ({key})
     """
 

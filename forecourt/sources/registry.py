@@ -1,27 +1,29 @@
 """Stored linear models: the catalogue tables that jobs read, and the registry they write."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt import cars
 from forecourt.frames import Record, ddl, local_frame, record, records
+from forecourt.functions.clock import EPOCH
 from forecourt.operators.gates import ModelVersion, ReleaseVerdict
-from forecourt.operators.linear import LinearModel, Term
+from forecourt.operators.linear import Errors, LinearModel, Term
 from forecourt.sources.catalog import TABLE_TYPES, EmptySourceError, read_table
 from forecourt.sources.storage import Journal
 
+MODEL_NAME = "price_main"
 # Models are parameters of a job and are fetched as such; this is far beyond any catalogue.
 MAX_TERMS = 1_000_000
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-
 
 def _as_time(micros: int) -> datetime:
-    return _EPOCH + timedelta(microseconds=micros)
+    return EPOCH + timedelta(microseconds=micros)
 
 
 def _versions(models: DataFrame, terms: DataFrame) -> list[ModelVersion]:
@@ -94,6 +96,22 @@ def _from_record(stored: Record) -> ModelVersion:
     return ModelVersion(stored["name"], created_at, stored["train_status"], model)
 
 
+class Servable(NamedTuple):
+    """A model, and the indicators by which cars must be encoded for it."""
+
+    model: LinearModel
+    indicators: Mapping[str, Sequence[str]] = cars.INDICATORS
+
+
+def serving_model(
+    spark: SparkSession, data_dir: str, registry: str | None, name: str, pointer: str
+) -> Servable:
+    """What a pointer of a ``registry`` names; without one, the newest of ``price_models``."""
+    if registry is None:
+        return Servable(newest_model(spark, data_dir))
+    return ModelRegistry(spark, registry).servable(name, pointer)
+
+
 class ModelRegistry:
     """Retained versions with their terms and metrics, and two pointers per model name.
 
@@ -123,6 +141,20 @@ class ModelRegistry:
         stored = self.entry(name, pointer)
         return model_from_record(stored) if stored else None
 
+    def servable(self, name: str, pointer: str = "live") -> Servable:
+        """The model that a pointer names, with its vocabulary. Fails if there is none."""
+        stored = self.entry(name, pointer)
+        if stored is None:
+            raise EmptySourceError(f"there is no {pointer} version of the model {name}")
+        own = stored.get("details", {}).get("indicators", {})
+        return Servable(model_from_record(stored), cars.INDICATORS | own)
+
+    def test_errors(self, model: LinearModel) -> Errors:
+        """The errors on held-out rows that were saved with a version, if any."""
+        stored = next(v for v in self.state()["versions"] if v["model_id"] == model.model_id)
+        test = stored.get("details", {}).get("splits", {}).get("test")
+        return Errors(test["row_count"], test["mse"], test["r2"]) if test else Errors(0)
+
     def trained_for(self, request: str) -> LinearModel | None:
         """The model that was saved in answer to a training request, if any."""
         found = (stored for stored in self.state()["versions"] if stored.get("request") == request)

@@ -17,6 +17,21 @@ def complete_cars(folder, sql: str = COMPLETE_CARS):
     return table["car_id"].to_numpy(), matrix(table, cars.FEATURES), table[cars.LABEL].to_numpy()
 
 
+def request_features(submitted, names, indicators=cars.INDICATORS) -> np.ndarray:
+    """The named features of cars as they were handed in."""
+    levels = {"Partial Service History": 1, "Full Service History": 2}
+
+    def features(car):
+        return car | {
+            "car_age": 2025 - car["make_year"],
+            "has_accident": car["accidents_reported"] > 0,
+            "service_history_encoded": levels.get(car["service_history"], 0),
+            **{name: car[field] == value for name, (field, value) in indicators.items()},
+        }
+
+    return np.array([[car[name] for name in names] for car in map(features, submitted)], float)
+
+
 def slopes(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(x - x.mean(axis=0), y - y.mean(), rcond=1e-11)[0]
 

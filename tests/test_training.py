@@ -10,7 +10,7 @@ from forecourt.functions.splits import hashed_fold
 from forecourt.operators import gates
 from forecourt.operators.candidates import ENSEMBLE, search_candidates, train_candidates
 from forecourt.operators.moments import complete_rows
-from forecourt.plans import model_search, offline, training
+from forecourt.plans import handover, model_search, offline, scoring, training
 from forecourt.plans.feature_groups import CAR_VIEW
 from forecourt.plans.ingestion_sql import EXPORTED_LISTINGS
 from forecourt.sources.catalog import SchemaError, read_table
@@ -136,9 +136,19 @@ def test_the_leaderboard_ranks_by_held_out_error(spark, medium, out):
         assert row["r2"] > attainable - (0.05 if row["candidate"] == "linear" else 0.25)
     gains = Table(spark, f"{out}/leaderboard").metadata()["feature_importances"]["random_forest"]
     assert max(gains, key=gains.get) == "car_age"
-    leader = model_search.load_leader(spark, out)
+    leader = model_search.load_leader(spark, out).model
     assert rmse_of(leader, held_out(spark, medium)) == pytest.approx(board[0]["rmse"])
 
+    scored = by_key(handover.score_with_leader(spark, medium, search=out), "row_id")
+    plain = by_key(scoring.batch_score_cars(spark, medium), "row_id", "status")
+    assert {number: row["status"] for number, row in scored.items()} == plain
+    assert {row["candidate"] for row in scored.values()} == {board[0]["candidate"]}
+    submitted = rows_of(run_sql(medium, "FROM batch_cars"))
+    priced = [car for car in submitted if plain[car["row_id"]] == "ok"]
+    expected = brute_force.predict(x, y, brute_force.request_features(priced, cars.FEATURES))
+    gaps = [scored[car["row_id"]]["predicted_price"] for car in priced] - expected
+    assert np.median(np.abs(gaps)) < board[0]["rmse"] / 5
+
 
 def test_the_ensemble_keeps_up_with_its_best_member(spark, medium, out):
     searched = model_search.stacked_ensemble_search(spark, medium, out, max_models=3)
