@@ -1,4 +1,4 @@
-"""Alerts on time series: conditions that must hold for a while, and silences."""
+"""Alerts on time series: conditions that must hold for a while, silences, and incidents."""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -6,8 +6,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.frames import materialize
 from forecourt.functions.clock import HOUR, micros, micros_between, period_no, shifted
 from forecourt.functions.columns import holds
+from forecourt.operators.joins import attach
+from forecourt.operators.ordering import running_totals
 
 # A series is searched for runs in blocks of this length, each on its own.
 BLOCK = HOUR
@@ -94,3 +97,27 @@ def silences(spans: DataFrame, keys: Sequence[str], quiet: timedelta, now: datet
         )
         .where(F.col("fired_at") < F.coalesce("resolved_at", F.lit(now)))
     )
+
+
+def into_incidents(alerts: DataFrame, rule: str) -> DataFrame:
+    """Add to each alert its incident's ``started_at``, ``ended_at`` and ``peak_firing``.
+
+    An incident is an unbroken stretch in which some alert of a ``rule`` fires, from ``fired_at``
+    up to ``resolved_at`` or for ever. A running sum over the moments of change counts the alerts
+    that fire, so a rule that has most of the alerts is still spread over many tasks.
+    """
+    change = F.expr("stack(2, fired_at, 1, resolved_at, -1) AS (moment, change)")
+    moments = alerts.select(rule, change).dropna().groupBy(rule, "moment")
+    netted = moments.agg(F.sum("change").alias("change"))
+    firing = F.col("change_upto")
+    counted = running_totals(netted, [rule], ["moment"], ["change"])
+    opens = counted.withColumn("opens", (firing == F.col("change")).cast("int"))
+    numbered = materialize(running_totals(opens, [rule], ["moment"], ["opens"]))
+    incident = [rule, "opens_upto"]
+    extents = numbered.groupBy(*incident).agg(
+        F.min("moment").alias("started_at"),
+        F.max(F.when(firing == 0, F.col("moment"))).alias("ended_at"),
+        F.max(firing).alias("peak_firing"),
+    )
+    starts = numbered.select(*incident, F.col("moment").alias("fired_at"))
+    return attach(alerts, attach(starts, extents, incident).drop("opens_upto"), [rule, "fired_at"])

@@ -91,17 +91,24 @@ def describe_cleaning(fitted: cleaning.Cleaning) -> Record:
 
 
 def clean_listings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, outliers: str = "sequential"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    outliers: str = "sequential",
+    source: str | None = None,
+    source_format: str = "parquet",
 ) -> DataFrame:
     """Fill gaps, drop copies, remove outliers and apply the business rules.
 
     Writes the cleaned table and a report. ``outliers`` may also be 'single_pass' or
-    'approximate', which read the rows less often.
+    'approximate', which read the rows less often. The listings come from ``source`` if given.
     """
     folder = output_dir(spark, "clean", out_dir)
     cleaned = Table(spark, f"{folder}/clean_listings")
     rules = replace(LISTING_CLEANING, outliers=outliers)
-    fitted = cleaning.fit_cleaning(read_table(spark, data_dir, "listings"), rules)
+    listings = read_table(spark, data_dir, "listings", source_format, source)
+    fitted = cleaning.fit_cleaning(listings, rules)
     _, report = run_together(
         spark, lambda: cleaned.replace(fitted.rows()), lambda: describe_cleaning(fitted)
     )

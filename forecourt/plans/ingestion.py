@@ -1,5 +1,6 @@
 """Jobs that bring listings in, and notice when they change."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
@@ -8,18 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import cars
-from forecourt.frames import local_frame, union_all
+from forecourt.frames import local_frame, records, union_all
 from forecourt.functions.clock import HOUR, utc_date
+from forecourt.functions.columns import labels
 from forecourt.functions.numeric import deviation, finite
 from forecourt.operators.fingerprint import content_hash, statistics_hash
+from forecourt.operators.profiling import rule_violations
 from forecourt.plans.profiling import RANGE_RULES
 from forecourt.session import output_dir, run_together
 from forecourt.sources import csv_exports
 from forecourt.sources.catalog import TABLE_TYPES, read_table, scan
 from forecourt.sources.change_watch import ChangeWatch
 from forecourt.sources.snapshot import Snapshot
+from forecourt.sources.storage import Journal
+from forecourt.sources.tables import Table
 from forecourt.streaming.ingestion import ExportIngestion
 
+log = logging.getLogger(__name__)
+
 LOAD_TIMES = (cars.NOW - 36 * HOUR, cars.NOW - 18 * HOUR, cars.NOW)
 
 
@@ -68,9 +75,38 @@ def ingest_export_folder(
     return job.catch_up(csv_exports.stream_folder(spark, data_dir))
 
 
-def listings_as_of(spark: SparkSession, data_dir: str, time: datetime) -> DataFrame:
+def ingest_document_folder(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, source_format: str = "json"
+) -> DataFrame:
+    """Load the listings that a document store has exported to a folder into a typed table.
+
+    Each row names the range rules that it breaks; it is warned about but stays. A report
+    describes the source.
+    """
+    folder = output_dir(spark, "documents", out_dir)
+    documents = read_table(spark, data_dir, "listings", source_format, path=data_dir)
+    broken = labels({name: ~rule.met() for name, rule in RANGE_RULES.items()})
+    table = Table(spark, f"{folder}/listings").replace(documents.withColumn("broken_rules", broken))
+    rules = records(rule_violations(table.read(), RANGE_RULES))
+    for rule in rules:
+        if not rule["passed"]:
+            log.warning("%d listings break the rule %s", rule["violations"], rule["rule_name"])
+    source = {"location": data_dir, "format": source_format, "fields": documents.columns}
+    report = {**source, "document_count": rules[0]["row_count"], "range_rules": rules}
+    Journal(spark, f"{folder}/report").append(report)
+    return table.read()
+
+
+def listings_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    time: datetime,
+    source_format: str = "parquet",
+    source: str | None = None,
+) -> DataFrame:
     """The listings that had arrived by a time."""
-    return read_table(spark, data_dir, "listings").where(F.col("ingested_at") <= time)
+    listings = read_table(spark, data_dir, "listings", source_format, source)
+    return listings.where(F.col("ingested_at") <= time)
 
 
 def load_listings_snapshot(
@@ -80,17 +116,21 @@ def load_listings_snapshot(
     *,
     times: Sequence[datetime] = LOAD_TIMES,
     clear: bool = False,
+    source: str | None = None,
+    source_format: str = "parquet",
 ) -> DataFrame:
     """Load and validate the listings at each time, reusing a snapshot under a day old.
 
-    With ``clear`` a snapshot from an earlier run is not used.
+    With ``clear`` a snapshot from an earlier run is not used. The listings come from ``source``
+    if it is given.
     """
     snapshot = Snapshot(spark, f"{output_dir(spark, 'load', out_dir)}/snapshot", RANGE_RULES)
     if clear:
         snapshot.clear()
     loads = []
     for time in times:
-        load = snapshot.load(partial(listings_as_of, spark, data_dir, time), time)
+        read = partial(listings_as_of, spark, data_dir, time, source_format, source)
+        load = snapshot.load(read, time)
         loads.append((time, load.origin, load.snapshot_at, load.row_count, load.flagged_rows))
     schema = "load_at timestamp, origin string, snapshot_at timestamp, row_count long"
     return local_frame(spark, loads, f"{schema}, flagged_rows long")

@@ -145,11 +145,21 @@ def conform(df: DataFrame, types: Mapping[str, str], what: str) -> DataFrame:
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, table: str, file_format: str = "parquet", **options: str
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    file_format: str = "parquet",
+    path: str | None = None,
 ) -> DataFrame:
-    """The file or folder ``<data_dir>/<table>.<file_format>``, in its declared schema."""
-    stored = spark.read.load(f"{data_dir}/{table}.{file_format}", file_format, **options)
-    return conform(stored, TABLE_TYPES[table], table)
+    """A table in its declared schema, from ``path`` or else ``<data_dir>/<table>.<file_format>``.
+
+    CSV files need a header. JSON is a document per line, as a document store exports it: an
+    absent member is null, other members are dropped, and a damaged document fails the read.
+    """
+    path, types = path or f"{data_dir}/{table}.{file_format}", TABLE_TYPES[table]
+    if file_format == "json":
+        return spark.read.json(path, ddl(types), mode="FAILFAST", lineSep="\n", encoding="UTF-8")
+    return conform(spark.read.load(path, file_format, header=True, escape='"'), types, table)
 
 
 def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:

@@ -1,14 +1,19 @@
 """CSV exports, the snapshot and change detection. The broken exports are made up for the tests."""
 
+import json
+
 import pytest
 
 from forecourt import cars
 from forecourt.plans import ingestion
+from forecourt.plans.cleaning import clean_listings
+from forecourt.plans.cleaning_sql import CLEAN_LISTINGS
 from forecourt.plans.ingestion_sql import EXPORTED_LISTINGS
 from forecourt.plans.profiling import RANGE_RULES
 from forecourt.sources import csv_exports
 from forecourt.sources.catalog import SchemaError, read_table
 from forecourt.sources.snapshot import Snapshot
+from forecourt.sources.storage import Journal
 from forecourt.streaming.ingestion import ExportIngestion
 from tests.support import (
     NAN,
@@ -69,6 +74,34 @@ def test_bad_files_and_lines_are_quarantined_and_no_file_loads_twice(spark, tmp_
     }
 
 
+def test_equal_file_names_in_different_folders_get_different_ids(spark, tmp_path):
+    landing = tmp_path / "with space"
+    for folder, name in [("", "1.csv"), ("", "01.csv"), ("mon", "1.csv"), ("tue", "1.csv")]:
+        write_export(landing / folder, name, HEADER, LINE)
+    found = by_key(ingestion.ingest_export_folder(spark, str(landing)), "file_id")
+    assert len(found) == 4 and 1 in found
+
+
+def test_the_audit_reads_the_archive_once_and_shuffles_no_lines(spark, small):
+    plan = physical_plan(ingestion.file_schema_check(spark, small))
+    assert plan.count("FileScan") == 1
+    assert "Exchange" not in plan[plan.index("partial_count") : plan.index("Generate")]
+
+
+def test_documents_load_exactly_and_feed_the_other_jobs(spark, small, tmp_path, out):
+    listings = rows_of(stored_table("sf0.001", "listings"))
+    members = [{k: v for k, v in reversed(row.items()) if v is not None} for row in listings]
+    documents = [json.dumps({"_id": "x", **row}, default=str) for row in members]
+    export = tmp_path / "export"
+    write_export(export, "a.json", *documents[:300])
+    write_export(export, "b.json", *documents[300:])
+    loaded = ingestion.ingest_document_folder(spark, str(export), out)
+    assert_same_rows(loaded.drop("broken_rules"), listings)
+    assert Journal(spark, f"{out}/report").latest()["document_count"] == len(listings)
+    cleaned = clean_listings(spark, "unused", source=str(export), source_format="json")
+    assert_same_rows(cleaned, run_sql(small, CLEAN_LISTINGS))
+
+
 def test_a_file_read_in_many_blocks_keeps_its_line_numbers(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", "2000")
     lines = [LINE.replace("1500", str(number)) if number % 7 else "" for number in range(2, 400)]
