@@ -5,7 +5,7 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 from typing import Any
 
@@ -49,11 +49,11 @@ def _add_job(commands: Any, name: str, job: Job) -> None:
     command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def run_command(program: str, jobs: Mapping[str, Job], arguments: Sequence[str] | None) -> None:
     """Run the job that the arguments name, and print or save its result."""
-    parser = argparse.ArgumentParser(prog="forecourt", description="Run a job on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         _add_job(commands, name, job)
     options = vars(parser.parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
@@ -67,5 +67,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show, truncate=60)
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one of the pricing service's jobs."""
+    run_command("forecourt", all_jobs(), arguments)
+
+
 if __name__ == "__main__":
     main()

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,12 +19,18 @@ def _is_job(function: Callable) -> bool:
     return positional and spec.annotations.get("return") is DataFrame
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public jobs that a module defines, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
+    }
+
+
 def all_jobs() -> dict[str, Job]:
     """Every public job by name."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == found.name and not name.startswith("_") and _is_job(function):
-                jobs[name] = function
+        jobs |= jobs_in(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from forecourt.sources.tables import Table
 from tests.support import JOBS, assert_same_rows, physical_plan, restatement, run_sql
 
 CASES = [
@@ -10,14 +11,27 @@ CASES = [
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(rows):
+    plan = physical_plan(rows)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    return rows
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Checks the plan of every table write, which a job that returns its table would hide."""
+    stage = Table.stage
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "stage", lambda table, rows: stage(table, assert_scalable(rows)))
+        yield
+
+
 @pytest.fixture(scope="module")
-def comparisons(spark, side_by_side, small, awkward, empty):
+def comparisons(spark, checked_writes, side_by_side, small, awkward, empty):
     folders = {"small": small, "awkward": awkward, "empty": empty}
 
     def compare(name, tables):
-        result = JOBS[name](spark, folders[tables])
-        plan = physical_plan(result)
-        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+        result = assert_scalable(JOBS[name](spark, folders[tables]))
         assert_same_rows(result, run_sql(folders[tables], restatement(name)))
 
     return side_by_side("test_job_matches_its_sql", compare)
