@@ -24,15 +24,15 @@ from forecourt.llm.html_blocks import (
     MASTHEAD,
     Block,
     Element,
+    common_ancestor,
     text_blocks,
-    tree_distance,
 )
 from forecourt.llm.min_cut import source_side
 
 # The features of a block, with the log-odds of content that each adds before any training.
 PRIOR_WEIGHTS = {
-    "in_main": 5.0,
-    "in_furniture": -12.0,
+    "in_main": 6.0,
+    "in_furniture": -14.0,
     "beside_main": -6.0,
     "bias": -3.5,
     "log_words": 0.7,
@@ -48,23 +48,40 @@ _SIBLING_COST = 0.75
 _CAPACITY_UNITS = 1000
 
 
+def _regions(blocks: Sequence[Block]) -> list[str | None]:
+    """Whether each block lies in the main part, in furniture or in neither.
+
+    A form or the like around the whole page, other landmarks included, is only a wrapper.
+    Of the main part's own header, only the headings belong to the text.
+    """
+    elements = [block.element for block in blocks]
+    around_all = common_ancestor(elements[0], elements[-1]).furniture if elements else 0
+    has_landmarks = any(e.furniture > around_all or e.region == MAIN for e in elements)
+
+    def region(element: Element) -> str | None:
+        if element.furniture > (around_all if has_landmarks else 0):
+            return FURNITURE
+        if element.region == MASTHEAD:
+            return MAIN if element.tag in HEADINGS else FURNITURE
+        return element.region
+
+    return list(map(region, elements))
+
+
 def _features(blocks: Sequence[Block]) -> np.ndarray:
     """A row for each block, in the order of ``PRIOR_WEIGHTS``."""
+    placed = list(zip(blocks, _regions(blocks)))
     by_parent: Counter[Element | None] = Counter()
     by_region: Counter[str | None] = Counter()
-    for text, link_chars, element in blocks:
-        if element.region != FURNITURE:
+    for (text, link_chars, element), region in placed:
+        if region != FURNITURE:
             by_parent[element.box] += max(len(text) - link_chars, 0)
-            by_region[element.region] += max(len(text) - link_chars, 0)
+            by_region[region] += max(len(text) - link_chars, 0)
     # A landmark around next to nothing is a teaser, and says nothing about the rest.
     has_main = 10 * by_region[MAIN] > by_region[None]
     prose = max(by_parent.total(), 1)
     rows = []
-    for text, link_chars, element in blocks:
-        is_heading = element.tag in HEADINGS
-        region = element.region
-        if region == MASTHEAD:
-            region = MAIN if is_heading else FURNITURE
+    for (text, link_chars, element), region in placed:
         rows.append(
             (
                 region == MAIN,
@@ -75,7 +92,7 @@ def _features(blocks: Sequence[Block]) -> np.ndarray:
                 min(link_chars / len(text), 1.0),
                 text[-1] in ".!?。",
                 element.tag == "p",
-                is_heading,
+                element.tag in HEADINGS,
                 by_parent[element.box] / prose,
             )
         )
@@ -86,7 +103,8 @@ def _smoothness_edges(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]
     last_child: dict[Element | None, int] = {}
     for number, block in enumerate(blocks):
         if number:
-            steps = tree_distance(blocks[number - 1].element, block.element)
+            pair = blocks[number - 1].element, block.element
+            steps = pair[0].depth + pair[1].depth - 2 * common_ancestor(*pair).depth
             yield number - 1, number, round(_CAPACITY_UNITS * _ADJACENT_COST / max(steps, 1) ** 1.5)
         if block.element.box in last_child:
             yield last_child[block.element.box], number, round(_CAPACITY_UNITS * _SIBLING_COST)

@@ -43,7 +43,8 @@ _FURNITURE_WORDS = frozenset(
 )
 _MASTHEAD_WORDS = frozenset("head header masthead".split())
 _MAIN_WORDS = frozenset("article content entry main post story".split())
-_LAYOUT_PREFIXES = ("has-", "no-", "with-", "without-")
+# A name with one of these, such as "has-sidebar", says nothing about the element itself.
+_ATTRIBUTE_WORDS = frozenset("category closed has no open tag with without".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -51,12 +52,17 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 @dataclass(eq=False, repr=False)
 class Element:
-    """An element. ``box`` is the nearest block-level element around it."""
+    """An element. ``box`` is the nearest block-level element around it.
+
+    ``region`` is the main part, a header within that, or neither. ``furniture`` counts the
+    menus, notices, comment sections and the like that the element lies in.
+    """
 
     tag: str
     box: "Element | None"
     depth: int
     region: str | None
+    furniture: int
     is_unread: bool
     is_link: bool
 
@@ -77,8 +83,8 @@ def _declared_region(tag: str, attributes: dict[str, str | None]) -> str | None:
     if "main" in (tag, role):
         return MAIN
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "itemprop")).split()
-    telling = " ".join(name for name in names if not name.startswith(_LAYOUT_PREFIXES))
-    words = set(map(str.lower, _NAME_WORD.findall(telling)))
+    by_name = [set(map(str.lower, _NAME_WORD.findall(name))) for name in names]
+    words = set().union(*filter(_ATTRIBUTE_WORDS.isdisjoint, by_name))
     if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
         return FURNITURE
     if tag == "header" or words & _MASTHEAD_WORDS:
@@ -86,11 +92,11 @@ def _declared_region(tag: str, attributes: dict[str, str | None]) -> str | None:
     return MAIN if "article" in (tag, role) or words & _MAIN_WORDS else None
 
 
-def _region(tag: str, declared: str | None, outer: str | None) -> str | None:
-    """Furniture stays furniture, but for ``<main>``. A header counts only within the main part."""
-    if tag != "main" and (outer == FURNITURE or declared is None):
-        return outer
-    return FURNITURE if declared == MASTHEAD and outer is None else declared
+def _place(tag: str, declared: str | None, outer: Element) -> tuple[str | None, int]:
+    """An element's ``region`` and ``furniture``. A header outside the main part is furniture."""
+    if declared == FURNITURE or (declared == MASTHEAD and outer.region is None):
+        return outer.region, outer.furniture + 1
+    return declared or outer.region, 0 if tag == "main" else outer.furniture
 
 
 class _BlockParser(HTMLParser):
@@ -99,7 +105,7 @@ class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [Element("", None, 0, None, False, False)]
+        self._open = [Element("", None, 0, None, 0, False, False)]
         self._open_tags: Counter[str] = Counter()
         self._box = self._open[0]
         self._parts: list[str] = []
@@ -133,9 +139,9 @@ class _BlockParser(HTMLParser):
             or bool(_INVISIBLE.search(attributes.get("style") or ""))
             or (declared == FURNITURE and not is_block and self._box.tag != "pre")
         )
-        region = _region(tag, declared, outer.region)
+        place = _place(tag, declared, outer)
         is_link = outer.is_link or (tag == "a" and "href" in attributes)
-        element = Element(tag, self._box, self._box.depth + 1, region, is_unread, is_link)
+        element = Element(tag, self._box, self._box.depth + 1, *place, is_unread, is_link)
         self._open.append(element)
         self._open_tags[tag] += 1
         if is_block and not outer.is_unread:
@@ -177,10 +183,8 @@ def text_blocks(html: str) -> list[Block]:
     return parser.blocks
 
 
-def tree_distance(one: Element, other: Element) -> int:
-    """The number of steps between two block-level elements."""
-    steps = 0
+def common_ancestor(one: Element, other: Element) -> Element:
+    """The innermost block-level element that is or holds both."""
     while one is not other:
         one, other = (one.box, other) if one.depth >= other.depth else (one, other.box)
-        steps += 1
-    return steps
+    return one

@@ -26,6 +26,8 @@ LAYOUTS = {
     f"<aside><p>{COMMENT}</p></aside><footer>All rights reserved.</footer>",
     "class names": f"<div class='page has-sidebar'><div id=topMenu>{LINKS}</div>"
     f"<div class=post-body>{STORY}</div><div class=cookie-notice><p>{COMMENT}</p></div></div>",
+    "form around all": f"<form><nav>{LINKS}</nav><div class='post tag-social'>{STORY}</div>"
+    f"<footer><p>{COMMENT}</p></footer></form>",
     "no hints": f"<div>{LINKS}</div><div>{STORY}</div><div><div>Made in 2024</div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/x>Imprint</a></table>",
     "inserts": f"<article><header><h1>North</h1><div>By the desk</div></header><p>{FIRST}</p>"
@@ -66,6 +68,13 @@ def test_unseen_layouts(weights, layout):
     assert main_text(LAYOUTS[layout], weights) == f"North\n{FIRST}\nWhy?\n{SECOND}"
 
 
+def test_short_items_of_an_article_stay_and_a_page_of_furniture_gives_nothing(weights):
+    extras = "<ul><li>Salt<li>Flour</ul><table><tr><td>1<td>2</table><blockquote>No.</blockquote>"
+    found = main_text(f"<article>{STORY}{extras}{LINKS}</article>", weights)
+    assert found.splitlines()[4:] == ["Salt", "Flour", "1", "2", "No."]
+    assert main_text(f"<footer><p>{COMMENT}</p><p>{COMMENT}</p></footer>", weights) == ""
+
+
 def test_neighbours_decide_a_block_that_the_classifier_would_drop(weights):
     link = "<p><a href=/t>The timetable</a></p>"
     assert "timetable" in main_text(f"<div><p>{FIRST}</p>{link}<p>{SECOND}</p></div>", weights)
