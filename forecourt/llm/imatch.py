@@ -10,7 +10,7 @@ Everything is a Spark SQL expression.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,9 @@ from forecourt.frames import materialize
 from forecourt.operators.joins import Lookup
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
-# So many independent series of subsets, each halved so many times.
-SERIES, HALVINGS = 6, 8
+# The lexicon is halved this often. Of the first few halvings both halves are kept, so fewer
+# than ``2 ** SPLITS`` changed terms are sure to leave one subset untouched.
+HALVINGS, SPLITS = 11, 4
 
 _NO_TERMS = "-"
 
@@ -49,27 +50,26 @@ def build_lexicon(
     return materialize(counts.where(chosen).select("term"))
 
 
-def _halved(terms: str, bit: int) -> Column:
-    """The terms whose hash lacks a bit, which are a random half of the lexicon."""
-    return F.filter(terms, lambda term: term.bitwiseAND(1 << bit) == 0)
+def _halves(subsets: Column, bit: int, side: int) -> Column:
+    """Of each subset the terms whose hash has a bit set, or unset: a random half of it."""
+    return F.transform(
+        subsets, lambda terms: F.filter(terms, lambda term: F.getbit(term, F.lit(bit)) == side)
+    )
 
 
-def _short_hash(terms: str) -> Column:
+def _short_hash(terms: Column) -> Column:
     hashed = F.hex(F.shiftrightunsigned(F.xxhash64(terms), 32))
     return F.when(F.size(terms) > 0, hashed).otherwise(_NO_TERMS)
 
 
 def _with_fingerprint(listed: DataFrame) -> DataFrame:
     """Hash the sorted ``terms`` of each row in whole, then in every subset."""
-    subsets = [["terms"] * SERIES]
-    for level in range(HALVINGS):
-        halves = {
-            f"subset_{series}_{level}": _halved(larger, series * HALVINGS + level)
-            for series, larger in enumerate(subsets[-1])
-        }
-        listed = listed.withColumns(halves)
-        subsets.append(list(halves))
-    parts = [_short_hash(name) for names in subsets[1:] for name in names]
+    larger, parts = F.array("terms"), []
+    for bit in range(HALVINGS):
+        halves = [_halves(larger, bit, side) for side in range(2 if bit < SPLITS else 1)]
+        listed = listed.withColumn(f"subsets_{bit}", F.concat(*halves))
+        larger = F.col(f"subsets_{bit}")
+        parts.append(F.transform(larger, _short_hash))
     whole = F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.col("once.text_hash"))
     return listed.withColumn("fingerprint", F.concat_ws(":", F.hex(whole), *parts))
 
@@ -114,14 +114,10 @@ def fingerprint_texts(
 
 def likeness(one: Column | str, other: Column | str) -> Column:
     """The share of hashes on which two fingerprints agree, of those that either has."""
-    agreements = F.zip_with(
-        F.split(one, ":"),
-        F.split(other, ":"),
-        lambda left, right: F.when((left != _NO_TERMS) | (right != _NO_TERMS), left == right),
-    )
-    return F.aggregate(
-        F.array_compact(agreements),
-        F.array(F.lit(0), F.lit(0)),
-        lambda tally, agrees: F.array(tally[0] + agrees.cast("int"), tally[1] + 1),
-        lambda tally: tally[0] / tally[1],
-    )
+    ones, others = F.split(one, ":"), F.split(other, ":")
+
+    def count(condition: Callable[[Column, Column], Column]) -> Column:
+        return F.size(F.array_remove(F.zip_with(ones, others, condition), False))
+
+    agreeing = count(lambda left, right: (left != _NO_TERMS) & (left == right))
+    return agreeing / count(lambda left, right: (left != _NO_TERMS) | (right != _NO_TERMS))
