@@ -1,7 +1,6 @@
 import random
 from itertools import combinations, pairwise
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -61,7 +60,7 @@ def test_groups_match_all_pairs_when_crowds_span_many_tiles(spark, many_partitio
 
     texts = [
         *(edited(passage("hot", 70), draw.randrange(5)) for _ in range(150)),
-        *(f"{passage('common', 60)} {passage(f'own{n}', draw.randrange(6, 40))}" for n in range(120)),
+        *(f"{passage('common', 60)} {passage(f'o{n}', draw.randrange(6, 40))}" for n in range(120)),
         *(passage("drift", 60, 7 * step) for step in range(30)),
         *(edited(passage(f"few{n // 4}", 50), draw.randrange(3)) for n in range(80)),
     ]
@@ -85,7 +84,8 @@ def test_the_threshold_and_odd_rows(spark):
         (None, "one"),
     ]
     clashes = ["n_shingles", "signature", "kept", "group", "hub"]
-    found = rows_of(group_near_duplicates(with_clashes(local_frame(spark, rows, DOCUMENTS), clashes)))
+    documents = with_clashes(local_frame(spark, rows, DOCUMENTS), clashes)
+    found = rows_of(group_near_duplicates(documents))
     dropped = sorted((row["doc_id"], row["component_id"]) for row in found if not row["kept"])
     assert len(found) == len(rows) and dropped == [(7, 6), (11, 10), (14, 6), (14, 6), (17, 8)]
     sizes = {row["doc_id"]: row["n_shingles"] for row in found}

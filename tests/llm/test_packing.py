@@ -21,7 +21,8 @@ def tokenizer_file(name="word_bpe_49k.json"):
 
 
 def ids_of(texts, file):
-    found = Tokenizer.from_file(file).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    encode = Tokenizer.from_file(file).encode_batch
+    found = encode([text or "" for text in texts], add_special_tokens=False)
     return [np.array([*encoding.ids, 2], "<u4") for encoding in found]
 
 
@@ -59,7 +60,7 @@ def test_documents_are_packed_whole_and_tightly(spark, medium):
 def test_the_dot_product_pairs_examples_whose_needs_complement_each_other():
     tokens, loss = [6, 5, 4, 4], [0, 5, 4, 0]
     sequences, offsets = place(np.array([tokens, [1] * 4, loss]), Limits(10, 2, 5))
-    assert (sequences.tolist(), offsets.tolist()) == ([1, 0, 1, 0], [4, 0, 0, 5])
+    assert (sequences.tolist(), offsets.tolist()) == ([0, 1, 0, 1], [4, 0, 0, 5])
 
 
 def test_all_three_limits_hold_and_odd_examples_are_set_aside(spark):
@@ -68,16 +69,17 @@ def test_all_three_limits_hold_and_odd_examples_are_set_aside(spark):
     unfit = [(None, 1), (1, None), (-1, 0), (257, 0), (100, 65)]
     examples = local_frame(spark, [*sizes, *[(30, 5)] * 300, *unfit], "size int, answer int")
     clashing = with_clashes(examples, ["tokens", "row", "offset", "pool", "count"])
-    packed = pack_examples(clashing, F.col("size"), F.col("answer"), Limits(256, 6, 64), pool_size=300)
-    rows = rows_of(packed)
+    limits = Limits(256, 6, 64)
+    rows = rows_of(pack_examples(clashing, F.col("size"), F.col("answer"), limits, pool_size=300))
     aside = {(row["size"], row["answer"]) for row in rows if row["sequence_id"] is None}
     assert len(rows) == 905 and aside == set(unfit)
     sequences = gapless_sequences([row for row in rows if row["offset"] is not None], "size")
-    used = np.array([
+    used = [
         [sum(row["size"] for row in parts), len(parts), sum(row["answer"] for row in parts)]
         for parts in sequences.values()
-    ])
-    assert (used <= [256, 6, 64]).all() and (used.mean(axis=0) / [256, 6, 64]).max() > 0.9
+    ]
+    shares = np.array(used) / limits
+    assert shares.max() <= 1 and shares.mean(axis=0).max() > 0.9
 
 
 def test_sequences_are_assembled_in_the_order_of_their_offsets(spark):

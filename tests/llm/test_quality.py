@@ -17,7 +17,8 @@ def base_measures(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     counts = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if counts[window] > 1 for step in range(8)}
+    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
+    repeated = {start + step for start in starts for step in range(8)}
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
@@ -50,7 +51,7 @@ def test_held_out_documents_are_judged_like_their_labels(spark, medium, model):
 
 
 def test_lines_are_marked_one_by_one_and_their_share_decides(spark, model):
-    texts = ["\n".join([MENU, PROSE, "", "Yes.", PROSE[:65]]), "\n".join([PROSE[:65], MENU, MENU[11:]])]
+    texts = map("\n".join, [[MENU, PROSE, "", "Yes.", PROSE[:65]], [PROSE[:65], MENU, MENU[11:]]])
     judged = judge_quality(documents_of(spark, texts), model, max_repeat_percent=100)
     found = by_key(judged, "doc_id")
     assert (found[0]["line_is_content"], found[0]["kept"]) == ([False, True, True, True], True)
@@ -59,7 +60,8 @@ def test_lines_are_marked_one_by_one_and_their_share_decides(spark, model):
 
 def test_odd_rows(spark, model):
     at_the_limit = " ".join([passage("a", 9), passage("b", 42), passage("a", 9)])
-    texts = [*ODD_TEXTS, "x " * 9, "x " * 8, "a\n \na\n \na \na\r\na", at_the_limit, at_the_limit[4:]]
+    lines = "a\n \na\n \na \na\r\na"
+    texts = [*ODD_TEXTS, "x " * 9, "x " * 8, lines, at_the_limit, at_the_limit.replace(" b_0", "")]
     documents = with_clashes(documents_of(spark, texts), ["n_words", "kept", "content_share"])
     found = by_key(judge_quality(documents, model), "doc_id")
     for number, text in enumerate(texts):

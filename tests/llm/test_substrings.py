@@ -17,7 +17,8 @@ def kept_words(texts, width):
     seen, kept = set(), {}
     for number, words in enumerate(map(words_of, texts)):
         windows = [tuple(words[n : n + width]) for n in range(len(words) - width + 1)]
-        gone = {n + step for n, found in enumerate(windows) if found in seen for step in range(width)}
+        starts = [start for start, window in enumerate(windows) if window in seen]
+        gone = {start + step for start in starts for step in range(width)}
         kept[number] = [word for place, word in enumerate(words) if place not in gone]
         seen.update(windows)
     return kept
@@ -29,7 +30,7 @@ def test_matching_statistics_match_a_plain_search(passages, query):
     for known in passages:
         automaton.add(known)
     expected = [
-        max((n for n in range(end + 1) if any(query[end - n : end] in p for p in passages)), default=0)
+        max(n for n in range(end + 1) if query[end - n : end] in "|".join(passages))
         for end in range(1, len(query) + 1)
     ]
     assert SuffixAutomaton(automaton.stored()).matching_statistics(query) == expected

@@ -50,12 +50,14 @@ def test_urls_without_a_rule_follow_those_that_they_resemble(spark):
     topics = {"allow": ["library", "garden", "history"], "block": ["jackpot", "casino", "bonus"]}
 
     def url(host, verdict):
-        return f"https://{host}.test/{'-'.join(draw.choices(topics[verdict], k=3))}/{draw.random():.4}"
+        title = "-".join(draw.choices(topics[verdict], k=3))
+        return f"https://{host}.test/{title}/{draw.random():.4}"
 
     truth = ["allow", "block"] * 200
     hosts = ["aa", "bb"] * 150 + ["other"] * 100
     pages = local_frame(spark, enumerate(map(url, hosts, truth)), URLS)
-    found = rows_of(filter_urls(pages, [Rule("allow", "aa.test", ""), Rule("block", "bb.test", "")]))
+    rules = [Rule("allow", "aa.test", ""), Rule("block", "bb.test", "")]
+    found = rows_of(filter_urls(pages, rules))
     assert all(row["verdict"] == truth[row["page_id"]] for row in found)
     unruled = [row["block_probability"] for row in found if row["rule"] is None]
     assert len(unruled) == 100 and all(abs(chance - 0.5) > 0.4 for chance in unruled)
@@ -64,7 +66,7 @@ def test_urls_without_a_rule_follow_those_that_they_resemble(spark):
 def test_rules_and_odd_rows(spark):
     expected = {
         "http://A.Example.COM/en/x?q": ("a.example.com", "/en/x", "example.com/en/", "block"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "x://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "x://net/es/://b.com/\n#": ("net", "/es/://b.com/\n", "net/es/", "block"),
@@ -76,7 +78,8 @@ def test_rules_and_odd_rows(spark):
         None: ("", "", None),
     }
     pages = local_frame(spark, [(None, url) for url in expected] * 2, URLS)
-    found = rows_of(filter_urls(with_clashes(pages, ["host", "verdict", "score", "key"]), URL_RULES))
+    clashing = with_clashes(pages, ["host", "verdict", "score", "key"])
+    found = rows_of(filter_urls(clashing, URL_RULES))
     assert len(found) == 2 * len(expected)
     for row in found:
         wanted = expected[row["url"]]

@@ -53,6 +53,7 @@ def test_a_record_can_be_fetched_alone_with_the_dictionary_of_its_file(spark, me
 
 
 def test_odd_rows(spark, tmp_path):
+    # The forged record and header lines are made up for the test.
     bodies = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"]
     pages = [(n, f"http://example.com/{n} é\r\nPage-ID: 99", html) for n, html in enumerate(bodies)]
     pages.append((-5, None, "one"))
@@ -64,7 +65,8 @@ def test_odd_rows(spark, tmp_path):
     assert len(found) == len(pages) + 2
     assert all(expected[row["page_id"]].items() <= row.items() for row in found)
     urls = {row["page_id"]: row["url"] for row in found}
-    assert (urls[-5], urls[1]) == ("about:blank", "http://example.com/1%20%C3%A9%0D%0APage-ID:%2099")
+    assert urls[-5] == "about:blank"
+    assert urls[1] == "http://example.com/1%20%C3%A9%0D%0APage-ID:%2099"
 
 
 def test_small_payloads_can_stay_responses(spark, out):
