@@ -1,22 +1,25 @@
 """Turn documents into pieces of token ids, held as little-endian unsigned 32-bit numbers."""
 
+import os
 from array import array
-from functools import cached_property
+from collections.abc import Iterable, Iterator
+from itertools import batched
 from pathlib import Path
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forecourt.llm.batches import expand_texts
+from forecourt.llm.batches import chunks
 from forecourt.llm.words import offsets_of, ranges, rows_of, split_words
 
 ID_BYTES = 4
 
 _CACHED_WORDS = 600_000
+_TEXTS_PER_CALL = 256
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 # If a tokenizer encodes this like its words one by one, white space means nothing to it.
 _SPACING_PROBE = "It's  12 o'clock,\n\nnaïve\treader - or not ? "
@@ -26,24 +29,21 @@ class _Encoder:
     """Encodes texts in one task; where the tokenizer allows it, each distinct word only once."""
 
     def __init__(self, definition: str):
-        self._definition = definition
+        # A task has one core; more threads would only take time and memory from other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _ignores_spacing(self) -> bool:
         whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        return whole == b"".join(words)
+        self._ignores_spacing = whole == b"".join(words)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        encode = self._tokenizer.encode_batch_fast
-        return [array("I", one.ids).tobytes() for one in encode(texts, add_special_tokens=False)]
+        return [
+            array("I", encoding.ids).tobytes()
+            for few in batched(texts, _TEXTS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(few, add_special_tokens=False)
+        ]
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if not self._ignores_spacing:
@@ -58,6 +58,25 @@ class _Encoder:
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
 
+def _cut(ids: pa.Array, doc_ids: pa.Array, max_tokens: int) -> pa.RecordBatch:
+    """The pieces of some documents' packed ids, which share the ids' memory."""
+    totals = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_BYTES
+    counts = -(-totals // max_tokens)
+    document = rows_of(offsets_of(counts))
+    starts = ranges(np.zeros_like(counts), counts) * max_tokens
+    lengths = np.minimum(totals[document] - starts, max_tokens)
+    cuts = pa.py_buffer((offsets_of(lengths) * ID_BYTES).astype(np.int32))
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(document),
+            "start": starts,
+            "length": lengths,
+            "doc_tokens": totals[document],
+            "ids": pa.Array.from_buffers(pa.binary(), len(starts), [None, cuts, ids.buffers()[2]]),
+        }
+    )
+
+
 def token_pieces(
     documents: DataFrame, tokenizer_file: str, *, end_id: int, max_tokens: int
 ) -> DataFrame:
@@ -67,23 +86,15 @@ def token_pieces(
     packed ``ids``. A null or empty text is the end id alone, and every row gives its own
     pieces, whatever its id. The tokenizer file is read where the job is submitted.
     """
-    encode = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    stored = Path(tokenizer_file).read_text(encoding="utf-8")
+    definition = documents.sparkSession.sparkContext.broadcast(stored)
     end = end_id.to_bytes(ID_BYTES, "little")
 
-    def cut(texts: pa.Array, doc_ids: pa.Array) -> dict[str, Any]:
-        ids = pc.binary_join_element_wise(encode(texts), end, b"")
-        totals = pc.binary_length(ids).to_numpy() // ID_BYTES
-        counts = -(-totals // max_tokens)
-        document = rows_of(offsets_of(counts))
-        starts = ranges(np.zeros_like(counts), counts) * max_tokens
-        lengths = np.minimum(totals[document] - starts, max_tokens)
-        cuts = pa.py_buffer((offsets_of(lengths) * ID_BYTES).astype(np.int32))
-        return {
-            "doc_id": doc_ids.take(document),
-            "start": starts,
-            "length": lengths,
-            "doc_tokens": totals[document],
-            "ids": pa.Array.from_buffers(pa.binary(), len(starts), [None, cuts, ids.buffers()[2]]),
-        }
+    def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _Encoder(definition.value)
+        for batch in batches:
+            for texts, doc_ids in chunks(*batch.columns):
+                ids = pc.binary_join_element_wise(encode(texts), end, b"")
+                yield _cut(ids, doc_ids, max_tokens)
 
-    return expand_texts(documents, cut, _PIECES)
+    return documents.select("text", F.col("doc_id").cast("bigint")).mapInArrow(tokenize, _PIECES)
