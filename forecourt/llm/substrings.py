@@ -101,7 +101,8 @@ def _visits(marks: DataFrame, width: int) -> DataFrame:
         )
         .where("latest > owner")
     )
-    routed = marks.join(homes, "key").select(
+    # Stored, the homes are a join input like any other, and Spark can split a frequent key.
+    routed = marks.join(materialize(homes), "key").select(
         "doc_id",
         F.xxhash64("owner", "stretch", "whole").alias("shard"),
         (F.col("whole") & (F.col("doc_id") == F.col("owner"))).alias("is_reference"),
