@@ -9,6 +9,7 @@ the tree. The maximum flow finds the labelling of least total cost.
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise, starmap
 from typing import Any
 
 import numpy as np
@@ -31,19 +32,20 @@ from forecourt.llm.min_cut import source_side
 
 # The features of a block, with the log-odds of content that each adds before any training.
 PRIOR_WEIGHTS = {
-    "in_main": 6.0,
-    "in_furniture": -14.0,
-    "beside_main": -6.0,
-    "bias": -3.5,
+    "in_main": 7.0,
+    "in_furniture": -15.0,
+    "beside_main": -7.0,
+    "bias": -5.0,
     "log_words": 0.7,
-    "link_share": -4.5,
+    "link_share": -6.5,
     "ends_sentence": 0.5,
     "is_paragraph": 0.5,
     "is_heading": 1.0,
-    "sibling_prose_share": 3.0,
+    "sibling_prose_share": 3.5,
+    "in_densest_box": 3.0,
 }
 _LANDMARK_FEATURES = 3
-_ADJACENT_COST = 3.0
+_ADJACENT_COST = 1.5
 _SIBLING_COST = 0.75
 _CAPACITY_UNITS = 1000
 
@@ -68,20 +70,50 @@ def _regions(blocks: Sequence[Block]) -> list[str | None]:
     return list(map(region, elements))
 
 
-def _features(blocks: Sequence[Block]) -> np.ndarray:
+def _holders(blocks: Sequence[Block]) -> list[Element]:
+    """For each block the innermost element that holds another block too, if there is one."""
+    elements = [block.element for block in blocks]
+    joints = list(starmap(common_ancestor, pairwise(elements)))
+    around = (joints[max(number - 1, 0) : number + 1] for number in range(len(blocks)))
+    return [max(pair or elements, key=lambda element: element.depth) for pair in around]
+
+
+def _densest(prose: Counter[Element]) -> Element | None:
+    """The element that holds the most prose. Sections also count for what they are part of."""
+    held = prose.copy()
+    for holder, chars in prose.items():
+        if holder.tag == "section":
+            held[holder.box] += chars * 3 // 4
+    return max(held, key=held.get, default=None)
+
+
+def _within(elements: Sequence[Element], outer: Element | None) -> list[bool]:
+    """Whether each element is ``outer`` or lies in it."""
+    known = {outer: True, None: False}
+    for element in elements:
+        path = []
+        while element not in known:
+            path.append(element)
+            element = element.box
+        known |= dict.fromkeys(path, known[element])
+    return [known[element] for element in elements]
+
+
+def _features(blocks: Sequence[Block], holders: Sequence[Element]) -> np.ndarray:
     """A row for each block, in the order of ``PRIOR_WEIGHTS``."""
-    placed = list(zip(blocks, _regions(blocks)))
-    by_parent: Counter[Element | None] = Counter()
+    regions = _regions(blocks)
+    by_holder: Counter[Element] = Counter()
     by_region: Counter[str | None] = Counter()
-    for (text, link_chars, element), region in placed:
-        if region != FURNITURE:
-            by_parent[element.box] += max(len(text) - link_chars, 0)
-            by_region[region] += max(len(text) - link_chars, 0)
+    for (text, link_chars, _), holder, region in zip(blocks, holders, regions):
+        if region != FURNITURE and len(text) > link_chars:
+            by_holder[holder] += len(text) - link_chars
+            by_region[region] += len(text) - link_chars
     # A landmark around next to nothing is a teaser, and says nothing about the rest.
     has_main = 10 * by_region[MAIN] > by_region[None]
-    prose = max(by_parent.total(), 1)
-    rows = []
-    for (text, link_chars, element), region in placed:
+    densest = _within(holders, _densest(by_holder))
+    prose, rows = max(by_holder.total(), 1), []
+    for block, holder, region, in_densest in zip(blocks, holders, regions, densest):
+        text, link_chars, element = block
         rows.append(
             (
                 region == MAIN,
@@ -93,30 +125,31 @@ def _features(blocks: Sequence[Block]) -> np.ndarray:
                 text[-1] in ".!?。",
                 element.tag == "p",
                 element.tag in HEADINGS,
-                by_parent[element.box] / prose,
+                by_holder[holder] / prose,
+                in_densest,
             )
         )
     return np.array(rows, float).reshape(-1, len(PRIOR_WEIGHTS))
 
 
-def _smoothness_edges(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]:
-    last_child: dict[Element | None, int] = {}
-    for number, block in enumerate(blocks):
-        if number:
-            pair = blocks[number - 1].element, block.element
-            steps = pair[0].depth + pair[1].depth - 2 * common_ancestor(*pair).depth
-            yield number - 1, number, round(_CAPACITY_UNITS * _ADJACENT_COST / max(steps, 1) ** 1.5)
-        if block.element.box in last_child:
-            yield last_child[block.element.box], number, round(_CAPACITY_UNITS * _SIBLING_COST)
-        last_child[block.element.box] = number
+def _smoothness_edges(holders: Sequence[Element]) -> Iterator[tuple[int, int, int]]:
+    for number, (one, other) in enumerate(pairwise(holders)):
+        steps = one.depth + other.depth - 2 * common_ancestor(one, other).depth
+        yield number, number + 1, round(_CAPACITY_UNITS * _ADJACENT_COST / (1 + steps))
+    last_held: dict[Element, int] = {}
+    for number, holder in enumerate(holders):
+        if holder in last_held:
+            yield last_held[holder], number, round(_CAPACITY_UNITS * _SIBLING_COST)
+        last_held[holder] = number
 
 
 def main_text(html: str, weights: np.ndarray) -> str:
     """The content blocks of one page, in order and one to a line."""
     blocks = text_blocks(html)
+    holders = _holders(blocks)
     # The two costs of a block are -log p and -log(1 - p). Only their difference moves the cut.
-    pulls = np.rint(_features(blocks) @ weights * _CAPACITY_UNITS).astype(int).tolist()
-    is_content = source_side(pulls, _smoothness_edges(blocks))
+    pulls = np.rint(_features(blocks, holders) @ weights * _CAPACITY_UNITS).astype(int).tolist()
+    is_content = source_side(pulls, _smoothness_edges(holders))
     return "\n".join(block.text for block, kept in zip(blocks, is_content) if kept)
 
 
@@ -132,7 +165,8 @@ def fit_block_classifier(
 
     def labelled_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[float]]]:
         for (html,) in rows_in(batches):
-            rows = _features(text_blocks(html))
+            blocks = text_blocks(html)
+            rows = _features(blocks, _holders(blocks))
             rows = rows[rows[:, :_LANDMARK_FEATURES].any(axis=1)]
             yield from zip(rows[:: math.ceil(len(rows) / blocks_per_page) or 1].tolist())
 

@@ -124,8 +124,8 @@ class _BlockParser(HTMLParser):
             while self._box.tag == "p" or self._box.tag in _ENDS_SIBLINGS.get(tag, ()):
                 self.handle_endtag(self._box.tag)
         if tag in _VOID:
-            if tag == "br":
-                self.handle_data(" ")
+            if tag == "br" and not self._open[-1].is_unread:
+                self._end_block()
             return
 
         outer, attributes = self._open[-1], dict(attrs)

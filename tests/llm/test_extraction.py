@@ -29,6 +29,11 @@ LAYOUTS = {
     "form around all": f"<form><nav>{LINKS}</nav><div class='post tag-social'>{STORY}</div>"
     f"<footer><p>{COMMENT}</p></footer></form>",
     "no hints": f"<div>{LINKS}</div><div>{STORY}</div><div><div>Made in 2024</div></div>",
+    "unnamed comments": f"<div><div>{STORY}</div><div><h3>Replies</h3>"
+    + f"<div><b>A reader</b><p>{COMMENT}</p></div>" * 3
+    + f"</div></div><div><p>{COMMENT}</p></div>",
+    "sections": f"<div><h1>North</h1><section><p>{FIRST}<p>Why?</section>"
+    f"<section><div><p>{SECOND}</div></section></div><div>Made in 2024</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/x>Imprint</a></table>",
     "inserts": f"<article><header><h1>North</h1><div>By the desk</div></header><p>{FIRST}</p>"
     f"<div class=ad>{COMMENT}</div><p>Why?<form><label>Your address</label></form>"
@@ -84,7 +89,7 @@ def test_neighbours_decide_a_block_that_the_classifier_would_drop(weights):
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
-        ("<p>a<b>b</b> \n c<br>d<p>&lt;e&gt; &amp;amp; &#233;", ["ab c d", "<e> &amp; é"]),
+        ("<p>a<b>b</b> \n c<br>d<p>&lt;e&gt; &amp;amp; &#233;", ["ab c", "d", "<e> &amp; é"]),
         ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- <p>c -->x", ["x"]),
         ("</div><p title='a>b'>1 < 2</span></p>tail<a href='", ["1 < 2", "tail"]),
         ("<![odd]><p>a<noscript><p>b</p></noscript>c<svg><text>d</text></svg>", ["ac"]),
