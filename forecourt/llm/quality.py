@@ -36,6 +36,8 @@ _SHARE_BOUNDS = (0.001, 0.03, 0.08, 0.15, 0.3, 0.5, 0.75, 0.999)
 _WORD_COUNT_BOUNDS = (1, 2, 3, 5, 8, 15, 30, 100, 300)
 _WORD_LENGTH_BOUNDS = (2, 3, 4, 5, 6, 7, 9, 14)
 _LINES_BETWEEN_SWITCHES = 6
+# The feature that all lines have, and the step by which its weight is raised.
+_HAS_A_WORD, _TILT = 0, 0.25
 _SCHEMA = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
     "n_repeat_words bigint, content_share double, line_is_content array<boolean>"
@@ -136,12 +138,19 @@ def _measure_lines(texts: pa.Array) -> _Lines:
 
 
 def fit_line_model(
-    documents: DataFrame, labels: DataFrame, *, max_documents: int = 1000, max_chars: int = 4000
+    documents: DataFrame,
+    labels: DataFrame,
+    *,
+    max_documents: int = 1000,
+    max_chars: int = 4000,
+    max_lost_content: float = 0.01,
 ) -> crf.Field:
     """Learn from at most ``max_documents`` labelled excerpts of ``max_chars``.
 
     ``labels`` has ``doc_id`` and ``quality``. Lines of documents of quality 0 stand for
     boilerplate and the others for content; runs of both are spliced into training chains.
+    Noisy labels must not cost good text, so the model is then tilted towards content until it
+    marks at most ``max_lost_content`` of the good excerpts as boilerplate, on average.
     Nulls teach nothing. Without examples of both kinds, the model takes all lines as content.
     """
     kind = (F.col("quality") == 0).cast("int").alias("label")
@@ -154,11 +163,14 @@ def fit_line_model(
     if set(label.tolist()) != {CONTENT, BOILERPLATE}:
         return crf.Field(np.zeros(shape), np.zeros((2, 2)))
     positions, chains = crf.splice(lines.offsets, _LINES_BETWEEN_SWITCHES)
-    return crf.fit(lines.features, positions, label[positions], chains, shape, steps=100)
+    model = crf.fit(lines.features, positions, label[positions], chains, shape, steps=100)
+    is_good = (np.array(kinds) == CONTENT) & (np.diff(lines.offsets) > 0)
+    while 1 - _label_lines(lines, model)["content_share"][is_good].mean() > max_lost_content:
+        model.weights[CONTENT, _HAS_A_WORD] += _TILT
+    return model
 
 
-def _label_lines(texts: pa.Array, model: crf.Field) -> dict[str, Any]:
-    lines = _measure_lines(texts)
+def _label_lines(lines: _Lines, model: crf.Field) -> dict[str, Any]:
     scores = crf.emissions(model, lines.features)
     is_content = crf.viterbi(scores, model.transitions, crf.Chains(lines.offsets)) == CONTENT
     totals = {name: sums(count, lines.offsets) for name, count in lines.counts.items()}
@@ -185,7 +197,9 @@ def judge_quality(
     words; ``base_failed``, for too few words or too many repeats; and ``kept``.
     A null or empty text counts 0 throughout and fails.
     """
-    labelled = with_text_columns(documents, lambda texts: _label_lines(texts, model), _SCHEMA)
+    labelled = with_text_columns(
+        documents, lambda texts: _label_lines(_measure_lines(texts), model), _SCHEMA
+    )
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < min_words) | repetitive
     kept = ~failed & (F.col("content_share") >= min_content_share)

@@ -70,6 +70,13 @@ def test_odd_rows(spark, model):
     assert judge_quality(documents.limit(0), model).count() == 0
 
 
+def test_labels_that_say_nothing_about_the_texts_cost_hardly_any_documents(spark, medium):
+    documents = read_corpus(spark, medium)
+    labels = documents.selectExpr("doc_id", "pmod(hash(doc_id), 2) AS quality")
+    judged = judge_quality(documents, fit_line_model(documents, labels))
+    assert judged.where("NOT kept AND NOT base_failed").count() < 20
+
+
 def test_without_labels_only_the_base_rules_reject(spark, small):
     documents = documents_of(spark, [passage("a", 20), passage("a", 19)])
     model = fit_line_model(documents, read_corpus(spark, small, "labels").limit(0))
