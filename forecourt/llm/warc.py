@@ -45,9 +45,9 @@ def _revisits(digests: DataFrame, min_bytes: int) -> DataFrame:
     )
 
 
-def _publish(folder: str, name: str, content: bytes) -> None:
+def _publish(uri: str, name: str, content: bytes) -> None:
     """Add a file whole or not at all. A repeated task puts the same bytes under the same name."""
-    system, path = FileSystem.from_uri(quote(folder, "/:@%") if ":/" in folder else folder)
+    system, path = FileSystem.from_uri(quote(uri, "/:@"))
     system.create_dir(path)
     draft = f"{path}/_draft-{uuid.uuid4().hex}"
     with system.open_output_stream(draft, compression=None) as stream:
@@ -86,7 +86,7 @@ def write_archives(
 
     Null html is an empty payload, a null url is ``about:blank``, and a row without an id is
     always a response. Repeated rows give repeated records, and no rows give no files.
-    ``folder`` is an absolute path or a URI that both Spark and PyArrow can reach.
+    ``folder`` must be on a file system that both Spark and PyArrow can reach.
     """
     spark = pages.sparkSession
     target = Folder(spark, folder)
@@ -106,13 +106,13 @@ def write_archives(
 
     examples = list(records(drawn.take(sample_records)))
     dictionary = warc_format.train_dictionary(examples, dictionary_bytes)
-    header = warc_format.file_header(dictionary)
+    header, uri = warc_format.file_header(dictionary), target.uri()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str]]:
         frames = map(warc_format.compressor(dictionary, level).compress, records(rows_in(batches)))
         for number, content in enumerate(_file_contents(frames, header, file_bytes)):
             name = f"part-{TaskContext.get().partitionId():06d}-{number:04d}{SUFFIX}"
-            _publish(folder, name, content)
+            _publish(uri, name, content)
             yield (name,)
 
     # A fixed number of sorted partitions makes every attempt of a task write the same files.

@@ -2,9 +2,11 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, words_of
+from forecourt.frames import local_frame
+from tests.llm.corpus import ODD_TEXTS, with_clashes, words_of
 from tests.support import add_rows, by_key, copy_tables, rows_of, stored_table
 
 
@@ -42,3 +44,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, out):
     copies = Counter(row["doc_id"] for row in mixed)
     assert len(copies) < len(cut) and 1 < max(copies.values()) <= 3
     assert Counter(row["doc_id"] for row in pieces if row["start"] == 0) == copies
+
+
+@pytest.mark.parametrize(
+    ("stage", "ids"),
+    [
+        ("quality_rules", [8]),
+        ("minhash_dedup", [0, 1, 2, 3, 3, 4, 5, 6, 8, None]),
+        ("substring_dedup", [0, 1, 2, 3, 3, 4, 5, 6, 7, 8, None]),
+        ("source_mixing", [3, 3, 4, 5, 6, 7, 8]),
+        ("sequence_packing", [0, 1, 2, 3, 3, 4, 5, 6, 7, 8, None]),
+    ],
+)
+def test_each_stage_on_odd_rows(spark, tmp_path, stage, ids):
+    rows = [(*row, None, None, None) for row in [*enumerate(ODD_TEXTS), (3, "one"), (None, "one")]]
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    docs = with_clashes(local_frame(spark, rows, schema), ["document", "others", "kept_text"])
+    folder = add_rows(tmp_path, "labels", stored_table("sf0.001", "labels").slice(0, 0))
+    found = rows_of(dict(corpus_pipeline.STAGES)[stage](spark, docs, folder))
+    assert Counter(row["doc_id"] for row in found if not row.get("start")) == Counter(ids)
+
+
+def test_an_empty_corpus(spark, tmp_path):
+    add_rows(tmp_path, "documents", stored_table("sf0.001", "documents").slice(0, 0))
+    assert corpus_pipeline.run(spark, copy_tables(tmp_path, "sf0.001", "labels")).count() == 0
