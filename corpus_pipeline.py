@@ -2,6 +2,9 @@
 
 Each stage takes what the one before kept. All but the last return the columns of the
 documents; the last returns the pieces of token ids with their places in the sequences.
+
+No stage fails on odd input. An empty table gives an empty result, texts of any length are
+processed whole, and extra columns pass through the first four stages whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +15,29 @@ from forecourt.session import output_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive or mostly boilerplate."""
+    """Drop the documents that are too short, too repetitive or mostly boilerplate.
+
+    Null and empty texts go. Each row is judged by its text alone, repeated rows alike.
+    """
     model = quality.fit_line_model(docs, jobs.read_corpus(spark, sf_dir, "labels"))
     judged = quality.judge_quality(docs.select("text", F.struct("*").alias("document")), model)
     return judged.where("kept").select("document.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates."""
+    """Keep the smallest id of each group of near duplicates.
+
+    Rows without words or without an id stay. Rows that share an id stay or go together.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages that an earlier document has, and drop what has nothing left."""
+    """Cut long passages that an earlier document has, and drop what has nothing left.
+
+    ``n_chars`` is counted anew. Rows without words or without an id stay as they are, and
+    rows that share an id don't cut each other.
+    """
     wrapped = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
     cut = substrings.remove_repeated_passages(wrapped)
     left = cut.where((F.col("n_removed") == 0) | (F.col("kept_text") != ""))
@@ -33,13 +46,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and skip documents until the sources have their target weights."""
+    """Repeat and skip documents until the sources have their target weights.
+
+    Copies keep their id. Null is a source of its own; rows without words or without an id go.
+    """
     plan = mixing.plan_mix(docs, mixing.cycling_weights(jobs.SOURCE_WEIGHTS))
     return mixing.apply_mix(docs, plan)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row of the mix, repeats included, and place its pieces in sequences."""
+    """Tokenize every row of the mix, repeats included, and place its pieces in sequences.
+
+    A null or empty text is one piece that holds the end-of-document id.
+    """
     return jobs.packed_pieces(docs)
 
 
