@@ -12,6 +12,7 @@ from forecourt import cars
 from forecourt.functions.clock import DAY
 from forecourt.plans.drift import CAR_DRIFT, monitored_side
 from forecourt.plans.feature_groups import CAR_VIEW
+from forecourt.plans.monitoring import stored_baseline
 from forecourt.session import output_dir
 from forecourt.sources.catalog import read_table, stream_table
 from forecourt.sources.registry import MODEL_NAME, serving_model
@@ -66,11 +67,17 @@ def stream_data_quality(
 
 
 def stream_hourly_drift(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, baseline: str | None = None
 ) -> DataFrame:
-    """Check each hour of arriving production rows against the fixed reference."""
+    """Check each hour of arriving production rows against the fixed reference.
+
+    That is the reference side of the monitored cars, or the sample in the folder ``baseline``.
+    """
     job = monitoring.HourlyDrift(spark, output_dir(spark, "hourly-drift", out_dir), CAR_DRIFT)
-    job.set_baseline(monitored_side(spark, data_dir, "reference"))
+    if baseline:
+        job.set_baseline(stored_baseline(spark, baseline))
+    else:
+        job.set_baseline(monitored_side(spark, data_dir, "reference"))
     return job.catch_up(stream_table(spark, data_dir, "monitored_cars").where("side = 'current'"))
 
 

@@ -24,6 +24,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM doesn't compile longer methods, so Spark should split the code of a wide stage.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A few months of day folders are listed faster than a job to list them starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 

@@ -123,7 +123,7 @@ class Table:
             df.write.save(f"{self._data.path}/_write={number}", self._format, **options)
         else:
             folders = {"_day": self._day, "_write": F.lit(number)}
-            writer = df.withColumns(folders).write.partitionBy(*folders)
+            writer = df.withColumns(folders).hint("rebalance", "_day").write.partitionBy(*folders)
             writer.save(self._data.path, self._format, "append", **options)
         return Draft(number, df.schema)
 

@@ -4,8 +4,17 @@ import numpy as np
 import pytest
 
 from forecourt import cars
-from forecourt.plans import feature_groups, handover, monitoring, offline, scoring, training
+from forecourt.plans import (
+    feature_groups,
+    handover,
+    monitoring,
+    offline,
+    scoring,
+    streams,
+    training,
+)
 from forecourt.plans.drift_sql import DRIFT_BINARY, DRIFT_CATEGORICAL, DRIFT_CONTINUOUS
+from forecourt.plans.streams_sql import STREAM_HOURLY_DRIFT
 from forecourt.sources.catalog import EmptySourceError
 from forecourt.sources.registry import MODEL_NAME, ModelRegistry
 from forecourt.sources.tables import Table
@@ -58,6 +67,11 @@ def test_monitoring_tests_against_the_stored_baseline(spark, small, tmp_path, ou
         assert_same_rows(own, expected.select(shared))
     assert {row["drift_score"] for row in found} == {sum(row["drifted"] for row in found) / 25}
 
+    (verdict,) = rows_of(monitoring.monitoring_run(spark, small, baseline=baseline))
+    assert (verdict["drift_score"], verdict["r2_change"]) == (found[0]["drift_score"], None)
+    hourly = streams.stream_hourly_drift(spark, small, baseline=baseline)
+    assert_same_rows(hourly, run_sql(sides, STREAM_HOURLY_DRIFT))
+
 
 def test_thousands_of_categories_are_all_candidates(spark, tmp_path, out):
     chance = np.random.default_rng(4)
