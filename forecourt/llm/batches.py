@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-CHUNK_BYTES = 1 << 20
 _ROWS_PER_BATCH = 4096
 
 
-def chunks(texts: pa.Array, *others: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
-    """Slices of about ``CHUNK_BYTES`` of whole texts, with null texts made empty."""
+def chunks(
+    texts: pa.Array, *others: pa.Array, size: int = 1 << 20
+) -> Iterator[tuple[pa.Array, ...]]:
+    """Slices of about ``size`` bytes of whole texts, with null texts made empty."""
     texts = texts.fill_null("")
-    chunk = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+    chunk = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
     cuts = np.flatnonzero(np.diff(chunk, prepend=-1)).tolist()
     for start, end in pairwise([*cuts, len(texts)]):
         yield tuple(column[start:end] for column in (texts, *others))

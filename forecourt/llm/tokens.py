@@ -5,6 +5,7 @@ from array import array
 from collections.abc import Iterable, Iterator
 from itertools import batched
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +15,33 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from forecourt.llm.batches import chunks
-from forecourt.llm.words import offsets_of, ranges, rows_of, split_words
+from forecourt.llm.words import Words, offsets_of, ranges, rows_of, split_words
 
 ID_BYTES = 4
 
-_CACHED_WORDS = 600_000
+_CHUNK_BYTES = 4 << 20
+_CACHED_WORDS = 2_000_000
 _TEXTS_PER_CALL = 256
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-# If a tokenizer encodes this like its words one by one, white space means nothing to it.
-_SPACING_PROBE = "It's  12 o'clock,\n\nnaïve\treader - or not ? "
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = f"^[{_LETTERS}]+[[:punct:]]*$"
+# A tokenizer that encodes this alike in whole and in parts ignores spacing and case, and parts
+# letters from punctuation.
+_PROBE = "It's  12 o'clock,\n\nNaïve\tREADER - or not ? " + " ".join(f"It{p}" for p in punctuation)
+
+
+def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    packed = [
+        array("I", encoding.ids).tobytes()
+        for few in batched(texts.to_numpy(zero_copy_only=False), _TEXTS_PER_CALL)
+        for encoding in tokenizer.encode_batch_fast(few, add_special_tokens=False)
+    ]
+    return pa.array(packed, pa.binary())
+
+
+def _joined(ids: pa.Array, words: Words) -> pa.Array:
+    """The ids of each text, from those of its distinct words."""
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(words.codes)), b"")
 
 
 class _Encoder:
@@ -34,28 +53,40 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._ignores_spacing = whole == b"".join(words)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for few in batched(texts, _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(few, add_special_tokens=False)
-        ]
+        # Lower-case ASCII letters need no normalising or splitting, which take most of the time.
+        self._bare_model = Tokenizer(self._tokenizer.model)
+        self._forget()
+        probe = pa.array([_PROBE])
+        self._goes_by_words = self._by_words(probe) == _encoded(self._tokenizer, probe)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if not self._ignores_spacing:
-            return pa.array(self._encode(texts.to_pylist()), pa.binary())
+        return self._by_words(texts) if self._goes_by_words else _encoded(self._tokenizer, texts)
+
+    def _forget(self) -> None:
+        self._known, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def _remembered(self, distinct: pa.Array) -> pa.Array:
         if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
+            self._forget()
+        places = pc.index_in(distinct, self._known).fill_null(-1).to_numpy().copy()
+        is_bare = np.array(pc.and_(pc.ascii_is_alpha(distinct), pc.ascii_is_lower(distinct)))
+        for tokenizer, suits in ((self._bare_model, is_bare), (self._tokenizer, ~is_bare)):
+            new = np.flatnonzero((places < 0) & suits)
+            places[new] = len(self._known) + np.arange(len(new))
+            words = distinct.take(new).cast(pa.string())
+            self._known = pa.concat_arrays([self._known, words])
+            self._ids = pa.concat_arrays([self._ids, _encoded(tokenizer, words)])
+        return self._ids.take(places)
+
+    def _by_words(self, texts: pa.Array) -> pa.Array:
+        """Encode by distinct words; "Word," and "word" share the encoding of their letters."""
         words = split_words(texts)
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in self._known]
-        self._known.update(zip(new, self._encode(new)))
-        ids = pa.array(map(self._known.get, distinct), pa.binary()).take(words.codes)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+        is_plain = pc.match_substring_regex(words.vocabulary, _PLAIN_WORD)
+        lower = pc.ascii_lower(words.vocabulary)
+        letters = pc.ascii_rtrim(lower, punctuation)
+        parted = pc.binary_join_element_wise(letters, pc.utf8_ltrim(lower, _LETTERS), " ")
+        parts = split_words(pc.if_else(is_plain, parted, words.vocabulary))
+        return _joined(_joined(self._remembered(parts.vocabulary), parts), words)
 
 
 def _cut(ids: pa.Array, doc_ids: pa.Array, max_tokens: int) -> pa.RecordBatch:
@@ -93,7 +124,7 @@ def token_pieces(
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _Encoder(definition.value)
         for batch in batches:
-            for texts, doc_ids in chunks(*batch.columns):
+            for texts, doc_ids in chunks(*batch.columns, size=_CHUNK_BYTES):
                 ids = pc.binary_join_element_wise(encode(texts), end, b"")
                 yield _cut(ids, doc_ids, max_tokens)
 

@@ -37,6 +37,8 @@ def gapless_sequences(rows, length="length"):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_exactly_the_tokenizers_ids(spark, name):
     texts = [*ODD_TEXTS, "it 's ΟΔΟΣ \u0301a<|endoftext|>b  <|startoftext|> they'll\x85go"]
+    draw, parts = random.Random(7), [*"aSt'.,!<|>7éÉßµªİ…\u0301  \n", "ll", "<|ENDOFTEXT|>"]
+    texts.append("".join(draw.choices(parts, k=50_000)))
     documents = with_clashes(documents_of(spark, texts), ["ids", "start", "length"])
     pieces = rows_of(token_pieces(documents, tokenizer_file(name), end_id=2, max_tokens=4096))
     for number, ids in enumerate(ids_of(texts, tokenizer_file(name))):
