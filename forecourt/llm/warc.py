@@ -4,7 +4,6 @@ Each record is a Zstandard frame of its own, so it can be fetched by offset. Sma
 compress badly, so they share a dictionary, which every file carries in its first frame.
 """
 
-import math
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime
@@ -16,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.frames import materialize, record
+from forecourt.frames import materialize
 from forecourt.llm import warc_format
 from forecourt.llm.batches import map_partitions, rows_in
 from forecourt.llm.warc_format import Capture
@@ -99,7 +98,8 @@ def write_archives(
     digests = materialize(stored.drop("payload"))
 
     excerpt = F.substring("payload", 1, sample_bytes).alias("payload")
-    drawn = stored.select("page_id", "url", excerpt).orderBy(F.xxhash64("page_id", "url"))
+    draw, one_in = F.xxhash64("page_id", "url"), max(digests.count() // sample_records, 1)
+    drawn = stored.where(draw % one_in == 0).select("page_id", "url", excerpt).orderBy(draw)
 
     def records(rows: Iterable[tuple]) -> Iterator[bytes]:
         return (warc_format.serialize(Capture(*row), captured_at) for row in rows)
@@ -115,16 +115,10 @@ def write_archives(
             _publish(uri, name, content)
             yield (name,)
 
-    # A fixed number of sorted partitions makes every attempt of a task write the same files.
-    total = record(digests.agg(F.sum("size").alias("bytes")))["bytes"] or 0
-    tasks = max(math.ceil(total / (2 * file_bytes)), 1)
     keys = ["page_id", "digest"]
-    captures = (
-        stored.repartition(tasks, *keys)
-        .join(_revisits(digests, min_revisit_bytes).repartition(tasks, *keys), keys, "left")
-        .sortWithinPartitions(*keys, "url")
-        .select(*Capture._fields)
-    )
+    marked = stored.join(_revisits(digests, min_revisit_bytes), keys, "left")
+    # Sorted, so that every attempt of a task writes the same files.
+    captures = marked.sortWithinPartitions(*keys, "url").select(*Capture._fields)
     files = map_partitions(captures, write, "name string").count()
     target.create_text(_DONE, "")
     return files
