@@ -87,11 +87,15 @@ def ingest_document_folder(
     documents = read_table(spark, data_dir, "listings", source_format, path=data_dir)
     broken = labels({name: ~rule.met() for name, rule in RANGE_RULES.items()})
     table = Table(spark, f"{folder}/listings").replace(documents.withColumn("broken_rules", broken))
-    rules = records(rule_violations(table.read(), RANGE_RULES))
+    rules, fields = run_together(
+        spark,
+        lambda: records(rule_violations(table.read(), RANGE_RULES)),
+        lambda: spark.read.load(data_dir, source_format, header=True).columns,
+    )
     for rule in rules:
         if not rule["passed"]:
             log.warning("%d listings break the rule %s", rule["violations"], rule["rule_name"])
-    source = {"location": data_dir, "format": source_format, "fields": documents.columns}
+    source = {"location": data_dir, "format": source_format, "fields": fields}
     report = {**source, "document_count": rules[0]["row_count"], "range_rules": rules}
     Journal(spark, f"{folder}/report").append(report)
     return table.read()

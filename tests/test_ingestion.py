@@ -97,7 +97,8 @@ def test_documents_load_exactly_and_feed_the_other_jobs(spark, small, tmp_path,
     write_export(export, "b.json", *documents[300:])
     loaded = ingestion.ingest_document_folder(spark, str(export), out)
     assert_same_rows(loaded.drop("broken_rules"), listings)
-    assert Journal(spark, f"{out}/report").latest()["document_count"] == len(listings)
+    report = Journal(spark, f"{out}/report").latest()
+    assert (report["document_count"], set(report["fields"])) == (800, {"_id", *listings[0]})
     cleaned = clean_listings(spark, "unused", source=str(export), source_format="json")
     assert_same_rows(cleaned, run_sql(small, CLEAN_LISTINGS))
 
