@@ -28,7 +28,7 @@ from forecourt.llm.batches import chunks, map_partitions, with_text_columns
 from forecourt.llm.components import connected_components
 from forecourt.llm.minmax_hash import band_keys, shingle_sets, with_signatures
 from forecourt.llm.words import offsets_of, rows_of, run_offsets
-from forecourt.operators.joins import attach
+from forecourt.operators.joins import attach, fits_broadcast
 
 # A block holds about this many documents at most, however short they are.
 _BLOCK_DOCUMENTS = 600
@@ -251,4 +251,7 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``group_near_duplicates`` keeps, with all their columns."""
     copies = group_near_duplicates(documents, similarity).where("NOT kept").select("doc_id")
+    copies = materialize(copies)
+    if fits_broadcast(copies):
+        copies = F.broadcast(copies)
     return documents.join(copies, "doc_id", "left_anti")
