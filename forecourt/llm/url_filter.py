@@ -25,6 +25,7 @@ _START, _END = "\x02", "\x03"
 # What a model knows nothing about is taken as one of this many equally likely characters.
 _ALPHABET = 256
 _CALIBRATION_FOLDS = 5
+_LOG_UNIT = 2.0**-32
 # Scores are calibrated in bins of this width, out to this size in either direction.
 _SCORE_STEP, _SCORE_LIMIT = 0.005, 20.0
 
@@ -119,10 +120,11 @@ def score_urls(urls: DataFrame, order: int) -> DataFrame:
     """
     tallies = [F.count_if(F.col("label") == side).alias(side) for side in (ALLOW, BLOCK)]
     counts = materialize(_grams(urls, order, "label").groupBy("gram").agg(*tallies))
-    rated = attach(_grams(urls, order, "key"), _log_ratios(counts, order), ["gram"])
-    # Decimals add up to the same in any order, so a verdict can't depend on partitioning.
-    total = F.sum(F.col("log_ratio").cast("decimal(18, 12)")).cast("double")
-    return rated.groupBy("key").agg((total / F.count("*")).alias("score"))
+    # Whole numbers add up to the same in any order, so a verdict can't depend on partitioning.
+    units = F.rint(F.col("log_ratio") / _LOG_UNIT).cast("bigint").alias("units")
+    ratios = _log_ratios(counts, order).select("gram", units)
+    rated = attach(_grams(urls, order, "key"), ratios, ["gram"])
+    return rated.groupBy("key").agg((F.sum("units") * _LOG_UNIT / F.count("*")).alias("score"))
 
 
 def _calibration(held_out: DataFrame) -> tuple[float, float]:
@@ -164,7 +166,10 @@ def filter_urls(
     url = F.coalesce("url", F.lit(""))
     key = F.unhex(F.md5(url)).alias("key")
     ruled = apply_rules(pages, rules)
-    urls = materialize(ruled.select(key, url.alias("url"), "verdict").distinct())
+    # A stated number of partitions, as Spark would size them by the URLs and not by their grams.
+    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    urls = ruled.select(key, url.alias("url"), "verdict").distinct()
+    urls = materialize(urls.repartition(partitions, "key"))
     is_held_out = F.pmod(F.xxhash64("key"), F.lit(_CALIBRATION_FOLDS)) == 0
     scores = score_urls(urls.withColumn("label", F.when(~is_held_out, F.col("verdict"))), order)
     scores = materialize(scores)
