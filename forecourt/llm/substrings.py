@@ -121,15 +121,20 @@ def _visits(marks: DataFrame, width: int) -> DataFrame:
 
 
 def _passages(texts: DataFrame, visits: DataFrame, few: bool = False) -> DataFrame:
-    """The words of each visit, joined by spaces. Each text is split once."""
+    """The words of each visit, joined by spaces. Each text is split once.
+
+    Texts that share an id all make its visits, and ``text_hash`` keeps their matches apart.
+    """
     listed = F.collect_list(F.struct("shard", "start", "size")).alias("visits")
     by_document = visits.groupBy("doc_id").agg(listed)
     passage = F.array_join(F.slice("words", F.col("start") + 1, F.col("size")), " ")
+    text_hash = F.xxhash64("text").alias("text_hash")
     return (
         texts.join(F.broadcast(by_document) if few else by_document, "doc_id")
-        .select("doc_id", "visits", word_list("text").alias("words"))
-        .select("doc_id", "words", F.inline("visits"))
-        .select("shard", "doc_id", "start", passage.alias("passage"))
+        .select("doc_id", text_hash, "visits", word_list("text").alias("words"))
+        .select("doc_id", "text_hash", "words", F.inline("visits"))
+        .where(F.col("start") < F.size("words"))
+        .select("shard", "doc_id", "text_hash", "start", passage.alias("passage"))
     )
 
 
@@ -162,7 +167,7 @@ def _busiest_automata(
 
 def _stream(
     rows: Iterable[tuple], complete: Mapping[int, bytes], width: int
-) -> Iterator[tuple[int, int, int]]:
+) -> Iterator[tuple[int, int, int, int]]:
     """Match passages, sorted by shard and document, against the earlier ones of their shard."""
     for shard, visitors in groupby(rows, lambda row: row[0]):
         automaton = SuffixAutomaton(complete.get(shard))
@@ -170,10 +175,11 @@ def _stream(
         for doc_id, passages in groupby(visitors, lambda row: row[1]):
             while novel:
                 automaton.add(novel.pop())
-            for _, _, start, passage in passages:
+            for _, _, text_hash, start, passage in passages:
                 words = passage.split(" ")
                 matches = automaton.maximal_matches(words, width)
-                yield from ((doc_id, start + begin, start + end) for begin, end in matches)
+                for begin, end in matches:
+                    yield doc_id, text_hash, start + begin, start + end
                 if shard not in complete and matches != [(0, len(words))]:
                     novel.append(words)
 
@@ -181,7 +187,7 @@ def _stream(
 def _matches(
     texts: DataFrame, visits: DataFrame, automata: dict[int, bytes], width: int
 ) -> DataFrame:
-    """The maximal matches of each document that has any. They may overlap."""
+    """The maximal matches of each text that has any, as ``spans`` that may overlap."""
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(automata)
     shards = F.broadcast(local_frame(spark, zip(automata), "shard bigint"))
@@ -190,10 +196,18 @@ def _matches(
     spans = map_partitions(
         staying.unionByName(travelling).sortWithinPartitions("shard", "doc_id"),
         lambda batches: _stream(rows_in(batches), shared.value, width),
-        "doc_id bigint, start int, end int",
+        "doc_id bigint, text_hash bigint, start int, end int",
     )
     listed = F.sort_array(F.collect_set(F.struct("start", "end")))
-    return spans.groupBy("doc_id").agg(listed.alias("removed_spans"))
+    return spans.groupBy("doc_id", "text_hash").agg(listed.alias("spans"))
+
+
+def _with_matches(documents: DataFrame, matches: DataFrame) -> DataFrame:
+    """Add each row's matches as ``removed_spans``, the only name that the join brings in."""
+    found = F.col("removed_spans")
+    is_own = (F.col("doc_id") == found["doc_id"]) & (F.xxhash64("text") == found["text_hash"])
+    packed = matches.select(F.struct("*").alias("removed_spans"))
+    return documents.join(packed, is_own, "left").withColumn("removed_spans", found["spans"])
 
 
 def _merged(matches: Iterable[dict[str, int]]) -> list[dict[str, int]]:
@@ -233,7 +247,7 @@ def remove_repeated_passages(
     ``kept_text``, in which each word keeps the white space after it. Stretches are judged on
     the input, and a repeat within one document stays. A text that loses nothing, such as a
     null, empty or short one, comes back as it is, and so does a row without an id. Rows that
-    share an id count as copies of one document: each loses the same positions.
+    share an id don't cut each other, and each is judged by its own text.
 
     The other arguments bound what is broadcast and never change the result: automata of
     ``broadcast_words`` in all, and ``max_frequent`` anchors seen over ``frequent_above`` times.
@@ -243,7 +257,7 @@ def remove_repeated_passages(
     frequent = _frequent_anchors(texts, min_words, frequent_above, max_frequent)
     visits = materialize(_visits(_marks(texts, min_words, frequent), min_words))
     automata = _busiest_automata(texts, visits, min_words, broadcast_words)
-    matched = identified.join(_matches(texts, visits, automata, min_words), "doc_id", "left")
+    matched = _with_matches(identified, _matches(texts, visits, automata, min_words))
     nameless = documents.drop("removed_spans").where(F.col("doc_id").isNull())
     cut = with_text_columns(
         matched.unionByName(nameless, allowMissingColumns=True),

@@ -77,5 +77,17 @@ def test_spans_layout_and_odd_rows(spark):
     ]
 
 
+@pytest.mark.parametrize("frequent_above", [1, 16], ids=["broadcast", "shuffled"])
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark, frequent_above):
+    shared, own = passage("s", 60), passage("own", 90)
+    texts = [shared, own, f"{own} {shared}", "short", None]
+    rows = [(1, shared), *((2, text) for text in texts), (3, f"{own} end")]
+    cut = remove_repeated_passages(
+        local_frame(spark, rows, DOCUMENTS), frequent_above=frequent_above
+    )
+    found = {(row["doc_id"], row["text"]): row["kept_text"] for row in rows_of(cut)}
+    assert [found[row] for row in rows] == [shared, "", own, own, "short", None, "end"]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents_of(spark, [])).count() == 0
