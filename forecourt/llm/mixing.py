@@ -8,7 +8,7 @@ which keeps the words taken from a source within one document of its target.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.frames import materialize, record
@@ -41,6 +41,11 @@ def cycling_weights(cycle: Sequence[float]) -> Weights:
     return weigh
 
 
+def _row_key() -> Column:
+    """What a plan knows a row by. As a struct, it joins even where a part of it is null."""
+    return F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("row_key")
+
+
 def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
     """Share the budget by weight, and what exceeds a source's cap again among the others."""
     size, weight = F.col("source_size"), F.col("weight")
@@ -68,21 +73,22 @@ def plan_mix(
 
     The mix has ``share`` of all words, and no source gives more than ``max_copies`` times its
     own. Gives ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's
-    ``target``, ``copies`` and ``taken`` words. A null source is a source of its own, and a null
-    or empty text has size 0 and no copies. Ties in size are ordered by a hash of the id, so the
-    same seed gives the same plan. Repeated rows are sampled one by one.
+    ``target``, ``copies``, ``taken`` words and the ``row_key`` for ``apply_mix``. A null source is
+    a source of its own, and a null or empty text has size 0 and no copies. Ties in size are
+    ordered by a hash of id and text, so the same seed gives the same plan even where ids are null
+    or shared. Repeated rows are sampled one by one.
     """
     size = F.size(word_list("text")).cast("bigint").alias("size")
     # As a struct, the null source joins like any other.
     key = F.struct("source").alias("key")
-    sized = materialize(documents.select("doc_id", key, size))
+    sized = materialize(documents.select(_row_key(), key, size))
     totals = sized.groupBy("key").agg(F.sum("size").alias("source_size"))
     sources = materialize(weights(totals.select("key", "key.source", "source_size")))
     expected = F.round(F.try_divide("target", "source_size") * _COPY).cast("bigint")
     laid_out = attach(sized, _with_targets(sources, share, max_copies), ["key"]).withColumns(
         {
             "expected": F.when(F.col("size") > 0, expected).otherwise(0),
-            "draw": F.xxhash64("doc_id", F.lit(seed)),
+            "draw": F.xxhash64("row_key", F.lit(seed)),
         }
     )
     summed = running_totals(laid_out, ["source"], ["size", "draw"], ["expected"])
@@ -90,24 +96,27 @@ def plan_mix(
     bits = _COPY.bit_length() - 1
     copies = F.shiftright(end, bits) - F.shiftright(end - F.col("expected"), bits)
     return summed.select(
-        *("doc_id", "source", "size", "source_size", "target"),
+        *("row_key.doc_id", "source", "size", "source_size", "target"),
         copies.alias("copies"),
         (copies * F.col("size")).alias("taken"),
+        "row_key",
     )
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document as often as ``plan`` says, with all its columns and its id unchanged.
 
-    Rows that share an id count as one document, which gets the copies of them all. A row
-    without an id can't be found in the plan and is left out.
+    A row whose id is null or shared gets its own copies like any other. Of rows that agree in id,
+    source and text, one stands for all, the same one in every run; each task picks its own
+    candidate before the shuffle, so such rows never pile up in one task.
     """
-    wanted = plan.groupBy("doc_id").agg(F.sum("copies").alias("copies")).where("copies > 0")
-    rows = documents.select("doc_id", F.struct("*").alias("row")).join(wanted, "doc_id")
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    wanted = plan.groupBy("row_key").agg(F.sum("copies").alias("copies")).where("copies > 0")
+    by_content = Window.partitionBy("row_key").orderBy(F.xxhash64(F.col("row").cast("string")))
     return (
-        rows.withColumn("nth", nth)
+        documents.select(_row_key(), F.struct("*").alias("row"))
+        .withColumn("nth", F.row_number().over(by_content))
         .where("nth = 1")
+        .join(wanted, "row_key")
         .select("row", F.explode(F.sequence(F.lit(1), "copies")))
         .select("row.*")
     )

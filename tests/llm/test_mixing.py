@@ -7,7 +7,7 @@ from forecourt.frames import local_frame
 from forecourt.llm.jobs import SOURCE_WEIGHTS, read_corpus, source_mixing
 from forecourt.llm.mixing import apply_mix, cycling_weights, named_weights, plan_mix
 from tests.llm.corpus import ODD_TEXTS, passage, with_clashes, words_of
-from tests.support import by_key, rows_of
+from tests.support import by_key, physical_plan, rows_of
 
 SOURCED = "doc_id bigint, source string, text string"
 
@@ -45,15 +45,24 @@ def test_the_random_offset_makes_copies_right_on_average(spark):
 def test_odd_rows_are_planned_and_emitted(spark):
     rows = [(n, None, text) for n, text in enumerate(ODD_TEXTS)]
     rows += [rows[3], (None, None, "no id"), (20, "unweighed", "left out"), (21, "blank", "")]
-    documents = with_clashes(local_frame(spark, rows, SOURCED), ["size", "copies", "row", "key"])
+    clashes = ["size", "copies", "row", "key", "row_key", "nth"]
+    documents = with_clashes(local_frame(spark, rows, SOURCED), clashes)
     plan = plan_mix(documents, named_weights({None: 1, "blank": 1}), share=5)
     assert plan.count() == len(rows)
     mixed = apply_mix(documents, plan)
     assert mixed.columns == documents.columns
-    expected = {n: 3 for n, text in enumerate(ODD_TEXTS) if words_of(text)} | {3: 6}
+    expected = {n: 3 for n, text in enumerate(ODD_TEXTS) if words_of(text)} | {3: 6, None: 3}
     assert Counter(row["doc_id"] for row in rows_of(mixed)) == expected
 
 
+def test_rows_that_share_an_id_get_their_own_copies(spark):
+    rows = [(1, "a", "first text"), (1, "a", "second text"), (1, "b", "first text")]
+    documents = local_frame(spark, [*rows, (1, "unweighed", "left out")], SOURCED).repartition(2)
+    mixed = apply_mix(documents, plan_mix(documents, named_weights({"a": 1, "b": 1})))
+    assert Counter(map(tuple, mixed.collect())) == dict(zip(rows, [1, 1, 2]))
+    assert "row_number(), 1, Partial" in physical_plan(mixed)
+
+
 def test_an_empty_table(spark):
     documents = local_frame(spark, [], SOURCED)
     assert apply_mix(documents, plan_mix(documents, cycling_weights([1]))).count() == 0

@@ -52,7 +52,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, out):
         ("quality_rules", [8]),
         ("minhash_dedup", [0, 1, 2, 3, 3, 4, 5, 6, 8, None]),
         ("substring_dedup", [0, 1, 2, 3, 3, 4, 5, 6, 7, 8, None]),
-        ("source_mixing", [3, 3, 4, 5, 6, 7, 8]),
+        ("source_mixing", [3, 3, 4, 5, 6, 7, 8, None]),
         ("sequence_packing", [0, 1, 2, 3, 3, 4, 5, 6, 7, 8, None]),
     ],
 )
