@@ -48,7 +48,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and skip documents until the sources have their target weights.
 
-    Copies keep their id. Null is a source of its own; rows without words or without an id go.
+    Copies keep their id, even a null or shared one. Null is a source of its own, and rows
+    without words go.
     """
     plan = mixing.plan_mix(docs, mixing.cycling_weights(jobs.SOURCE_WEIGHTS))
     return mixing.apply_mix(docs, plan)
