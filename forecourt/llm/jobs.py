@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt import cars
 from forecourt.llm import (
+    conversations,
     extraction,
     imatch,
     language,
@@ -27,6 +28,7 @@ from forecourt.session import output_dir
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_LIMITS = packing.Limits(tokens=4096, segments=1024, loss_tokens=4096)
+INSTRUCTION_LIMITS = packing.Limits(tokens=4096, segments=16, loss_tokens=3328)
 SOURCE_WEIGHTS = (1, 2, 3)
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -38,10 +40,14 @@ URL_RULES = (
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """The table ``documents``, ``pages`` or ``labels`` of a folder."""
+    """The table ``documents``, ``pages``, ``labels`` or ``conversations`` of a folder."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def _tokenizer_file(folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def packed_pieces(
     documents: DataFrame, tokenizer_dir: str | None = None, *, keep_ids: bool = True
 ) -> DataFrame:
@@ -49,7 +55,7 @@ def packed_pieces(
 
     All tokens of a piece bear loss but the first, which nothing in its segment predicts.
     """
-    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    file = _tokenizer_file(tokenizer_dir)
     pieces = tokens.token_pieces(
         documents, file, end_id=END_OF_DOCUMENT, max_tokens=SEQUENCE_LIMITS.tokens
     )
@@ -90,6 +96,21 @@ def sequence_packing(
     return packed_pieces(read_corpus(spark, data_dir), tokenizer_dir, keep_ids=False)
 
 
+def instruction_packing(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack conversations under limits on tokens, segments and the tokens of answers."""
+    examples = conversations.conversation_examples(
+        read_corpus(spark, data_dir, "conversations"),
+        _tokenizer_file(tokenizer_dir),
+        INSTRUCTION_LIMITS,
+        end_id=END_OF_DOCUMENT,
+    )
+    return packing.pack_examples(
+        examples, F.col("length"), F.col("loss_tokens"), INSTRUCTION_LIMITS
+    )
+
+
 def warc_round_trip(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, now: datetime = cars.NOW
 ) -> DataFrame:

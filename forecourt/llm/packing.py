@@ -101,13 +101,18 @@ def pack_examples(
     return packed.select("row.*", "sequence_id", "offset")
 
 
+def joined_ids(parts: Column | str) -> Column:
+    """An array of packed ids as one run of them."""
+    return F.aggregate(parts, F.lit(b""), lambda joined, more: F.concat(joined, more))
+
+
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """Join packed pieces into ``sequence_id``, ``ids`` and the ``segment_lengths`` for masking.
 
     A sequence is bounded by its limits, and so is what is gathered here.
     """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts")
-    ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
+    ids = joined_ids("parts.ids")
     return (
         pieces.where(F.col("sequence_id").isNotNull())
         .groupBy("sequence_id")

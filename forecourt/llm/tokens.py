@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from forecourt.llm.batches import chunks
@@ -22,7 +22,7 @@ ID_BYTES = 4
 _CHUNK_BYTES = 4 << 20
 _CACHED_WORDS = 2_000_000
 _TEXTS_PER_CALL = 256
-_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+_PIECES = "start bigint, length bigint, doc_tokens bigint, ids binary"
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PLAIN_WORD = f"^[{_LETTERS}]+[[:punct:]]*$"
 # A tokenizer that encodes this alike in whole and in parts ignores spacing and case, and parts
@@ -115,7 +115,7 @@ def token_pieces(
 
     Gives per piece ``doc_id``, ``start``, ``length``, the document's ``doc_tokens`` and the
     packed ``ids``. A null or empty text is the end id alone, and every row gives its own
-    pieces, whatever its id. The tokenizer file is read where the job is submitted.
+    pieces, whatever its id's value or type. The tokenizer file is read where the job is submitted.
     """
     stored = Path(tokenizer_file).read_text(encoding="utf-8")
     definition = documents.sparkSession.sparkContext.broadcast(stored)
@@ -128,4 +128,5 @@ def token_pieces(
                 ids = pc.binary_join_element_wise(encode(texts), end, b"")
                 yield _cut(ids, doc_ids, max_tokens)
 
-    return documents.select("text", F.col("doc_id").cast("bigint")).mapInArrow(tokenize, _PIECES)
+    schema = StructType([documents.schema["doc_id"], *StructType.fromDDL(_PIECES)])
+    return documents.select("text", "doc_id").mapInArrow(tokenize, schema)
