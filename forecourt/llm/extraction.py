@@ -45,29 +45,69 @@ PRIOR_WEIGHTS = {
     "in_densest_box": 3.0,
 }
 _LANDMARK_FEATURES = 3
+# Prose is next to nothing beside this many times as much.
+_NEGLIGIBLE = 10
 _ADJACENT_COST = 1.5
 _SIBLING_COST = 0.75
 _CAPACITY_UNITS = 1000
 
 
-def _regions(blocks: Sequence[Block]) -> list[str | None]:
-    """Whether each block lies in the main part, in furniture or in neither.
+def _prose(block: Block) -> int:
+    return max(len(block.text) - block.link_chars, 0)
+
+
+def _wrappers(blocks: Sequence[Block]) -> list[int]:
+    """For each block, how much of the furniture around it only wraps the article.
 
-    A form or the like around the whole page, other landmarks included, is only a wrapper.
-    Of the main part's own header, only the headings belong to the text.
+    That is a form or the like around the whole page, other landmarks included. Where next to
+    no prose lies outside furniture, it is whatever holds the main part's title.
     """
     elements = [block.element for block in blocks]
+    titles = [element for element in elements if element.tag == "h1" and element.region]
+    title = min(titles, key=lambda element: element.furniture, default=None)
+    if title and title.furniture:
+        outside = sum(_prose(block) for block in blocks if not block.element.furniture)
+        if _NEGLIGIBLE * outside < sum(map(_prose, blocks)):
+            return [common_ancestor(element, title).furniture for element in elements]
     around_all = common_ancestor(elements[0], elements[-1]).furniture if elements else 0
     has_landmarks = any(e.furniture > around_all or e.region == MAIN for e in elements)
+    return [around_all if has_landmarks else 0] * len(elements)
 
-    def region(element: Element) -> str | None:
-        if element.furniture > (around_all if has_landmarks else 0):
+
+def _regions(blocks: Sequence[Block]) -> list[str | None]:
+    """Whether each block lies in the main part, in furniture or in neither.
+
+    Of the main part's own header, only the headings belong to the text. So does a title right
+    above a main part that doesn't begin with a heading.
+    """
+    elements = [block.element for block in blocks]
+
+    def region(element: Element, wrappers: int) -> str | None:
+        if element.furniture > wrappers:
             return FURNITURE
         if element.region == MASTHEAD:
             return MAIN if element.tag in HEADINGS else FURNITURE
         return element.region
 
-    return list(map(region, elements))
+    regions = list(map(region, elements, _wrappers(blocks)))
+    first = regions.index(MAIN) if MAIN in regions else 0
+    if first and elements[first - 1].tag == "h1" and elements[first].tag not in HEADINGS:
+        regions[first - 1] = regions[first - 1] or MAIN
+    return regions
+
+
+def _narrowed(
+    regions: list[str | None], blocks: Sequence[Block], densest: Element | None
+) -> list[str | None]:
+    """Shrink the main part to one ``<article>``, if that has the most prose and the only title."""
+    main = [block.element for block, region in zip(blocks, regions) if region == MAIN]
+    story = densest.article if densest else 0
+    if not story or {element.article for element in main if element.tag == "h1"} != {story}:
+        return regions
+    return [
+        None if region == MAIN and block.element.article != story else region
+        for block, region in zip(blocks, regions)
+    ]
 
 
 def _holders(blocks: Sequence[Block]) -> list[Element]:
@@ -103,14 +143,17 @@ def _features(blocks: Sequence[Block], holders: Sequence[Element]) -> np.ndarray
     """A row for each block, in the order of ``PRIOR_WEIGHTS``."""
     regions = _regions(blocks)
     by_holder: Counter[Element] = Counter()
+    for block, holder, region in zip(blocks, holders, regions):
+        if region != FURNITURE and _prose(block):
+            by_holder[holder] += _prose(block)
+    fullest = _densest(by_holder)
+    regions = _narrowed(regions, blocks, fullest)
     by_region: Counter[str | None] = Counter()
-    for (text, link_chars, _), holder, region in zip(blocks, holders, regions):
-        if region != FURNITURE and len(text) > link_chars:
-            by_holder[holder] += len(text) - link_chars
-            by_region[region] += len(text) - link_chars
+    for block, region in zip(blocks, regions):
+        by_region[region] += _prose(block)
     # A landmark around next to nothing is a teaser, and says nothing about the rest.
-    has_main = 10 * by_region[MAIN] > by_region[None]
-    densest = _within(holders, _densest(by_holder))
+    has_main = _NEGLIGIBLE * by_region[MAIN] > by_region[None]
+    densest = _within(holders, fullest)
     prose, rows = max(by_holder.total(), 1), []
     for block, holder, region, in_densest in zip(blocks, holders, regions, densest):
         text, link_chars, element = block

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 MAIN, FURNITURE, MASTHEAD = "main", "furniture", "masthead"
@@ -41,6 +42,8 @@ _FURNITURE_WORDS = frozenset(
     "notice pager pagination popup promo related replies reply share sharing side sidebar signup "
     "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Endings that are often run together with such a word, as in "commentlist".
+_CONTAINER_ENDING = re.compile(r"(?<=..)(?:area|bar|block|box|form|list|slot|wrap|wrapper)$")
 _MASTHEAD_WORDS = frozenset("head header masthead".split())
 _MAIN_WORDS = frozenset("article content entry main post story".split())
 # A name with one of these, such as "has-sidebar", says nothing about the element itself.
@@ -55,7 +58,8 @@ class Element:
     """An element. ``box`` is the nearest block-level element around it.
 
     ``region`` is the main part, a header within that, or neither. ``furniture`` counts the
-    menus, notices, comment sections and the like that the element lies in.
+    menus, notices, comment sections and the like that the element lies in. ``article`` is the
+    number of the innermost ``<article>`` around it, or 0.
     """
 
     tag: str
@@ -63,6 +67,7 @@ class Element:
     depth: int
     region: str | None
     furniture: int
+    article: int
     is_unread: bool
     is_link: bool
 
@@ -75,6 +80,17 @@ class Block(NamedTuple):
     element: Element
 
 
+def _name_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The words of an element's names. A heading's id and a long label only repeat its text."""
+    sources = ("class", "itemprop") if tag in HEADINGS else ("class", "id", "itemprop")
+    names = " ".join(attributes.get(source) or "" for source in sources).split()
+    if (label := attributes.get("aria-label") or "").isalpha():
+        names.append(label)
+    by_name = [set(map(str.lower, _NAME_WORD.findall(name))) for name in names]
+    words = set().union(*filter(_ATTRIBUTE_WORDS.isdisjoint, by_name))
+    return words | {_CONTAINER_ENDING.sub("", word) for word in words}
+
+
 def _declared_region(tag: str, attributes: dict[str, str | None]) -> str | None:
     """What an element's own markup says that it is for."""
     if tag in ("html", "body"):
@@ -82,9 +98,7 @@ def _declared_region(tag: str, attributes: dict[str, str | None]) -> str | None:
     role = attributes.get("role")
     if "main" in (tag, role):
         return MAIN
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "itemprop")).split()
-    by_name = [set(map(str.lower, _NAME_WORD.findall(name))) for name in names]
-    words = set().union(*filter(_ATTRIBUTE_WORDS.isdisjoint, by_name))
+    words = _name_words(tag, attributes) if attributes else set()
     if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
         return FURNITURE
     if tag == "header" or words & _MASTHEAD_WORDS:
@@ -95,7 +109,7 @@ def _declared_region(tag: str, attributes: dict[str, str | None]) -> str | None:
 def _place(tag: str, declared: str | None, outer: Element) -> tuple[str | None, int]:
     """An element's ``region`` and ``furniture``. A header outside the main part is furniture."""
     if declared == FURNITURE or (declared == MASTHEAD and outer.region is None):
-        return outer.region, outer.furniture + 1
+        return MAIN if tag == "article" else outer.region, outer.furniture + 1
     return declared or outer.region, 0 if tag == "main" else outer.furniture
 
 
@@ -105,11 +119,12 @@ class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [Element("", None, 0, None, 0, False, False)]
+        self._open = [Element("", None, 0, None, 0, 0, False, False)]
         self._open_tags: Counter[str] = Counter()
         self._box = self._open[0]
         self._parts: list[str] = []
         self._link_chars = 0
+        self._article_numbers = count(1)
 
     def _end_block(self) -> None:
         if self._parts:
@@ -139,7 +154,8 @@ class _BlockParser(HTMLParser):
             or bool(_INVISIBLE.search(attributes.get("style") or ""))
             or (declared == FURNITURE and not is_block and self._box.tag != "pre")
         )
-        place = _place(tag, declared, outer)
+        article = next(self._article_numbers) if tag == "article" else outer.article
+        place = *_place(tag, declared, outer), article
         is_link = outer.is_link or (tag == "a" and "href" in attributes)
         element = Element(tag, self._box, self._box.depth + 1, *place, is_unread, is_link)
         self._open.append(element)

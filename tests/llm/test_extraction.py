@@ -19,6 +19,7 @@ FIRST = "The ferry leaves at dawn, and the crossing takes most of the morning in
 SECOND = "On the far side a narrow road climbs through the pines to the village and its inn."
 COMMENT = "I took this trip last year, and I can say that it was the best part of our holiday."
 LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>Travel</a><li><a href=/c>About us</a></ul>"
+NAV, FOOTER = f"<nav>{LINKS}</nav>", f"<footer><p>{COMMENT}</p></footer>"
 STORY = f"<h1>North</h1><p>{FIRST}</p><p>Why?</p><p>{SECOND}</p>"
 LAYOUTS = {
     "landmarks": f"<header><h1>Site</h1>{LINKS}</header><main><article>{STORY}</article>"
@@ -38,6 +39,23 @@ LAYOUTS = {
     "inserts": f"<article><header><h1>North</h1><div>By the desk</div></header><p>{FIRST}</p>"
     f"<div class=ad>{COMMENT}</div><p>Why?<form><label>Your address</label></form>"
     f"<p hidden>{COMMENT}<p>{SECOND}</p></article><div><p>{COMMENT}</p></div>",
+    "wrapper named after its sidebar": f"{NAV}<div class=content-sidebar-wrap>"
+    f"<article>{STORY}</article><aside><p>{COMMENT}</aside></div>{FOOTER}",
+    "article named after its widgets": f"{NAV}<article class='post share-enabled'>{STORY}"
+    f"</article><article class=comment><p>{COMMENT}</article>{FOOTER}",
+    "form around the article": f"{NAV}<form><div id=content>{STORY}</div>"
+    f"<label>Search</label></form>{FOOTER}",
+    "unclosed menu": f"<nav>{LINKS}<article>{STORY}</article>{FOOTER}",
+    "unclosed advert": f"{NAV}<div class=ad>{COMMENT}<article>{STORY}</article>{FOOTER}",
+    "heading with an anchor": f"<article>{STORY.replace('<h1>', '<h1 id=north-side>')}</article>",
+    "title above the body": f"{NAV}<div>{STORY.replace('</h1>', '</h1><div class=entry>')}</div>"
+    f"</div>{FOOTER}",
+    "compound names and labels": f"<article>{STORY}<div class=sharebar><p>{COMMENT}</div>"
+    f"<div aria-label=Advertisement><p>{COMMENT}</div><ol class=commentlist><li>{COMMENT}</ol>",
+    "unnamed comments in main": f"<main><article>{STORY}</article><section><h2>Readers say</h2>"
+    + f"<div><b>A reader</b><p>{COMMENT}</div>" * 3,
+    "comments as inner articles": f"<article>{STORY}<section>"
+    + f"<article><h3>A reader</h3><p>{COMMENT}</article>" * 3,
 }
 
 
@@ -80,6 +98,13 @@ def test_short_items_of_an_article_stay_and_a_page_of_furniture_gives_nothing(we
     assert main_text(f"<footer><p>{COMMENT}</p><p>{COMMENT}</p></footer>", weights) == ""
 
 
+def test_articles_of_equal_standing_all_stay_and_a_titled_sidebar_goes(weights):
+    posts = f"<article><h1>One</h1><p>{FIRST}</article><article><h1>Two</h1><p>{SECOND}</article>"
+    assert main_text(posts, weights) == f"One\n{FIRST}\nTwo\n{SECOND}"
+    teaser = f"<aside><article><h1>Elsewhere</h1><p>{COMMENT}</article></aside>"
+    assert main_text(f"{teaser}<article><p>{FIRST}</article>", weights) == FIRST
+
+
 def test_neighbours_decide_a_block_that_the_classifier_would_drop(weights):
     link = "<p><a href=/t>The timetable</a></p>"
     assert "timetable" in main_text(f"<div><p>{FIRST}</p>{link}<p>{SECOND}</p></div>", weights)
