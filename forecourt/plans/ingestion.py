@@ -69,10 +69,13 @@ def ingest_export_folder(
 ) -> DataFrame:
     """Load the CSV exports in a folder into one typed table, each file once.
 
-    Files that lack a listing field, and lines that can't be read, go to a quarantine.
+    Files that are empty or lack a listing field, and lines that can't be read, go to a quarantine.
     """
     job = ExportIngestion(spark, output_dir(spark, "exports", out_dir))
-    return job.catch_up(csv_exports.stream_folder(spark, data_dir))
+    listed = csv_exports.list_folder(spark, data_dir)
+    listings = job.catch_up(csv_exports.stream_folder(spark, data_dir))
+    job.quarantine_empty(listed)
+    return listings
 
 
 def ingest_document_folder(

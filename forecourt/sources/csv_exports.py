@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.frames import materialize, spread
+from forecourt.frames import local_frame, materialize, spread
 from forecourt.functions.columns import ColumnLike, column, count_true, first_match, labels, named
 from forecourt.functions.text import parse_columns, safe_name, with_occurrence
 from forecourt.operators.joins import Lookup
@@ -24,6 +24,7 @@ Types = Mapping[str, str]
 # A cell and its comma. Commas inside a pair of quotes belong to the cell.
 _CELL = r'((?:[^,"]++|"[^"]*+")*+),'
 _QUOTED = r'(?s)\A"(.*)"\z'
+_EXPORT_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
 _PATH_PART = "[^/]+"
 _NUMBERED_FILE = r"\A(0|-?[1-9][0-9]*)\.csv\z"
 
@@ -94,17 +95,40 @@ def archived_lines(archive: DataFrame, types: Types) -> DataFrame:
     return lines.select("file_id", "layout", "line_no", "line")
 
 
-def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw lines of the CSV files that land in a folder, with the block each is from."""
-    # Exports are mostly tiny. By default Spark lists each in a task, and reads 32 per task.
+def _for_many_files(spark: SparkSession) -> SparkSession:
+    """Exports are mostly tiny. By default Spark lists each in a task, and reads 32 per task."""
     cores = spark.sparkContext.defaultParallelism
     many_files = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         "spark.sql.files.openCostInBytes": "4k",
     }
-    reader = stream_reader(with_settings(spark, many_files), "value string")
-    lines = reader.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    depth = F.lit(len(re.findall(_PATH_PART, Folder(spark, folder).uri()))).alias("folder_depth")
+    return with_settings(spark, many_files)
+
+
+def _folder_depth(spark: SparkSession, folder: str) -> Column:
+    return F.lit(len(re.findall(_PATH_PART, Folder(spark, folder).uri()))).alias("folder_depth")
+
+
+def _file_id() -> Column:
+    """The number of a ``<number>.csv`` directly in the folder, else the hash of the path in it."""
+    parts = F.regexp_extract_all("file_path", F.lit(_PATH_PART), 0)
+    within = F.array_join(F.slice(parts, F.col("folder_depth") + 1, F.size(parts)), "/")
+    number = F.regexp_extract(within, _NUMBERED_FILE, 1).try_cast("bigint")
+    return F.coalesce(number, F.xxhash64(within)).alias("file_id")
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_id`` and ``file_path`` of the CSV files in a folder, even those that a scan skips."""
+    paths = _for_many_files(spark).read.text(folder, **_EXPORT_FILES).inputFiles()
+    files = local_frame(spark, zip(paths), "file_path string")
+    return files.select("*", _folder_depth(spark, folder)).select(_file_id(), "file_path")
+
+
+def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw lines of the CSV files that land in a folder, with the block each is from."""
+    reader = stream_reader(_for_many_files(spark), "value string")
+    lines = reader.text(folder, lineSep="\n", **_EXPORT_FILES)
+    depth = _folder_depth(spark, folder)
     return lines.select("value", "_metadata.file_path", "_metadata.file_block_start", depth)
 
 
@@ -112,23 +136,18 @@ def locate_lines(raw: DataFrame, types: Types) -> tuple[DataFrame, DataFrame]:
     """The files and the data lines in a batch of ``stream_folder``.
 
     A large file is read in blocks by many tasks. Row ids count up within a block, so a first
-    pass over the blocks finds each one's first line number, and the header of its file. A
-    file ``<number>.csv`` directly in the folder has that number as id, and any other the hash
-    of its path within the folder.
+    pass over the blocks finds each one's first line number, and the header of its file.
     """
     block = ["file_path", "file_block_start"]
     rows = raw.withColumn("row", F.monotonically_increasing_id())
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")
     lines_before = F.sum("lines").over(in_file) - F.col("lines")
-    parts = F.regexp_extract_all("file_path", F.lit(_PATH_PART), 0)
-    within = F.array_join(F.slice(parts, F.col("folder_depth") + 1, F.size(parts)), "/")
-    number = F.regexp_extract(within, _NUMBERED_FILE, 1).try_cast("bigint")
     blocks = (
         rows.groupBy(*block, "folder_depth")
         .agg(F.count("*").alias("lines"), F.min(F.struct("row", "value")).alias("first"))
         .select(
             *block,
-            F.coalesce(number, F.xxhash64(within)).alias("file_id"),
+            _file_id(),
             (lines_before + 1 - F.col("first.row")).alias("shift"),
             _without_cr(F.first("first.value").over(in_file)).alias("header"),
         )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import cars
-from forecourt.frames import cached
+from forecourt.frames import cached, materialize
 from forecourt.functions.clock import date_start, utc_date
 from forecourt.functions.numeric import missing_cells
 from forecourt.operators.metrics import add_up
@@ -43,6 +43,19 @@ class ExportIngestion(StreamJob):
             lambda: self.files.append(files.drop("layout"), token=batch_id),
         )
 
+    def quarantine_empty(self, listed: DataFrame) -> None:
+        """Quarantine, once each, the files that gave no line although the stream has passed them.
+
+        A file of no bytes never appears in a batch. ``listed`` must be from before the last
+        ``catch_up``, so that a file which has landed since isn't taken for one.
+        """
+        reported = self.quarantine.read().where("reason = 'empty_file'").select("file_id")
+        known = self.files.read().select("file_id").union(reported)
+        empty = materialize(listed.join(known, "file_id", "left_anti"))
+        if not empty.isEmpty():
+            why = ("1 AS line_no", "'empty_file' AS reason", "file_path AS detail")
+            self.quarantine.append(empty.selectExpr("file_id", *why))
+
     def result(self) -> DataFrame:
         return self.listings.read()
 

@@ -74,6 +74,19 @@ def test_bad_files_and_lines_are_quarantined_and_no_file_loads_twice(spark, tmp_
     }
 
 
+def test_files_of_no_bytes_are_quarantined_once(spark, tmp_path, out):
+    landing = tmp_path / "with space"
+    write_export(landing, "7.csv")
+    assert ingestion.ingest_export_folder(spark, str(landing), out).count() == 0
+    write_export(landing / "später 100%", "full one.csv", HEADER, LINE)
+    write_export(landing / "später 100%", "blank.csv")
+    for _ in range(2):
+        assert ingestion.ingest_export_folder(spark, str(landing), out).count() == 1
+    found = by_key(ExportIngestion(spark, out).quarantine.read(), "file_id")
+    assert 7 in found and [row["reason"] for row in found.values()] == ["empty_file"] * 2
+    assert {row["detail"].split("/")[-1] for row in found.values()} == {"7.csv", "blank.csv"}
+
+
 def test_equal_file_names_in_different_folders_get_different_ids(spark, tmp_path):
     landing = tmp_path / "with space"
     for folder, name in [("", "1.csv"), ("", "01.csv"), ("mon", "1.csv"), ("tue", "1.csv")]:
