@@ -187,7 +187,7 @@ def _stream(
 def _matches(
     texts: DataFrame, visits: DataFrame, automata: dict[int, bytes], width: int
 ) -> DataFrame:
-    """The maximal matches of each text that has any, as ``spans`` that may overlap."""
+    """The maximal matches of each id that has any, by the hash of the text. They may overlap."""
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(automata)
     shards = F.broadcast(local_frame(spark, zip(automata), "shard bigint"))
@@ -199,15 +199,15 @@ def _matches(
         "doc_id bigint, text_hash bigint, start int, end int",
     )
     listed = F.sort_array(F.collect_set(F.struct("start", "end")))
-    return spans.groupBy("doc_id", "text_hash").agg(listed.alias("spans"))
+    by_text = spans.groupBy("doc_id", "text_hash").agg(listed.alias("spans"))
+    entries = F.collect_list(F.struct("text_hash", "spans"))
+    return by_text.groupBy("doc_id").agg(F.map_from_entries(entries).alias("removed_spans"))
 
 
 def _with_matches(documents: DataFrame, matches: DataFrame) -> DataFrame:
-    """Add each row's matches as ``removed_spans``, the only name that the join brings in."""
-    found = F.col("removed_spans")
-    is_own = (F.col("doc_id") == found["doc_id"]) & (F.xxhash64("text") == found["text_hash"])
-    packed = matches.select(F.struct("*").alias("removed_spans"))
-    return documents.join(packed, is_own, "left").withColumn("removed_spans", found["spans"])
+    """Add each row's own matches. Joining by id alone lets Spark reuse its shuffle of the texts."""
+    own = F.try_element_at("removed_spans", F.xxhash64("text"))
+    return documents.join(matches, "doc_id", "left").withColumn("removed_spans", own)
 
 
 def _merged(matches: Iterable[dict[str, int]]) -> list[dict[str, int]]:
