@@ -6,6 +6,10 @@ terms. One changed term breaks that hash, so the same is done for random subsets
 lexicon, each of which survives the changes outside it. The subsets halve in size, so the share
 of hashes that agree falls gradually with the number of changes, whatever the length.
 
+A large group of copies makes all its own terms common, and so leaves its members next to none.
+A text that consists mostly of common terms therefore draws on them as a secondary lexicon,
+wherever a hash would be left without terms. Its other hashes stay comparable with any text's.
+
 Everything is a Spark SQL expression.
 """
 
@@ -40,14 +44,15 @@ def build_lexicon(
 ) -> DataFrame:
     """The hashed ``term`` of each whose ``ln(documents / documents with it)`` lies in the band.
 
+    The terms that are too frequent for the band are listed too, marked ``is_common``.
     All rows count, null and repeated texts too. The band bounds the lexicon at ``exp(max_idf)``
     times the mean number of distinct terms in a document, however many documents there are.
     """
     terms = documents.select(F.explode(_terms("text")).alias("term"))
     counts = terms.groupBy(F.xxhash64("term").alias("term")).count()
     idf = F.log(documents.count() / F.col("count"))
-    chosen = idf.between(min_idf, max_idf) & (F.col("count") >= min_documents)
-    return materialize(counts.where(chosen).select("term"))
+    chosen = (idf <= max_idf) & (F.col("count") >= min_documents)
+    return materialize(counts.where(chosen).select("term", (idf < min_idf).alias("is_common")))
 
 
 def _halves(subsets: Column, bit: int, side: int) -> Column:
@@ -62,15 +67,33 @@ def _short_hash(terms: Column) -> Column:
     return F.when(F.size(terms) > 0, hashed).otherwise(_NO_TERMS)
 
 
+def _or_common(common: Column, terms: Column) -> Column:
+    return F.when(F.size(terms) > 0, terms).otherwise(common)
+
+
 def _with_fingerprint(listed: DataFrame) -> DataFrame:
-    """Hash the sorted ``terms`` of each row in whole, then in every subset."""
-    larger, parts = F.array("terms"), []
+    """Hash the sorted ``terms`` of each row in whole, then in every subset.
+
+    Where there are none, the row's ``common`` terms stand in, unless those are null.
+    """
+    larger = {
+        "common": F.when(F.col("common").isNotNull(), F.array("common")),
+        "terms": F.array("terms"),
+    }
+    parts = []
     for bit in range(HALVINGS):
-        halves = [_halves(larger, bit, side) for side in range(2 if bit < SPLITS else 1)]
-        listed = listed.withColumn(f"subsets_{bit}", F.concat(*halves))
-        larger = F.col(f"subsets_{bit}")
-        parts.append(F.transform(larger, _short_hash))
-    whole = F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.col("once.text_hash"))
+        sides = range(2 if bit < SPLITS else 1)
+        listed = listed.withColumns(
+            {
+                f"{name}_{bit}": F.concat(*(_halves(subsets, bit, side) for side in sides))
+                for name, subsets in larger.items()
+            }
+        )
+        larger = {name: F.col(f"{name}_{bit}") for name in larger}
+        filled = F.zip_with(larger["common"], larger["terms"], _or_common)
+        parts.append(F.transform(F.coalesce(filled, larger["terms"]), _short_hash))
+    terms = _or_common(F.col("common"), F.col("terms"))
+    whole = F.when(F.size(terms) > 0, F.xxhash64(terms)).otherwise(F.col("once.text_hash"))
     return listed.withColumn("fingerprint", F.concat_ws(":", F.hex(whole), *parts))
 
 
@@ -83,9 +106,10 @@ def fingerprint_texts(
     """The ``keys``, the ``carried`` columns and the ``fingerprint`` of each whole ``text``.
 
     A fingerprint is hashes joined by colons: of the whole lexicon, then of each subset, with a
-    dash for a subset without terms. A text without lexicon terms is hashed as it stands, so it
-    matches only its copies; null is the empty text. There is one row for each distinct value of
-    ``keys``, null included, and rows that share it count as one document.
+    dash for a subset without terms. If over half of a text's terms are common, they fill the
+    hashes that have no term of the band. Any other text without terms in the band is hashed as it
+    stands, so it matches only its copies; null is the empty text. There is one row for each
+    distinct value of ``keys``, null included, and rows that share it count as one document.
     Input that is partitioned by some of the keys isn't shuffled again.
     """
     text = F.coalesce("text", F.lit(""))
@@ -94,6 +118,7 @@ def fingerprint_texts(
     slotted = [F.col(key).alias(slot) for key, slot in zip(keys, slots)]
     terms = (
         documents.select(*slotted, once.alias("once"), _terms(text).alias("terms"))
+        .withColumn("once", F.col("once").withField("term_count", F.size("terms")))
         .select(*slots, "once", F.posexplode_outer("terms"))
         .select(
             *slots,
@@ -101,12 +126,22 @@ def fingerprint_texts(
             F.xxhash64("col").alias("term"),
         )
     )
+
+    def gathered(condition: Column) -> Column:
+        return F.sort_array(F.collect_set(F.when(condition, F.col("term"))))
+
+    is_common = F.col("is_common")
+    mostly_common = 2 * F.count_if(is_common) > F.sum("once.term_count")
     listed = (
-        Lookup(lexicon.withColumn("listed", F.col("term")))
+        Lookup(lexicon)
         .attach_to(terms, ["term"])
-        .where(F.col("listed").isNotNull() | F.col("once").isNotNull())
+        .where(is_common.isNotNull() | F.col("once").isNotNull())
         .groupBy(*slots)
-        .agg(F.sort_array(F.collect_set("listed")).alias("terms"), F.min("once").alias("once"))
+        .agg(
+            gathered(~is_common).alias("terms"),
+            F.when(mostly_common, gathered(is_common)).alias("common"),
+            F.min("once").alias("once"),
+        )
     )
     named = [F.col(slot).alias(key) for key, slot in zip(keys, slots)]
     return _with_fingerprint(listed).select(*named, "once.carried.*", "fingerprint")

@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from forecourt.frames import local_frame
+from forecourt.frames import local_frame, materialize
 from forecourt.llm.imatch import build_lexicon, fingerprint_texts, likeness
 from forecourt.llm.jobs import document_fingerprints
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents_of, passage, with_clashes
@@ -37,6 +37,38 @@ def test_likeness_ignores_terms_outside_the_band_and_falls_with_changes(spark):
     assert 1 == near[0] == near[1] > near[2] > 0.5 > near[3] > 0.1 > near[4]
 
 
+def likeness_to(prints, doc_id):
+    own = F.lit(by_key(prints, "doc_id", "fingerprint")[doc_id])
+    return by_key(prints.withColumn("near", likeness("fingerprint", own)), "doc_id", "near")
+
+
+def test_near_copies_that_hold_a_third_of_the_rows_stay_alike(spark):
+    original = passage("w", 100)
+    restyled = [original, original.upper(), f" {original}", f"{original} typo"]
+    edited = [f"{passage('w', 99)} edit{n // 2}" for n in range(34)]
+    extended = [f"{original} {passage('w', 20, 100)}"] * 2
+    other_group = [f"{passage('v', 100, 200)} edit{n}" for n in range(10)]
+    mostly_rare = [f"w rare{n} scarce{n}" for n in range(2)]
+    pairs = [passage("w", 50, 1000 + 50 * (n // 2)) for n in range(68)]
+    texts = [*restyled, *edited, *extended, *other_group, *mostly_rare, *pairs]
+    documents = documents_of(spark, texts)
+    prints = materialize(fingerprint_texts(documents, build_lexicon(documents)))
+    near, near_edit = likeness_to(prints, 0), likeness_to(prints, 4)
+    assert all(near[n] == 1 for n in range(4))
+    assert all(0.8 < near[n] < 1 and near_edit[n] > 0.7 for n in range(4, 38))
+    assert 0.3 < near[38] < near[4]
+    assert all(max(near[n], near_edit[n]) < 0.15 for n in range(40, 120))
+    assert likeness_to(prints, 50)[51] == 0
+
+
+def test_a_text_stays_alike_when_one_more_word_makes_it_mostly_common(spark):
+    common, telling = passage("w", 61), passage("v", 60, 100)
+    lexicon = build_lexicon(documents_of(spark, [common] * 58 + [telling] * 2))
+    texts = [f"{telling} {passage('w', count)}" for count in (60, 30, 61)]
+    near = likeness_to(fingerprint_texts(documents_of(spark, texts), lexicon), 0)
+    assert 1 == near[1] > near[2] > 0.7
+
+
 def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (9, ODD_TEXTS[8]), (3, "one"), (None, "one")]
     documents = with_clashes(local_frame(spark, rows, DOCUMENTS), ["terms", "term", "fingerprint"])
