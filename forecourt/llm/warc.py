@@ -12,10 +12,10 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.frames import materialize
+from forecourt.frames import local_frame, materialize
 from forecourt.llm import warc_format
 from forecourt.llm.batches import map_partitions, rows_in
 from forecourt.llm.warc_format import Capture
@@ -44,6 +44,27 @@ def _revisits(digests: DataFrame, min_bytes: int) -> DataFrame:
     )
 
 
+def _sample(stored: DataFrame, digests: DataFrame, max_records: int, max_bytes: int) -> list[Row]:
+    """Whole pages in a hashed order, passing over those that no longer fit into ``max_bytes``.
+
+    They are chosen by their sizes, so no payload beyond the budget is fetched.
+    """
+    draw, one_in = F.xxhash64("page_id", "url"), max(digests.count() // max_records, 1)
+    keys = ["draw", "digest"]
+
+    def drawn(rows: DataFrame) -> DataFrame:
+        return rows.where(draw % one_in == 0).withColumn("draw", draw)
+
+    candidates, fitting = drawn(digests).select(*keys, "size").distinct().orderBy(*keys), []
+    for *key, size in candidates.take(max_records):
+        if size <= max_bytes:
+            max_bytes -= size
+            fitting.append(key)
+    chosen = F.broadcast(local_frame(stored.sparkSession, fitting, "draw bigint, digest binary"))
+    pages = drawn(stored).join(chosen, keys, "left_semi").select("page_id", "url", "payload")
+    return pages.distinct().orderBy(draw, "payload").take(max_records)
+
+
 def _publish(uri: str, name: str, content: bytes) -> None:
     """Add a file whole or not at all. A repeated task puts the same bytes under the same name."""
     system, path = FileSystem.from_uri(quote(uri, "/:@"))
@@ -72,7 +93,7 @@ def write_archives(
     *,
     min_revisit_bytes: int = 0,
     sample_records: int = 1000,
-    sample_bytes: int = 8192,
+    total_sample_bytes: int = 32 << 20,
     dictionary_bytes: int = 110 << 10,
     level: int = 3,
     file_bytes: int = 16 << 20,
@@ -80,8 +101,8 @@ def write_archives(
     """Write a record for each row into a new shared ``folder``; returns the number of files.
 
     Of equal payloads of ``min_revisit_bytes`` or more, the smallest ``page_id`` is a response
-    and the others revisit it. The dictionary is built from at most ``sample_records`` records
-    with ``sample_bytes`` of payload each; too few of them give files without a dictionary.
+    and the others revisit it. The dictionary is built from at most ``sample_records`` whole
+    records with ``total_sample_bytes`` of payload in all; too few give files without a dictionary.
 
     Null html is an empty payload, a null url is ``about:blank``, and a row without an id is
     always a response. Repeated rows give repeated records, and no rows give no files.
@@ -97,14 +118,10 @@ def write_archives(
     )
     digests = materialize(stored.drop("payload"))
 
-    excerpt = F.substring("payload", 1, sample_bytes).alias("payload")
-    draw, one_in = F.xxhash64("page_id", "url"), max(digests.count() // sample_records, 1)
-    drawn = stored.where(draw % one_in == 0).select("page_id", "url", excerpt).orderBy(draw)
-
     def records(rows: Iterable[tuple]) -> Iterator[bytes]:
         return (warc_format.serialize(Capture(*row), captured_at) for row in rows)
 
-    examples = list(records(drawn.take(sample_records)))
+    examples = list(records(_sample(stored, digests, sample_records, total_sample_bytes)))
     dictionary = warc_format.train_dictionary(examples, dictionary_bytes)
     header, uri = warc_format.file_header(dictionary), target.uri()
 

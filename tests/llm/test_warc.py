@@ -10,7 +10,7 @@ from forecourt.frames import local_frame
 from forecourt.llm import warc_format
 from forecourt.llm.jobs import read_corpus, warc_round_trip
 from forecourt.llm.warc import read_archives, write_archives
-from tests.llm.corpus import ODD_TEXTS, PAGES, with_clashes
+from tests.llm.corpus import ODD_TEXTS, PAGES, passage, with_clashes
 from tests.support import at, by_key, rows_of, stored_table
 
 
@@ -52,6 +52,34 @@ def test_a_record_can_be_fetched_alone_with_the_dictionary_of_its_file(spark, me
     assert sum(row["frame_bytes"] for row in records) < 0.8 * without_dictionary
 
 
+@pytest.fixture
+def trained_on(monkeypatch):
+    """The payloads that dictionaries are trained on during the test."""
+
+    def train_and_note(records, max_bytes):
+        payloads.extend(parse(record)[-1].decode() for record in records)
+        return train(records, max_bytes)
+
+    payloads, parse, train = [], warc_format.parse, warc_format.train_dictionary
+    monkeypatch.setattr(warc_format, "train_dictionary", train_and_note)
+    return payloads
+
+
+def test_the_dictionary_learns_from_long_pages_to_their_end(spark, out, trained_on):
+    bodies = [f"{passage(f'page{n}', 2000)} {passage('footer', 200)}" for n in range(20)]
+    pages = local_frame(spark, [(n, "u", html) for n, html in enumerate(bodies)], PAGES)
+    write_archives(pages, out, at())
+    assert set(trained_on) == set(bodies)
+
+
+def test_the_sample_fills_its_byte_budget_with_whole_pages(spark, out, trained_on):
+    bodies = ["x" * 60_000, *(letter * 10_000 for letter in "abcdefgh")]
+    pages = local_frame(spark, [(n, "u", html) for n, html in enumerate(bodies)] * 3, PAGES)
+    write_archives(pages, out, at(), total_sample_bytes=55_000)
+    assert list(map(len, trained_on)) == [10_000] * 5
+    assert read_archives(spark, out).count() == 27
+
+
 def test_odd_rows(spark, tmp_path):
     # The forged record and header lines are made up for the test.
     bodies = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"]
