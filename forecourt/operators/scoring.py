@@ -6,7 +6,7 @@ and a bad car can't affect another.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import cars
@@ -182,10 +182,14 @@ def _totals() -> dict[str, Column]:
     }
 
 
+def with_positions(scored: DataFrame) -> DataFrame:
+    """Add each car's ``position`` within its batch, counted from 1."""
+    return number_rows(scored, ["batch_id"], ["row_id"], "position")
+
+
 def into_pages(scored: DataFrame, page_size: int) -> DataFrame:
-    """Add each car's ``page_no`` within its batch."""
-    numbered = number_rows(scored, ["batch_id"], ["row_id"], "position")
-    return numbered.withColumn("page_no", floor_div(F.col("position") - 1, page_size))
+    """Add each car's ``position`` and ``page_no`` within its batch."""
+    return with_positions(scored).withColumn("page_no", floor_div(F.col("position") - 1, page_size))
 
 
 def responses(scored: DataFrame, keys: Sequence[str], first_index: Column) -> DataFrame:
@@ -204,30 +208,29 @@ def responses(scored: DataFrame, keys: Sequence[str], first_index: Column) -> Da
 
 
 def response_text(
-    scored: DataFrame, keys: Sequence[str], first_index: Column, about_model: Column
+    placed: DataFrame, keys: Sequence[str], first_index: Column, about_model: Column
 ) -> DataFrame:
-    """A piece of text per car; in their order the pieces make a line of JSON per response.
+    """Pieces of text that in their order make a line of JSON per response.
 
-    The counts come last in a document, so no response is ever held in memory.
+    Each scored car needs its ``position`` and gives a piece, and the counts give the last one, so
+    no response is ever held in memory. The pieces are rendered where the cars lie, and those of
+    a response meet in one task only to be put in order.
     """
-    in_order = Window.partitionBy(*keys).orderBy("row_id")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {name: value.over(so_far) for name, value in _totals().items()}
-    placed = scored.select(*keys, "row_id", *_OUTCOME, *named(_details())).withColumns(
-        running | {"is_last": F.lead("row_id").over(in_order).isNull()}
-    )
 
     def members(*columns: Column | str) -> Column:
         text = F.to_json(F.struct(*columns), {"ignoreNullFields": "false", "timeZone": "UTC"})
         return F.substr(text, F.lit(2), F.length(text) - 2)
 
-    index = (first_index + F.col("total_cars") - 1).alias("batch_index")
-    answer = F.struct(index, "row_id", *_OUTCOME, *_details())
+    index = F.col("position") - 1
+    answer = F.struct(index.alias("batch_index"), "row_id", *_OUTCOME, *named(_details()))
     head = F.format_string('{%s,"predictions":[', members(*keys, about_model.alias("model")))
-    return placed.select(
-        F.concat(
-            F.when(F.col("total_cars") == 1, head).otherwise(""),
-            F.to_json(answer, {"ignoreNullFields": "false"}),
-            F.when(F.col("is_last"), F.format_string("],%s}\n", members(*running))).otherwise(","),
-        ).alias("value")
+    entry = F.concat(
+        F.when(index == first_index, head).otherwise(","),
+        F.to_json(answer, {"ignoreNullFields": "false"}),
     )
+    tail = F.format_string("],%s}\n", members(*_totals()))
+    counted = placed.groupBy(*keys).agg(*named(_totals()), F.max("position").alias("last"))
+    entries = placed.select(*keys, "position", entry.alias("value"))
+    tails = counted.select(*keys, (F.col("last") + 1).alias("position"), tail.alias("value"))
+    pieces = entries.unionByName(tails).repartition(*keys)
+    return pieces.sortWithinPartitions(*keys, "position").select("value")

@@ -97,7 +97,7 @@ def align_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _deliver(
-    scored: DataFrame, keys: Sequence[str], first_index: Column, version: ModelVersion, folder: str
+    placed: DataFrame, keys: Sequence[str], first_index: Column, version: ModelVersion, folder: str
 ) -> DataFrame:
     """Write each response as a line of JSON, and return it without the details."""
     about_model = {
@@ -107,9 +107,9 @@ def _deliver(
         "feature_count": len(version.model.terms),
     }
     model = F.struct(*named({name: F.lit(value) for name, value in about_model.items()}))
-    documents = Table(scored.sparkSession, f"{folder}/responses", "text")
-    documents.replace(scoring.response_text(scored, keys, first_index, model))
-    return scoring.responses(scored, keys, first_index)
+    documents = Table(placed.sparkSession, f"{folder}/responses", "text")
+    documents.replace(scoring.response_text(placed, keys, first_index, model))
+    return scoring.responses(placed, keys, first_index)
 
 
 def batch_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -117,7 +117,7 @@ def batch_responses(spark: SparkSession, data_dir: str, out_dir: str | None = No
     version = newest_version(spark, data_dir)
     scored = scoring.score(read_table(spark, data_dir, "batch_cars"), version.model)
     folder = output_dir(spark, "responses", out_dir)
-    return _deliver(scored, ["batch_id"], F.lit(0), version, folder)
+    return _deliver(scoring.with_positions(scored), ["batch_id"], F.lit(0), version, folder)
 
 
 def batch_response_pages(

@@ -1,4 +1,5 @@
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -81,6 +82,27 @@ def test_each_response_is_one_json_document(spark, submitted, out):
     assert documents[1]["predictions"][0]["preprocessing"]["car_age"] == 5
 
 
+def test_a_large_batch_is_rendered_in_blocks_and_written_in_order(
+    spark, submitted, out, many_partitions, monkeypatch
+):
+    def stage_and_note(table, rows):
+        plans.append(physical_plan(rows))
+        return stage(table, rows)
+
+    plans, stage, row_ids = [], Table.stage, range(100, 700)
+    monkeypatch.setattr(Table, "stage", stage_and_note)
+    rows = [{"row_id": i, "batch_id": 2, **CAR, "brand": "Kia" if i % 3 else ""} for i in row_ids]
+    scoring.batch_responses(spark, add_rows(Path(submitted), "batch_cars", rows[::-1]), out)
+    files = Path(out).glob("responses/data/*/part-*")
+    lines = [line for file in files for line in file.read_text().strip().splitlines()]
+    (large,) = (document for document in map(json.loads, lines) if document["batch_id"] == 2)
+    placed = [(answer["batch_index"], answer["row_id"]) for answer in large["predictions"]]
+    assert placed == list(enumerate(row_ids))
+    assert (large["total_cars"], large["successful"], large["failed"]) == (600, 400, 200)
+    per_batch, in_blocks = plans[0].split("Exchange hashpartitioning(batch_id", 1)
+    assert not re.search("(?i)window|json", per_batch) and "json" in in_blocks.lower()
+
+
 def test_pages_continue_the_positions_of_their_batch(spark, submitted):
     pages = scoring.batch_response_pages(spark, submitted, page_size=4).where("batch_id = 0")
     answers = by_key(pages, "page_no", "predictions")
