@@ -1,5 +1,6 @@
 """Statistics over each row's last N rows, at a constant cost per row."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from forecourt.functions.clock import floor_div
 from forecourt.operators.ordering import number_rows
 
+# About how many rows one task sorts, lent rows included.
+ROWS_PER_TASK = 250_000
+
 
 def rolling_mean_and_std(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, size: int
@@ -18,15 +22,21 @@ def rolling_mean_and_std(
     every row. Instead a key's rows are cut into chunks of ``size``. A row's window is then
     the head of its own chunk plus the tail of the one before, and both are growing frames.
     The two are merged without subtraction, so a huge value leaves no trace once it is out.
+
+    The chunks are dealt to a number of tasks that grows with the rows, so a task's memory
+    doesn't. Spark would go by the compressed shuffle, a small part of what the two sorts hold.
     """
+    numbered = number_rows(df, keys, order, "_position")
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(2 * numbered.count() / ROWS_PER_TASK), cores)
     position = F.col("_position") - 1
     lent = F.col("_lent")
     # Every row also joins the next chunk, whose windows reach back to it.
     rows = (
-        number_rows(df, keys, order, "_position")
-        .withColumn("_lent", F.explode(F.array(F.lit(False), F.lit(True))))
+        numbered.withColumn("_lent", F.explode(F.array(F.lit(False), F.lit(True))))
         .withColumn("_chunk", floor_div(position, size) + lent.cast("int"))
         .withColumn("_slot", position % size)
+        .repartition(tasks, *keys, "_chunk")
     )
     chunk = Window.partitionBy(*keys, "_chunk").rowsBetween(Window.unboundedPreceding, 0)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.frames import local_frame
-from forecourt.operators import joins
+from forecourt.operators import joins, rolling
 from forecourt.operators.cooldown import granted_requests
 from forecourt.operators.ordering import latest_per_key, number_rows, running_totals, top_per_group
 from forecourt.operators.rolling import rolling_mean_and_std
@@ -106,6 +106,22 @@ def test_rolling_statistics_forget_a_huge_value(rows, size):
             assert [found[i][name] for name in ("window_size", "mean", "std")] == expected
 
 
+@pytest.mark.parametrize("count", [16_000, 48_000])
+def test_rolling_tasks_do_not_grow_with_the_table(spark, monkeypatch, count):
+    monkeypatch.setattr(rolling, "ROWS_PER_TASK", 2000, raising=False)
+    series = spark.range(count).withColumns({"key": F.lit("hot"), "x": F.col("id") / 2})
+    rolled = rolling_mean_and_std(series, ["key"], ["id"], "x", 10)
+    found = rolled.withColumn("task", F.spark_partition_id()).toArrow().sort_by("id")
+    ids = np.arange(count)
+    n = np.minimum(ids + 1, 10)
+    np.testing.assert_array_equal(found["id"], ids)
+    np.testing.assert_array_equal(found["window_size"], n)
+    np.testing.assert_allclose(found["mean"], (ids - (n - 1) / 2) / 2, rtol=1e-9)
+    np.testing.assert_allclose(found["std"], np.sqrt((n * n - 1) / 12) / 2, rtol=1e-9)
+    # Half of the rows that a task sorts are lent to it, so it returns about 1,000.
+    assert np.bincount(found["task"]).max() < 1500
+
+
 @pytest.mark.parametrize("page_size", [2, 256])
 def test_cool_down_replay_is_exact_for_any_page_size(spark, page_size):
     requests = [(key or "", at(hours=(i * 7 + weight) % 100), i) for key, i, weight in ROWS]
