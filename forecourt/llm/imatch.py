edited_fingerprints: keep a text's terms in arrays to stop the spill

Symptom: Fingerprinting spilled 933 MB to disk on 0.51 GB of documents, and 87 MB on 0.10 GB.
Evidence: All spill was in the stage that gathers terms per text, whose aggregate sorts one wide row for every term found in the lexicon.
Fix: Terms stay in one array per text, common terms are split off within the row, and only the rare terms that the lexicon lacks are gathered and subtracted. Fingerprints are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1046 -> 889 s, shuffle 0.78 -> 0.78 GB, spill 2.29 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 60 -> 46 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 6978 -> 5812 s, shuffle 7.43 -> 7.43 GB, spill 18.11 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 62 -> 42 s, peak JVM execution memory of a task 252 -> 286 MB; with hot keys, at 0.6 GB of input CPU 634 -> 591 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 179 -> 179 MB.

@@ -97,6 +97,41 @@ def _with_fingerprint(listed: DataFrame) -> DataFrame:
     return listed.withColumn("fingerprint", F.concat_ws(":", F.hex(whole), *parts))
 
 
+def _listed_terms(texts: DataFrame, lexicon: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key its sorted ``terms`` of the band and, if they are over half, its ``common`` ones.
+
+    Spark sorts all rows that it gathers into arrays, and a row is many times the size of a term.
+    Most terms of a text are in the lexicon, so they stay in their arrays, and only the rare ones
+    that it lacks are gathered and taken out. The common terms need no join: there are at most
+    ``exp(min_idf)`` times as many as a mean document has.
+    """
+    all_common = lexicon.where("is_common").agg(F.collect_list("term")).scalar()
+    # Only a text's first row holds its arrays. Under the text's hash, such rows spread evenly.
+    looked_up = F.array_prepend("others", F.col("once.text_hash")).alias("term")
+    on_first_row = [F.array(name).alias(name) for name in ("once", "common", "others")]
+    terms = (
+        texts.withColumn("common", F.array_intersect("terms", all_common))
+        .withColumn("others", F.array_except("terms", "common"))
+        .select(*keys, F.inline(F.arrays_zip(looked_up, *on_first_row)))
+    )
+
+    is_rare = F.isnull("is_common")
+    rare = F.collect_set(F.when(is_rare, F.col("term")))
+    common, others = (F.flatten(F.collect_set(name)) for name in ("common", "others"))
+    mostly_common = F.sum(F.array_size("common")) > F.sum(F.array_size("others"))
+    return (
+        Lookup(lexicon)
+        .attach_to(terms, ["term"])
+        .where(is_rare | F.col("once").isNotNull())
+        .groupBy(*keys)
+        .agg(
+            F.sort_array(F.array_except(others, rare)).alias("terms"),
+            F.when(mostly_common, F.sort_array(F.array_distinct(common))).alias("common"),
+            F.min("once").alias("once"),
+        )
+    )
+
+
 def fingerprint_texts(
     documents: DataFrame,
     lexicon: DataFrame,
@@ -116,33 +151,9 @@ def fingerprint_texts(
     slots = [f"key_{number}" for number in range(len(keys))]
     once = F.struct(F.xxhash64(text).alias("text_hash"), F.struct(*carried).alias("carried"))
     slotted = [F.col(key).alias(slot) for key, slot in zip(keys, slots)]
-    terms = (
-        documents.select(*slotted, once.alias("once"), _terms(text).alias("terms"))
-        .withColumn("once", F.col("once").withField("term_count", F.size("terms")))
-        .select(*slots, "once", F.posexplode_outer("terms"))
-        .select(
-            *slots,
-            F.when(F.zeroifnull("pos") == 0, F.col("once")).alias("once"),
-            F.xxhash64("col").alias("term"),
-        )
-    )
-
-    def gathered(condition: Column) -> Column:
-        return F.sort_array(F.collect_set(F.when(condition, F.col("term"))))
-
-    is_common = F.col("is_common")
-    mostly_common = 2 * F.count_if(is_common) > F.sum("once.term_count")
-    listed = (
-        Lookup(lexicon)
-        .attach_to(terms, ["term"])
-        .where(is_common.isNotNull() | F.col("once").isNotNull())
-        .groupBy(*slots)
-        .agg(
-            gathered(~is_common).alias("terms"),
-            F.when(mostly_common, gathered(is_common)).alias("common"),
-            F.min("once").alias("once"),
-        )
-    )
+    hashes = F.transform(_terms(text), lambda term: F.xxhash64(term))
+    texts = documents.select(*slotted, once.alias("once"), hashes.alias("terms"))
+    listed = _listed_terms(texts, lexicon, slots)
     named = [F.col(slot).alias(key) for key, slot in zip(keys, slots)]
     return _with_fingerprint(listed).select(*named, "once.carried.*", "fingerprint")
 

@@ -2,13 +2,15 @@ import math
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from forecourt.frames import local_frame, materialize
 from forecourt.llm.imatch import build_lexicon, fingerprint_texts, likeness
 from forecourt.llm.jobs import document_fingerprints
+from forecourt.operators import joins
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents_of, passage, with_clashes
-from tests.support import by_key, physical_plan, stored_table
+from tests.support import by_key, physical_plan, rows_fed_to, stored_table
 
 
 def test_the_first_hash_is_equal_just_where_the_terms_in_the_band_are(spark, medium):
@@ -77,3 +79,37 @@ def test_odd_rows(spark):
     assert all(found[one] == found[other] for one, other in [(0, 1), (6, 7), (8, 9), (3, None)])
     assert len(set(found.values())) == 7
     assert fingerprint_texts(documents.limit(0), build_lexicon(documents.limit(0))).count() == 0
+
+
+def test_terms_of_the_lexicon_are_not_gathered_row_by_row(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    common, telling = passage("w", 100), passage("v", 200, 100)
+    lexicon = build_lexicon(documents_of(spark, [common] * 58 + [telling] * 2))
+    documents = documents_of(spark, [f"{common} {telling} typo{n}" for n in range(10)])
+    assert max(rows_fed_to(fingerprint_texts(documents, lexicon), "ObjectHashAggregate")) <= 20
+
+
+@pytest.mark.parametrize("limit", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_rows_that_share_a_key_pool_their_terms(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(joins, "HEAVY_KEYS", 1)
+    lexicon = build_lexicon(documents_of(spark, ["the of and"] * 58 + ["red green blue"] * 2))
+    texts = {
+        1: ["red green"],
+        2: ["typo red the", "green red slip", "", None],
+        None: ["green", "red", "red"],
+        3: ["the of and red"],
+        4: ["the of", "and the red"],
+        5: ["the of and", "the of and", "red typo slip"],
+        6: ["red"],
+        7: ["the of and", "red typo slip"],
+        8: ["typo"],
+        9: ["typo", "typo"],
+        10: [""],
+        11: [None, None],
+    }
+    rows = [(key, text) for key, own in texts.items() for text in own]
+    prints = fingerprint_texts(local_frame(spark, rows, DOCUMENTS).repartition(3), lexicon)
+    found = by_key(prints, "doc_id", "fingerprint")
+    alike = [{key for key in found if found[key] == found[first]} for first in (1, 3, 6, 8, 10)]
+    assert alike == [{1, 2, None}, {3, 4, 5}, {6, 7}, {8, 9}, {10, 11}]

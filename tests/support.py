@@ -83,6 +83,25 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_fed_to(df: DataFrame, operator: str) -> list[int]:
+    """Run a query and count the rows that reach each such operator. Needs a non-adaptive plan."""
+
+    def made(node) -> int:
+        if node.metrics().contains("numOutputRows"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(map(made, children(node)))
+
+    def children(node) -> list:
+        return [node.children().apply(n) for n in range(node.children().size())]
+
+    def fed(node) -> list[int]:
+        own = [sum(map(made, children(node)))] if node.nodeName() == operator else []
+        return own + [count for child in children(node) for count in fed(child)]
+
+    df.collect()
+    return fed(df._jdf.queryExecution().executedPlan())
+
+
 def rows_of(result: DataFrame | pa.Table | list[Row]) -> list[dict[str, Any]]:
     """A result as dictionaries, with times in UTC."""
     if isinstance(result, DataFrame):
