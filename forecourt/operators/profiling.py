@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.frames import local_frame, materialize
+from forecourt.frames import Action, aggregate_during, local_frame, materialize
 from forecourt.functions.columns import ColumnLike, column, holds, labels, lookup, named
 from forecourt.functions.numeric import (
     FLOATING_TYPES,
@@ -39,10 +39,18 @@ def per_column(
     measure: Callable[[str], Mapping[str, Column]],
     name: str = "field",
     by: Sequence[str] = (),
+    during: Action | None = None,
 ) -> DataFrame:
-    """Aggregate all columns in one pass and return a row for each, even without input rows."""
+    """Aggregate all columns in one pass and return a row for each, even without input rows.
+
+    With ``during``, that action is run on the rows at once and lends its pass.
+    """
+    if during and by:
+        raise ValueError("groups can't be aggregated during an action")
     rows = [F.struct(F.lit(item).alias(name), *named(measure(item))) for item in columns]
-    return df.groupBy(*by).agg(F.array(*rows).alias("rows")).select(*by, F.inline("rows"))
+    measured = F.array(*rows).alias("rows")
+    summary = aggregate_during(during, df, measured) if during else df.groupBy(*by).agg(measured)
+    return summary.select(*by, F.inline("rows"))
 
 
 def cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -71,17 +79,23 @@ class RangeRule:
         return holds(self.condition(finite(self.field)))
 
 
-def rule_violations(df: DataFrame, rules: Mapping[str, RangeRule]) -> DataFrame:
-    """How many rows break each rule, and how many of those for lack of a value."""
+def rule_violations(
+    df: DataFrame, rules: Mapping[str, RangeRule], during: Action | None = None
+) -> DataFrame:
+    """How many rows break each rule, and how many of those for lack of a value.
+
+    With ``during``, such as a write of the rows, they are counted while that action runs.
+    """
 
     def measure(name: str) -> dict[str, Column]:
+        # With count_if, Spark would copy each of the action's rows once more.
         return {
             "row_count": F.count("*"),
-            "violations": F.count_if(~rules[name].met()),
-            "missing_values": F.count_if(is_missing(df, rules[name].field)),
+            "violations": F.count(F.when(~rules[name].met(), 1)),
+            "missing_values": F.count(F.when(is_missing(df, rules[name].field), 1)),
         }
 
-    counted = per_column(df, list(rules), measure, "rule_name")
+    counted = per_column(df, list(rules), measure, "rule_name", during=during)
     return counted.withColumn("passed", F.col("violations") == 0)
 
 

@@ -89,10 +89,12 @@ def ingest_document_folder(
     folder = output_dir(spark, "documents", out_dir)
     documents = read_table(spark, data_dir, "listings", source_format, path=data_dir)
     broken = labels({name: ~rule.met() for name, rule in RANGE_RULES.items()})
-    table = Table(spark, f"{folder}/listings").replace(documents.withColumn("broken_rules", broken))
+    flagged = documents.withColumn("broken_rules", broken)
+    table = Table(spark, f"{folder}/listings")
     rules, fields = run_together(
         spark,
-        lambda: records(rule_violations(table.read(), RANGE_RULES)),
+        lambda: records(rule_violations(flagged, RANGE_RULES, during=table.replace)),
+        # The typed read drops undeclared members, so naming them all takes a pass of its own.
         lambda: spark.read.load(data_dir, source_format, header=True).columns,
     )
     for rule in rules:

@@ -3,8 +3,10 @@
 import json
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from forecourt import cars
+from forecourt.operators.profiling import rule_violations
 from forecourt.plans import ingestion
 from forecourt.plans.cleaning import clean_listings
 from forecourt.plans.cleaning_sql import CLEAN_LISTINGS
@@ -14,6 +16,7 @@ from forecourt.sources import csv_exports
 from forecourt.sources.catalog import SchemaError, read_table
 from forecourt.sources.snapshot import Snapshot
 from forecourt.sources.storage import Journal
+from forecourt.sources.tables import Table
 from forecourt.streaming.ingestion import ExportIngestion
 from tests.support import (
     NAN,
@@ -116,6 +119,54 @@ def test_documents_load_exactly_and_feed_the_other_jobs(spark, small, tmp_path,
     assert_same_rows(cleaned, run_sql(small, CLEAN_LISTINGS))
 
 
+def test_documents_are_counted_while_they_are_written(spark, monkeypatch, tmp_path, out):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    def counting(read):
+        def counted(*args, **options):
+            rows = read(*args, **options)
+            return rows.mapInArrow(count_rows, rows.schema)
+
+        return counted
+
+    monkeypatch.setattr(ingestion, "read_table", counting(read_table))
+    monkeypatch.setattr(Table, "read", counting(Table.read))
+    write_export(tmp_path / "export", "a.json", *(json.dumps({"listing_id": n}) for n in range(5)))
+    ingestion.ingest_document_folder(spark, str(tmp_path / "export"), out)
+    assert scanned.value == Journal(spark, f"{out}/report").latest()["document_count"] == 5
+
+
+@pytest.mark.parametrize("source_format", ["json", "csv", "parquet"])
+@pytest.mark.parametrize("copies", [0, 2])
+def test_the_report_on_odd_documents_matches_the_table(spark, tmp_path, out, source_format, copies):
+    listings = [
+        {"listing_id": 1, "price_usd": 9000.0, "make_year": 2019, "accidents_reported": 0},
+        {"listing_id": 1, "price_usd": NAN, "make_year": 1899, "accidents_reported": -1},
+        {"price_usd": 0.0, "make_year": 2026, "brand": ""},
+        {"listing_id": 2},
+    ]
+    export = str(tmp_path / "export")
+    rows = read_table(spark, add_rows(tmp_path, "listings", listings * copies), "listings")
+    rows.repartition(3).write.save(export, source_format, header=True)
+    loaded = ingestion.ingest_document_folder(spark, export, out, source_format=source_format)
+    report = Journal(spark, f"{out}/report").latest()
+    assert report["document_count"] == loaded.count() == 4 * copies
+    assert report["range_rules"] == rows_of(rule_violations(loaded, RANGE_RULES))
+
+
+def test_a_damaged_document_fails_the_load_and_leaves_no_table(spark, tmp_path, out):
+    write_export(tmp_path / "export", "a.json", '{"listing_id": 1}', '{"listing_id": ')
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        ingestion.ingest_document_folder(spark, str(tmp_path / "export"), out)
+    assert not Table(spark, f"{out}/listings").exists()
+    assert not Journal(spark, f"{out}/report").latest()
+
+
 def test_a_file_read_in_many_blocks_keeps_its_line_numbers(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", "2000")
     lines = [LINE.replace("1500", str(number)) if number % 7 else "" for number in range(2, 400)]
