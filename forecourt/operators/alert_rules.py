alert_incidents: shuffle each minute once, not once per window

Symptom: The job wrote 175 MB of shuffle and read 176 MB for 0.04 GB of input.
Evidence: Its largest exchange, 2,898,058 rows and 53 MB, came after each minute's counts had been repeated for ten sliding windows.
Fix: Minutes are sent to their instance and hour first, and repeated and summed there. Such a group has about one row per minute however busy an instance is. Alerts are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 618 -> 511 s, shuffle 2.01 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 487 -> 336 MB; at 6 GB of input CPU 2447 -> 1471 s, shuffle 12.78 -> 7.18 GB, spill 2.13 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 1275 -> 940 MB; with hot keys, at 1 GB of input CPU 683 -> 496 s, shuffle 1.97 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 453 -> 336 MB.

@@ -7,10 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.clock import MINUTE, micros, shifted
+from forecourt.functions.clock import MINUTE, micros, period_no, shifted
 from forecourt.functions.columns import holds, lookup, named
 from forecourt.functions.numeric import finite
-from forecourt.operators.alerts import firing_pieces, join_pieces
+from forecourt.operators.alerts import BLOCK, firing_pieces, join_pieces
 from forecourt.operators.metrics import RATE_WINDOW, into_windows
 from forecourt.operators.predictions import USUAL_MEAN_PRICE, succeeded
 
@@ -144,7 +144,11 @@ QUALITY_RULES = {
 
 
 def window_pieces(minutes: DataFrame, rules: Mapping[str, WindowRule]) -> DataFrame:
-    """The ``firing_pieces`` of window rules, from each instance's counts per minute."""
+    """The ``firing_pieces`` of window rules, from each instance's counts per minute.
+
+    A minute is sent to each block of time in which one of its windows ends, and only there
+    repeated per window. A block has one row per minute, however busy the instance is.
+    """
 
     def evaluation(name: str, rule: WindowRule) -> Column:
         def in_window(count: str) -> Column:
@@ -158,9 +162,13 @@ def window_pieces(minutes: DataFrame, rules: Mapping[str, WindowRule]) -> DataFr
         }
         return F.struct(*named(parts))
 
+    longest = max(rule.window for rule in rules.values())
+    first, last = (period_no(shifted("minute", span), BLOCK) for span in (MINUTE, longest))
+    in_blocks = minutes.withColumn("_block", F.explode(F.sequence(first, last)))
     breaches = (
-        into_windows(minutes, max(rule.window for rule in rules.values()))
-        .groupBy("instance_id", F.col("window_end").alias("ts"))
+        into_windows(in_blocks.repartition("instance_id", "_block"), longest)
+        .where(period_no("window_end", BLOCK) == F.col("_block"))
+        .groupBy("instance_id", "_block", F.col("window_end").alias("ts"))
         .agg(F.array(*(evaluation(name, rule) for name, rule in rules.items())).alias("rules"))
         .select("instance_id", "ts", F.inline("rules"))
         .where("breach")
