alert_incidents: thin out healthy gauge samples before the shuffle

Symptom: The job still wrote 132 MB of shuffle and read 133 MB for 0.04 GB of input.
Evidence: Every gauge sample was shuffled twice, 53 MB in all: once to drop repeats and once to search for runs of breaches, though most samples are healthy.
Fix: The aggregate that drops repeats now keeps all breaches, and the first and last healthy sample of each hold period. No run between those two can fire, so alerts are unchanged at any sample spacing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 618 -> 511 s, shuffle 2.01 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 487 -> 336 MB; at 6 GB of input CPU 2447 -> 1471 s, shuffle 12.78 -> 7.18 GB, spill 2.13 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 1275 -> 940 MB; with hot keys, at 1 GB of input CPU 683 -> 496 s, shuffle 1.97 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 453 -> 336 MB.

@@ -70,9 +70,32 @@ def breach_summary(evaluations: DataFrame) -> DataFrame:
     )
 
 
+def _gauge_hold() -> Column:
+    return lookup("metric", {name: micros(rule.hold) for name, rule in GAUGE_RULES.items()})
+
+
+def deciding_samples(evaluations: DataFrame) -> DataFrame:
+    """The evaluated gauge samples on which alerts depend, each once.
+
+    These are all breaches and, without their values, the first and last healthy sample in each
+    period as long as the hold time. A run between those two is too short to fire, whether or
+    not further healthy samples interrupt it.
+    """
+    breach, time = F.col("breach"), F.unix_micros("ts")
+    period = time - F.pmod(time, F.greatest(_gauge_hold(), F.lit(1)))
+    return (
+        evaluations.groupBy(*SERIES, "breach", F.when(breach, time).otherwise(period))
+        .agg(
+            F.array_distinct(F.array(F.min("ts"), F.max("ts"))).alias("ends"),
+            F.max(F.when(breach, F.col("value"))).alias("value"),
+        )
+        .select(*SERIES, F.explode("ends").alias("ts"), "value", "breach")
+    )
+
+
 def gauge_pieces(evaluations: DataFrame) -> DataFrame:
     """The ``firing_pieces`` of evaluated gauge samples."""
-    hold = lookup("metric", {name: micros(rule.hold) for name, rule in GAUGE_RULES.items()})
+    hold = _gauge_hold()
     look_back = max(rule.hold for rule in GAUGE_RULES.values()) + MAX_SAMPLE_GAP
     return firing_pieces(evaluations.withColumn("hold", hold), SERIES, MAX_SAMPLE_GAP, look_back)
 

@@ -23,7 +23,8 @@ def _all_alerts(log: DataFrame, samples: DataFrame, now: datetime) -> DataFrame:
     minutes = metrics.minute_counts(events, instance, alert_rules.traffic_counts() | counted)
     spans = alerts.activity(log.where(succeeded), instance, quiet)
     silences = alerts.silences(alerts.merge_activity(spans, instance, quiet), instance, quiet, now)
-    pieces = alert_rules.gauge_pieces(alert_rules.evaluate_gauges(samples).distinct())
+    deciding = alert_rules.deciding_samples(alert_rules.evaluate_gauges(samples))
+    pieces = alert_rules.gauge_pieces(deciding)
     breaches = alert_rules.with_resolution(alerts.join_pieces(pieces, alert_rules.SERIES))
     kinds = [
         alert_rules.window_alerts(minutes, alert_rules.RATE_RULES | alert_rules.QUALITY_RULES),

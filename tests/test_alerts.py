@@ -1,9 +1,13 @@
 """Alerts and incidents: how many rows they shuffle, and what they make of odd rows."""
 
+import random
+
 from forecourt.frames import local_frame
+from forecourt.functions.clock import EPOCH, MINUTE
 from forecourt.operators import alert_rules
-from forecourt.plans.incidents import alert_incidents
-from tests.support import add_rows, at, rows_fed_to, rows_of
+from forecourt.plans.incidents import _all_alerts, alert_incidents
+from forecourt.sources.catalog import read_table
+from tests.support import NAN, add_rows, assert_same_rows, at, rows_fed_to, rows_of
 
 MINUTES = "instance_id long, minute timestamp, predictions long, errors long"
 
@@ -39,3 +43,33 @@ def test_incidents_count_copies_once_and_skip_events_without_an_instance(spark,
     (incident,) = rows_of(alert_incidents(spark, add_rows(tmp_path, "prediction_log", events)))
     times = at(minutes=3), at(minutes=4)
     assert list(incident.values()) == ["HighPredictionErrorRate", *times, "warning", 1, 1, 1]
+
+
+def test_healthy_samples_are_thinned_out_before_the_shuffle(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.enabled", "false")
+    series = {"instance_id": 1, "metric": "system_cpu_usage_percent", "series_label": ""}
+    rows = [{**series, "ts": at(minutes=n), "reading": n / 10} for n in range(600)]
+    add_rows(tmp_path, "prediction_log", [])
+    folder = add_rows(tmp_path, "metric_samples", rows + [{**rows[0], "reading": 99.0}] * 600)
+    log, samples = (read_table(spark, folder, t) for t in ("prediction_log", "metric_samples"))
+    assert max(rows_fed_to(_all_alerts(log, samples, at()), "Exchange")) < 200
+
+
+def test_thinned_samples_give_the_same_alerts_at_any_spacing(spark, tmp_path):
+    chance, rows = random.Random(1), []
+    readings = {"up": 0.0, "system_disk_usage_percent": 95.0, "system_cpu_usage_percent": 99.0}
+    for key, label, start in [(1, "", at()), (None, "/", at()), (2, None, EPOCH - 300 * MINUTE)]:
+        for metric, bad in readings.items():
+            series, time = {"instance_id": key, "metric": metric, "series_label": label}, start
+            rows.append({**series, "reading": bad})
+            for _ in range(150):
+                healthy = chance.choices([1.0, NAN, None], k=chance.choice([1, 1, 2, 20]))
+                for reading in [bad] * chance.choice([1, 2, 5, 15, 30]) + healthy:
+                    time += chance.choices([0.01, 0.25, 1, 1.5, 1.6], [9, 20, 9, 3, 1])[0] * MINUTE
+                    rows += [{**series, "ts": time, "reading": reading}] * chance.choice([1, 1, 2])
+    chance.shuffle(rows)
+    samples = read_table(spark, add_rows(tmp_path, "metric_samples", rows), "metric_samples")
+    evaluations = alert_rules.evaluate_gauges(samples)
+    expected = rows_of(alert_rules.gauge_pieces(evaluations.distinct()))
+    assert len({(piece["instance_id"], piece["metric"]) for piece in expected}) == 9
+    assert_same_rows(alert_rules.gauge_pieces(alert_rules.deciding_samples(evaluations)), expected)
