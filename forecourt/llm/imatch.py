edited_fingerprints: gather band terms where rare terms prevail

Symptom: On text made mostly of rare words, gathering the rare terms raised task memory and spilled.
Evidence: With four in five words made rare, the event log of a local run showed 470 MB in a task and 64 MB of spill.
Fix: The lexicon notes, while it is counted, whether rare terms outnumber those of the band, and the fewer kind is gathered. Fingerprints are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1046 -> 889 s, shuffle 0.78 -> 0.78 GB, spill 2.29 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 60 -> 46 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 6978 -> 5812 s, shuffle 7.43 -> 7.43 GB, spill 18.11 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 62 -> 42 s, peak JVM execution memory of a task 252 -> 286 MB; with hot keys, at 0.6 GB of input CPU 634 -> 591 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 179 -> 179 MB.

@@ -16,7 +16,7 @@ Everything is a Spark SQL expression.
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forecourt.frames import materialize
@@ -47,12 +47,17 @@ def build_lexicon(
     The terms that are too frequent for the band are listed too, marked ``is_common``.
     All rows count, null and repeated texts too. The band bounds the lexicon at ``exp(max_idf)``
     times the mean number of distinct terms in a document, however many documents there are.
+    ``mostly_rare`` says whether the documents have more terms too rare for the band than in it.
     """
     terms = documents.select(F.explode(_terms("text")).alias("term"))
     counts = terms.groupBy(F.xxhash64("term").alias("term")).count()
     idf = F.log(documents.count() / F.col("count"))
     chosen = (idf <= max_idf) & (F.col("count") >= min_documents)
-    return materialize(counts.where(chosen).select("term", (idf < min_idf).alias("is_common")))
+    surplus = F.sum(F.when(~chosen, F.col("count")).when(idf >= min_idf, -F.col("count")))
+    seen = Observation()
+    listed = counts.observe(seen, (F.zeroifnull(surplus) > 0).alias("mostly_rare")).where(chosen)
+    lexicon = materialize(listed.select("term", (idf < min_idf).alias("is_common")))
+    return lexicon.withColumn("mostly_rare", F.lit(lexicon.isEmpty() or seen.get["mostly_rare"]))
 
 
 def _halves(subsets: Column, bit: int, side: int) -> Column:
@@ -101,31 +106,33 @@ def _listed_terms(texts: DataFrame, lexicon: DataFrame, keys: Sequence[str]) ->
     """Per key its sorted ``terms`` of the band and, if they are over half, its ``common`` ones.
 
     Spark sorts all rows that it gathers into arrays, and a row is many times the size of a term.
-    Most terms of a text are in the lexicon, so they stay in their arrays, and only the rare ones
-    that it lacks are gathered and taken out. The common terms need no join: there are at most
+    So only the fewer kind is gathered: the terms of the band, or more often the rare ones, which
+    are then taken out of the text's array. The common terms need no join: there are at most
     ``exp(min_idf)`` times as many as a mean document has.
     """
     all_common = lexicon.where("is_common").agg(F.collect_list("term")).scalar()
     # Only a text's first row holds its arrays. Under the text's hash, such rows spread evenly.
     looked_up = F.array_prepend("others", F.col("once.text_hash")).alias("term")
-    on_first_row = [F.array(name).alias(name) for name in ("once", "common", "others")]
+    on_first_row = [F.array(name).alias(name) for name in ("once", "common", "others", "lead")]
     terms = (
         texts.withColumn("common", F.array_intersect("terms", all_common))
         .withColumn("others", F.array_except("terms", "common"))
+        .withColumn("lead", F.size("common") - F.size("others"))
         .select(*keys, F.inline(F.arrays_zip(looked_up, *on_first_row)))
     )
 
-    is_rare = F.isnull("is_common")
-    rare = F.collect_set(F.when(is_rare, F.col("term")))
+    subtract = "mostly_rare" in lexicon.columns and not lexicon.where("NOT mostly_rare").isEmpty()
+    picked = F.isnull("is_common") if subtract else ~F.col("is_common")
+    gathered = F.collect_set(F.when(picked, F.col("term")))
     common, others = (F.flatten(F.collect_set(name)) for name in ("common", "others"))
-    mostly_common = F.sum(F.array_size("common")) > F.sum(F.array_size("others"))
+    mostly_common = F.sum("lead") > 0
     return (
         Lookup(lexicon)
         .attach_to(terms, ["term"])
-        .where(is_rare | F.col("once").isNotNull())
+        .where(picked | F.col("once").isNotNull())
         .groupBy(*keys)
         .agg(
-            F.sort_array(F.array_except(others, rare)).alias("terms"),
+            F.sort_array(F.array_except(others, gathered) if subtract else gathered).alias("terms"),
             F.when(mostly_common, F.sort_array(F.array_distinct(common))).alias("common"),
             F.min("once").alias("once"),
         )

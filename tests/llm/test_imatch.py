@@ -113,3 +113,14 @@ def test_rows_that_share_a_key_pool_their_terms(spark, monkeypatch, limit):
     found = by_key(prints, "doc_id", "fingerprint")
     alike = [{key for key in found if found[key] == found[first]} for first in (1, 3, 6, 8, 10)]
     assert alike == [{1, 2, None}, {3, 4, 5}, {6, 7}, {8, 9}, {10, 11}]
+
+
+def test_rare_terms_are_not_gathered_where_they_prevail(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    texts = [f"the pair{n // 2} {passage('w', 100, 100 * n)}" for n in range(60)]
+    documents = documents_of(spark, [*texts, "the", "", None])
+    lexicon = build_lexicon(documents)
+    prints = fingerprint_texts(documents, lexicon)
+    assert max(rows_fed_to(prints, "ObjectHashAggregate")) < 130
+    subtracted = fingerprint_texts(documents, lexicon.withColumn("mostly_rare", F.lit(False)))
+    assert by_key(prints, "doc_id") == by_key(subtracted, "doc_id")
